@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 PAIRS = "pairs"
 
-_SAMPLE_FRACTION = 0.01
-_ROWS_PER_PIECE = 5_000
+# A key with more rows than this session setting allows is hot, and is cut into pieces of that size.
+ROWS_PER_PIECE_SETTING = "spark.tillbook.skew.rowsPerPiece"
+
+_DEFAULT_ROWS_PER_PIECE = 5_000
+_SAMPLED_ROWS_PER_PIECE = 50
 _PIECES_PER_PARTITION = 4
 # Any key beyond these holds under a thousandth of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1_000
@@ -70,27 +73,30 @@ def find_hot_keys(on: Sequence[str], *tables: DataFrame) -> list[HotKeys]:
 
     A key that is hot in several tables is reported for the one where it is most frequent.
     """
+    settings = tables[0].sparkSession.conf
+    rows_per_piece = int(settings.get(ROWS_PER_PIECE_SETTING, str(_DEFAULT_ROWS_PER_PIECE)))
+    max_pieces = _PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / rows_per_piece)
+
     samples = [
         table.select(*on)
-        .sample(_SAMPLE_FRACTION, seed=side)
+        .sample(fraction, seed=side)
         .select(F.xxhash64(*on).alias("key"), F.lit(side).alias("side"))
         for side, table in enumerate(tables)
     ]
     hottest = (
         reduce(DataFrame.unionAll, samples)
         .groupBy("key", "side")
-        .agg((F.count("*") / _SAMPLE_FRACTION).alias("rows"))
-        .where(F.col("rows") > _ROWS_PER_PIECE)
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > rows_per_piece)
         .orderBy(F.desc("rows"))
         .limit(_MAX_HOT_KEYS)
         .collect()
     )
-    partitions = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found: list[dict[int, int]] = [{} for _ in tables]
     for key, side, rows in hottest:
         if not any(key in pieces for pieces in found):
-            needed = math.ceil(rows / _ROWS_PER_PIECE)
-            found[side][key] = min(needed, _PIECES_PER_PARTITION * partitions)
+            found[side][key] = min(math.ceil(rows / rows_per_piece), max_pieces)
     return [HotKeys(on, pieces) for pieces in found]
 
 

@@ -5,7 +5,6 @@ Without an `output_root`, a job writes to a new folder in the cluster's shared w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from itertools import pairwise
@@ -139,7 +138,7 @@ def nightly_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     output_root: str | None = None,
-    run_starts: Sequence[date] = (date(2025, 12, 30), date(2025, 12, 31)),
+    run_starts: tuple[date, ...] = (date(2025, 12, 30), date(2025, 12, 31)),
 ) -> DataFrame:
     """Load the history and then each later night; return the year mart after every run.
 

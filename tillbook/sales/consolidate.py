@@ -10,7 +10,7 @@ dimension only while its measured size allows, and otherwise shuffles and splits
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, cents
@@ -47,7 +47,7 @@ def enrich(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
         F.col("order_total").cast(MONEY),
         "delivery_address",
         cents("delivery_fee").alias("delivery_fee"),
-        stored_status().alias("status"),
+        "status",
         "quantity",
         cents("item_value").alias("item_value"),
         "note",
@@ -63,8 +63,3 @@ def enrich(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
 def consolidate(tables: SalesTables) -> DataFrame:
     """Build the wide table from the six inputs."""
     return enrich(order_lines(tables.orders, tables.items), tables.dimensions)
-
-
-def stored_status() -> Column:
-    """The status as a table partitioned by it gives it back, which is null for empty text."""
-    return F.nullif(F.col("status"), F.lit(""))

@@ -52,7 +52,7 @@ class Consolidation(StreamJob):
         wait = F.make_interval(hours=F.lit(self.wait_hours))
         in_reach = F.col("line_at").between(F.col("header_at") - wait, F.col("header_at") + wait)
         pairs = headers.join(lines, [*_ON, SALT]).where(in_reach)
-        return self._append_to(enrich(pairs, self.dimensions), SILVER, ["status"])
+        return self._append_to(enrich(pairs, self.dimensions), SILVER)
 
     def read(self) -> DataFrame:
         return self.lake.read(SILVER, self.name)

@@ -49,10 +49,7 @@ class StreamJob(ABC):
         progress = self.lake.path(PROGRESS, self.name)
         return self.writer(*streams).option("checkpointLocation", progress)
 
-    def _append_to(
-        self, rows: DataFrame, layer: str, partition_by: Sequence[str] = ()
-    ) -> DataStreamWriter:
+    def _append_to(self, rows: DataFrame, layer: str) -> DataStreamWriter:
         """Spark's own file sink, whose log hides the files of unfinished batches from readers."""
         self.lake.declare(rows.schema, layer, self.name)
-        writer = rows.writeStream.format("parquet").option("path", self.lake.path(layer, self.name))
-        return writer.partitionBy(*partition_by) if partition_by else writer
+        return rows.writeStream.format("parquet").option("path", self.lake.path(layer, self.name))
