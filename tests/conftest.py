@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.hostile_tables import hostile_tables
-from tests.support import settings, write_tables
+from tests.support import frame, settings, write_tables
+from tillbook import schemas
 from tillbook.operators.skew import ROWS_PER_PIECE_SETTING
 from tillbook.sources.lake import Lake
+from tillbook.sources.tables import SalesTables
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +61,23 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def sales_tables(spark):
+    """Build input tables from headers and lines, with two products, branches and countries."""
+    dimensions = {
+        schemas.PRODUCTS: [(1, "Pão"), (2, "Café")],
+        schemas.BRANCHES: [(1, "Harbour", 1), (2, "Market", 2)],
+        schemas.STATES: [(1, "NN", "Coast"), (2, "SS", "Valley")],
+        schemas.COUNTRIES: [("NN", "North"), ("SS", "South")],
+    }
+
+    def build(orders=(), items=()) -> SalesTables:
+        rows = {schemas.ORDERS: orders, schemas.ITEMS: items} | dimensions
+        return SalesTables.load(lambda layout: frame(spark, layout, rows[layout]))
+
+    return build
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths of a large input: no unchecked broadcasts, and salt for any busy key."""

@@ -1,70 +1,51 @@
-"""Products that are ordered together. A basket is the set of products under one order number."""
+"""Products that are ordered together. A basket is the set of products under one order number.
+
+Sets are counted size by size, and only frequent sets are extended. Three exact steps keep a large
+basket from being expanded into its pairs and subsets:
+
+* Products that are too rare to qualify leave the baskets first.
+* Equal baskets are expanded once, with their number as a weight.
+* The widest baskets, fewer than a set needs, are never expanded. A frequent set must also occur in
+  some other basket and is found there; a bit mask per product then adds the wide ones to its count.
+
+MLlib's FP-growth is not used, because its tree overflows the stack on one very wide basket.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from itertools import takewhile
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialize
 
-_ITEMSETS = "product_ids string, set_size int, baskets bigint, support double"
+_MASK_BITS = 63
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 5) -> DataFrame:
-    """Ordered pairs of products that share at least `min_baskets`, with confidence and lift.
-
-    Three exact steps keep a large basket from being expanded into pairs. Products that are too
-    rare to qualify leave the baskets. Equal baskets are expanded once. And the `min_baskets - 1`
-    widest are not expanded at all: a qualifying pair must also occur in some other basket, so they
-    only add to the counts of pairs that were found there.
-    """
-    members = _members(items)
-    products = _frequent_products(members, min_baskets)
-    baskets = materialize(_baskets(members, products))
-    widest = baskets.orderBy(F.size("products").desc(), "order_id").limit(min_baskets - 1)
-    is_widest = F.col("order_id").isin([row.order_id for row in widest.select("order_id").collect()])
-
-    later = F.slice("products", F.col("index") + 2, F.size("products"))
-    found = (
-        baskets.where(~is_widest & (F.size("products") > 1))
-        .groupBy("products")
-        .count()
-        .select("*", F.posexplode("products").alias("index", "first"))
-        .select("first", F.explode(later).alias("second"), "count")
-        .groupBy("first", "second")
-        .agg(F.sum("count").alias("found"))
-    )
+    """Ordered pairs of products that share at least `min_baskets`, with confidence and lift."""
+    members, total = _members(items)
+    sizes = _frequent_sets(members, min_baskets)
+    singles, pairs = next(sizes), next(sizes)
 
-    in_widest = (
-        baskets.where(is_widest)
-        .select("order_id", F.explode("products").alias("product_id"))
-        .groupBy("product_id")
-        .agg(F.collect_list("order_id").alias("widest"))
-    )
-    facts = products.join(in_widest, "product_id", "left").select(
-        "product_id", F.struct("product_id", "holding", F.coalesce("widest", F.array()).alias("widest"))
-    )
-    shared = F.col("found") + F.size(F.array_intersect("a.widest", "b.widest"))
-    confidence = F.col("baskets") / F.col("this.holding")
-    both_ways = F.array(
-        F.struct(F.col("a").alias("this"), F.col("b").alias("other")),
-        F.struct(F.col("b").alias("this"), F.col("a").alias("other")),
-    )
+    holding = singles.select(F.get("itemset", 0), "baskets")
+    confidence = F.col("baskets") / F.col("holding")
     return (
-        found.join(facts.toDF("first", "a"), "first")
-        .join(facts.toDF("second", "b"), "second")
-        .where(shared >= min_baskets)
-        .select(shared.alias("baskets"), F.inline(both_ways))
+        pairs.select("baskets", F.explode(F.array("itemset", F.reverse("itemset"))).alias("pair"))
+        .withColumns({"product_id": F.get("pair", 0), "other_product_id": F.get("pair", 1)})
+        .join(holding.toDF("product_id", "holding"), "product_id")
+        .join(holding.toDF("other_product_id", "holding_other"), "other_product_id")
         .select(
-            F.col("this.product_id").alias("product_id"),
-            F.col("other.product_id").alias("other_product_id"),
+            "product_id",
+            "other_product_id",
             "baskets",
             confidence.alias("confidence"),
-            (confidence * baskets.count() / F.col("other.holding")).alias("lift"),
+            (confidence * total / F.col("holding_other")).alias("lift"),
         )
     )
 
@@ -73,42 +54,80 @@ def frequent_itemsets(
     items: DataFrame, min_support: Fraction = Fraction(1, 1000), min_baskets: int = 10
 ) -> DataFrame:
     """Every set of products that lies in `min_support` of all baskets and in `min_baskets`."""
-    spark = items.sparkSession
-    members = _members(items)
-    total = members.select("order_id").distinct().count()
-    needed = max(min_baskets, math.ceil(total * min_support))
-    if needed > total:
-        return spark.createDataFrame([], _ITEMSETS)
-
-    baskets = materialize(_baskets(members, _frequent_products(members, needed)).drop("order_id"))
-    # FP-growth takes a share and rounds the count up; half a basket less is safe from float error.
-    miner = FPGrowth(
-        itemsCol="products",
-        minSupport=(needed - 0.5) / total,
-        numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    return miner.fit(baskets).freqItemsets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / total).alias("support"),
+    members, total = _members(items)
+    sizes = _frequent_sets(members, max(min_baskets, math.ceil(total * min_support)))
+    singles = next(sizes)
+    larger = takewhile(lambda sets: not sets.isEmpty(), sizes)
+    return reduce(DataFrame.unionByName, larger, singles).select(
+        F.array_join(F.col("itemset").cast("array<string>"), ",").alias("product_ids"),
+        F.size("itemset").alias("set_size"),
+        "baskets",
+        (F.col("baskets") / total).alias("support"),
     )
 
 
-def _members(items: DataFrame) -> DataFrame:
-    return materialize(items.select("order_id", "product_id").dropna().distinct())
-
-
-def _frequent_products(members: DataFrame, min_baskets: int) -> DataFrame:
-    counts = members.groupBy("product_id").agg(F.count("*").alias("holding"))
-    return materialize(counts.where(F.col("holding") >= min_baskets))
+def _members(items: DataFrame) -> tuple[DataFrame, int]:
+    """Which product is in which basket, and the number of baskets."""
+    members = materialize(items.select("order_id", "product_id").dropna().distinct())
+    return members, members.select("order_id").distinct().count()
+
+
+def _frequent_sets(members: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """The sorted `itemset`s that lie in `needed` `baskets`: of size one, then two, and so on."""
+    counts = members.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    products = materialize(counts.where(F.col("baskets") >= needed))
+    narrow, masks = _set_widest_aside(_baskets(members, products), min(needed - 1, _MASK_BITS))
+    products = materialize(products.join(masks, "product_id", "left").fillna(0, ["mask"]))
+
+    frequent = products.select(F.array("product_id").alias("itemset"), "baskets", "mask")
+    product_masks = products.select("product_id", F.col("mask").alias("product_mask"))
+    longer = F.array_append("itemset", F.col("product_id")).alias("itemset")
+    rest = F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest")
+
+    # Each row is a set found in a basket, and the `rest` of that basket's products after it.
+    found = narrow.withColumn("itemset", F.array().cast("array<bigint>"))
+    while True:
+        yield frequent
+        found = (
+            found.select("*", F.posexplode("rest").alias("index", "product_id"))
+            .where(F.col("index") + 1 < F.size("rest"))
+            .select(longer, rest, "copies")
+            .join(frequent, "itemset", "left_semi")
+        )
+        frequent = materialize(
+            found.select("itemset", F.explode("rest").alias("product_id"), "copies")
+            .groupBy("itemset", "product_id")
+            .agg(F.sum("copies").alias("copies"))
+            .join(frequent, "itemset")
+            .join(product_masks, "product_id")
+            .withColumn("mask", F.col("mask").bitwiseAND(F.col("product_mask")))
+            .select(longer, (F.col("copies") + F.bit_count("mask")).alias("baskets"), "mask")
+            .where(F.col("baskets") >= needed)
+        )
 
 
 def _baskets(members: DataFrame, products: DataFrame) -> DataFrame:
-    """Every basket as a sorted array, possibly empty, of those of its products that are given."""
-    kept = F.when(F.col("holding").isNotNull(), F.col("product_id"))
-    return (
-        members.join(products, "product_id", "left")
+    """The different baskets of several frequent products, which limits the size of their arrays."""
+    return materialize(
+        members.join(products, "product_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(kept)).alias("products"))
+        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
+        .where(F.size("rest") > 1)
+        .groupBy("rest")
+        .agg(F.count("*").alias("copies"), F.min("order_id").alias("order_id"))
+    )
+
+
+def _set_widest_aside(baskets: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The baskets without the `count` widest, and per product a `mask` of those that it is in."""
+    widest = baskets.where(F.col("copies") == 1).orderBy(F.size("rest").desc(), "order_id")
+    ids = [row.order_id for row in widest.select("order_id").limit(count).collect()]
+    place = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("order_id")).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)
+    masks = (
+        baskets.where(place > 0)
+        .select(F.explode("rest").alias("product_id"), bit.alias("bit"))
+        .groupBy("product_id")
+        .agg(F.bit_or("bit").alias("mask"))
     )
+    return baskets.where(place == 0).drop("order_id"), masks

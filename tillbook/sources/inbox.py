@@ -27,15 +27,16 @@ def read_drop_folder(spark: SparkSession, folder: str, stream: bool = False) ->
 
     Branches upload to `<folder>/<branch_id>/<kind>_<yyyy-MM-dd>[anything].csv` and never overwrite
     a file. A file's id is a hash of that name, and its arrival is its modification time in UTC.
+    Spark does not list files of zero bytes, so these count as not sent.
     """
     reader = spark.readStream if stream else spark.read
-    texts = reader.options(wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    texts = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     path = F.col("_metadata.file_path")
 
     def name_part(group: int) -> Column:
         return F.regexp_extract(path, _FILE_NAME, group)
 
-    return texts.text(folder).select(
+    return texts.select(
         F.xxhash64(F.regexp_extract(path, r"[^/]*/[^/]*\z", 0)).alias("file_id"),
         name_part(1).try_cast(schemas.ID).alias("branch_id"),
         name_part(2).alias("kind"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,17 +65,26 @@ class Lake:
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Load a table with the columns and types that it was written with."""
-        schema = self.schema(layer, table)
-        return self.spark.read.schema(schema).parquet(self.path(layer, table)).select(schema.names)
+        return self._scan(self.path(layer, table), self.schema(layer, table))
 
     def overwrite(
-        self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        layer: str,
+        table: str,
+        partition_by: Sequence[str] = (),
+        audit: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Replace a whole table, old partitions included, and return it as stored.
 
-        Empty text in a partition column is stored as null.
+        Empty text in a partition column is stored as null. If `audit` raises on seeing the stored
+        rows, the table stays incomplete.
         """
-        return self._write(rows, layer, table, partition_by, "overwrite")
+        stored = self._write(rows, layer, table, partition_by, "overwrite")
+        if audit:
+            audit(stored)
+        self.declare(rows.schema, layer, table)
+        return stored
 
     def create(
         self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()
@@ -83,11 +92,12 @@ class Lake:
         """Write a table only if nothing is in its place, and return it as stored."""
         if self.storage.exists(self.path(layer, table)):
             raise TableExistsError(f"{self.path(layer, table)} already exists")
-        return self._write(rows, layer, table, partition_by, "errorifexists")
+        stored = self._write(rows, layer, table, partition_by, "errorifexists")
+        self.declare(rows.schema, layer, table)
+        return stored
 
     def declare(self, schema: T.StructType, layer: str, table: str) -> None:
-        """Make a table readable that a streaming file sink is going to fill."""
-        self.ensure_writable(layer, [table])
+        """Make a table readable: after a write, or before a streaming file sink fills it."""
         if not self.is_complete(layer, table):
             self.storage.create_text(f"{self.path(layer, table)}/{SCHEMA_FILE}", schema.json())
 
@@ -122,8 +132,10 @@ class Lake:
         rows.write.mode(mode).option("partitionOverwriteMode", "static").parquet(
             path, partitionBy=list(partition_by) or None
         )
-        self.storage.create_text(f"{path}/{SCHEMA_FILE}", rows.schema.json())
-        return self.read(layer, table)
+        return self._scan(path, rows.schema)
+
+    def _scan(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def lake_for(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:

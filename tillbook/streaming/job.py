@@ -51,5 +51,6 @@ class StreamJob(ABC):
 
     def _append_to(self, rows: DataFrame, layer: str) -> DataStreamWriter:
         """Spark's own file sink, whose log hides the files of unfinished batches from readers."""
+        self.lake.ensure_writable(layer, [self.name])
         self.lake.declare(rows.schema, layer, self.name)
         return rows.writeStream.format("parquet").option("path", self.lake.path(layer, self.name))
