@@ -4,32 +4,36 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.orders import CANCELLED, COMPLETED, DELIVERED, has_status
 from tillbook.functions.text import clean_address, is_filled
-from tillbook.sales.orders import ORDER_KEY, current_orders
+from tillbook.sales.orders import current_orders
 from tillbook.sources.scratch import materialize
 
 # A branch's own cancellation rate counts as much as the chain's once it has this many orders.
 _PRIOR_ORDERS = 50
+_STEPS_PER_UNIT = 5
 _WEEKEND = (1, 7)
+_RESULT = ["branch_id", "order_id", "cancelled", "risk"]
 
 
 def cancellation_risk(orders: DataFrame, score_from: date) -> DataFrame:
     """Learn from the settled orders dated before `score_from`, and score those from then on.
 
     The model is a logistic regression. The branch enters as one number, its smoothed rate of
-    cancellations, so the model stays small however many branches there are.
+    cancellations, so the model stays small however many branches there are. Features are coarse,
+    which lets one pass reduce all past orders to a small table of weighted cases for the fit.
     """
     settled = materialize(
         current_orders(orders)
         .where(has_status(COMPLETED, CANCELLED) & F.col("order_date").isNotNull())
         .select(
-            *ORDER_KEY,
+            "branch_id",
+            "order_id",
             (F.col("order_date") < score_from).alias("is_past"),
             has_status(CANCELLED).alias("cancelled"),
             F.array(*_order_features()).alias("features"),
@@ -39,21 +43,33 @@ def cancellation_risk(orders: DataFrame, score_from: date) -> DataFrame:
     count, cancelled = past.agg(F.count("*"), F.count_if("cancelled")).first()
     chain_rate = (cancelled + 0.5) / (count + 1)
     if cancelled in (0, count):
-        return scored.select(*ORDER_KEY, "cancelled", F.lit(chain_rate).alias("risk"))
+        return scored.withColumn("risk", F.lit(chain_rate)).select(_RESULT)
 
     rate = (F.count_if("cancelled") + _PRIOR_ORDERS * chain_rate) / (F.count("*") + _PRIOR_ORDERS)
     branch_rates = materialize(past.groupBy("branch_id").agg(rate.alias("rate")))
 
     def with_branch(rows: DataFrame) -> DataFrame:
         rate = F.coalesce("rate", F.lit(chain_rate))
-        features = F.array_append("features", F.log(rate / (1 - rate)))
-        return rows.join(branch_rates, "branch_id", "left").withColumns(
-            {"features": array_to_vector(features), "label": F.col("cancelled").cast("double")}
-        )
+        features = F.array_append("features", _coarse(F.log(rate / (1 - rate))))
+        return rows.join(branch_rates, "branch_id", "left").withColumn("features", features)
+
+    cases = materialize(
+        with_branch(past)
+        .groupBy("features")
+        .agg(F.count("*").alias("orders"), F.avg(F.col("cancelled").cast("int")).alias("label"))
+    )
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="orders", regParam=1e-4, tol=1e-4
+    )
+    model = regression.fit(cases.withColumn("features", array_to_vector("features")))
+
+    terms = [F.get("features", n) * float(weight) for n, weight in enumerate(model.coefficients)]
+    risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return with_branch(scored).withColumn("risk", risk).select(_RESULT)
+
 
-    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(with_branch(past))
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(with_branch(scored)).select(*ORDER_KEY, "cancelled", risk.alias("risk"))
+def _coarse(value: Column) -> Column:
+    return F.rint(value * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
 
 
 def _order_features() -> list[Column]:
@@ -64,9 +80,9 @@ def _order_features() -> list[Column]:
         is_filled(clean_address()),
         F.dayofweek("order_date").isin(*_WEEKEND),
         total > 0,
-        F.when(total > 0, F.log(total)),
+        F.when(total > 0, _coarse(F.log(total))),
         fee > 0,
-        F.when(fee > 0, F.log1p(fee)),
-        F.when(fee > 0, F.log1p(fee) ** 2),
+        F.when(fee > 0, _coarse(F.log1p(fee))),
+        F.when(fee > 0, _coarse(F.log1p(fee)) ** 2),
     ]
     return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]

@@ -16,7 +16,8 @@ def latest_received(
     """Per key, the `tie_break` columns and `received_at` of the row received last.
 
     Among rows received together, the smallest `tie_break` values win in the order given, nulls
-    last. All values come from one row, whatever the order of the input.
+    last. All values come from one row, whatever the order of the input. Spark sorts by the keys
+    for this, which is fastest with the most selective one first.
     """
     ranking = [-since_epoch(F.col("received_at"))]
     for name in tie_break:

@@ -147,34 +147,32 @@ def join_and_sum(
     by: Sequence[str],
     sums: Sequence[str] = (),
 ) -> DataFrame:
-    """Count and sum the rows of a many-to-many inner join without forming them.
+    """Count and sum the rows of a many-to-many inner join, without forming a hot key's rows.
 
     The result equals grouping the joined rows `by`, with their count as `pairs` and each of `sums`
-    summed under its own name. Each side is reduced first and weighted by the other's row count.
+    summed under its own name. A side that brings no grouping column is first reduced to one row
+    per key, in the join's own shuffle, and then weights the other. A side that does is reduced
+    only if there are hot keys, since that takes a shuffle of its own.
     """
-    sides = [side.dropna(subset=list(on)) for side in (left, right)]
-    groups = [[name for name in by if name in side.columns] for side in sides]
-    measures = [[name for name in sums if name in side.columns] for side in sides]
-    counts = ["_left_rows", "_right_rows"]
-
-    # A side without grouping columns shrinks to one row per key, so it needs no salt.
-    hot = find_hot_keys(on, *(s if keys else s.limit(0) for s, keys in zip(sides, groups)))
-
-    reduced = []
-    for side, keys, names, count in zip(sides, groups, measures, counts):
-        if keys and not any(hot):
-            # One shuffle then serves both the reduction and the join.
-            side = side.repartition(*on)
-        totals = [F.sum(name).alias(name) for name in names]
-        reduced.append(side.groupBy(*on, *keys).agg(F.count("*").alias(count), *totals))
-
-    left_rows, right_rows = map(F.col, counts)
-    weighted = [
-        F.sum(F.col(name) * (right_rows if name in measures[0] else left_rows)).alias(name)
+    left, right = left.dropna(subset=list(on)), right.dropna(subset=list(on))
+
+    def own(names: Sequence[str], side: DataFrame) -> list[str]:
+        return [name for name in names if name in side.columns]
+
+    hot = find_hot_keys(on, *(side if own(by, side) else side.limit(0) for side in (left, right)))
+
+    def weighted(side: DataFrame, weight: str) -> DataFrame:
+        if own(by, side) and not any(hot):
+            return side.withColumn(weight, F.lit(1))
+        totals = [F.sum(name).alias(name) for name in own(sums, side)]
+        return side.groupBy(*on, *own(by, side)).agg(F.count("*").alias(weight), *totals)
+
+    joined = salted_join(weighted(left, "_left"), weighted(right, "_right"), *hot)
+    totals = [
+        F.sum(F.col(name) * F.col("_right" if name in left.columns else "_left")).alias(name)
         for name in sums
     ]
-    joined = salted_join(*reduced, *hot)
-    return joined.groupBy(*by).agg(F.sum(left_rows * right_rows).alias(PAIRS), *weighted)
+    return joined.groupBy(*by).agg(F.sum(F.col("_left") * F.col("_right")).alias(PAIRS), *totals)
 
 
 def add_salt(rows: DataFrame, own: HotKeys, other: HotKeys) -> DataFrame:

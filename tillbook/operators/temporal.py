@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +48,9 @@ def with_neighbours(rows: DataFrame, events: DataFrame, time: str, hot: HotKeys)
     on = list(hot.on)
     values = [name for name in events.columns if name not in (*on, time)]
     slot = F.when(hot.pieces() > 1, F.unix_date(F.to_date(time))).otherwise(0).alias(_SLOT)
-    probes = rows.select("*", slot)
+    # Rows without a key meet no event, so they can go to any task.
+    has_key = reduce(and_, [F.col(name).isNotNull() for name in on])
+    probes = rows.withColumn(_SLOT, F.when(has_key, slot).otherwise(F.spark_partition_id()))
     marks = events.dropna(subset=on).select(*on, slot, F.struct(time, *values).alias(_EVENT))
     pieces = [*on, _SLOT]
     if hot:

@@ -43,7 +43,7 @@ def match_within_sender(orders: DataFrame, items: DataFrame, dimensions: Dimensi
     A nightly file tells which branch a line belongs to, which the line itself does not. Matching
     within the sender keeps order numbers that several branches use from multiplying rows.
     """
-    order_key = ["sender_id", "order_id"]
+    order_key = ["order_id", "sender_id"]
     line_key = [*order_key, "line_no"]
 
     def last_records(records: DataFrame, key: list[str], *values: str) -> DataFrame:

@@ -70,10 +70,11 @@ class OrderBook:
             self.table.merge(
                 version,
                 changes.drop("action"),
-                lambda stored, new: stored.join(new, key, "left_anti").unionByName(new),
+                lambda stored, new: new.unionByName(stored.join(new, key, "left_anti")),
             )
             actions = changes.select(*key, "action")
-            return self.table.read().join(actions, key, "left").fillna("kept", ["action"])
+            merged = self.table.read().join(actions, key, "left").fillna("kept", ["action"])
+            return merged.select(*schemas.ORDERS.columns, "action")
 
     def _changes(self, files: DataFrame) -> DataFrame:
         records = drops.accepted_records(files, drops.ORDER).dropna(subset=list(ORDER_KEY))

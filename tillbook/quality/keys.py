@@ -143,7 +143,7 @@ def line_ownership(orders: DataFrame, items: DataFrame) -> DataFrame:
     on = ["order_id"]
     headers = orders.dropna(subset=["order_id", "branch_id"])
     lines = items.select("order_id", "line_no", "product_id", "quantity", "received_at")
-    header_hot, line_hot = find_hot_keys(on, headers, lines)
+    header_hot, line_hot = find_hot_keys(on, headers, lines.dropna(subset=on))
     hot = header_hot | line_hot
 
     arrivals = headers.groupBy(*on, "received_at").agg(F.min("branch_id").alias("branch_id"))

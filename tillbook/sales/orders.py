@@ -12,7 +12,7 @@ from tillbook.functions.orders import COMPLETED, count_by_status, has_status
 from tillbook.functions.text import clean_address, is_filled
 from tillbook.operators.latest import latest_received
 
-ORDER_KEY = ("branch_id", "order_id")
+ORDER_KEY = ("order_id", "branch_id")
 HEADER_VALUES = (
     "channel",
     "order_date",
@@ -58,7 +58,9 @@ def current_orders(orders: DataFrame, values: Sequence[str] = HEADER_VALUES) ->
     deciding = _TIE_BREAK[: max(map(_TIE_BREAK.index, values)) + 1]
     history = F.count("*").alias("versions"), F.min("received_at").alias("first_received_at")
     latest = latest_received(orders.dropna(subset=list(ORDER_KEY)), ORDER_KEY, deciding, *history)
-    return latest.select(*ORDER_KEY, *values, "received_at", "versions", "first_received_at")
+    return latest.select(
+        "branch_id", "order_id", *values, "received_at", "versions", "first_received_at"
+    )
 
 
 def unambiguous_orders(orders: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -71,7 +71,7 @@ class OrderUpsert(MergeJob):
         tie_break = ["status", "order_date", "order_total"]
         versions = F.sum("versions").alias("versions")
         return latest_received(summaries, ORDER_KEY, tie_break, versions).select(
-            *ORDER_KEY, "status", "order_total", "order_date", "received_at", "versions"
+            "branch_id", "order_id", "status", "order_total", "order_date", "received_at", "versions"
         )
 
 
