@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, files_under, settings
 from tillbook.sources.lake import SILVER, IncompleteTableError, Lake, TableExistsError
-from tillbook.sources.scratch import materialize, shared_folder
+from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
 from tillbook.sources.storage import OverlapError
 from tillbook.sources.versions import AppendTable, MergeTable
 
@@ -112,3 +112,10 @@ def test_a_merge_rewrites_only_the_shards_that_change(lake, table):
 def test_intermediate_results_go_to_the_shared_folder(spark, table):
     [file] = materialize(table(("a", 1))).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
+
+
+def test_a_scope_frees_its_own_intermediate_results_only(lake, table):
+    [outer] = materialize(table(("a", 1))).inputFiles()
+    with scratch_scope():
+        [inner] = materialize(table(("b", 2))).inputFiles()
+    assert lake.storage.exists(outer) and not lake.storage.exists(inner)

@@ -18,6 +18,7 @@ from tillbook.operators.quantiles import exact_median
 from tillbook.operators.ranking import top_per_group, with_position, with_rank
 from tillbook.operators.similarity import close_pairs
 from tillbook.operators.skew import (
+    dimension_join,
     find_hot_keys,
     join_and_sum,
     lookup_join,
@@ -74,6 +75,7 @@ def test_salted_joins_equal_plain_ones(skewed, as_if_large):
     for how in ("inner", "left", "left_semi", "left_anti"):
         plain = rows_of(left.join(lookup, "key", how))
         assert_same_rows(lookup_join(left, lookup, ["key"], how), plain)
+        assert_same_rows(dimension_join(left, lookup, ["key"], how), plain)
 
 
 @pytest.mark.parametrize("by", [["a"], ["b"], ["a", "b"]])
@@ -84,18 +86,25 @@ def test_summing_without_the_join_equals_summing_after_it(skewed, as_if_large, b
     assert_same_rows(join_and_sum(left, right, ["key"], by, ["x", "y"]), rows_of(plain))
 
 
+@pytest.mark.parametrize("join", [lookup_join, dimension_join])
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, hot_key):
-    key = F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(hot_key)
-    rows = spark.range(400_000, numPartitions=8).select(key.alias("key"), "id")
-    lookup = spark.range(400_000).groupBy(F.col("id").alias("key")).count()
+def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, join, hot_key):
+    key = F.when(F.col("id") % 2 == 1, F.col("id") % 1000).otherwise(hot_key)
+    rows = spark.range(400_000, numPartitions=64).select(key.alias("key"), "id")
+    lookup = spark.range(1000).groupBy(F.col("id").alias("key")).count()
     with settings(spark, NO_MERGING | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = lookup_join(rows, lookup, ["key"], "left")
+        joined = join(rows, lookup, ["key"], "left")
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("id"), F.count("count"))
         sizes = [task[1] for task in tasks.collect()]
     assert sum(sizes) == 400_000 and max(sizes) < 0.25 * 400_000
 
 
+def test_a_dimension_is_broadcast_only_within_the_size_limit(spark):
+    rows = spark.range(10**9)
+    assert "Broadcast" in physical_plan(dimension_join(rows, spark.range(1000), ["id"]))
+    assert "Broadcast" not in physical_plan(dimension_join(rows, spark.range(10**7), ["id"]))
+
+
 def test_without_hot_keys_the_join_is_not_salted(spark):
     rows = spark.range(1000)
     assert "_salt" not in physical_plan(many_to_many_join(rows, rows, ["id"]))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.orders import CANCELLED, COMPLETED, DELIVERED, has_status
 from tillbook.functions.text import clean_address, is_filled
+from tillbook.operators.skew import dimension_join
 from tillbook.sales.orders import current_orders
 from tillbook.sources.scratch import materialize
 
@@ -51,7 +52,8 @@ def cancellation_risk(orders: DataFrame, score_from: date) -> DataFrame:
     def with_branch(rows: DataFrame) -> DataFrame:
         rate = F.coalesce("rate", F.lit(chain_rate))
         features = F.array_append("features", _coarse(F.log(rate / (1 - rate))))
-        return rows.join(branch_rates, "branch_id", "left").withColumn("features", features)
+        rated = dimension_join(rows, branch_rates, ["branch_id"], "left")
+        return rated.withColumn("features", features)
 
     cases = materialize(
         with_branch(past)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.models.segments import assign_segments, product_mixes
+from tillbook.operators.skew import dimension_join
 from tillbook.sales.demand import PAIR, demand
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import SalesTables
@@ -43,7 +44,7 @@ def menu_recommendations(
 
     later = sold.where("is_later").select(*PAIR, "is_later")
     return (
-        menus.join(materialize(rankings), "segment")
+        dimension_join(menus, materialize(rankings), ["segment"])
         .withColumn("unsold", F.array_except("ranking", "menu"))
         .select(
             "branch_id",

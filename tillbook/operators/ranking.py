@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.quantiles import cumulative_counts
+from tillbook.operators.skew import lookup_join
 from tillbook.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps the partition above this many bits and the row below them.
@@ -40,7 +41,7 @@ def with_rank(rows: DataFrame, value: str, name: str, group_by: Sequence[str] =
     ranks = cumulative_counts(rows, group_by, value).select(
         *group_by, value, (greater + 1).alias(name)
     )
-    return rows.join(ranks, [*group_by, value]).select(*rows.columns, name)
+    return lookup_join(rows, ranks, [*group_by, value]).select(*rows.columns, name)
 
 
 def top_per_group(

@@ -1,9 +1,9 @@
-"""Joins between large tables in which one key may hold a large share of the rows.
+"""Joins in which one key may hold a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and the
-skew shows in their bytes. It misses a join against a per-key aggregate, and a key that is modest
-on both sides but multiplies. These joins look for hot keys first and salt only those; without hot
-keys they are plain joins.
+skew shows in their bytes. It misses a join against a per-key aggregate, copies that compress to
+nothing, and a key that is modest on both sides but multiplies. So joins between large tables look
+for hot keys first and salt only those; without hot keys they are plain joins.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ _SAMPLED_ROWS_PER_PIECE = 50
 _PIECES_PER_PARTITION = 4
 # Any key beyond these holds under a thousandth of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1_000
+_DIMENSION_COPIES = 64
 
 
 @dataclass(frozen=True)
@@ -112,16 +113,43 @@ def lookup_join(
     `keyed_like` is searched for hot keys in place of `rows`. Pass the stored table that they
     derive from if computing them takes a shuffle.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would keep the copies made of the lookup table")
+    _ensure_copies_vanish(how)
     [hot] = find_hot_keys(on, rows if keyed_like is None else keyed_like)
     return salted_join(rows, lookup, hot, how=how)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def dimension_join(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored table that is far smaller than the facts, but may grow with them.
+
+    It is broadcast while its size allows. Beyond that it is copied a fixed number of times and
+    the rows of every key are spread over the copies, which needs no search for hot keys.
+    """
+    _ensure_copies_vanish(how)
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), list(on), how)
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(_DIMENSION_COPIES - 1)))
+    spread = rows.withColumn(SALT, F.spark_partition_id() % _DIMENSION_COPIES)
+    return spread.join(dimension.withColumn(SALT, every_copy), [*on, SALT], how).drop(SALT)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size, which Spark takes from its files, is within the session's limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    keyed_like: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Inner join in which a key may be hot on either side or on both."""
+    searched = [side.dropna(subset=list(on)) for side in keyed_like or (left, right)]
     left, right = left.dropna(subset=list(on)), right.dropna(subset=list(on))
-    return salted_join(left, right, *find_hot_keys(on, left, right))
+    return salted_join(left, right, *find_hot_keys(on, *searched))
 
 
 def salted_join(
@@ -180,3 +208,8 @@ def add_salt(rows: DataFrame, own: HotKeys, other: HotKeys) -> DataFrame:
     copy = other.every_piece() if other else F.lit(0)
     piece = own.piece_of(rows.columns) if own else F.lit(0)
     return rows.withColumn(SALT, copy).withColumn(SALT, F.col(SALT) + piece)
+
+
+def _ensure_copies_vanish(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would keep the copies that salting makes of its right side")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from tillbook import schemas
 from tillbook.plans.job_log import logged
 from tillbook.sales import marts
-from tillbook.sales.consolidate import enrich, order_lines
+from tillbook.sales.consolidate import consolidate
 from tillbook.sources.lake import GOLD, SILVER, Lake
-from tillbook.sources.tables import SalesTables
-from tillbook.sources.versions import AppendTable, MergeTable, order_number_shard
+from tillbook.sources.tables import Dimensions, SalesTables
+from tillbook.sources.versions import ORDERS_PER_SHARD, AppendTable, MergeTable, order_number_shard
 
 
 class NightlyLoader:
@@ -20,8 +20,8 @@ class NightlyLoader:
     order number, so that a run reads only the history that its new rows can match.
     """
 
-    def __init__(self, lake: Lake):
-        shard = order_number_shard()
+    def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
+        shard = order_number_shard(orders_per_shard)
         self.orders = AppendTable(lake, SILVER, f"nightly_{schemas.ORDERS.name}", shard)
         self.items = AppendTable(lake, SILVER, f"nightly_{schemas.ITEMS.name}", shard)
         self.sales = AppendTable(lake, SILVER, "nightly_consolidated_sales")
@@ -34,14 +34,14 @@ class NightlyLoader:
         first table that it had not finished; it has to be resumed before the next can start.
         """
         with logged(f"nightly load {run_no}"):
-            stopped = set(self.orders.versions()) - set(self.year_mart.versions()) - {run_no}
-            if stopped:
-                raise RuntimeError(f"run {min(stopped)} stopped early and must be run again first")
+            previous = self.orders.latest(as_of=run_no - 1)
+            if previous is not None and not self.year_mart.has(previous):
+                raise RuntimeError(f"run {previous} stopped early and must be run again first")
 
             self.orders.append(run_no, new.orders.dropna(subset=["order_id"]))
             self.items.append(run_no, new.items.dropna(subset=["order_id"]))
             if not self.sales.has(run_no):
-                sales = enrich(self._new_pairs(run_no), new.dimensions)
+                sales = self._new_sales(run_no, new.dimensions)
                 self.sales.append(run_no, sales, partition_by=["status"])
 
             additions = marts.header_totals(self.sales.added_in(run_no), marts.YEAR_KEYS)
@@ -52,11 +52,12 @@ class NightlyLoader:
             )
             return self.year_mart.read(as_of=run_no)
 
-    def _new_pairs(self, run_no: int) -> DataFrame:
+    def _new_sales(self, run_no: int, dimensions: Dimensions) -> DataFrame:
         """New headers with all lines so far, and earlier headers with new lines."""
         all_items = self.items.read(as_of=run_no, shards=self.orders.shards_in(run_no))
-        pairs = order_lines(self.orders.added_in(run_no), all_items)
-        if self.orders.versions()[0] == run_no:
-            return pairs
+        sales = consolidate(SalesTables(self.orders.added_in(run_no), all_items, dimensions))
+        if self.orders.latest(as_of=run_no - 1) is None:
+            return sales
         old_orders = self.orders.read(as_of=run_no - 1, shards=self.items.shards_in(run_no))
-        return pairs.unionByName(order_lines(old_orders, self.items.added_in(run_no)))
+        late_lines = SalesTables(old_orders, self.items.added_in(run_no), dimensions)
+        return sales.unionByName(consolidate(late_lines))

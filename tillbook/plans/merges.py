@@ -18,7 +18,7 @@ from tillbook.sales.orders import ORDER_KEY, current_orders
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 from tillbook.sources.scratch import materialize
-from tillbook.sources.versions import MergeTable, order_number_shard
+from tillbook.sources.versions import ORDERS_PER_SHARD, MergeTable, order_number_shard
 
 
 class BranchDimension:
@@ -46,9 +46,9 @@ class BranchDimension:
 class OrderBook:
     """One row per order in its latest version, kept up to date from nightly files."""
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
         self._lake = lake
-        self.table = MergeTable(lake, SILVER, "current_orders", order_number_shard())
+        self.table = MergeTable(lake, SILVER, "current_orders", order_number_shard(orders_per_shard))
 
     def start_from(self, orders: DataFrame) -> None:
         """Store the current version of each of these headers, unless the table exists."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.quantiles import exact_median
+from tillbook.operators.skew import dimension_join
 from tillbook.sales.orders import unambiguous_orders
 from tillbook.sources.scratch import materialize
 
@@ -69,7 +70,7 @@ def item_value_outliers(items: DataFrame, factor: int = 3, min_lines: int = 10)
     usual = exact_median(singles, group, "item_value")
     usual = materialize(usual.where((F.col("total") >= min_lines) & (median > 0)))
     return (
-        singles.join(usual, group)
+        dimension_join(singles, usual, group)
         .where((value > median * factor) | (value * factor < median))
         .select(
             "order_id",

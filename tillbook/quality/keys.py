@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum_or_zero, ratio
 from tillbook.functions.orders import line_uid
-from tillbook.operators.skew import find_hot_keys, lookup_join, salted_join
+from tillbook.operators.skew import find_hot_keys, lookup_join, many_to_many_join, salted_join
 from tillbook.operators.temporal import with_neighbours
 from tillbook.sales.consolidate import with_geography, with_product
 from tillbook.sources.tables import SalesTables, stack
@@ -84,7 +84,6 @@ def uid_collisions(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     With at most one branch and one product among the pairs, they are mere repeats.
     """
-    orders, items = orders.dropna(subset=["order_id"]), items.dropna(subset=["order_id"])
     headers = orders.groupBy("order_id", "order_date").agg(
         F.count("*").alias("headers"), F.count_distinct("branch_id").alias("branch_count")
     )
@@ -93,7 +92,7 @@ def uid_collisions(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     # A uid spells out its three parts, so each joined row stands for one uid.
     return (
-        salted_join(headers, lines, *find_hot_keys(["order_id"], orders, items))
+        many_to_many_join(headers, lines, ["order_id"], keyed_like=(orders, items))
         .withColumn("pair_count", F.col("headers") * F.col("lines"))
         .where(F.col("pair_count") > 1)
         .select(line_uid(), "pair_count", "branch_count", "product_count")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.orders import IN_STORE, STATUSES, has_status
+from tillbook.operators.skew import dimension_join
 from tillbook.plans.job_log import logged
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 
@@ -30,7 +31,7 @@ def with_faults(orders: DataFrame, branches: DataFrame) -> DataFrame:
     """Add `faults`: the names of the rules that a header breaks, with commas, or empty text."""
     known = branches.select("branch_id", F.lit(True).alias("_known_branch"))
     broken = [F.when(~rule.eqNullSafe(True), name) for name, rule in _rules().items()]
-    return orders.join(known, "branch_id", "left").select(
+    return dimension_join(orders, known, ["branch_id"], "left").select(
         *orders.columns, F.concat_ws(",", *broken).alias("faults")
     )
 

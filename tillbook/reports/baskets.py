@@ -22,6 +22,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import dimension_join
 from tillbook.sources.scratch import materialize
 
 _MASK_BITS = 63
@@ -88,12 +89,12 @@ def _frequent_sets(members: DataFrame, needed: int) -> Iterator[DataFrame]:
     found = narrow.withColumn("itemset", F.array().cast("array<bigint>"))
     while True:
         yield frequent
-        found = (
+        extended = (
             found.select("*", F.posexplode("rest").alias("index", "product_id"))
             .where(F.col("index") + 1 < F.size("rest"))
             .select(longer, rest, "copies")
-            .join(frequent, "itemset", "left_semi")
         )
+        found = dimension_join(extended, frequent, ["itemset"], "left_semi")
         frequent = materialize(
             found.select("itemset", F.explode("rest").alias("product_id"), "copies")
             .groupBy("itemset", "product_id")
@@ -109,7 +110,7 @@ def _frequent_sets(members: DataFrame, needed: int) -> Iterator[DataFrame]:
 def _baskets(members: DataFrame, products: DataFrame) -> DataFrame:
     """The different baskets of several frequent products, which limits the size of their arrays."""
     return materialize(
-        members.join(products, "product_id", "left_semi")
+        dimension_join(members, products, ["product_id"], "left_semi")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
         .where(F.size("rest") > 1)

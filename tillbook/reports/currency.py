@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money_sum, ratio
 from tillbook.functions.orders import order_year
 from tillbook.operators.quantiles import exact_median
+from tillbook.operators.skew import dimension_join
 from tillbook.operators.temporal import as_of_join
 from tillbook.sales.consolidate import with_geography
 from tillbook.sales.orders import completed_orders, daily_revenue
@@ -54,7 +55,7 @@ def restate_revenue(orders: DataFrame, dimensions: Dimensions, rates: DataFrame)
     day_rates = as_of_join(
         days.select(country_day).distinct(), rates, ["country_id"], "order_date", "valid_from"
     )
-    converted = days.join(materialize(day_rates), country_day).select("*", order_year())
+    converted = dimension_join(days, materialize(day_rates), country_day).select("*", order_year())
 
     def totals(*keys: str) -> DataFrame:
         unconverted = F.when(F.col("rate").isNull(), F.col("orders")).otherwise(0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import cents, money_sum, ratio
 from tillbook.functions.orders import COMPLETED, order_year
 from tillbook.functions.times import month_number
+from tillbook.operators.skew import dimension_join
 from tillbook.sales.consolidate import with_geography
 from tillbook.sales.orders import completed_orders, with_status
 from tillbook.sources.scratch import materialize
@@ -64,18 +65,15 @@ def geography_rollup(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
     parents = levels.where(depth < len(ids)).select(
         place(depth).alias("parent"), F.col("revenue").alias("parent_revenue")
     )
-    return (
-        levels.withColumn("parent", place(depth - 1))
-        .join(parents, "parent", "left")
-        .select(
-            "order_year",
-            F.lit(["chain", *_LEVELS])[depth].alias("level"),
-            *ids,
-            "name",
-            "orders",
-            "revenue",
-            ratio(F.col("revenue"), F.col("parent_revenue")).alias("parent_share"),
-        )
+    children = levels.withColumn("parent", place(depth - 1))
+    return dimension_join(children, materialize(parents), ["parent"], "left").select(
+        "order_year",
+        F.lit(["chain", *_LEVELS])[depth].alias("level"),
+        *ids,
+        "name",
+        "orders",
+        "revenue",
+        ratio(F.col("revenue"), F.col("parent_revenue")).alias("parent_share"),
     )
 
 

@@ -3,9 +3,6 @@
 Lines name no branch, so headers and lines match on the order number alone. A number that several
 branches use, or a row that was sent twice, multiplies rows. All joins are inner joins: a null or
 unknown id drops the row. `tillbook.quality.keys` measures both effects.
-
-Dimension joins carry no hint. The branch table grows with the chain, so Spark broadcasts each
-dimension only while its measured size allows, and otherwise shuffles and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -15,32 +12,31 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, cents
 from tillbook.functions.orders import line_uid, order_month, order_year
-from tillbook.operators.skew import many_to_many_join
+from tillbook.operators.skew import dimension_join, fits_broadcast, many_to_many_join
 from tillbook.sources.tables import Dimensions, SalesTables
 
 
-def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Pair each header with every line of its order number. Arrival times are left out."""
-    return many_to_many_join(orders.drop("received_at"), items.drop("received_at"), ["order_id"])
-
-
 def with_product(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the product's name."""
-    return rows.join(dimensions.products, "product_id")
+    return dimension_join(rows, dimensions.products, ["product_id"])
 
 
 def with_geography(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
     """Add the selling branch's name, and the ids and names of its state and country."""
-    return (
-        rows.join(dimensions.branches, "branch_id", how)
-        .join(dimensions.states, "state_id", how)
-        .join(dimensions.countries, "country_id", how)
-    )
 
+    def with_places(branches: DataFrame) -> DataFrame:
+        states = dimension_join(branches, dimensions.states, ["state_id"], how)
+        return dimension_join(states, dimensions.countries, ["country_id"], how)
 
-def enrich(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Turn header and line pairs into rows of the wide table."""
-    return with_geography(with_product(lines, dimensions), dimensions).select(
+    if fits_broadcast(dimensions.branches):
+        return with_places(dimension_join(rows, dimensions.branches, ["branch_id"], how))
+    # The branch table grows with the chain. Once it takes a shuffle, the rows get only that one.
+    return dimension_join(rows, with_places(dimensions.branches), ["branch_id"], how)
+
+
+def wide_columns(pairs: DataFrame) -> DataFrame:
+    """The wide table's columns, from header and line pairs that have their names."""
+    return pairs.select(
         line_uid(),
         "channel",
         "order_date",
@@ -61,5 +57,12 @@ def enrich(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def consolidate(tables: SalesTables) -> DataFrame:
-    """Build the wide table from the six inputs."""
-    return enrich(order_lines(tables.orders, tables.items), tables.dimensions)
+    """Build the wide table from the six inputs.
+
+    Headers get their geography before they multiply, and the product name comes last so that it
+    is not shuffled with the lines.
+    """
+    orders, items = tables.orders.drop("received_at"), tables.items.drop("received_at")
+    headers = with_geography(orders, tables.dimensions).drop("branch_id", "state_id", "country_id")
+    pairs = many_to_many_join(headers, items, ["order_id"], keyed_like=(orders, items))
+    return wide_columns(with_product(pairs, tables.dimensions))

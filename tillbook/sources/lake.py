@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,26 +65,19 @@ class Lake:
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Load a table with the columns and types that it was written with."""
-        return self._scan(self.path(layer, table), self.schema(layer, table))
+        schema = self.schema(layer, table)
+        return self.spark.read.schema(schema).parquet(self.path(layer, table)).select(schema.names)
 
     def overwrite(
-        self,
-        rows: DataFrame,
-        layer: str,
-        table: str,
-        partition_by: Sequence[str] = (),
-        audit: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Replace a whole table, old partitions included, and return it as stored.
 
-        Empty text in a partition column is stored as null. If `audit` raises on seeing the stored
-        rows, the table stays incomplete.
+        Empty text in a partition column is stored as null.
         """
-        stored = self._write(rows, layer, table, partition_by, "overwrite")
-        if audit:
-            audit(stored)
+        self.write_files(rows, layer, table, partition_by, "overwrite")
         self.declare(rows.schema, layer, table)
-        return stored
+        return self.read(layer, table)
 
     def create(
         self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()
@@ -92,9 +85,18 @@ class Lake:
         """Write a table only if nothing is in its place, and return it as stored."""
         if self.storage.exists(self.path(layer, table)):
             raise TableExistsError(f"{self.path(layer, table)} already exists")
-        stored = self._write(rows, layer, table, partition_by, "errorifexists")
+        self.write_files(rows, layer, table, partition_by, "errorifexists")
         self.declare(rows.schema, layer, table)
-        return stored
+        return self.read(layer, table)
+
+    def write_files(
+        self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str], mode: str
+    ) -> None:
+        """Write a table's data. It counts as incomplete until it is declared."""
+        self.ensure_writable(layer, [table])
+        rows.write.mode(mode).option("partitionOverwriteMode", "static").parquet(
+            self.path(layer, table), partitionBy=list(partition_by) or None
+        )
 
     def declare(self, schema: T.StructType, layer: str, table: str) -> None:
         """Make a table readable: after a write, or before a streaming file sink fills it."""
@@ -124,19 +126,6 @@ class Lake:
             rows.drop(*partition).limit(0).write.mode("overwrite").parquet(folder)
         return self.read(layer, table)
 
-    def _write(
-        self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str], mode: str
-    ) -> DataFrame:
-        self.ensure_writable(layer, [table])
-        path = self.path(layer, table)
-        rows.write.mode(mode).option("partitionOverwriteMode", "static").parquet(
-            path, partitionBy=list(partition_by) or None
-        )
-        return self._scan(path, rows.schema)
-
-    def _scan(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path).select(schema.names)
-
 
 def lake_for(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:
     """A lake for a job that reads the tables in `data_dir`, which it may not write to."""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from tillbook.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may do without the setting."""
@@ -33,10 +38,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and continue from there.
 
     This cuts the lineage, survives lost executors and shows the planner the true size, on which
-    it bases the choice between a broadcast and a shuffle. The files go when Spark shuts down.
+    it bases the choice between a broadcast and a shuffle. The files go when Spark shuts down, or
+    at the end of the enclosing `scratch_scope`.
     """
     spark = rows.sparkSession
     folder = new_location(spark, "step")
-    Storage(spark).make_temporary_folder(folder)
+    remove = Storage(spark).make_temporary_folder(folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is materialized inside the block at its end, as a long-running job has to."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

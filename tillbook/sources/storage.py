@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -48,17 +48,26 @@ class Storage:
         system, path = self._locate(folder)
         system.mkdirs(path)
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create a folder that does not exist yet and have it removed when Spark shuts down."""
+    def make_temporary_folder(self, folder: str) -> Callable[[], None]:
+        """Create a new folder that goes when Spark shuts down, or when the result is called."""
         system, path = self._locate(folder)
         if system.exists(path):
             raise FileExistsError(folder)
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+        def remove() -> None:
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+        return remove
+
     def read_start(self, file: str, size: int) -> bytes:
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
         system, path = self._locate(file)
-        with closing(system.open(path)) as stream:
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
+        codec, raw = codecs.getCodec(path), system.open(path)
+        with closing(codec.createInputStream(raw) if codec else raw) as stream:
             return bytes(stream.readNBytes(size))
 
     def read_text(self, file: str) -> str:

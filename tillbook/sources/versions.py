@@ -1,20 +1,27 @@
 """Lake tables that change in numbered steps, each of which counts once and only when complete.
 
 A step writes its own `version=<n>` folder and touches no other. A failed step therefore leaves
-the table as it was, and a step that is run again under the same number changes nothing.
+the table as it was, and a step that is run again under the same number changes nothing. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+import json
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.lake import IncompleteTableError, Lake, clustered
 
+ORDERS_PER_SHARD = 100_000
+
 _VERSION = "version="
 _SHARD = "shard"
+# The one shard of a table that is not sharded: the version's folder itself.
+_WHOLE = ""
+_OWNERS_FILE = "_shards.json"
 
 
 class VersionedTable:
@@ -30,84 +37,95 @@ class VersionedTable:
         self._name = name
         self._shard = shard
 
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        names = self._lake.storage.children(self._lake.path(self._layer, self._name))
-        numbers = sorted(int(name[len(_VERSION) :]) for name in names if name.startswith(_VERSION))
-        return [number for number in numbers if self.has(number)]
-
     def has(self, version: int) -> bool:
         return self._lake.is_complete(self._layer, self._table(version))
 
-    def _commit(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        if any(later > version for later in self.versions()):
+    def latest(self, as_of: int | None = None) -> int | None:
+        """The newest complete version, or the newest up to a given one; None if there is none."""
+        return next(self._newest_first(as_of), None)
+
+    def shards_in(self, version: int) -> list[str]:
+        """The shards that a version has written."""
+        if self._shard is None:
+            return [_WHOLE]
+        names = self._lake.storage.children(self._folder(version))
+        return [name for name in names if name.startswith(f"{_SHARD}=")]
+
+    def _newest_first(self, as_of: int | None = None) -> Iterator[int]:
+        names = self._lake.storage.children(self._lake.path(self._layer, self._name))
+        numbers = [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
+        wanted = [number for number in numbers if as_of is None or number <= as_of]
+        return filter(self.has, sorted(wanted, reverse=True))
+
+    def _require_latest(self, as_of: int | None) -> int:
+        version = self.latest(as_of)
+        if version is None:
+            raise IncompleteTableError(f"{self._name} has no complete version")
+        return version
+
+    def _write(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        latest = self.latest()
+        if latest is not None and latest > version:
             raise ValueError(f"{self._name} is already past version {version}")
         if self._shard is not None:
             rows = clustered(rows.withColumn(_SHARD, self._shard), [_SHARD])
             partition_by = [_SHARD, *partition_by]
-        self._lake.overwrite(rows, self._layer, self._table(version), partition_by)
-
-    def _folders(self, version: int) -> dict[int | None, str]:
-        """A version's data folders by shard."""
-        path = self._lake.path(self._layer, self._table(version))
-        if self._shard is None:
-            return {None: path}
-        names = [name for name in self._lake.storage.children(path) if name.startswith(_SHARD)]
-        return {int(name.split("=")[1]): f"{path}/{name}" for name in names}
+        self._lake.write_files(rows, self._layer, self._table(version), partition_by, "overwrite")
 
-    def _versions_up_to(self, last: int | None) -> list[int]:
-        versions = [number for number in self.versions() if last is None or number <= last]
-        if not versions:
-            raise IncompleteTableError(f"{self._name} has no complete version")
-        return versions
+    def _complete(self, version: int, rows: DataFrame) -> None:
+        self._lake.declare(rows.schema, self._layer, self._table(version))
 
     def _scan(self, folders: Sequence[str], like_version: int) -> DataFrame:
         if not folders:
-            return self._lake.read(self._layer, self._table(like_version)).drop(_SHARD).limit(0)
+            return self._lake.read(self._layer, self._table(like_version)).limit(0)
         schema = self._lake.schema(self._layer, self._table(like_version))
         root = self._lake.path(self._layer, self._name)
-        rows = self._lake.spark.read.schema(schema).option("basePath", root).parquet(*folders)
-        return rows.select(schema.names).drop(_SHARD)
+        reader = self._lake.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*folders).select(schema.names)
 
     def _table(self, version: int) -> str:
         return f"{self._name}/{_VERSION}{version}"
 
+    def _folder(self, version: int, shard: str = _WHOLE) -> str:
+        return f"{self._lake.path(self._layer, self._table(version))}/{shard}".rstrip("/")
+
 
 class AppendTable(VersionedTable):
     """A table to which each version adds rows."""
 
     def append(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         if not self.has(version):
-            self._commit(version, rows, partition_by)
+            self._write(version, rows, partition_by)
+            self._complete(version, rows)
 
-    def read(self, as_of: int | None = None, shards: Collection[int] | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None, shards: Collection[str] | None = None) -> DataFrame:
         """All rows, or those added up to a version, or those in some shards."""
-        versions = self._versions_up_to(as_of)
         folders = [
-            folder
-            for version in versions
-            for shard, folder in self._folders(version).items()
+            self._folder(version, shard)
+            for version in self._newest_first(as_of)
+            for shard in self.shards_in(version)
             if shards is None or shard in shards
         ]
-        return self._scan(folders, versions[-1])
+        return self._scan(folders, self._require_latest(as_of))
 
     def added_in(self, version: int) -> DataFrame:
-        return self._scan(list(self._folders(version).values()), version)
-
-    def shards_in(self, version: int) -> set[int | None]:
-        return set(self._folders(version))
+        return self._scan([self._folder(version, each) for each in self.shards_in(version)], version)
 
 
 class MergeTable(VersionedTable):
-    """A table of which each version rewrites the shards that it changes. Rows are never deleted."""
+    """A table of which each version rewrites the shards that it changes. Rows are never deleted.
+
+    Each version notes which version holds every shard, so the cost of a read or a merge does not
+    grow with the table's history.
+    """
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows as version 0, unless the table exists."""
-        if not self.versions():
-            self._commit(0, rows)
+        if self.latest() is None:
+            self.merge(0, rows, lambda stored, changes: changes)
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        return self._require_latest(None) + 1
 
     def merge(
         self,
@@ -121,38 +139,47 @@ class MergeTable(VersionedTable):
         """
         if self.has(version):
             return
-        if self.versions():
-            changes = combine(self.read_around(changes), changes)
-        self._commit(version, changes)
-
-    def read(self, as_of: int | None = None, shards: Collection[int] | None = None) -> DataFrame:
+        rows, owners, latest = changes, {}, self.latest()
+        if latest is not None:
+            rows = combine(self.read_around(changes), changes).select(changes.columns)
+            owners = self._owners(latest)
+        self._write(version, rows)
+        owners |= dict.fromkeys(self.shards_in(version), version)
+        self._lake.storage.create_text(f"{self._folder(version)}/{_OWNERS_FILE}", json.dumps(owners))
+        self._complete(version, rows)
+
+    def read(self, as_of: int | None = None, shards: Collection[str] | None = None) -> DataFrame:
         """The table as it stands, or as it stood at a version, or some shards of it."""
-        versions = self._versions_up_to(as_of)
-        newest = self._newest_folders(versions)
-        folders = [folder for shard, folder in newest.items() if shards is None or shard in shards]
-        return self._scan(folders, versions[-1])
+        version = self._require_latest(as_of)
+        folders = [
+            self._folder(owner, shard)
+            for shard, owner in self._owners(version).items()
+            if shards is None or shard in shards
+        ]
+        return self._scan(folders, version)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The shards of the table that the given rows fall into."""
         if self._shard is None:
             return self.read()
-        return self.read(shards={row[0] for row in rows.select(self._shard).distinct().collect()})
+        numbers = rows.select(self._shard).distinct().collect()
+        return self.read(shards={f"{_SHARD}={number}" for (number,) in numbers})
 
     def superseded(self) -> list[str]:
         """Folders that only `as_of` reads still use. Expiring them is left to the operator."""
-        versions = self.versions()
-        live = set(self._newest_folders(versions).values())
-        folders = [folder for version in versions for folder in self._folders(version).values()]
-        return [folder for folder in folders if folder not in live]
+        owners = self._owners(self._require_latest(None))
+        return [
+            self._folder(version, shard)
+            for version in self._newest_first()
+            for shard in self.shards_in(version)
+            if owners[shard] != version
+        ]
 
-    def _newest_folders(self, versions: Sequence[int]) -> dict[int | None, str]:
-        newest: dict[int | None, str] = {}
-        for version in versions:
-            newest.update(self._folders(version))
-        return newest
+    def _owners(self, version: int) -> dict[str, int]:
+        return json.loads(self._lake.storage.read_text(f"{self._folder(version)}/{_OWNERS_FILE}"))
 
 
-def order_number_shard(width: int = 100_000, count: int = 256) -> Column:
+def order_number_shard(width: int, count: int = 256) -> Column:
     """Shard by runs of `width` order numbers, dealt out over `count` shards.
 
     Numbers rise with time, so one night's rows fall into few shards. Choose a width of about a

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.times import event_time
 from tillbook.operators.skew import SALT, HotKeys, add_salt
-from tillbook.sales.consolidate import enrich
+from tillbook.sales.consolidate import wide_columns, with_geography, with_product
 from tillbook.sources.lake import SILVER, Lake
 from tillbook.sources.tables import Dimensions
 from tillbook.streaming.job import StreamJob
@@ -52,7 +52,8 @@ class Consolidation(StreamJob):
         wait = F.make_interval(hours=F.lit(self.wait_hours))
         in_reach = F.col("line_at").between(F.col("header_at") - wait, F.col("header_at") + wait)
         pairs = headers.join(lines, [*_ON, SALT]).where(in_reach)
-        return self._append_to(enrich(pairs, self.dimensions), SILVER)
+        named = with_geography(with_product(pairs, self.dimensions), self.dimensions)
+        return self._append_to(wide_columns(named), SILVER)
 
     def read(self) -> DataFrame:
         return self.lake.read(SILVER, self.name)

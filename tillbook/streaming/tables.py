@@ -20,9 +20,9 @@ from tillbook.operators.latest import latest_received
 from tillbook.sales import marts
 from tillbook.sales.orders import ORDER_KEY, with_status
 from tillbook.sources.lake import GOLD, SILVER, Lake
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import Dimensions, SalesTables
-from tillbook.sources.versions import MergeTable, order_number_shard
+from tillbook.sources.versions import ORDERS_PER_SHARD, MergeTable, order_number_shard
 from tillbook.streaming.job import StreamJob
 
 
@@ -45,11 +45,12 @@ class MergeJob(StreamJob):
         return rows.writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(
-            batch_id,
-            self.summarise(batch),
-            lambda stored, new: self.combine(stored.unionByName(new)),
-        )
+        with scratch_scope():
+            self.table.merge(
+                batch_id,
+                self.summarise(batch),
+                lambda stored, new: self.combine(stored.unionByName(new)),
+            )
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -60,8 +61,8 @@ class OrderUpsert(MergeJob):
 
     name = "streamed_current_orders"
 
-    def __init__(self, lake: Lake):
-        super().__init__(lake, SILVER, order_number_shard())
+    def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
+        super().__init__(lake, SILVER, order_number_shard(orders_per_shard))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         headers = batch.dropna(subset=list(ORDER_KEY))
