@@ -16,7 +16,10 @@ HOT_ORDER = 7
 
 PRODUCTS = list(
     enumerate(
-        ["Pão", "Café", "Cafe\u0301", "Café", "café ", None, "", "\uff5e", "🙂", 'a "b", c', "Unsold"],
+        [
+            *("Pão", "Café", "Cafe\u0301", "Café", "café ", None, "", "\uff5e", "🙂"),
+            *('a "b", c', "Unsold"),
+        ],
         start=1,
     )
 )
@@ -58,7 +61,8 @@ _ADDRESSES = [
     *["--"] * 4,
     *(None, "", " ", " -- ", "\t\r\n"),
     *("Rua Sol, 1", "RUA  SOL, 1 ", "Rua Sól, 1", "Rua Sal, 1", "R. Sal, 1", "Rua Sol, 2"),
-    *("Praça\r\nAlta", "Praça\nAlta", "praca alta", 'Beco "🙂"', 'Beco "🙁"', "a", "b", "C:\\", "null"),
+    *("Praça\r\nAlta", "Praça\nAlta", "praca alta", 'Beco "🙂"', 'Beco "🙁"'),
+    *("a", "b", "C:\\", "null"),
     "Estrada " + "longa " * 250,
 ]
 _NOTES = [
@@ -67,7 +71,7 @@ _NOTES = [
     *('"', '""', "\\", '\\"', "#1", "\uff5e", "🙂", "a\rb", "fim\r\n", "x" * 3500),
 ]
 _MONEY = ["10.00", "10.00", "20.00", "30.00", "12.50", "0.01", "0.00", "-5.00", "9999999.99", None]
-_FINE_MONEY = ["10", "10", "10", "11", "9.995", "10.005", "30", "30.001", "3.333", "0", "-0.005", None]
+_FINE_MONEY = [*["10"] * 3, "11", "9.995", "10.005", "30", "30.001", "3.333", "0", "-0.005", None]
 
 
 def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -135,14 +139,16 @@ def _exports(chance: random.Random) -> list[tuple]:
         for branch_id, name, state_id in [*BRANCHES[1:], (99, "New", 1)]:
             name = chance.choice([name] * 6 + [None, "Renamed"])
             state_id = chance.choice([state_id] * 6 + [None, 2, 55])
-            rows += [(branch_id, name, state_id, date(2025, month, 1))] * chance.choice([0, 1, 1, 1, 2])
+            copies = chance.choice([0, 1, 1, 1, 2])
+            rows += [(branch_id, name, state_id, date(2025, month, 1))] * copies
     return rows
 
 
 def _drop_files(chance: random.Random) -> list[tuple]:
     """Files with deliberately corrupted headers and records among the sound ones."""
     pick = chance.choice
-    texts = ["", '""', "--", " ", '"a, ""b"""', "ç🙂", "a\rb", "\\", "null", '"' + 'x""' * 3000 + '"']
+    long_text = '"' + 'x""' * 3000 + '"'
+    texts = ["", '""', "--", " ", '"a, ""b"""', "ç🙂", "a\rb", "\\", "null", long_text]
     numbers = ["1", "2", '"3"', "007", "", "1400"]
     money = ["10", "10.5", '"-0.05"', "", "999999999.99"]
     days = ["2026-01-02", '"2024-02-29"', "1900-01-01", ""]
@@ -166,7 +172,8 @@ def _drop_files(chance: random.Random) -> list[tuple]:
     for file_id in range(1, 260):
         kind = pick(list(headers))
         header = headers[kind]
-        wrong = ["", header + ",", header.replace(",", ";"), header.replace("I", "İ"), "\ufeff" + header]
+        retyped = header.replace(",", ";"), header.replace("I", "İ")
+        wrong = ["", header + ",", *retyped, "\ufeff" + header]
         lines = [pick([header] * 25 + [header.upper(), header.lower(), *wrong])]
         lines += [record(kind) for _ in range(pick([0, 1, 3, 6, 12]))]
         end = pick(["\n", "\r\n"])

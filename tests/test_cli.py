@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import arrow_table, assert_same_rows, item, order, sql_rows
 from tests.test_full_refresh import COUNTRY_MART, write_inputs
 from tillbook import catalog, schemas
 from tillbook.cli import main
+from tillbook.plans.incremental import NightlyLoader
 from tillbook.plans.publish import COUNTRY_MART as COUNTRY_TABLE
+from tillbook.sales.sql import SALES_BY_YEAR_BRANCH
 from tillbook.sources.lake import GOLD
 from tillbook.streaming.landing import DropLanding
 
@@ -38,6 +41,37 @@ def test_land_picks_up_only_new_files(lake, tmp_path):
     assert_same_rows(DropLanding(lake).read().select("branch_id", "order_id"), [(7, 1), (7, 2)])
 
 
+def test_nightly_runs_end_at_the_full_year_mart(lake, sample_dir):
+    for day in ("2025-06-30", "2099-01-01"):
+        main(["nightly", "--input", sample_dir, "--output", lake.root, "--day", day])
+    expected = [row[:-1] for row in sql_rows(sample_dir, SALES_BY_YEAR_BRANCH)]
+    assert_same_rows(NightlyLoader(lake).year_mart.read(), expected)
+
+
+@pytest.mark.parametrize(
+    "job, rows",
+    [
+        ("consolidation", 1),
+        ("product_mart", 1),
+        ("resend_filter", 1),
+        ("order_upsert", 1),
+        ("daily_sales", 1),
+        ("cancellation_alerts", 0),
+        ("silence_alerts", 0),
+    ],
+)
+def test_stream_reads_the_folders_of_its_tables(spark, lake, tmp_path, job, rows):
+    content = [[order()], [item()], [(1, "Pão")], [(1, "B", 1)], [(1, "NN", "S")], [("NN", "N")]]
+    for layout, table in zip(schemas.SALES_LAYOUTS, content):
+        folder = tmp_path / "tables" / f"{layout.name}.parquet"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table(layout, table), folder / "first.parquet")
+
+    main(["stream", job, "--input", str(folder.parent), "--output", lake.root])
+    stored, _ = catalog.open_stream(spark, job, str(folder.parent), lake.root)
+    assert stored.read().count() == rows
+
+
 def test_run_stores_a_query_result_made_with_the_given_settings(lake, hostile_dir):
     run = ["run", "stalled_product_alerts", "--input", hostile_dir, "--output", lake.root]
     main([*run, "--set", "as_of=2001-01-01"])

@@ -96,7 +96,7 @@ def test_an_append_counts_once_and_only_when_complete(lake, table):
 
 
 def test_a_merge_rewrites_only_the_shards_that_change(lake, table):
-    totals = MergeTable(lake, SILVER, "t", shard=F.length("key"))
+    totals = MergeTable(lake, SILVER, "t", shard="length(key)")
     totals.merge(0, table(("a", 1), ("b", 2), ("cc", 3)), add)
     with pytest.raises(Exception, match="planned"):
         totals.merge(1, failing(table(("a", 10))), add)
@@ -109,6 +109,14 @@ def test_a_merge_rewrites_only_the_shards_that_change(lake, table):
     assert totals.superseded() == [lake.path(SILVER, "t/version=0/shard=1")]
 
 
+def test_a_table_refuses_another_way_of_sharding(lake, table):
+    MergeTable(lake, SILVER, "t", shard="length(key)").merge(0, table(("a", 1)), add)
+    resharded = MergeTable(lake, SILVER, "t", shard="length(key) + 1")
+    with pytest.raises(ValueError, match="is sharded by length"):
+        resharded.merge(1, table(("a", 10)), add)
+    assert_same_rows(resharded.read(), [("a", 1)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, table):
     [file] = materialize(table(("a", 1))).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

@@ -19,7 +19,7 @@ from tillbook.models.segments import branch_segments
 from tillbook.sales.orders import current_orders
 from tillbook.sales.sql import CURRENT_ORDERS, DEMAND_ROWS
 from tillbook.sources.tables import read_orders, read_sales_tables
-from tillbook.stock.forecast import forecast_demand
+from tillbook.stock.forecast import backtest, forecast_demand
 from tillbook.stock.queries import demand_forecast
 
 DECEMBER = date(2025, 12, 1)
@@ -62,6 +62,24 @@ def test_the_forecast_ignores_the_weeks_it_predicts(spark, hostile_dir):
     assert_same_rows(with_future, rows_of(without))
 
 
+def test_the_backtest_scores_the_forecasts_that_would_have_been_made(spark, sample_dir):
+    tables = read_sales_tables(spark, sample_dir)
+    daily = sql_rows(sample_dir, f"SELECT * EXCLUDE (item_value) FROM {DEMAND_ROWS}")
+    expected = []
+    for start in (DECEMBER - timedelta(weeks=2), DECEMBER - timedelta(weeks=4)):
+        last_week = defaultdict(int)
+        for branch, product, day, units in daily:
+            last_week[branch, product] += units * (0 < (start - day).days <= 7)
+        rows = rows_of(forecast_demand(tables.orders, tables.items, start, weeks=2))
+        for ahead in (1, 2):
+            week = [row for row in rows if row[2] == start + timedelta(weeks=ahead - 1)]
+            actual, *guesses = np.array([(*row[3:], last_week[row[:2]]) for row in week]).T
+            errors = [np.sqrt(np.mean((guess - actual) ** 2)) for guess in guesses]
+            expected.append((start, ahead, len(week), int(actual.sum()), sum(guesses[0]), *errors))
+
+    assert_same_rows(backtest(tables.orders, tables.items, DECEMBER, trials=2, weeks=2), expected)
+
+
 def test_cancellation_risk_ranks_and_is_calibrated_on_newer_orders(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     scores = queries.cancellation_risk(spark, data_dir).toPandas()

@@ -64,7 +64,7 @@ def test_restating_loses_no_order(spark, hostile_dir):
     "counted, on_hand, wait, units",
     [(None, 6, 0, 14), (15, 15, 4, 13), (1, 1, 0, 19), (-3, 0, 0, 20), (40, 40, 17, 14)],
 )
-def test_an_order_falls_due_at_the_reorder_point(spark, sales_tables, counted, on_hand, wait, units):
+def test_an_order_is_due_at_the_reorder_point(spark, sales_tables, counted, on_hand, wait, units):
     """Two units sell every day, so the reorder point is 6 and a full shelf holds 20."""
     days = range(90)
     tables = sales_tables(

@@ -12,7 +12,6 @@ import pytest
 
 from tests.support import arrow_table, assert_same_rows, item, order, rows_of, settings
 from tillbook import schemas
-from tillbook.operators.skew import find_hot_keys
 from tillbook.sources.inbox import read_inbox
 from tillbook.streaming.alerts import CancellationAlerts, SilenceAlerts
 from tillbook.streaming.consolidation import Consolidation
@@ -36,7 +35,8 @@ class Inbox:
 
     def deliver(self, *rows):
         """Add a file, and return the stream of the whole inbox."""
-        pq.write_table(arrow_table(self.layout, rows), self.folder / f"{next(self.numbers)}.parquet")
+        file = self.folder / f"{next(self.numbers)}.parquet"
+        pq.write_table(arrow_table(self.layout, rows), file)
         return read_inbox(self.spark, str(self.folder), self.layout)
 
 
@@ -88,15 +88,15 @@ def test_files_land_once_across_a_replayed_batch(spark, lake, tmp_path):
 def test_headers_and_lines_wait_72_hours_for_each_other(
     lake, orders, items, sales_tables, as_if_large, salted
 ):
-    history = sales_tables([order(order_id=2)] * 100, [item(order_id=1)] * 100)
-    hot = find_hot_keys(["order_id"], history.orders, history.items)
-    keys = dict(zip(("hot_headers", "hot_lines"), hot)) if salted else {}
-    job = Consolidation(lake, history.dimensions, **keys)
-
+    """After the first start the stored tables have other hot keys, which must move no row."""
+    quiet = sales_tables()
+    busy = sales_tables([order(order_id=2)] * 100, [item(order_id=1)] * 100)
+    job = Consolidation(lake, busy if salted else quiet)
     job.catch_up(
         orders.deliver(order(order_id=1, received_at=hour(0), order_date=date(2015, 1, 1))),
         items.deliver(item(order_id=2, received_at=hour(0))),
     )
+    job = Consolidation(lake, quiet if salted else busy)
     job.catch_up(
         orders.deliver(order(order_id=2, received_at=hour(72))),
         items.deliver(
@@ -153,7 +153,7 @@ def test_daily_sales_book_late_rows_apart_and_lose_none(lake, orders):
 
 def test_the_product_mart_is_current_after_each_batch(lake, items, sales_tables):
     tables = sales_tables([order(branch_id=1), order(branch_id=2), order(branch_id=99)])
-    job = ProductMart(lake, tables.orders, tables.dimensions)
+    job = ProductMart(lake, tables)
     job.catch_up(items.deliver(item(quantity=None, item_value="1.005"), item(order_id=5)))
     assert rows_of(job.read()) == [("Pão", 2, None, Decimal("2.02"))]
     forget_last_commit(job)

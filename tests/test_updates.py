@@ -47,6 +47,16 @@ def test_nightly_runs_match_old_and_new_rows_and_count_once(lake, sales_tables):
     assert loader.sales.read().count() == 3
 
 
+def test_a_night_takes_up_where_the_last_one_ended(lake, sales_tables):
+    arrivals = [datetime(2020, 1, 1), datetime(2025, 3, 2), datetime(2025, 3, 4, 23, 59, 59)]
+    orders = [order(received_at=moment) for moment in (*arrivals, datetime(2025, 3, 5))]
+    tables, loader = sales_tables(orders, [item()]), NightlyLoader(lake)
+    for day, sales in [(1, 1), (4, 3), (4, 3), (5, 4)]:
+        assert loader.load_through(date(2025, 3, day), tables).first().sales == sales
+    with pytest.raises(ValueError, match="already past version"):
+        loader.load_through(date(2025, 3, 3), tables)
+
+
 def test_a_backfill_rewrites_its_month_only(lake, sales_tables):
     days = [date(2025, 1, 31), date(2025, 2, 1), None]
     orders = [order(order_date=day) for day in days]

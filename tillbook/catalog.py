@@ -1,4 +1,4 @@
-"""The named queries of all packages, for the command line and for schedulers."""
+"""The named queries and streaming jobs, for the command line and for schedulers."""
 
 from __future__ import annotations
 
@@ -14,8 +14,15 @@ from tillbook.plans import queries as plans
 from tillbook.quality import queries as quality
 from tillbook.reports import queries as reports
 from tillbook.sales import queries as sales
-from tillbook.sources.lake import lake_for
+from tillbook.sources.inbox import read_inbox
+from tillbook.sources.lake import Lake, lake_for
+from tillbook.sources.tables import SalesTables, read_sales_tables, table_path
 from tillbook.stock import queries as stock
+from tillbook.streaming.alerts import CancellationAlerts, SilenceAlerts
+from tillbook.streaming.consolidation import Consolidation
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.resends import ResendFilter
+from tillbook.streaming.tables import DailySales, OrderUpsert, ProductMart
 
 RESULTS = "results"
 
@@ -26,6 +33,16 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__
 }
 
+STREAMS: dict[str, Callable[[Lake, SalesTables], StreamJob]] = {
+    "consolidation": Consolidation,
+    "product_mart": ProductMart,
+    "resend_filter": lambda lake, _: ResendFilter(lake),
+    "order_upsert": lambda lake, _: OrderUpsert(lake),
+    "daily_sales": lambda lake, _: DailySales(lake),
+    "cancellation_alerts": lambda lake, _: CancellationAlerts(lake),
+    "silence_alerts": lambda lake, _: SilenceAlerts(lake),
+}
+
 
 def summary(name: str) -> str:
     """What a query is for, in one line."""
@@ -38,7 +55,8 @@ def parse_settings(name: str, texts: Mapping[str, str]) -> dict[str, Any]:
     known = [key for key in types if key not in ("spark", "data_dir", "output_root", "return")]
     unknown = sorted(set(texts) - set(known))
     if unknown:
-        raise ValueError(f"{name} has no setting {unknown[0]}; it has: {', '.join(known) or 'none'}")
+        choices = ", ".join(known) or "none"
+        raise ValueError(f"{name} has no setting {unknown[0]}; it has: {choices}")
     return {key: _parse(text, types[key]) for key, text in texts.items()}
 
 
@@ -53,6 +71,14 @@ def run_query(
     return lake_for(spark, data_dir, output_root).overwrite(result, RESULTS, name)
 
 
+def open_stream(
+    spark: SparkSession, name: str, data_dir: str, output_root: str
+) -> tuple[StreamJob, list[DataFrame]]:
+    """A streaming job and its streams, which are the files arriving in its tables' folders."""
+    job = STREAMS[name](lake_for(spark, data_dir, output_root), read_sales_tables(spark, data_dir))
+    return job, [read_inbox(spark, table_path(data_dir, each), each) for each in job.reads]
+
+
 def _parse(text: str, kind: Any) -> Any:
     if get_origin(kind) is tuple:
         return tuple(_parse(part, get_args(kind)[0]) for part in text.split(","))

@@ -6,16 +6,21 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import catalog
+from tillbook.plans.incremental import NightlyLoader
 from tillbook.plans.job_log import log, logged
 from tillbook.plans.refresh import full_refresh
 from tillbook.sources.database import Database
 from tillbook.sources.inbox import read_drop_folder
-from tillbook.sources.lake import Lake
+from tillbook.sources.lake import Lake, lake_for
+from tillbook.sources.tables import read_sales_tables
+from tillbook.sources.versions import ORDERS_PER_SHARD
+from tillbook.streaming.job import StreamJob
 from tillbook.streaming.landing import DropLanding
 
 
@@ -49,20 +54,36 @@ def _refresh(arguments: argparse.Namespace) -> None:
     )
 
 
+def _nightly(arguments: argparse.Namespace) -> None:
+    spark = _session()
+    loader = NightlyLoader(lake_for(spark, arguments.input, arguments.output), arguments.shard_size)
+    loader.load_through(arguments.day, read_sales_tables(spark, arguments.input))
+
+
 def _land(arguments: argparse.Namespace) -> None:
     spark = _session()
     job = DropLanding(Lake(spark, arguments.output, inputs=[arguments.input]))
-    files = read_drop_folder(spark, arguments.input, stream=True)
-    if arguments.every:
-        job.follow(files, every=arguments.every).awaitTermination()
+    _process(job, [read_drop_folder(spark, arguments.input, stream=True)], arguments.every)
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    job, streams = catalog.open_stream(_session(), arguments.job, arguments.input, arguments.output)
+    _process(job, streams, arguments.every)
+
+
+def _process(job: StreamJob, streams: Sequence[DataFrame], every: str | None) -> None:
+    if every:
+        with logged(job.name):
+            job.follow(*streams, every=every).awaitTermination()
     else:
-        job.catch_up(files)
+        job.catch_up(*streams)
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    with logged(arguments.query):
-        settings = catalog.parse_settings(arguments.query, dict(arguments.set))
-        catalog.run_query(_session(), arguments.query, arguments.input, arguments.output, **settings)
+    query = arguments.query
+    with logged(query):
+        settings = catalog.parse_settings(query, dict(arguments.set))
+        catalog.run_query(_session(), query, arguments.input, arguments.output, **settings)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -100,10 +121,30 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--by-status", action="store_true", help="split the marts by status")
     refresh.add_argument("--labelled", action="store_true", help="publish under business labels")
 
+    tables = "folder of <table>.parquet inputs"
+    nightly = job("nightly", _nightly, "add new rows to the wide table and the year mart", tables)
+    nightly.add_argument(
+        "--day",
+        type=date.fromisoformat,
+        default=date.today() - timedelta(days=1),
+        help="last day of arrivals to load, which must be over (default: yesterday)",
+    )
+    nightly.add_argument(
+        "--shard-size",
+        type=int,
+        default=ORDERS_PER_SHARD,
+        help="order numbers per shard: about a night's orders, and the same on every run",
+    )
+
+    watching = {"metavar": "INTERVAL", "help": "keep watching, such as '1 minute'"}
     land = job("land", _land, "land newly arrived nightly files", "folder that branches upload to")
-    land.add_argument("--every", metavar="INTERVAL", help="keep watching, such as '1 minute'")
+    land.add_argument("--every", **watching)
+
+    stream = job("stream", _stream, "process the files that are new in a table's folder", tables)
+    stream.add_argument("job", choices=catalog.STREAMS)
+    stream.add_argument("--every", **watching)
 
-    run = job("run", _run, "run a named query", "folder of <table>.parquet inputs")
+    run = job("run", _run, "run a named query", tables)
     run.add_argument("query", choices=catalog.QUERIES, metavar="QUERY")
     run.add_argument("--set", metavar="NAME=VALUE", help="a setting of the query", **assignments)
 

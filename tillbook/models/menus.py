@@ -72,7 +72,8 @@ def _segment_scores(members: DataFrame, segments: int) -> DataFrame:
     numbers = F.explode(F.sequence(F.lit(1), F.lit(segments)))
     product = Window.partitionBy("product_id")
     chain_share = F.sum("sellers").over(product) / F.sum("branches").over(product)
-    score = (F.col("sellers") + _PRIOR_BRANCHES * chain_share) / (F.col("branches") + _PRIOR_BRANCHES)
+    votes = F.col("sellers") + _PRIOR_BRANCHES * chain_share
+    score = votes / (F.col("branches") + _PRIOR_BRANCHES)
     return materialize(
         sellers.select("product_id")
         .distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.operators.ranking import with_position
+from tillbook.plans.threads import concurrently
 from tillbook.sales.demand import PAIR, demand
 from tillbook.sources.scratch import materialize
 
 _MAX_STARTS = 20
+_SHARES_PER_PARTITION = 20_000
 
 
 def branch_segments(
@@ -66,11 +70,13 @@ def assign_segments(mixes: DataFrame, count: int, seed: int, starts: int = 3) ->
         def used(model: KMeansModel) -> int:
             return sum(size > 0 for size in model.summary.clusterSizes)
 
+        def fit(start: int) -> KMeansModel:
+            return KMeans(k=wanted, seed=seed + start, maxIter=100, tol=1e-9).fit(vectors)
+
         models: list[KMeansModel] = []
-        for start in range(_MAX_STARTS):
-            models.append(KMeans(k=wanted, seed=seed + start, maxIter=100, tol=1e-9).fit(vectors))
-            if len(models) >= starts and max(map(used, models)) == wanted:
-                break
+        while len(models) < _MAX_STARTS and max(map(used, models), default=0) < wanted:
+            fits = {start: partial(fit, len(models) + start) for start in range(starts)}
+            models += concurrently(mixes.sparkSession, fits).values()
         best = min(models, key=lambda model: (-used(model), model.summary.trainingCost))
         segment = (F.col("prediction") + 1).alias("segment")
         return materialize(best.transform(vectors).select("branch_id", segment))
@@ -82,7 +88,8 @@ def _mix_vectors(mixes: DataFrame) -> DataFrame:
     """One sparse vector per branch, in a row order that depends on nothing but the branch ids."""
     menu = with_position(mixes.select("product_id").distinct(), [F.asc("product_id")])
     entry = F.struct((F.col("position") - 1).alias("index"), "share")
-    partitions = int(mixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_width = int(mixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(shuffle_width, mixes.count() // _SHARES_PER_PARTITION + 1)
     return (
         mixes.join(menu, "product_id")
         .repartition(partitions, "branch_id")

@@ -10,20 +10,28 @@ from pyspark.sql import functions as F
 from tillbook.functions.times import since_epoch
 
 
-def latest_received(
-    rows: DataFrame, keys: Sequence[str], tie_break: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Per key, the `tie_break` columns and `received_at` of the row received last.
+def newest(tie_break: Sequence[str], among: Column | None = None) -> Column:
+    """An aggregate: a struct with `received_at` and the `tie_break` columns of the last arrival.
 
     Among rows received together, the smallest `tie_break` values win in the order given, nulls
-    last. All values come from one row, whatever the order of the input. Spark sorts by the keys
-    for this, which is fastest with the most selective one first.
+    last. All values come from one row, whatever the order of the input. Only rows that meet
+    `among` compete, and the result is null without any.
     """
     ranking = [-since_epoch(F.col("received_at"))]
     for name in tie_break:
         ranking += [F.col(name).isNull(), F.col(name)]
-    winner = F.min(F.struct(*ranking, "received_at")).alias("_winner")
-    grouped = rows.groupBy(*keys).agg(winner, *aggregates)
+    row = F.struct(*ranking, "received_at")
+    return F.min(row if among is None else F.when(among, row))
+
+
+def latest_received(
+    rows: DataFrame, keys: Sequence[str], tie_break: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Per key, the columns of its `newest` row and any further aggregates.
+
+    Spark sorts by the keys for this, which is fastest with the most selective one first.
+    """
+    grouped = rows.groupBy(*keys).agg(newest(tie_break).alias("_winner"), *aggregates)
     values = [F.col("_winner")[name].alias(name) for name in (*tie_break, "received_at")]
     return grouped.select(*keys, *values, *grouped.columns[len(keys) + 1 :])
 

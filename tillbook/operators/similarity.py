@@ -71,10 +71,11 @@ def _mark_crowded(entries: DataFrame, max_anchors: int) -> DataFrame:
 def _compare(entries: DataFrame) -> DataFrame:
     anchors = entries.where("anchor").select("group", "block", F.col("text").alias("other"))
     text, other = F.col("text"), F.col("other")
+    pair = F.least(text, other).alias("first"), F.greatest(text, other).alias("second")
     return (
         entries.join(anchors, ["group", "block"])
         .where((text != other) & (F.levenshtein(text, other, MAX_EDITS) >= 0))
-        .select("block", F.least(text, other).alias("first"), F.greatest(text, other).alias("second"))
+        .select("block", *pair)
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillbook.functions.money import MONEY, cents
 from tillbook.operators.latest import last_by
 from tillbook.operators.skew import lookup_join
 from tillbook.plans.job_log import logged
+from tillbook.plans.threads import concurrently
 from tillbook.sales.consolidate import with_geography, with_product
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
@@ -28,13 +31,14 @@ def quarantine_drops(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def land_drops(lake: Lake, files: DataFrame) -> dict[str, DataFrame]:
-    """Store the accepted records of both kinds and the rejections; return the former by kind."""
+    """Store the accepted records and the rejections; return them by kind and as `REJECTIONS`."""
     with logged("drop landing"):
-        quarantine_drops(lake, files)
-        return {
-            kind: lake.overwrite(drops.accepted_records(files, kind), SILVER, table)
+        writes = {
+            kind: partial(lake.overwrite, drops.accepted_records(files, kind), SILVER, table)
             for kind, table in RECORD_TABLES.items()
         }
+        writes[REJECTIONS] = partial(quarantine_drops, lake, files)
+        return concurrently(lake.spark, writes)
 
 
 def match_within_sender(orders: DataFrame, items: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillbook import schemas
 from tillbook.plans.job_log import logged
+from tillbook.plans.threads import concurrently
 from tillbook.sales import marts
 from tillbook.sales.consolidate import consolidate
 from tillbook.sources.lake import GOLD, SILVER, Lake
 from tillbook.sources.tables import Dimensions, SalesTables
 from tillbook.sources.versions import ORDERS_PER_SHARD, AppendTable, MergeTable, order_number_shard
 
+_DAY_AS_NUMBER = "%Y%m%d"
+
 
 class NightlyLoader:
     """Four tables that advance together, one version per run.
@@ -21,12 +27,23 @@ class NightlyLoader:
     """
 
     def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
+        self._spark = lake.spark
         shard = order_number_shard(orders_per_shard)
         self.orders = AppendTable(lake, SILVER, f"nightly_{schemas.ORDERS.name}", shard)
         self.items = AppendTable(lake, SILVER, f"nightly_{schemas.ITEMS.name}", shard)
         self.sales = AppendTable(lake, SILVER, "nightly_consolidated_sales")
         self.year_mart = MergeTable(lake, GOLD, "nightly_sales_by_year_branch")
 
+    def load_through(self, day: date, tables: SalesTables) -> DataFrame:
+        """Load what has arrived since the last run up to the end of a day, as run `yyyyMMdd`.
+
+        The first run therefore takes the whole history, and a run makes up for missed nights.
+        """
+        run_no, night = int(day.strftime(_DAY_AS_NUMBER)), timedelta(days=1)
+        previous = self.orders.latest(as_of=run_no - 1)
+        since = previous and datetime.strptime(str(previous), _DAY_AS_NUMBER).date() + night
+        return self.load(run_no, tables.received(since, day + night))
+
     def load(self, run_no: int, new: SalesTables) -> DataFrame:
         """Load one run's new headers and lines, and return the year mart as of that run.
 
@@ -34,12 +51,16 @@ class NightlyLoader:
         first table that it had not finished; it has to be resumed before the next can start.
         """
         with logged(f"nightly load {run_no}"):
-            previous = self.orders.latest(as_of=run_no - 1)
-            if previous is not None and not self.year_mart.has(previous):
-                raise RuntimeError(f"run {previous} stopped early and must be run again first")
+            arrivals = {self.orders: new.orders, self.items: new.items}
+            for previous in (table.latest(as_of=run_no - 1) for table in arrivals):
+                if previous is not None and not self.year_mart.has(previous):
+                    raise RuntimeError(f"run {previous} stopped early and must be run again first")
 
-            self.orders.append(run_no, new.orders.dropna(subset=["order_id"]))
-            self.items.append(run_no, new.items.dropna(subset=["order_id"]))
+            appends = {
+                table: partial(table.append, run_no, rows.dropna(subset=["order_id"]))
+                for table, rows in arrivals.items()
+            }
+            concurrently(self._spark, appends)
             if not self.sales.has(run_no):
                 sales = self._new_sales(run_no, new.dimensions)
                 self.sales.append(run_no, sales, partition_by=["status"])

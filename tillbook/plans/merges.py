@@ -48,7 +48,8 @@ class OrderBook:
 
     def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
         self._lake = lake
-        self.table = MergeTable(lake, SILVER, "current_orders", order_number_shard(orders_per_shard))
+        shard = order_number_shard(orders_per_shard)
+        self.table = MergeTable(lake, SILVER, "current_orders", shard)
 
     def start_from(self, orders: DataFrame) -> None:
         """Store the current version of each of these headers, unless the table exists."""

@@ -1,4 +1,4 @@
-"""What the publishing jobs return, stated plainly in DuckDB SQL for the tests to compare against."""
+"""The publishing jobs' results stated plainly in DuckDB SQL, for the tests to compare against."""
 
 from tillbook.sales import sql as sales
 from tillbook.sales.sql import CURRENT_ORDERS, GEOGRAPHY, NEWEST_EXPORT, SALES_ROWS

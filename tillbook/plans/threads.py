@@ -1,0 +1,28 @@
+"""Independent steps of a job, run at the same time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
+
+def concurrently(
+    spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]
+) -> dict[Key, Result]:
+    """Submit the steps' Spark jobs together, and return each step's result under its key.
+
+    Small tables then do not wait for large ones, and one write's last tasks do not leave the
+    cluster idle. All steps end before a failure is raised, so none is still writing on a restart.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = {
+            key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()
+        }
+    return {key: future.result() for key, future in running.items()}

@@ -5,15 +5,17 @@ All figures come from counts per key. None of these checks forms the multiplied
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import money_sum_or_zero, ratio
+from tillbook.functions.money import cents, money_sum_or_zero, ratio
 from tillbook.functions.orders import line_uid
-from tillbook.operators.skew import find_hot_keys, lookup_join, many_to_many_join, salted_join
-from tillbook.operators.temporal import with_neighbours
+from tillbook.operators.skew import PAIRS, join_and_sum, lookup_join, many_to_many_join
 from tillbook.sales.consolidate import with_geography, with_product
-from tillbook.sources.tables import SalesTables, stack
+from tillbook.sources.tables import Dimensions, SalesTables, stack
 
 
 def orphan_keys(tables: SalesTables) -> DataFrame:
@@ -133,31 +135,34 @@ def revenue_inflation(tables: SalesTables) -> DataFrame:
     )
 
 
-def line_ownership(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Give each line the branch whose header with its order number arrived nearest in time.
+def consolidation_funnel(tables: SalesTables) -> DataFrame:
+    """The rows and item revenue left after each of the five joins, and what that join has cost.
 
-    A branch sends both of its files within minutes, which tells reused numbers apart. Ties go to
-    the smallest branch id. `gap_seconds` and `candidate_branches` show how safe the choice is.
+    The first step is the join of headers and lines; the last one equals the wide table.
     """
-    on = ["order_id"]
-    headers = orders.dropna(subset=["order_id", "branch_id"])
-    lines = items.select("order_id", "line_no", "product_id", "quantity", "received_at")
-    header_hot, line_hot = find_hot_keys(on, headers, lines.dropna(subset=on))
-    hot = header_hot | line_hot
-
-    arrivals = headers.groupBy(*on, "received_at").agg(F.min("branch_id").alias("branch_id"))
-    candidates = headers.groupBy(*on).agg(F.count_distinct("branch_id").alias("candidates"))
-    events = salted_join(arrivals, candidates, hot)
-
-    def option(side: str) -> Column:
-        event = F.col(side)
-        gap = F.abs(event["received_at"] - F.col("received_at")).alias("gap")
-        return F.when(event.isNotNull(), F.struct(gap, event["branch_id"].alias("branch_id")))
-
-    owner = F.least(option("before"), option("after"))
-    return with_neighbours(lines, events, "received_at", hot).select(
-        *lines.columns,
-        owner["branch_id"].alias("branch_id"),
-        owner["gap"].cast("long").alias("gap_seconds"),
-        F.coalesce("before.candidates", "after.candidates", F.lit(0)).alias("candidate_branches"),
+    lookups = ["product", "branch", "state", "country"]
+    # With every name replaced by a mark, a null after a left join means that it found no row.
+    dimensions = zip(tables.dimensions.by_name().values(), lookups)
+    marked = Dimensions(*(rows.withColumn(name, F.lit(True)) for rows, name in dimensions))
+    headers = with_geography(tables.orders, marked, "left").select("order_id", *lookups[1:])
+    lines = with_product(tables.items, marked, "left").select(
+        "order_id", "product", cents("item_value").alias("revenue")
     )
+    totals = join_and_sum(headers, lines, ["order_id"], lookups, ["revenue"])
+
+    def after(joins: int) -> Column:
+        return reduce(and_, [F.col(name).isNotNull() for name in lookups[:joins]], F.lit(True))
+
+    def step(joins: int, name: str) -> Column:
+        kept, lost = after(joins), after(max(joins - 1, 0)) & ~after(joins)
+        return F.struct(
+            F.lit(joins + 1).alias("step"),
+            F.lit(name).alias("joined"),
+            F.coalesce(F.sum(F.when(kept, F.col(PAIRS))), F.lit(0)).alias("sales"),
+            money_sum_or_zero(F.when(kept, F.col("revenue"))).alias("item_revenue"),
+            F.coalesce(F.sum(F.when(lost, F.col(PAIRS))), F.lit(0)).alias("sales_lost"),
+            money_sum_or_zero(F.when(lost, F.col("revenue"))).alias("item_revenue_lost"),
+        )
+
+    steps = [step(joins, name) for joins, name in enumerate(["lines", *lookups])]
+    return totals.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))

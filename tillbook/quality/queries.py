@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import schemas
 from tillbook.quality import addresses, amounts, arrivals, keys, sampling, validation
 from tillbook.quality.profile import profile
+from tillbook.sales.ownership import with_owner
 from tillbook.sources.lake import lake_for
 from tillbook.sources.tables import read_items, read_orders, read_sales_tables, read_table, stack
 
@@ -36,6 +37,11 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_keys(read_sales_tables(spark, data_dir))
 
 
+def consolidation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales rows and item revenue that each join of the consolidation keeps and loses."""
+    return keys.consolidation_funnel(read_sales_tables(spark, data_dir))
+
+
 def reused_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order numbers that several branches use, and the rows they multiply into."""
     return keys.reused_order_ids(read_orders(spark, data_dir), read_items(spark, data_dir))
@@ -53,7 +59,8 @@ def revenue_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each order line to one branch, by the nearest file arrival."""
-    return keys.line_ownership(read_orders(spark, data_dir), read_items(spark, data_dir))
+    lines = read_items(spark, data_dir).drop("item_value", "note")
+    return with_owner(lines, read_orders(spark, data_dir))
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,26 @@ FROM (
 GROUP BY country
 """
 
+CONSOLIDATION_FUNNEL = """
+WITH with_lines AS (SELECT * FROM sales_orders JOIN sales_items USING (order_id)),
+with_product AS (SELECT * FROM with_lines JOIN products USING (product_id)),
+with_branch AS (SELECT * FROM with_product JOIN branches USING (branch_id)),
+with_state AS (SELECT * FROM with_branch JOIN states USING (state_id)),
+with_country AS (SELECT * FROM with_state JOIN countries USING (country_id)),
+steps(step, joined, sales, amount) AS (
+    SELECT 1, 'lines', count(*), sum(round(item_value, 2)) FROM with_lines
+    UNION ALL SELECT 2, 'product', count(*), sum(round(item_value, 2)) FROM with_product
+    UNION ALL SELECT 3, 'branch', count(*), sum(round(item_value, 2)) FROM with_branch
+    UNION ALL SELECT 4, 'state', count(*), sum(round(item_value, 2)) FROM with_state
+    UNION ALL SELECT 5, 'country', count(*), sum(round(item_value, 2)) FROM with_country
+)
+SELECT step, joined, sales, coalesce(amount, 0)::DECIMAL(28,2) AS item_revenue,
+       lag(sales, 1, sales) OVER in_turn - sales AS sales_lost,
+       (lag(item_revenue, 1, item_revenue) OVER in_turn - item_revenue)::DECIMAL(28,2)
+           AS item_revenue_lost
+FROM steps WINDOW in_turn AS (ORDER BY step)
+"""
+
 LINE_OWNERSHIP = """
 WITH lines AS MATERIALIZED (SELECT *, row_number() OVER () AS line FROM sales_items)
 SELECT i.order_id, line_no, product_id, quantity, i.received_at,

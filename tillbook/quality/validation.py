@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.orders import IN_STORE, STATUSES, has_status
 from tillbook.operators.skew import dimension_join
 from tillbook.plans.job_log import logged
+from tillbook.plans.threads import concurrently
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 
 VALID_ORDERS = "valid_orders"
@@ -41,5 +44,9 @@ def split_orders(lake: Lake, orders: DataFrame, branches: DataFrame) -> DataFram
     with logged("order validation"):
         judged = with_faults(orders, branches)
         is_valid = F.col("faults") == ""
-        lake.overwrite(judged.where(is_valid).drop("faults"), SILVER, VALID_ORDERS)
-        return lake.overwrite(judged.where(~is_valid), QUARANTINE, INVALID_ORDERS)
+        valid, invalid = judged.where(is_valid).drop("faults"), judged.where(~is_valid)
+        writes = {
+            VALID_ORDERS: partial(lake.overwrite, valid, SILVER, VALID_ORDERS),
+            INVALID_ORDERS: partial(lake.overwrite, invalid, QUARANTINE, INVALID_ORDERS),
+        }
+        return concurrently(lake.spark, writes)[INVALID_ORDERS]

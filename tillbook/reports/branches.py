@@ -34,7 +34,7 @@ def daily_close(orders: DataFrame) -> DataFrame:
 
 
 def rolling_revenue(orders: DataFrame) -> DataFrame:
-    """Per branch and day, the revenue of the last 7 and 28 days and the chain rank by the latter."""
+    """Per branch and day, the last 7 and 28 days' revenue and the chain rank by the latter."""
     calendar = Window.partitionBy("branch_id").orderBy(F.unix_date("order_date"))
 
     def trailing(days: int) -> Column:
@@ -77,7 +77,9 @@ def revenue_anomalies(
     )
 
 
-def pending_resolution(orders: DataFrame, overdue_after: timedelta = timedelta(days=7)) -> DataFrame:
+def pending_resolution(
+    orders: DataFrame, overdue_after: timedelta = timedelta(days=7)
+) -> DataFrame:
     """Per branch, how its pending orders ended, how long that took and how many are overdue.
 
     An order opens with its first pending row and is settled by the first completed or cancelled

@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY, cents, money_sum, ratio
+from tillbook.functions.money import MONEY, cents, money_sum, money_sum_or_zero, ratio
 from tillbook.functions.orders import COMPLETED, order_year
+from tillbook.operators.latest import newest
 from tillbook.operators.ranking import with_rank
 from tillbook.operators.skew import lookup_join
-from tillbook.sales.consolidate import with_geography
-from tillbook.sales.orders import current_orders, unambiguous_orders, with_status
-from tillbook.sources.tables import Dimensions
+from tillbook.sales.consolidate import with_geography, with_product
+from tillbook.sales.orders import ORDER_KEY, current_orders, unambiguous_orders, with_status
+from tillbook.sales.ownership import with_owner
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import Dimensions, SalesTables
+
+
+def owned_sales(tables: SalesTables) -> DataFrame:
+    """The wide table without multiplied or lost rows: each line once, with the order that owns it.
+
+    A branch's lines that differ only in their arrival are one line, and the order is in its latest
+    version. Whatever a line's ids do not lead to is null.
+    """
+    line = ["line_no", "product_id", "quantity", "item_value", "note"]
+    header = ["channel", "order_date", "status"]
+    lines = with_owner(tables.items, tables.orders).select(*ORDER_KEY, *line).distinct()
+    headers = current_orders(tables.orders, header).select(*ORDER_KEY, *header)
+    sales = lookup_join(materialize(lines), headers, ORDER_KEY, "left")
+    named = with_product(sales, tables.dimensions, "left")
+    named = with_geography(named, tables.dimensions, "left")
+    return named.select(*ORDER_KEY, *header, *line, "product", "branch", "state", "country")
 
 
 def net_sales(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -42,6 +61,39 @@ def net_sales(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def restatements(orders: DataFrame, days_to_close: int = 3) -> DataFrame:
+    """Per branch and month, completed revenue as `reported` at the close and as it stands now.
+
+    A month is closed with all that has arrived by the end of the following month's day
+    `days_to_close`. The difference comes from orders that first arrived after that, as
+    `late_revenue`, and from later versions of orders known by then, as `corrections`.
+    """
+    close = F.date_add(F.last_day("order_date"), days_to_close)
+    tie_break = ["status", "order_total"]
+    versions = (
+        orders.dropna(subset=[*ORDER_KEY, "order_date"])
+        .groupBy(*ORDER_KEY, F.trunc("order_date", "month").alias("month_start"))
+        .agg(
+            newest(tie_break, among=F.col("received_at").cast("date") <= close).alias("then"),
+            newest(tie_break).alias("now"),
+        )
+    )
+
+    def booked(version: str) -> Column:
+        total = F.when(F.col(f"{version}.status") == COMPLETED, F.col(f"{version}.order_total"))
+        return F.coalesce(total, F.lit(0))
+
+    is_late, change = F.col("then").isNull(), booked("now") - booked("then")
+    return versions.groupBy("branch_id", "month_start").agg(
+        money_sum_or_zero(booked("then")).alias("reported"),
+        F.count_if(is_late).alias("late_orders"),
+        money_sum_or_zero(F.when(is_late, change)).alias("late_revenue"),
+        F.count_if(~is_late & (change != 0)).alias("corrected_orders"),
+        money_sum_or_zero(F.when(~is_late, change)).alias("corrections"),
+        money_sum_or_zero(booked("now")).alias("revenue"),
+    )
+
+
 def product_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Every product's revenue from the distinct lines of completed orders, and its rank.
 

@@ -54,9 +54,9 @@ def monthly_address_sketches(orders: DataFrame, dimensions: Dimensions) -> DataF
 
 def delivery_reach(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct addresses per country and month, year and all time from sketches."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
     return (
-        sketches.withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("country_id", "period")
         .agg(
             F.sum("deliveries").alias("deliveries"),

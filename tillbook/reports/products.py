@@ -30,9 +30,8 @@ def top_products(tables: SalesTables, count: int = 5) -> DataFrame:
     )
     known = with_geography(with_product(totals, tables.dimensions), tables.dimensions)
     best = top_per_group(known, group, [F.desc("revenue"), F.asc("product_id")], count, "position")
-    return best.select(
-        *group, "position", "product_id", "product", "units_sold", F.col("revenue").cast(MONEY_TOTAL)
-    )
+    revenue = F.col("revenue").cast(MONEY_TOTAL)
+    return best.select(*group, "position", "product_id", "product", "units_sold", revenue)
 
 
 def abc_classes(

@@ -11,11 +11,21 @@ from tillbook.sources.tables import read_dimensions, read_items, read_orders, re
 ADDRESS_SKETCHES = "monthly_address_sketches"
 
 
+def owned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table with each line exactly once, beside the latest version of its own order."""
+    return corrected.owned_sales(read_sales_tables(spark, data_dir))
+
+
 def net_sales_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year mart with each completed order counted once, in its latest version."""
     return corrected.net_sales(read_orders(spark, data_dir), read_dimensions(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str, days_to_close: int = 3) -> DataFrame:
+    """How far late and corrected orders have moved each branch's months since they were closed."""
+    return corrected.restatements(read_orders(spark, data_dir), days_to_close)
+
+
 def product_revenue_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product mart with each completed line counted once, under both readings of its value."""
     tables = read_sales_tables(spark, data_dir)

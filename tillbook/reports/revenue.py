@@ -37,9 +37,9 @@ def monthly_growth(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
     def growth(earlier: str) -> Column:
         return ratio(F.col("revenue") - F.col(earlier), F.col(earlier))
 
-    return months.withColumns(
-        {"previous_month": months_back(1), "previous_year": months_back(12)}
-    ).withColumns({"month_growth": growth("previous_month"), "year_growth": growth("previous_year")})
+    earlier = {"previous_month": months_back(1), "previous_year": months_back(12)}
+    growths = {"month_growth": growth("previous_month"), "year_growth": growth("previous_year")}
+    return months.withColumns(earlier).withColumns(growths)
 
 
 def geography_rollup(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -96,7 +96,8 @@ def channel_status_cube(orders: DataFrame) -> DataFrame:
         money_sum("delivery_fees").alias("delivery_fees"),
         F.count_distinct("branch_id").alias("branch_count"),
     )
-    return cube.select(*flags.values(), *flags, "orders", "revenue", "delivery_fees", "branch_count")
+    measures = ["orders", "revenue", "delivery_fees", "branch_count"]
+    return cube.select(*flags.values(), *flags, *measures)
 
 
 def order_value_quantiles(

@@ -12,6 +12,45 @@ _BASKET_MEMBERS = """(
     WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 )"""
 
+OWNED_SALES = f"""
+WITH lines AS MATERIALIZED (SELECT *, row_number() OVER () AS line FROM sales_items),
+owned AS (
+    SELECT DISTINCT i.order_id, line_no, product_id, quantity, item_value, note, first(
+               branch_id ORDER BY abs(epoch_us(i.received_at) - epoch_us(o.received_at)), branch_id
+           ) AS branch_id
+    FROM lines i LEFT JOIN sales_orders o ON o.order_id = i.order_id AND o.branch_id IS NOT NULL
+    GROUP BY line, i.order_id, line_no, product_id, quantity, item_value, note
+)
+SELECT order_id, branch_id, channel, order_date, status, line_no, product_id, quantity, item_value,
+       note, product, branch, state, country
+FROM owned LEFT JOIN ({CURRENT_ORDERS}) USING (order_id, branch_id)
+LEFT JOIN products USING (product_id) LEFT JOIN branches USING (branch_id)
+LEFT JOIN states USING (state_id) LEFT JOIN countries USING (country_id)
+"""
+
+RESTATEMENTS = """
+WITH versions AS (
+    SELECT branch_id, order_id, date_trunc('month', order_date)::DATE AS month_start,
+           received_at < month_start + INTERVAL 1 MONTH + INTERVAL 3 DAY AS in_time,
+           CASE WHEN status = 'Finalizado' THEN coalesce(order_total, 0) ELSE 0 END AS booked,
+           row_number() OVER (ORDER BY received_at DESC, status NULLS LAST, order_total NULLS LAST)
+               AS age
+    FROM sales_orders
+    WHERE branch_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL
+), orders AS (
+    SELECT branch_id, month_start, arg_min(booked, age) FILTER (in_time) AS at_close,
+           arg_min(booked, age) AS today
+    FROM versions GROUP BY branch_id, order_id, month_start
+)
+SELECT branch_id, month_start, coalesce(sum(at_close), 0)::DECIMAL(28,2) AS reported,
+       count(*) FILTER (at_close IS NULL) AS late_orders,
+       coalesce(sum(today) FILTER (at_close IS NULL), 0)::DECIMAL(28,2) AS late_revenue,
+       count(*) FILTER (today <> at_close) AS corrected_orders,
+       coalesce(sum(today - at_close), 0)::DECIMAL(28,2) AS corrections,
+       sum(today)::DECIMAL(28,2) AS revenue
+FROM orders GROUP BY ALL
+"""
+
 NET_SALES = f"""
 SELECT year(order_date)::INT AS order_year, branch_id, branch, country, count(*) AS orders,
        sum(order_total)::DECIMAL(28,2) AS revenue,
@@ -106,7 +145,8 @@ WITH openings AS (
     SELECT p.*, status, received_at FROM openings p LEFT JOIN sales_orders o
         ON o.branch_id = p.branch_id AND o.order_id = p.order_id AND received_at >= opened
         AND status IN ('Finalizado', 'Cancelado')
-    QUALIFY row_number() OVER (PARTITION BY p.branch_id, p.order_id ORDER BY received_at, status) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY p.branch_id, p.order_id ORDER BY received_at, status) = 1
 )
 SELECT branch_id, count(*) AS pending_orders, count(*) FILTER (status = 'Finalizado') AS completed,
        count(*) FILTER (status = 'Cancelado') AS cancelled,

@@ -16,9 +16,9 @@ from tillbook.operators.skew import dimension_join, fits_broadcast, many_to_many
 from tillbook.sources.tables import Dimensions, SalesTables
 
 
-def with_product(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+def with_product(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
     """Add the product's name."""
-    return dimension_join(rows, dimensions.products, ["product_id"])
+    return dimension_join(rows, dimensions.products, ["product_id"], how)
 
 
 def with_geography(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:

@@ -24,7 +24,7 @@ ORDER = "order"
 ITEM = "item"
 LAYOUTS = {ORDER: schemas.ORDERS, ITEM: schemas.ITEMS}
 
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\uFEFF"
 _LINE_END = r"\r?\n"
 # Possessive quantifiers keep a very long field from overflowing the regex engine's stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -95,7 +95,7 @@ def accepted_records(files: DataFrame, kind: str) -> DataFrame:
 
 
 def rejections(files: DataFrame) -> DataFrame:
-    """One row per unreadable file (reason `header`) and per faulty record, with the text as sent."""
+    """One row per unreadable file (reason `header`) and per faulty record, with its raw text."""
     unreadable = files.where(~is_readable()).select(
         "file_id",
         F.lit(1).alias("file_line"),

@@ -15,7 +15,8 @@ DROP_LINES = rf"""(
                AS readable
     FROM (
         SELECT * EXCLUDE (content), string_split(
-                   replace(regexp_replace(content, '^\x{{FEFF}}', ''), e'\r\n', e'\n'), e'\n') AS lines
+                   replace(regexp_replace(content, '^\x{{FEFF}}', ''), e'\r\n', e'\n'), e'\n'
+               ) AS lines
         FROM drop_files
     ) LEFT JOIN {_KINDS} USING (kind)
 )"""

@@ -19,7 +19,7 @@ class Storage:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
 
     def exists(self, location: str) -> bool:
         system, path = self._locate(location)
@@ -65,7 +65,7 @@ class Storage:
     def read_start(self, file: str, size: int) -> bytes:
         """The first bytes of a file, unpacked if its name says that it is compressed."""
         system, path = self._locate(file)
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
         codec, raw = codecs.getCodec(path), system.open(path)
         with closing(codec.createInputStream(raw) if codec else raw) as stream:
             return bytes(stream.readNBytes(size))
@@ -105,3 +105,6 @@ class Storage:
     def _locate(self, location: str):
         path = self._path_class(location)
         return path.getFileSystem(self._conf), path
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

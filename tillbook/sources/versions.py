@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.lake import IncompleteTableError, Lake, clustered
@@ -22,19 +22,22 @@ _SHARD = "shard"
 # The one shard of a table that is not sharded: the version's folder itself.
 _WHOLE = ""
 _OWNERS_FILE = "_shards.json"
+_RULE_FILE = "_shard_rule.sql"
 
 
 class VersionedTable:
     """What both kinds of table share.
 
-    `shard` maps a row to one of a limited number of non-null integers, such as its month. Each
-    version keeps a folder per shard, so that a step reads and writes only the shards it needs.
+    `shard` is a SQL expression that maps a row to one of a limited number of non-null integers,
+    such as its month. Each version keeps a folder per shard, so that a step reads and writes only
+    the shards it needs.
     """
 
-    def __init__(self, lake: Lake, layer: str, name: str, shard: Column | None = None):
+    def __init__(self, lake: Lake, layer: str, name: str, shard: str | None = None):
         self._lake = lake
         self._layer = layer
         self._name = name
+        self._root = lake.path(layer, name)
         self._shard = shard
 
     def has(self, version: int) -> bool:
@@ -52,7 +55,7 @@ class VersionedTable:
         return [name for name in names if name.startswith(f"{_SHARD}=")]
 
     def _newest_first(self, as_of: int | None = None) -> Iterator[int]:
-        names = self._lake.storage.children(self._lake.path(self._layer, self._name))
+        names = self._lake.storage.children(self._root)
         numbers = [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
         wanted = [number for number in numbers if as_of is None or number <= as_of]
         return filter(self.has, sorted(wanted, reverse=True))
@@ -68,10 +71,19 @@ class VersionedTable:
         if latest is not None and latest > version:
             raise ValueError(f"{self._name} is already past version {version}")
         if self._shard is not None:
-            rows = clustered(rows.withColumn(_SHARD, self._shard), [_SHARD])
+            self._ensure_same_rule()
+            rows = clustered(rows.withColumn(_SHARD, F.expr(self._shard)), [_SHARD])
             partition_by = [_SHARD, *partition_by]
         self._lake.write_files(rows, self._layer, self._table(version), partition_by, "overwrite")
 
+    def _ensure_same_rule(self) -> None:
+        """Under another rule, a step would look for stored rows in the wrong shards."""
+        storage, file = self._lake.storage, f"{self._root}/{_RULE_FILE}"
+        if not storage.exists(file):
+            storage.create_text(file, self._shard)
+        elif (rule := storage.read_text(file)) != self._shard:
+            raise ValueError(f"{self._name} is sharded by {rule}, not by {self._shard}")
+
     def _complete(self, version: int, rows: DataFrame) -> None:
         self._lake.declare(rows.schema, self._layer, self._table(version))
 
@@ -79,8 +91,7 @@ class VersionedTable:
         if not folders:
             return self._lake.read(self._layer, self._table(like_version)).limit(0)
         schema = self._lake.schema(self._layer, self._table(like_version))
-        root = self._lake.path(self._layer, self._name)
-        reader = self._lake.spark.read.schema(schema).option("basePath", root)
+        reader = self._lake.spark.read.schema(schema).option("basePath", self._root)
         return reader.parquet(*folders).select(schema.names)
 
     def _table(self, version: int) -> str:
@@ -109,7 +120,8 @@ class AppendTable(VersionedTable):
         return self._scan(folders, self._require_latest(as_of))
 
     def added_in(self, version: int) -> DataFrame:
-        return self._scan([self._folder(version, each) for each in self.shards_in(version)], version)
+        folders = [self._folder(version, shard) for shard in self.shards_in(version)]
+        return self._scan(folders, version)
 
 
 class MergeTable(VersionedTable):
@@ -145,7 +157,7 @@ class MergeTable(VersionedTable):
             owners = self._owners(latest)
         self._write(version, rows)
         owners |= dict.fromkeys(self.shards_in(version), version)
-        self._lake.storage.create_text(f"{self._folder(version)}/{_OWNERS_FILE}", json.dumps(owners))
+        self._lake.storage.create_text(self._owners_file(version), json.dumps(owners))
         self._complete(version, rows)
 
     def read(self, as_of: int | None = None, shards: Collection[str] | None = None) -> DataFrame:
@@ -162,7 +174,7 @@ class MergeTable(VersionedTable):
         """The shards of the table that the given rows fall into."""
         if self._shard is None:
             return self.read()
-        numbers = rows.select(self._shard).distinct().collect()
+        numbers = rows.selectExpr(self._shard).distinct().collect()
         return self.read(shards={f"{_SHARD}={number}" for (number,) in numbers})
 
     def superseded(self) -> list[str]:
@@ -176,14 +188,21 @@ class MergeTable(VersionedTable):
         ]
 
     def _owners(self, version: int) -> dict[str, int]:
-        return json.loads(self._lake.storage.read_text(f"{self._folder(version)}/{_OWNERS_FILE}"))
+        return json.loads(self._lake.storage.read_text(self._owners_file(version)))
+
+    def _owners_file(self, version: int) -> str:
+        return f"{self._folder(version)}/{_OWNERS_FILE}"
 
 
-def order_number_shard(width: int, count: int = 256) -> Column:
+def order_number_shard(width: int, count: int = 256) -> str:
     """Shard by runs of `width` order numbers, dealt out over `count` shards.
 
     Numbers rise with time, so one night's rows fall into few shards. Choose a width of about a
-    night's orders, and keep both values for the life of a table.
+    night's orders; a table keeps the values of its first write.
     """
-    run = F.call_function("div", F.col("order_id"), F.lit(width))
-    return F.pmod(run, F.lit(count)).cast("int")
+    return f"pmod(order_id DIV {width}, {count})"
+
+
+def month_shard(day: str) -> str:
+    """Shard by the calendar month of a date column."""
+    return f"year({day}) * 100 + month({day})"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,21 +76,70 @@ def forecast_demand(
     The model sees only demand dated before `start`. Whatever is known of the forecast weeks is
     put beside the forecast as `actual_units`.
     """
-    week = F.floor(F.datediff("order_date", F.lit(start)) / 7).cast("int")
-    first = start - timedelta(weeks=forecaster.history_weeks)
-    last = start + timedelta(weeks=weeks, days=-1)
+    weekly = _weekly_demand(orders, items, start, forecaster.history_weeks, weeks)
+    return _beside_actuals(weekly, weeks, forecaster).select(
+        *PAIR,
+        F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
+        "actual_units",
+        "forecast_units",
+    )
+
+
+def backtest(
+    orders: DataFrame,
+    items: DataFrame,
+    end: date,
+    trials: int = 3,
+    weeks: int = 4,
+    forecaster: Forecaster = Forecaster(),
+) -> DataFrame:
+    """Forecast each of the last spans of `weeks` before `end` from its own past, and score that.
+
+    Per `start` and `weeks_ahead`, `error` is the root mean squared error per branch and product.
+    The model is worth keeping while it stays below `naive_error`, that of repeating the last week.
+    """
+    weekly = _weekly_demand(orders, items, end, forecaster.history_weeks + trials * weeks, 0)
+
+    def error(guess: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(guess - F.col("actual_units"), 2)))
+
+    def trial(weeks_back: int) -> DataFrame:
+        shifted = weekly.withColumn("week", F.col("week") + weeks_back)
+        last_week = shifted.where(F.col("week") == -1).select(*PAIR, "units")
+        start = F.lit(end - timedelta(weeks=weeks_back))
+        return (
+            _beside_actuals(shifted, weeks, forecaster)
+            .join(last_week, list(PAIR), "left")
+            .groupBy(start.alias("start"), (F.col("week") + 1).alias("weeks_ahead"))
+            .agg(
+                F.count("*").alias("forecasts"),
+                F.sum("actual_units").alias("actual_units"),
+                F.sum("forecast_units").alias("forecast_units"),
+                error(F.col("forecast_units")).alias("error"),
+                error(F.coalesce("units", F.lit(0))).alias("naive_error"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, [trial(n * weeks) for n in range(1, trials + 1)])
+
+
+def _weekly_demand(
+    orders: DataFrame, items: DataFrame, origin: date, before: int, after: int
+) -> DataFrame:
+    """Demand in the weeks around a day. `week` 0 starts on that day."""
+    week = F.floor(F.datediff("order_date", F.lit(origin)) / 7).cast("int")
+    first, last = origin - timedelta(weeks=before), origin + timedelta(weeks=after, days=-1)
     dated = F.col("order_date").between(first, last)
-    weekly = materialize(demand(orders.withColumn("week", week), items, [*PAIR, "week"], dated))
+    return materialize(demand(orders.withColumn("week", week), items, [*PAIR, "week"], dated))
 
-    actual = weekly.where(F.col("week") >= 0)
+
+def _beside_actuals(weekly: DataFrame, weeks: int, forecaster: Forecaster) -> DataFrame:
+    """Forecast the weeks from 0 on from the earlier ones."""
+    history = weekly.where(F.col("week").between(-forecaster.history_weeks, -1))
     return (
-        forecaster.weekly_rates(weekly.where(F.col("week") < 0))
+        forecaster.weekly_rates(history)
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-        .join(actual, [*PAIR, "week"], "left")
-        .select(
-            *PAIR,
-            F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
-            F.coalesce("units", F.lit(0)).alias("actual_units"),
-            "forecast_units",
-        )
+        .join(weekly.where(F.col("week") >= 0), [*PAIR, "week"], "left")
+        .withColumn("actual_units", F.coalesce("units", F.lit(0)))
+        .select(*PAIR, "week", "actual_units", "forecast_units")
     )

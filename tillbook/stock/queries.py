@@ -46,3 +46,11 @@ def demand_forecast(
     """Four weeks of forecast units per branch and product, beside the actual units."""
     orders, items = read_orders(spark, data_dir), read_items(spark, data_dir)
     return forecast.forecast_demand(orders, items, start)
+
+
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, end: date = date(2025, 12, 29), trials: int = 3
+) -> DataFrame:
+    """The forecast's error on past weeks, beside that of repeating the week before."""
+    orders, items = read_orders(spark, data_dir), read_items(spark, data_dir)
+    return forecast.backtest(orders, items, end, trials)

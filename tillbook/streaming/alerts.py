@@ -41,6 +41,7 @@ class CancellationAlerts(StreamJob):
     """
 
     name = "cancellation_alerts"
+    reads = (schemas.ORDERS,)
 
     def __init__(
         self,
@@ -98,6 +99,7 @@ class SilenceAlerts(StreamJob):
     """
 
     name = "silence_alerts"
+    reads = (schemas.ORDERS,)
 
     def __init__(self, lake: Lake, silence_hours: int = 72):
         super().__init__(lake)
@@ -142,9 +144,11 @@ def _thin_out(span: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signs = pa.table(batch).append_column("span", pc.divide(batch["sign"], span))
-            ends = signs.group_by(["branch_id", "span"]).aggregate([("sign", "min"), ("sign", "max")])
+            spans = signs.group_by(["branch_id", "span"])
+            ends = spans.aggregate([("sign", "min"), ("sign", "max")])
             for end in ("sign_min", "sign_max"):
-                yield from ends.select(["branch_id", end]).rename_columns(batch.schema.names).to_batches()
+                kept = ends.select(["branch_id", end])
+                yield from kept.rename_columns(batch.schema.names).to_batches()
 
     return thin_out
 

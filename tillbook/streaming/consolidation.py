@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook import schemas
 from tillbook.functions.times import event_time
-from tillbook.operators.skew import SALT, HotKeys, add_salt
+from tillbook.operators.skew import SALT, HotKeys, add_salt, find_hot_keys
 from tillbook.sales.consolidate import wide_columns, with_geography, with_product
 from tillbook.sources.lake import SILVER, Lake
-from tillbook.sources.tables import Dimensions
-from tillbook.streaming.job import StreamJob
+from tillbook.sources.tables import SalesTables
+from tillbook.streaming.job import PROGRESS, StreamJob
 
 _ON = ["order_id"]
 
@@ -22,42 +25,44 @@ class Consolidation(StreamJob):
     A waiting row leaves the state once the other stream has moved past its reach. Each stream
     may be out of arrival order by up to `lateness`.
 
-    A stream cannot be searched for hot keys beforehand, so pass those that `find_hot_keys` finds
-    in stored headers and lines. They decide where waiting rows are kept, and must stay the same
-    for the life of the job.
+    The names come from the `stored` dimensions. A stream cannot be searched for hot keys, so the
+    stored headers and lines are searched in its place when the job first starts.
     """
 
     name = "streamed_consolidated_sales"
+    reads = schemas.FACTS
 
     def __init__(
-        self,
-        lake: Lake,
-        dimensions: Dimensions,
-        wait_hours: int = 72,
-        lateness: str = "1 hour",
-        hot_headers: HotKeys = HotKeys(_ON),
-        hot_lines: HotKeys = HotKeys(_ON),
+        self, lake: Lake, stored: SalesTables, wait_hours: int = 72, lateness: str = "1 hour"
     ):
         super().__init__(lake)
-        self.dimensions = dimensions
+        self.stored = stored
         self.wait_hours = wait_hours
         self.lateness = lateness
-        self.hot_headers = hot_headers
-        self.hot_lines = hot_lines
 
     def writer(self, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
-        headers = self._waiting(orders, "header_at", self.hot_headers, self.hot_lines)
-        lines = self._waiting(items, "line_at", self.hot_lines, self.hot_headers)
+        hot_headers, hot_lines = self._hot_keys()
+        headers = self._waiting(orders, "header_at", hot_headers, hot_lines)
+        lines = self._waiting(items, "line_at", hot_lines, hot_headers)
         # Given in hours, the interval is the same length across changes to daylight saving.
         wait = F.make_interval(hours=F.lit(self.wait_hours))
         in_reach = F.col("line_at").between(F.col("header_at") - wait, F.col("header_at") + wait)
         pairs = headers.join(lines, [*_ON, SALT]).where(in_reach)
-        named = with_geography(with_product(pairs, self.dimensions), self.dimensions)
+        dimensions = self.stored.dimensions
+        named = with_geography(with_product(pairs, dimensions), dimensions)
         return self._append_to(wide_columns(named), SILVER)
 
     def read(self) -> DataFrame:
         return self.lake.read(SILVER, self.name)
 
+    def _hot_keys(self) -> list[HotKeys]:
+        """They decide where waiting rows are kept, so those of the first start hold for good."""
+        storage, file = self.lake.storage, self.lake.path(PROGRESS, f"{self.name}_hot_keys.json")
+        if not storage.exists(file):
+            found = find_hot_keys(_ON, self.stored.orders, self.stored.items)
+            storage.create_text(file, json.dumps([[*hot.pieces_by_hash.items()] for hot in found]))
+        return [HotKeys(_ON, dict(pieces)) for pieces in json.loads(storage.read_text(file))]
+
     def _waiting(self, rows: DataFrame, time: str, own: HotKeys, other: HotKeys) -> DataFrame:
         salted = add_salt(rows.dropna(subset=_ON), own, other)
         timed = salted.withColumn(time, event_time(F.col("received_at"))).drop("received_at")

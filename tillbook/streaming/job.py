@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.plans.job_log import logged
+from tillbook.schemas import Layout
 from tillbook.sources.lake import Lake
 
 PROGRESS = "progress"
@@ -22,6 +23,8 @@ class StreamJob(ABC):
     """
 
     name: str
+    # The tables whose streams the job takes, in order.
+    reads: tuple[Layout, ...]
 
     def __init__(self, lake: Lake):
         self.lake = lake

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
+from tillbook.plans.threads import concurrently
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 from tillbook.sources.versions import AppendTable
@@ -17,6 +20,7 @@ class DropLanding(StreamJob):
     """Append each file's records to a typed table of their kind, and its faults to quarantine."""
 
     name = "streamed_drops"
+    reads = (schemas.DROP_FILES,)
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -29,9 +33,11 @@ class DropLanding(StreamJob):
         return files.writeStream.foreachBatch(self.land)
 
     def land(self, files: DataFrame, batch_id: int) -> None:
-        self.rejections.append(batch_id, drops.rejections(files))
+        additions = {self.rejections: drops.rejections(files)}
         for kind, table in self.records.items():
-            table.append(batch_id, drops.accepted_records(files, kind))
+            additions[table] = drops.accepted_records(files, kind)
+        appends = {table: partial(table.append, batch_id, additions[table]) for table in additions}
+        concurrently(files.sparkSession, appends)
 
     def read(self) -> DataFrame:
         """The landed order lines, each with the branch that sent it."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook import schemas
 from tillbook.functions.times import event_time
 from tillbook.sources.lake import SILVER, Lake
 from tillbook.sources.versions import AppendTable
@@ -26,6 +27,7 @@ class ResendFilter(StreamJob):
     """
 
     name = "streamed_unique_items"
+    reads = (schemas.ITEMS,)
 
     def __init__(self, lake: Lake, memory_hours: int = 72):
         super().__init__(lake)

@@ -9,27 +9,27 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook import schemas
 from tillbook.functions.money import money_sum_or_zero
 from tillbook.functions.orders import COMPLETED
-from tillbook.functions.times import month_number
 from tillbook.operators.latest import latest_received
 from tillbook.sales import marts
 from tillbook.sales.orders import ORDER_KEY, with_status
 from tillbook.sources.lake import GOLD, SILVER, Lake
 from tillbook.sources.scratch import materialize, scratch_scope
-from tillbook.sources.tables import Dimensions, SalesTables
-from tillbook.sources.versions import ORDERS_PER_SHARD, MergeTable, order_number_shard
+from tillbook.sources.tables import SalesTables
+from tillbook.sources.versions import ORDERS_PER_SHARD, MergeTable, month_shard, order_number_shard
 from tillbook.streaming.job import StreamJob
 
 
 class MergeJob(StreamJob):
     """A job whose table is the reduction of all rows so far, in any order and any batches."""
 
-    def __init__(self, lake: Lake, layer: str, shard: Column | None = None):
+    def __init__(self, lake: Lake, layer: str, shard: str | None = None):
         super().__init__(lake)
         self.table = MergeTable(lake, layer, self.name, shard)
 
@@ -60,6 +60,7 @@ class OrderUpsert(MergeJob):
     """Each order's latest status and total, and its number of `versions`, from the headers."""
 
     name = "streamed_current_orders"
+    reads = (schemas.ORDERS,)
 
     def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
         super().__init__(lake, SILVER, order_number_shard(orders_per_shard))
@@ -71,9 +72,9 @@ class OrderUpsert(MergeJob):
     def combine(self, summaries: DataFrame) -> DataFrame:
         tie_break = ["status", "order_date", "order_total"]
         versions = F.sum("versions").alias("versions")
-        return latest_received(summaries, ORDER_KEY, tie_break, versions).select(
-            "branch_id", "order_id", "status", "order_total", "order_date", "received_at", "versions"
-        )
+        values = ["status", "order_total", "order_date", "received_at", "versions"]
+        latest = latest_received(summaries, ORDER_KEY, tie_break, versions)
+        return latest.select("branch_id", "order_id", *values)
 
 
 class DailySales(MergeJob):
@@ -83,9 +84,10 @@ class DailySales(MergeJob):
     """
 
     name = "streamed_daily_sales"
+    reads = (schemas.ORDERS,)
 
     def __init__(self, lake: Lake, late_after_days: int = 7):
-        super().__init__(lake, GOLD, month_number("order_date"))
+        super().__init__(lake, GOLD, month_shard("order_date"))
         self.late_after_days = late_after_days
 
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -115,17 +117,17 @@ class ProductMart(MergeJob):
     """The product mart, from arriving lines and the stored headers and dimensions."""
 
     name = "streamed_sales_by_product"
+    reads = (schemas.ITEMS,)
 
-    def __init__(self, lake: Lake, orders: DataFrame, dimensions: Dimensions):
+    def __init__(self, lake: Lake, stored: SalesTables):
         super().__init__(lake, GOLD)
-        self.orders = orders
-        self.dimensions = dimensions
+        self.stored = stored
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         # While a batch's order numbers are few enough to broadcast, the history is not shuffled.
         numbers = materialize(batch.select("order_id").distinct())
-        headers = self.orders.join(numbers, "order_id", "left_semi")
-        return marts.product_totals(SalesTables(headers, batch, self.dimensions))
+        headers = self.stored.orders.join(numbers, "order_id", "left_semi")
+        return marts.product_totals(SalesTables(headers, batch, self.stored.dimensions))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return marts.add_up(summaries, marts.PRODUCT_KEYS)
