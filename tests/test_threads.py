@@ -7,7 +7,7 @@ from threading import Barrier
 
 import pytest
 
-from tillbook.plans.threads import concurrently
+from tillbook.threads import concurrently
 
 
 def test_steps_overlap_and_keep_the_callers_job_properties(spark):

@@ -10,14 +10,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_same_rows, files_under, frame, item, order, rows_of
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    files_under,
+    frame,
+    item,
+    order,
+    physical_plan,
+    rows_of,
+)
 from tillbook import schemas
 from tillbook.plans import backfill, receipts
 from tillbook.plans.incremental import NightlyLoader
 from tillbook.plans.merges import BranchDimension, OrderBook
 from tillbook.quality.validation import VALID_ORDERS, split_orders
 from tillbook.sources.lake import SILVER
-from tillbook.sources.tables import read_orders, read_table
+from tillbook.sources.tables import ARRIVAL_DAY, read_orders, read_received, read_table
 
 
 def broken(rows, column: str):
@@ -47,14 +56,26 @@ def test_nightly_runs_match_old_and_new_rows_and_count_once(lake, sales_tables):
     assert loader.sales.read().count() == 3
 
 
-def test_a_night_takes_up_where_the_last_one_ended(lake, sales_tables):
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_night_takes_up_where_the_last_one_ended(spark, lake, tmp_path, sales_tables, by_day):
     arrivals = [datetime(2020, 1, 1), datetime(2025, 3, 2), datetime(2025, 3, 4, 23, 59, 59)]
     orders = [order(received_at=moment) for moment in (*arrivals, datetime(2025, 3, 5))]
-    tables, loader = sales_tables(orders, [item()]), NightlyLoader(lake)
+    data_dir, loader = str(tmp_path / "tables"), NightlyLoader(lake)
+    for name, rows in sales_tables(orders, [item()]).by_name().items():
+        writer = rows.write
+        if by_day and "received_at" in rows.columns:
+            dated = rows.withColumn(ARRIVAL_DAY, F.col("received_at").cast("date"))
+            writer = dated.write.partitionBy(ARRIVAL_DAY)
+        writer.parquet(f"{data_dir}/{name}.parquet")
+
     for day, sales in [(1, 1), (4, 3), (4, 3), (5, 4)]:
-        assert loader.load_through(date(2025, 3, day), tables).first().sales == sales
+        assert loader.load_through(date(2025, 3, day), data_dir).first().sales == sales
     with pytest.raises(ValueError, match="already past version"):
-        loader.load_through(date(2025, 3, 3), tables)
+        loader.load_through(date(2025, 3, 3), data_dir)
+
+    last_night = read_received(spark, data_dir, since=date(2025, 3, 5)).orders
+    assert last_night.columns == schemas.ORDERS.columns
+    assert ("PartitionFilters: []" not in physical_plan(last_night)) == by_day
 
 
 def test_a_backfill_rewrites_its_month_only(lake, sales_tables):

@@ -12,13 +12,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import catalog
+from tillbook.job_log import log, logged
 from tillbook.plans.incremental import NightlyLoader
-from tillbook.plans.job_log import log, logged
 from tillbook.plans.refresh import full_refresh
 from tillbook.sources.database import Database
 from tillbook.sources.inbox import read_drop_folder
 from tillbook.sources.lake import Lake, lake_for
-from tillbook.sources.tables import read_sales_tables
 from tillbook.sources.versions import ORDERS_PER_SHARD
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.landing import DropLanding
@@ -55,9 +54,8 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 
 def _nightly(arguments: argparse.Namespace) -> None:
-    spark = _session()
-    loader = NightlyLoader(lake_for(spark, arguments.input, arguments.output), arguments.shard_size)
-    loader.load_through(arguments.day, read_sales_tables(spark, arguments.input))
+    lake = lake_for(_session(), arguments.input, arguments.output)
+    NightlyLoader(lake, arguments.shard_size).load_through(arguments.day, arguments.input)
 
 
 def _land(arguments: argparse.Namespace) -> None:

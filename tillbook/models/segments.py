@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.operators.ranking import with_position
-from tillbook.plans.threads import concurrently
 from tillbook.sales.demand import PAIR, demand
 from tillbook.sources.scratch import materialize
+from tillbook.threads import concurrently
 
 _MAX_STARTS = 20
 _SHARES_PER_PARTITION = 20_000

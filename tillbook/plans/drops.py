@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, cents
+from tillbook.job_log import logged
 from tillbook.operators.latest import last_by
 from tillbook.operators.skew import lookup_join
-from tillbook.plans.job_log import logged
-from tillbook.plans.threads import concurrently
 from tillbook.sales.consolidate import with_geography, with_product
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 from tillbook.sources.tables import Dimensions
+from tillbook.threads import concurrently
 
 RECORD_TABLES = {drops.ORDER: "dropped_orders", drops.ITEM: "dropped_items"}
 REJECTIONS = "drop_rejections"

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillbook import schemas
-from tillbook.plans.job_log import logged
-from tillbook.plans.threads import concurrently
+from tillbook.job_log import logged
 from tillbook.sales import marts
 from tillbook.sales.consolidate import consolidate
 from tillbook.sources.lake import GOLD, SILVER, Lake
-from tillbook.sources.tables import Dimensions, SalesTables
+from tillbook.sources.tables import Dimensions, SalesTables, read_received
 from tillbook.sources.versions import ORDERS_PER_SHARD, AppendTable, MergeTable, order_number_shard
+from tillbook.threads import concurrently
 
 _DAY_AS_NUMBER = "%Y%m%d"
 
@@ -34,7 +34,7 @@ class NightlyLoader:
         self.sales = AppendTable(lake, SILVER, "nightly_consolidated_sales")
         self.year_mart = MergeTable(lake, GOLD, "nightly_sales_by_year_branch")
 
-    def load_through(self, day: date, tables: SalesTables) -> DataFrame:
+    def load_through(self, day: date, data_dir: str) -> DataFrame:
         """Load what has arrived since the last run up to the end of a day, as run `yyyyMMdd`.
 
         The first run therefore takes the whole history, and a run makes up for missed nights.
@@ -42,7 +42,7 @@ class NightlyLoader:
         run_no, night = int(day.strftime(_DAY_AS_NUMBER)), timedelta(days=1)
         previous = self.orders.latest(as_of=run_no - 1)
         since = previous and datetime.strptime(str(previous), _DAY_AS_NUMBER).date() + night
-        return self.load(run_no, tables.received(since, day + night))
+        return self.load(run_no, read_received(self._spark, data_dir, since, day + night))
 
     def load(self, run_no: int, new: SalesTables) -> DataFrame:
         """Load one run's new headers and lines, and return the year mart as of that run.

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.job_log import logged
 from tillbook.operators.latest import last_by
 from tillbook.plans.drops import ARRIVAL_ORDER
-from tillbook.plans.job_log import logged
 from tillbook.sales.branches import compare_branches, newest_export
 from tillbook.sales.orders import ORDER_KEY, current_orders
 from tillbook.sources import drops

@@ -20,7 +20,13 @@ from tillbook.plans.merges import BranchDimension, OrderBook
 from tillbook.sales.branches import newest_export
 from tillbook.sources.drops import ORDER
 from tillbook.sources.lake import SILVER, TableExistsError, lake_for
-from tillbook.sources.tables import read_dimensions, read_orders, read_sales_tables, read_table
+from tillbook.sources.tables import (
+    read_dimensions,
+    read_orders,
+    read_received,
+    read_sales_tables,
+    read_table,
+)
 
 
 def consolidated_sales(
@@ -146,11 +152,10 @@ def nightly_incremental_refresh(
     the next run.
     """
     loader = NightlyLoader(lake_for(spark, data_dir, output_root))
-    tables = read_sales_tables(spark, data_dir)
-    states = [
-        loader.load(run_no, tables.received(*period)).select(F.lit(run_no).alias("run_no"), "*")
-        for run_no, period in enumerate(pairwise([None, *run_starts, None]), start=1)
-    ]
+    states = []
+    for run_no, (since, before) in enumerate(pairwise([None, *run_starts, None]), start=1):
+        mart = loader.load(run_no, read_received(spark, data_dir, since, before))
+        states.append(mart.select(F.lit(run_no).alias("run_no"), "*"))
     return reduce(DataFrame.unionByName, states)
 
 
@@ -168,5 +173,5 @@ def month_backfill(
     lake = lake_for(spark, data_dir, output_root)
     tables = read_sales_tables(spark, data_dir)
     if not lake.is_complete(SILVER, backfill.MONTHLY_TABLE):
-        backfill.publish_by_month(lake, tables.received(before=loaded_before))
+        backfill.publish_by_month(lake, read_received(spark, data_dir, before=loaded_before))
     return receipts.month_totals(backfill.backfill_month(lake, tables, month.year, month.month))

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.orders import IN_STORE, STATUSES, has_status
+from tillbook.job_log import logged
 from tillbook.operators.skew import dimension_join
-from tillbook.plans.job_log import logged
-from tillbook.plans.threads import concurrently
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
+from tillbook.threads import concurrently
 
 VALID_ORDERS = "valid_orders"
 INVALID_ORDERS = "invalid_orders"

@@ -71,7 +71,8 @@ def note_requests(items: DataFrame, count: int = 3) -> DataFrame:
     Notes are split at commas and semicolons; case, Unicode form and spacing are ignored. Equal
     notes are counted first, so the text work is done once for each.
     """
-    notes = items.dropna(subset=["product_id", "note"]).groupBy("product_id", "note").count()
+    noted = items.where(F.col("product_id").isNotNull() & F.col("note").isNotNull())
+    notes = noted.groupBy("product_id", "note").count()
     pieces = F.split(F.lower(compose_accents(F.col("note"))), "[,;]")
     requests = (
         notes.withColumn("request", F.explode(F.array_distinct(F.transform(pieces, squeeze))))

@@ -56,13 +56,15 @@ def wide_columns(pairs: DataFrame) -> DataFrame:
     )
 
 
-def consolidate(tables: SalesTables) -> DataFrame:
+def consolidate(tables: SalesTables, always_shuffle: bool = False) -> DataFrame:
     """Build the wide table from the six inputs.
 
     Headers get their geography before they multiply, and the product name comes last so that it
-    is not shuffled with the lines.
+    is not shuffled with the lines. Spark may broadcast a small side, as suits a night's new rows;
+    `always_shuffle` spreads the multiplied rows over all cores instead.
     """
     orders, items = tables.orders.drop("received_at"), tables.items.drop("received_at")
     headers = with_geography(orders, tables.dimensions).drop("branch_id", "state_id", "country_id")
-    pairs = many_to_many_join(headers, items, ["order_id"], keyed_like=(orders, items))
+    lines = items.hint("merge") if always_shuffle else items
+    pairs = many_to_many_join(headers, lines, ["order_id"], keyed_like=(orders, items))
     return wide_columns(with_product(pairs, tables.dimensions))

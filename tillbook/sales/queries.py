@@ -22,7 +22,7 @@ def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows and revenue per country name."""
-    return marts.country_mart(marts.year_totals(read_sales_tables(spark, data_dir)))
+    return marts.country_totals(read_sales_tables(spark, data_dir))
 
 
 def sales_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:

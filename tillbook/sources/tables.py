@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.times import midnight
 from tillbook.schemas import Layout
 
+# Headers and lines may be partitioned by this column, which holds the date of `received_at`.
+ARRIVAL_DAY = "received_on"
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -48,15 +50,6 @@ class SalesTables:
         facts = {schemas.ORDERS.name: self.orders, schemas.ITEMS.name: self.items}
         return facts | self.dimensions.by_name()
 
-    def received(self, since: date | None = None, before: date | None = None) -> SalesTables:
-        """Keep the headers and lines that arrived from one midnight up to another."""
-        wanted = F.lit(True)
-        if since:
-            wanted &= F.col("received_at") >= midnight(since)
-        if before:
-            wanted &= F.col("received_at") < midnight(before)
-        return replace(self, orders=self.orders.where(wanted), items=self.items.where(wanted))
-
 
 def table_path(data_dir: str, layout: Layout) -> str:
     return f"{str(data_dir).rstrip('/')}/{layout.name}.parquet"
@@ -64,7 +57,7 @@ def table_path(data_dir: str, layout: Layout) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """Read `<data_dir>/<table>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(layout.schema).parquet(table_path(data_dir, layout))
+    return _scan(spark, data_dir, layout).select(layout.columns)
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +76,31 @@ def read_sales_tables(spark: SparkSession, data_dir: str) -> SalesTables:
     return SalesTables.load(lambda layout: read_table(spark, data_dir, layout))
 
 
+def read_received(
+    spark: SparkSession, data_dir: str, since: date | None = None, before: date | None = None
+) -> SalesTables:
+    """The dimensions, and the headers and lines that arrived from one midnight up to another.
+
+    Spark cannot skip Parquet data by a time that has no zone. So large tables should be
+    partitioned by `received_on`, of which only the days in question are opened.
+    """
+
+    def read(layout: Layout) -> DataFrame:
+        rows = _scan(spark, data_dir, layout)
+        if layout in schemas.FACTS:
+            day = F.col(ARRIVAL_DAY if ARRIVAL_DAY in rows.columns else "received_at").cast("date")
+            rows = rows.where(day >= since) if since else rows
+            rows = rows.where(day < before) if before else rows
+        return rows.select(layout.columns)
+
+    return SalesTables.load(read)
+
+
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Put tables under one another, each marked with its name. Columns that one lacks are null."""
     marked = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
     return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), marked)
+
+
+def _scan(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    return spark.read.schema(layout.schema).parquet(table_path(data_dir, layout))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillbook.plans.job_log import logged
+from tillbook.job_log import logged
 from tillbook.schemas import Layout
 from tillbook.sources.lake import Lake
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
-from tillbook.plans.threads import concurrently
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 from tillbook.sources.versions import AppendTable
 from tillbook.streaming.job import StreamJob
+from tillbook.threads import concurrently
 
 
 class DropLanding(StreamJob):
