@@ -60,16 +60,16 @@ def test_a_bad_record_does_not_spoil_its_neighbours(spark, lake):
 def test_dates_must_be_real_days_from_1900_on(spark):
     days = ["2024-02-29", "1900-01-01", "2023-02-29", "1899-12-31", "2024-2-9", "2024-02-09 "]
     content = "\n".join([schemas.ORDERS.header_line, *(f"1,1,,{day},,,," for day in days)])
-    accepted = drops.accepted_records(files(spark, content, kind=drops.ORDER), drops.ORDER)
+    judged = drops.judged_lines(files(spark, content, kind=drops.ORDER))
+    accepted = drops.accepted_records(judged, drops.ORDER)
     assert_same_rows(accepted.select("order_date"), [(date(2024, 2, 29),), (date(1900, 1, 1),)])
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     note = 'x",' * 100_000
     content = HEADER + '\n1,1,1,1,1,"' + note.replace('"', '""') + '"'
-    assert rows_of(drops.accepted_records(files(spark, content), drops.ITEM).select("note")) == [
-        (note,)
-    ]
+    judged = drops.judged_lines(files(spark, content))
+    assert rows_of(drops.accepted_records(judged, drops.ITEM).select("note")) == [(note,)]
 
 
 def test_uploaded_files_become_rows_with_their_sender_kind_and_day(spark, tmp_path):

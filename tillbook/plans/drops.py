@@ -14,6 +14,7 @@ from tillbook.operators.skew import lookup_join
 from tillbook.sales.consolidate import with_geography, with_product
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import Dimensions
 from tillbook.threads import concurrently
 
@@ -27,17 +28,21 @@ ARRIVAL_ORDER = ("received_at", "file_id", "file_line")
 
 def quarantine_drops(lake: Lake, files: DataFrame) -> DataFrame:
     """Overwrite the table of rejected files and records, and return it as stored."""
-    return lake.overwrite(drops.rejections(files), QUARANTINE, REJECTIONS)
+    return _quarantine(lake, drops.judged_lines(files))
 
 
 def land_drops(lake: Lake, files: DataFrame) -> dict[str, DataFrame]:
-    """Store the accepted records and the rejections; return them by kind and as `REJECTIONS`."""
-    with logged("drop landing"):
+    """Store the accepted records and the rejections; return them by kind and as `REJECTIONS`.
+
+    Parsing costs far more than copying, so the text is judged once for all three tables.
+    """
+    with logged("drop landing"), scratch_scope():
+        judged = materialize(drops.judged_lines(files))
         writes = {
-            kind: partial(lake.overwrite, drops.accepted_records(files, kind), SILVER, table)
+            kind: partial(lake.overwrite, drops.accepted_records(judged, kind), SILVER, table)
             for kind, table in RECORD_TABLES.items()
         }
-        writes[REJECTIONS] = partial(quarantine_drops, lake, files)
+        writes[REJECTIONS] = partial(_quarantine, lake, judged)
         return concurrently(lake.spark, writes)
 
 
@@ -79,3 +84,7 @@ def consolidate_drops(lake: Lake, files: DataFrame, dimensions: Dimensions) -> D
         records = land_drops(lake, files)
         sales = match_within_sender(records[drops.ORDER], records[drops.ITEM], dimensions)
         return lake.overwrite(sales, SILVER, DROP_SALES)
+
+
+def _quarantine(lake: Lake, judged: DataFrame) -> DataFrame:
+    return lake.overwrite(drops.rejections(judged), QUARANTINE, REJECTIONS)

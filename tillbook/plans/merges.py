@@ -17,7 +17,7 @@ from tillbook.sales.branches import compare_branches, newest_export
 from tillbook.sales.orders import ORDER_KEY, current_orders
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.versions import ORDERS_PER_SHARD, MergeTable, order_number_shard
 
 
@@ -61,13 +61,13 @@ class OrderBook:
         An order's last record replaces the whole stored row, unless that was received later.
         Only the shards that hold changed orders are read and rewritten.
         """
-        with logged("order merge"):
+        with logged("order merge"), scratch_scope():
             key, version = list(ORDER_KEY), self.table.next_version()
             folder = f"merge={version}"
-            rejections = drops.rejections(files.where(F.col("kind") != drops.ITEM))
-            self._lake.overwrite(rejections, QUARANTINE, f"order_rejections/{folder}")
+            judged = materialize(drops.judged_lines(files.where(F.col("kind") != drops.ITEM)))
+            self._lake.overwrite(drops.rejections(judged), QUARANTINE, f"order_rejections/{folder}")
 
-            changes = self._lake.overwrite(self._changes(files), SILVER, f"order_changes/{folder}")
+            changes = self._lake.overwrite(self._changes(judged), SILVER, f"order_changes/{folder}")
             self.table.merge(
                 version,
                 changes.drop("action"),
@@ -77,8 +77,8 @@ class OrderBook:
             merged = self.table.read().join(actions, key, "left").fillna("kept", ["action"])
             return merged.select(*schemas.ORDERS.columns, "action")
 
-    def _changes(self, files: DataFrame) -> DataFrame:
-        records = drops.accepted_records(files, drops.ORDER).dropna(subset=list(ORDER_KEY))
+    def _changes(self, judged: DataFrame) -> DataFrame:
+        records = drops.accepted_records(judged, drops.ORDER).dropna(subset=list(ORDER_KEY))
         last = last_by(records, ORDER_KEY, ARRIVAL_ORDER)
         last = materialize(last.select(schemas.ORDERS.columns))
         stored = self.table.read_around(last).select(*ORDER_KEY, F.col("received_at").alias("held"))

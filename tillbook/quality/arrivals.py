@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +34,8 @@ def file_manifest(files: DataFrame) -> DataFrame:
     originals = manifest.groupBy("identity").agg(
         F.min(F.struct("received_at", "file_id"))["file_id"].alias("original")
     )
-    accepted = [drops.accepted_records(files, kind).select("file_id") for kind in drops.LAYOUTS]
-    well_formed = reduce(DataFrame.unionAll, accepted).groupBy("file_id").count()
+    accepted = drops.judged_lines(files).where(F.col("fault").isNull())
+    well_formed = accepted.groupBy("file_id").count()
     return (
         lookup_join(manifest, originals, ["identity"])
         .join(well_formed, "file_id", "left")

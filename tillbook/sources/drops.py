@@ -10,6 +10,7 @@ The functions here need no shuffle and work on streams as well.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -17,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.schemas import Field
-from tillbook.sources.csv_files import is_date
+from tillbook.schemas import Field, Layout
 
 ORDER = "order"
 ITEM = "item"
@@ -29,16 +29,17 @@ _LINE_END = r"\r?\n"
 # Possessive quantifiers keep a very long field from overflowing the regex engine's stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _FIELD_TEXT = r'"?((?<=")(?:[^"]++|"")*+|[^,"]*+)"?,'
-_EARLIEST_DATE = "1900-01-01"
+# Ids, counts and days from 1900 on. Money is spelled by its column's scale.
+_SPELLINGS = {
+    schemas.ID: "[0-9]{1,18}",
+    schemas.COUNT: "-?[0-9]{1,9}",
+    schemas.DAY: "(?:19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}",
+}
 
 
 def is_readable() -> Column:
     """Whether a file starts with the header of its kind."""
-    readable = F.lit(False)
-    for kind, layout in LAYOUTS.items():
-        header = rf"{_BYTE_ORDER_MARK}?(?i:{re.escape(layout.header_line)})(?:{_LINE_END}|\z)"
-        readable = F.when(F.col("kind") == kind, F.col("content").rlike(header)).otherwise(readable)
-    return readable
+    return _by_kind(lambda layout: F.col("content").rlike(_header(layout)))
 
 
 def lines() -> Column:
@@ -51,78 +52,94 @@ def record_count() -> Column:
     return F.regexp_count("content", F.lit(rf"\n(?!{_LINE_END}|\z)"))
 
 
-def judged_records(files: DataFrame, kind: str) -> DataFrame:
-    """Every record of the readable files of one kind, with a `fault` or with typed values.
+def judged_lines(files: DataFrame) -> DataFrame:
+    """One row per record of a readable file and per unreadable file, from one pass over the text.
 
     `sender_id` is the file's branch and `file_line` counts from 1 at the header. `fault` is
-    `shape` for a wrong number of fields or unsound quoting, `value` for a field that does not fit
-    its column, and null for a well-formed record. Nothing is trimmed; empty fields are null.
+    `header` for an unreadable file, `shape` for a wrong number of fields or unsound quoting, and
+    `value` for a field that does not fit its column; such rows keep their `raw_text`. A record
+    without a fault has its typed values in the struct that is named after its kind. Nothing is
+    trimmed, and empty fields are null.
     """
-    fields = LAYOUTS[kind].source_fields
-    records = (
-        files.where((F.col("kind") == kind) & is_readable())
-        .select(
-            "file_id",
-            F.col("branch_id").alias("sender_id"),
-            "received_at",
-            F.posexplode(lines()).alias("index", "raw_text"),
-        )
-        .where((F.col("index") > 0) & (F.col("raw_text") != ""))
+    origin = ["file_id", "sender_id", "kind", "received_at"]
+    raw_text, is_first = F.col("raw_text"), F.col("index") == 0
+    rows = (
+        files.withColumns({"sender_id": F.col("branch_id"), "readable": is_readable()})
+        .select(*origin, "readable", F.posexplode(lines()).alias("index", "raw_text"))
+        .where(F.when(F.col("readable"), ~is_first & (raw_text != "")).otherwise(is_first))
     )
 
-    shape = rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z"
-    split = F.regexp_extract_all(F.concat("raw_text", F.lit(",")), F.lit(_FIELD_TEXT), 1)
-    split_if_sound = F.when(F.col("raw_text").rlike(shape), split)
+    def matches(pattern: Callable[[Field], str]) -> Column:
+        return _by_kind(lambda layout: raw_text.rlike(_record(layout, pattern)))
+
+    split = F.when(
+        raw_text.contains('"'),
+        F.regexp_extract_all(F.concat(raw_text, F.lit(",")), F.lit(_FIELD_TEXT), 1),
+    ).otherwise(F.split(raw_text, ","))
     # As a generator's output the split runs once, instead of once in every filter that uses it.
-    records = records.withColumn("texts", F.explode(F.array(split_if_sound)))
+    rows = rows.withColumn("texts", F.explode(F.array(F.when(matches(_spelling), split))))
 
-    texts = [F.get("texts", index) for index in range(len(fields))]
-    all_fit = reduce(and_, [(text == "") | _fits(text, f) for text, f in zip(texts, fields)])
-    return records.select(
-        "file_id",
+    def texts(layout: Layout) -> list[tuple[Column, Field]]:
+        return [(F.get("texts", n), field) for n, field in enumerate(layout.source_fields)]
+
+    def days_are_real(layout: Layout) -> Column:
+        days = [text for text, field in texts(layout) if field.type == schemas.DAY]
+        real = [(day == "") | day.try_cast(schemas.DAY).isNotNull() for day in days]
+        return reduce(and_, real, F.lit(True))
+
+    def values(layout: Layout) -> Column:
+        return F.struct(*(_value(text, field).alias(field.name) for text, field in texts(layout)))
+
+    is_well_formed = F.col("texts").isNotNull() & _by_kind(days_are_real)
+    flaw = F.when(matches(lambda _: _FIELD), "value").otherwise("shape")
+    fault = F.when(is_first, "header").when(~is_well_formed, flaw)
+    return rows.withColumn("fault", fault).select(
+        *origin,
         (F.col("index") + 1).alias("file_line"),
-        "sender_id",
-        "received_at",
-        "raw_text",
-        F.when(F.col("texts").isNull(), "shape").when(~all_fit, "value").alias("fault"),
-        *(_value(text, field).alias(field.name) for text, field in zip(texts, fields)),
+        "fault",
+        F.when(F.col("fault").isNotNull(), raw_text).alias("raw_text"),
+        *(F.when(F.col("kind") == kind, values(LAYOUTS[kind])).alias(kind) for kind in LAYOUTS),
     )
 
 
-def accepted_records(files: DataFrame, kind: str) -> DataFrame:
+def accepted_records(judged: DataFrame, kind: str) -> DataFrame:
     """The well-formed records of one kind, typed, with the file and line that they came from."""
-    return judged_records(files, kind).where(F.col("fault").isNull()).drop("raw_text", "fault")
+    sound = judged.where((F.col("kind") == kind) & F.col("fault").isNull())
+    return sound.select("file_id", "file_line", "sender_id", "received_at", f"{kind}.*")
 
 
-def rejections(files: DataFrame) -> DataFrame:
-    """One row per unreadable file (reason `header`) and per faulty record, with its raw text."""
-    unreadable = files.where(~is_readable()).select(
+def rejections(judged: DataFrame) -> DataFrame:
+    """The unreadable files and faulty records, each with its `reason` and its text as sent."""
+    return judged.where(F.col("fault").isNotNull()).select(
         "file_id",
-        F.lit(1).alias("file_line"),
-        "branch_id",
+        "file_line",
+        F.col("sender_id").alias("branch_id"),
         "kind",
-        F.lit("header").alias("reason"),
-        lines()[0].alias("raw_text"),
+        F.col("fault").alias("reason"),
+        "raw_text",
     )
-    faulty = [
-        judged_records(files, kind)
-        .where(F.col("fault").isNotNull())
-        .select("file_id", "file_line", "sender_id", F.lit(kind), "fault", "raw_text")
-        for kind in LAYOUTS
-    ]
-    return reduce(DataFrame.unionAll, faulty, unreadable)
 
 
-def _fits(text: Column, field: Field) -> Column:
+def _by_kind(test: Callable[[Layout], Column]) -> Column:
+    """The test for the layout of a row's kind; false for an unknown kind."""
+    outcomes = [F.when(F.col("kind") == kind, test(layout)) for kind, layout in LAYOUTS.items()]
+    return F.coalesce(*outcomes, F.lit(False))
+
+
+def _header(layout: Layout) -> str:
+    return rf"{_BYTE_ORDER_MARK}?(?i:{re.escape(layout.header_line)})(?:{_LINE_END}|\z)"
+
+
+def _record(layout: Layout, pattern: Callable[[Field], str]) -> str:
+    return r"\A" + ",".join(map(pattern, layout.source_fields)) + r"\z"
+
+
+def _spelling(field: Field) -> str:
+    """How a field may be written: empty or as its type demands, bare or in quotes."""
     if field.type == schemas.TEXT:
-        return F.lit(True)
-    if field.type == schemas.DAY:
-        return is_date(text) & (text >= _EARLIEST_DATE)
-    if field.type == schemas.ID:
-        return text.rlike(r"\A[0-9]{1,18}\z")
-    if field.type == schemas.COUNT:
-        return text.rlike(r"\A-?[0-9]{1,9}\z")
-    return text.rlike(rf"\A-?[0-9]{{1,9}}(?:\.[0-9]{{1,{field.type.scale}}})?\z")
+        return _FIELD
+    value = _SPELLINGS.get(field.type) or rf"-?[0-9]{{1,9}}(?:\.[0-9]{{1,{field.type.scale}}})?"
+    return f'(?:{value}|"(?:{value})?")?'
 
 
 def _value(text: Column, field: Field) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook import schemas
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.versions import AppendTable
 from tillbook.streaming.job import StreamJob
 from tillbook.threads import concurrently
@@ -33,11 +34,15 @@ class DropLanding(StreamJob):
         return files.writeStream.foreachBatch(self.land)
 
     def land(self, files: DataFrame, batch_id: int) -> None:
-        additions = {self.rejections: drops.rejections(files)}
-        for kind, table in self.records.items():
-            additions[table] = drops.accepted_records(files, kind)
-        appends = {table: partial(table.append, batch_id, additions[table]) for table in additions}
-        concurrently(files.sparkSession, appends)
+        with scratch_scope():
+            judged = materialize(drops.judged_lines(files))
+            appends = {
+                table: partial(table.append, batch_id, drops.accepted_records(judged, kind))
+                for kind, table in self.records.items()
+            }
+            rejected = drops.rejections(judged)
+            appends[self.rejections] = partial(self.rejections.append, batch_id, rejected)
+            concurrently(files.sparkSession, appends)
 
     def read(self) -> DataFrame:
         """The landed order lines, each with the branch that sent it."""
