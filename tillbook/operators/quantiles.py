@@ -7,26 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.sources.scratch import materialize
+
 _VALUES_PER_BAND = 1_000_000
 
 
-def cumulative_counts(
+def value_counts(
     rows: DataFrame, group_by: Sequence[str], value: str, weight: Column | None = None
 ) -> DataFrame:
-    """One row per group and value, with the counts `below` it, `at` it and in `total`.
+    """One row per group and value with the count `at` it, leaving out null groups and values."""
+    count = F.sum(F.lit(1) if weight is None else weight)
+    return rows.dropna(subset=[*group_by, value]).groupBy(*group_by, value).agg(count.alias("at"))
+
 
-    Rows with a null group or value are left out. The value axis is cut into bands of at most a
-    million possible values. Running sums are taken within each band and across band totals, so
-    no window ever holds a group's rows or all of its distinct values.
+def cumulative_counts(counts: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+    """Add to `value_counts` how many of the group lie `below` each value, and its `total`.
+
+    The value axis is cut into bands of at most a million possible values. Running sums are taken
+    within each band and across band totals, so no window ever holds a group's rows or all of its
+    distinct values. `counts` is read twice.
     """
-    scale = getattr(rows.schema[value].dataType, "scale", 0)
+    scale = getattr(counts.schema[value].dataType, "scale", 0)
     band = F.floor(F.col(value).cast("double") / (_VALUES_PER_BAND / 10**scale))
-    histogram = (
-        rows.dropna(subset=[*group_by, value])
-        .groupBy(*group_by, value)
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("at"))
-        .withColumn("_band", band)
-    )
+    histogram = counts.withColumn("_band", band)
 
     group = Window.partitionBy(*group_by)
     bands = (
@@ -57,8 +60,9 @@ def exact_median(
     """
     below, at, total = F.col("below"), F.col("at"), F.col("total")
     holds_a_middle = (2 * below <= total) & (2 * (below + at) >= total)
+    counts = materialize(value_counts(rows, group_by, value, weight))
     return (
-        cumulative_counts(rows, group_by, value, weight)
+        cumulative_counts(counts, group_by, value)
         .where(holds_a_middle)
         .groupBy(*group_by)
         .agg(F.max("total").alias("total"), midpoint(F.min(value), F.max(value)).alias("median"))

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.quantiles import cumulative_counts
+from tillbook.operators.quantiles import cumulative_counts, value_counts
 from tillbook.operators.skew import lookup_join
 from tillbook.sources.scratch import materialize
 
@@ -38,9 +38,8 @@ def with_rank(rows: DataFrame, value: str, name: str, group_by: Sequence[str] =
     """
     rows = materialize(rows)
     greater = F.col("total") - F.col("below") - F.col("at")
-    ranks = cumulative_counts(rows, group_by, value).select(
-        *group_by, value, (greater + 1).alias(name)
-    )
+    counts = cumulative_counts(value_counts(rows, group_by, value), group_by, value)
+    ranks = counts.select(*group_by, value, (greater + 1).alias(name))
     return lookup_join(rows, ranks, [*group_by, value]).select(*rows.columns, name)
 
 
