@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -34,22 +35,39 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillbook-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, and continue from there.
+def temporary_folder(spark: SparkSession, purpose: str, scoped: bool = True) -> str:
+    """Create a folder that goes when Spark shuts down, or with the enclosing `scratch_scope`."""
+    folder = new_location(spark, purpose)
+    remove = Storage(spark).make_temporary_folder(folder)
+    if scoped and (scope := _scope.get()):
+        scope.callback(remove)
+    return folder
+
+
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute the rows once, into a temporary folder, and continue from there.
 
     This cuts the lineage, survives lost executors and shows the planner the true size, on which
-    it bases the choice between a broadcast and a shuffle. The files go when Spark shuts down, or
-    at the end of the enclosing `scratch_scope`.
+    it bases the choice between a broadcast and a shuffle. With `free_shuffles`, the executors get
+    the disk of the step's shuffles back at once instead of at the driver's next garbage collection.
     """
     spark = rows.sparkSession
-    folder = new_location(spark, "step")
-    remove = Storage(spark).make_temporary_folder(folder)
-    if scope := _scope.get():
-        scope.callback(remove)
-    rows.write.mode("append").parquet(folder)
+    folder = temporary_folder(spark, "step")
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true") if free_shuffles else nullcontext():
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free what is materialized inside the block at its end, as a long-running job has to."""

@@ -76,11 +76,14 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, file: str, text: str) -> None:
+        self.create_file(file, text.encode())
+
+    def create_file(self, file: str, content: bytes) -> None:
         """Create a small file. It appears whole or not at all."""
         system, path = self._locate(file)
         draft = path.suffix(".draft")
         with closing(system.create(draft, True)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         if not system.rename(draft, path):
             raise OSError(f"could not create {file}")
 
