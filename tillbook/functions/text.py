@@ -15,6 +15,11 @@ def squeeze(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " "))
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_filled(text: Column) -> Column:
     """Whether the text says anything; null for null."""
     return ~text.isin(*PLACEHOLDERS)

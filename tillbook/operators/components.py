@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import lookup_join
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. Nodes may be of any ordered type, structs included.
     """
     one, other = map(F.col, edges.columns)
-    links = materialize(
+    passes = Passes()
+    links = passes.store(
         edges.where(one != other).select(
             F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
         )
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links), keyed_like=links))
+        links = passes.store(_small_star(_large_star(links), keyed_like=links))
     return links
 
 

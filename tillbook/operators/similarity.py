@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import lookup_join
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Passes, materialize
 
 MAX_EDITS = 2
 
@@ -40,15 +40,15 @@ def close_pairs(
         F.col(text).alias("rest"),
         F.lit(None).cast("int").alias("length"),
     )
-    found = []
+    found, passes = [], Passes()
     split = _split_by_length
     while True:
-        entries = materialize(_mark_crowded(entries, max_anchors))
-        found.append(_compare(entries.where(~F.col("crowded"))))
+        entries = passes.store(_mark_crowded(entries, max_anchors))
+        found.append(materialize(_compare(entries.where(~F.col("crowded")))))
         crowded = entries.where("crowded")
         if crowded.isEmpty():
             return reduce(DataFrame.unionAll, found).distinct().select("block.*", "first", "second")
-        entries, split = materialize(split(crowded)), _split_by_third
+        entries, split = passes.store(split(crowded)), _split_by_third
 
 
 def _mark_crowded(entries: DataFrame, max_anchors: int) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import copy
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.functions.text import named
 from tillbook.schemas import ALL_LAYOUTS
 from tillbook.sources.scratch import new_location
 from tillbook.sources.storage import Storage
@@ -22,6 +27,13 @@ QUARANTINE = "quarantine"
 # partition columns, which Parquet folders do not keep.
 SCHEMA_FILE = "_schema.json"
 
+# A release is written under the first of these folders, and the tables that it replaces move to
+# the second. The library never reads those again, and a retention rule may delete them.
+DRAFTS = "_drafts"
+RETIRED = "_retired"
+_APPROVAL_FILE = "_approved"
+_moving = threading.Lock()
+
 
 class IncompleteTableError(RuntimeError):
     """The table was never written, or its last write did not finish."""
@@ -55,18 +67,40 @@ class Lake:
         self.storage.ensure_apart([self.path(layer, table) for table in tables], self._inputs)
 
     def is_complete(self, layer: str, table: str) -> bool:
-        return self.storage.exists(f"{self.path(layer, table)}/{SCHEMA_FILE}")
+        return self.storage.exists(f"{self._location(layer, table)}/{SCHEMA_FILE}")
 
     def schema(self, layer: str, table: str) -> T.StructType:
         if not self.is_complete(layer, table):
             raise IncompleteTableError(f"no complete table at {self.path(layer, table)}")
-        text = self.storage.read_text(f"{self.path(layer, table)}/{SCHEMA_FILE}")
+        text = self.storage.read_text(f"{self._location(layer, table)}/{SCHEMA_FILE}")
         return T.StructType.fromJson(json.loads(text))
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Load a table with the columns and types that it was written with."""
         schema = self.schema(layer, table)
-        return self.spark.read.schema(schema).parquet(self.path(layer, table)).select(schema.names)
+        rows = self.spark.read.schema(schema).parquet(self._location(layer, table))
+        return rows.select(*map(named, schema.names))
+
+    @contextmanager
+    def release(self) -> Iterator[Lake]:
+        """Replace several tables together: write them to the lake that this yields.
+
+        Readers get the old tables until the block has ended well, and from then on the new ones,
+        never a mix. One small file marks that moment. The tables are then moved into place; if the
+        job dies meanwhile, readers find the rest in the draft and the next write moves them.
+        """
+        self._finish_releases()
+        draft = copy.copy(self)
+        draft.root = f"{self.root}/{DRAFTS}/{uuid.uuid4().hex}"
+        remove_draft = self.storage.make_new_folder(draft.root, temporary=False)
+        try:
+            yield draft
+        except BaseException:
+            remove_draft()
+            raise
+        self.storage.create_text(f"{draft.root}/{_APPROVAL_FILE}", "")
+        self._finish_releases()
+        remove_draft()
 
     def overwrite(
         self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()
@@ -94,6 +128,7 @@ class Lake:
     ) -> None:
         """Write a table's data. It counts as incomplete until it is declared."""
         self.ensure_writable(layer, [table])
+        self._finish_releases()
         rows.write.mode(mode).option("partitionOverwriteMode", "static").parquet(
             self.path(layer, table), partitionBy=list(partition_by) or None
         )
@@ -126,6 +161,25 @@ class Lake:
             rows.drop(*partition).limit(0).write.mode("overwrite").parquet(folder)
         return self.read(layer, table)
 
+    def _approved_drafts(self) -> list[str]:
+        folder = f"{self.root}/{DRAFTS}"
+        drafts = [f"{folder}/{name}" for name in self.storage.children(folder)]
+        return [draft for draft in drafts if self.storage.exists(f"{draft}/{_APPROVAL_FILE}")]
+
+    def _location(self, layer: str, table: str) -> str:
+        waiting = [f"{draft}/{layer}/{table}" for draft in self._approved_drafts()]
+        return next(filter(self.storage.exists, waiting), self.path(layer, table))
+
+    def _finish_releases(self) -> None:
+        with _moving:
+            for draft in self._approved_drafts():
+                retired = f"{self.root}/{RETIRED}/{draft.rpartition('/')[2]}"
+                for layer in set(self.storage.children(draft)) - {_APPROVAL_FILE}:
+                    for table in self.storage.children(f"{draft}/{layer}"):
+                        if self.storage.exists(self.path(layer, table)):
+                            self.storage.move(self.path(layer, table), f"{retired}/{layer}/{table}")
+                        self.storage.move(f"{draft}/{layer}/{table}", self.path(layer, table))
+
 
 def lake_for(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:
     """A lake for a job that reads the tables in `data_dir`, which it may not write to."""

@@ -38,7 +38,7 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 def temporary_folder(spark: SparkSession, purpose: str, scoped: bool = True) -> str:
     """Create a folder that goes when Spark shuts down, or with the enclosing `scratch_scope`."""
     folder = new_location(spark, purpose)
-    remove = Storage(spark).make_temporary_folder(folder)
+    remove = Storage(spark).make_new_folder(folder, temporary=True)
     if scoped and (scope := _scope.get()):
         scope.callback(remove)
     return folder
@@ -53,11 +53,29 @@ def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = temporary_folder(spark, "step")
-    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true") if free_shuffles else nullcontext():
+    cleanup = session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+    with cleanup if free_shuffles else nullcontext():
         rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Passes:
+    """Stores the passes of a loop, each computed from the one before, and keeps only the last."""
+
+    def __init__(self) -> None:
+        self._last = ExitStack()
+        if scope := _scope.get():
+            scope.callback(lambda: self._last.close())
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. What the previous call returned cannot be read afterwards."""
+        with scratch_scope() as scope:
+            stored = materialize(rows)
+            previous, self._last = self._last, scope.pop_all()
+        previous.close()
+        return stored
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
@@ -69,8 +87,11 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ExitStack]:
     """Free what is materialized inside the block at its end, as a long-running job has to."""
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        token = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(token)

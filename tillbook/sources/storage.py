@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -34,27 +35,37 @@ class Storage:
 
     def data_files(self, location: str) -> Iterator[str]:
         """The non-empty files at or under a location, without those that Spark treats as hidden."""
-        system, path = self._locate(location)
-        for status in system.listStatus(path):
-            child = status.getPath()
-            if child.getName().startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from self.data_files(child.toString())
-            elif status.getLen() > 0:
-                yield child.toString()
+        return (status.getPath().toString() for status in self._files(location) if status.getLen())
+
+    def empty_files(self, location: str) -> dict[str, int]:
+        """The files of zero bytes, which Spark never scans, with their times in milliseconds."""
+        empty = (status for status in self._files(location) if not status.getLen())
+        return {status.getPath().toString(): status.getModificationTime() for status in empty}
+
+    def size(self, file_uri: str) -> int:
+        """The bytes of a file that Spark has named by its URI."""
+        system, path = self._locate(unquote(file_uri))
+        return system.getFileStatus(path).getLen()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a place that is free."""
+        system, path = self._locate(target)
+        system.mkdirs(path.getParent())
+        if system.exists(path) or not system.rename(self._path_class(source), path):
+            raise OSError(f"could not move {source} to {target}")
 
     def make_folder(self, folder: str) -> None:
         system, path = self._locate(folder)
         system.mkdirs(path)
 
-    def make_temporary_folder(self, folder: str) -> Callable[[], None]:
-        """Create a new folder that goes when Spark shuts down, or when the result is called."""
+    def make_new_folder(self, folder: str, temporary: bool) -> Callable[[], None]:
+        """Create a folder; calling the result removes it. A temporary one also goes with Spark."""
         system, path = self._locate(folder)
         if system.exists(path):
             raise FileExistsError(folder)
         system.mkdirs(path)
-        system.deleteOnExit(path)
+        if temporary:
+            system.deleteOnExit(path)
 
         def remove() -> None:
             system.delete(path, True)
@@ -99,6 +110,13 @@ class Storage:
                 if all(mine == theirs for mine, theirs in zip(segments, other)):
                     raise OverlapError(f"target {target} overlaps input {source}")
 
+    def _files(self, location: str) -> Iterator:
+        system, path = self._locate(location)
+        for status in system.listStatus(path):
+            child = status.getPath()
+            if not child.getName().startswith(("_", ".")):
+                yield from self._files(child.toString()) if status.isDirectory() else [status]
+
     def _segments(self, location: str) -> list[str]:
         system, path = self._locate(location)
         uri = system.makeQualified(path).toUri()
