@@ -60,7 +60,7 @@ def _nightly(arguments: argparse.Namespace) -> None:
 
 def _land(arguments: argparse.Namespace) -> None:
     spark = _session()
-    job = DropLanding(Lake(spark, arguments.output, inputs=[arguments.input]))
+    job = DropLanding(Lake(spark, arguments.output, inputs=[arguments.input]), arguments.input)
     _process(job, [read_drop_folder(spark, arguments.input, stream=True)], arguments.every)
 
 
@@ -72,7 +72,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 def _process(job: StreamJob, streams: Sequence[DataFrame], every: str | None) -> None:
     if every:
         with logged(job.name):
-            job.follow(*streams, every=every).awaitTermination()
+            job.wait_for(job.follow(*streams, every=every))
     else:
         job.catch_up(*streams)
 

@@ -78,6 +78,8 @@ def assign_segments(mixes: DataFrame, count: int, seed: int, starts: int = 3) ->
             fits = {start: partial(fit, len(models) + start) for start in range(starts)}
             models += concurrently(mixes.sparkSession, fits).values()
         best = min(models, key=lambda model: (-used(model), model.summary.trainingCost))
+        if used(best) < wanted:
+            raise RuntimeError(f"k-means left a segment empty in all of {len(models)} starts")
         segment = (F.col("prediction") + 1).alias("segment")
         return materialize(best.transform(vectors).select("branch_id", segment))
     finally:

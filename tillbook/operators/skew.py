@@ -9,13 +9,18 @@ for hot keys first and salt only those; without hot keys they are plain joins.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.scratch import materialize
+from tillbook.sources.storage import Storage
+
 SALT = "_salt"
 PAIRS = "pairs"
 
@@ -24,10 +29,13 @@ ROWS_PER_PIECE_SETTING = "spark.tillbook.skew.rowsPerPiece"
 
 _DEFAULT_ROWS_PER_PIECE = 5_000
 _SAMPLED_ROWS_PER_PIECE = 50
-_PIECES_PER_PARTITION = 4
-# Any key beyond these holds under a thousandth of the rows, and is joined unsalted.
+# A piece may put out so many times the rows that it may take in.
+_FAN_OUT_PER_PIECE = 20
+# This many pieces keep every task busy; further ones would only add copies.
+_PIECES_PER_PARTITION = 8
+# Any key beyond these makes under a thousandth of the work, and is joined unsalted.
 _MAX_HOT_KEYS = 1_000
-_DIMENSION_COPIES = 64
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @dataclass(frozen=True)
@@ -72,7 +80,8 @@ class HotKeys:
 def find_hot_keys(on: Sequence[str], *tables: DataFrame) -> list[HotKeys]:
     """Estimate the hot keys of each table in one pass over the key columns.
 
-    A key that is hot in several tables is reported for the one where it is most frequent.
+    A key is hot if it has many rows in a table, or if those of all tables multiply into many. It
+    is then cut on each side that is large, so that the pieces form a grid of about equal cells.
     """
     settings = tables[0].sparkSession.conf
     rows_per_piece = int(settings.get(ROWS_PER_PIECE_SETTING, str(_DEFAULT_ROWS_PER_PIECE)))
@@ -85,22 +94,34 @@ def find_hot_keys(on: Sequence[str], *tables: DataFrame) -> list[HotKeys]:
         .select(F.xxhash64(*on).alias("key"), F.lit(side).alias("side"))
         for side, table in enumerate(tables)
     ]
+    sizes = F.array(*(F.count_if(F.col("side") == n) / fraction for n in range(len(tables))))
+    pairs = F.aggregate("sizes", F.lit(1.0), lambda product, rows: product * rows)
+    cells = F.greatest(F.array_max("sizes"), pairs / _FAN_OUT_PER_PIECE) / rows_per_piece
     hottest = (
         reduce(DataFrame.unionAll, samples)
-        .groupBy("key", "side")
-        .agg((F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") > rows_per_piece)
-        .orderBy(F.desc("rows"))
+        .groupBy("key")
+        .agg(sizes.alias("sizes"))
+        .withColumn("cells", cells)
+        .where(F.col("cells") > 1)
+        .orderBy(F.desc("cells"))
         .limit(_MAX_HOT_KEYS)
         .collect()
     )
     found: list[dict[int, int]] = [{} for _ in tables]
-    for key, side, rows in hottest:
-        if not any(key in pieces for pieces in found):
-            found[side][key] = min(math.ceil(rows / rows_per_piece), max_pieces)
+    for key, sizes, cells in hottest:
+        for side, pieces in enumerate(_grid(sizes, min(cells, max_pieces))):
+            if pieces > 1:
+                found[side][key] = pieces
     return [HotKeys(on, pieces) for pieces in found]
 
 
+def _grid(sizes: Sequence[float], cells: float) -> list[int]:
+    """Pieces for one or two sides. Cutting them in proportion to their sizes copies the least."""
+    larger = sizes.index(max(sizes))
+    across = max(1, round(math.sqrt(cells * min(sizes) / max(sizes)))) if len(sizes) > 1 else 1
+    return [math.ceil(cells / across) if side == larger else across for side in range(len(sizes))]
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -119,25 +140,44 @@ def lookup_join(
 
 
 def dimension_join(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keyed_like: DataFrame | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join rows to a stored table that is far smaller than the facts, but may grow with them.
 
-    It is broadcast while its size allows. Beyond that it is copied a fixed number of times and
-    the rows of every key are spread over the copies, which needs no search for hot keys.
+    It is broadcast while its files are small. Beyond that this is a `lookup_join`, which copies
+    only the hot keys, or a plain join if the rows are not `skewed`, as totals per key are not.
     """
     _ensure_copies_vanish(how)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
-    every_copy = F.explode(F.sequence(F.lit(0), F.lit(_DIMENSION_COPIES - 1)))
-    spread = rows.withColumn(SALT, F.spark_partition_id() % _DIMENSION_COPIES)
-    return spread.join(dimension.withColumn(SALT, every_copy), [*on, SALT], how).drop(SALT)
+    if skewed:
+        return lookup_join(rows, dimension, on, how, keyed_like)
+    return rows.join(dimension, list(on), how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, which Spark takes from its files, is within the session's limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the table comes from files that together are within the session's broadcast limit."""
+    setting = table.sparkSession.conf.get(_BROADCAST_SETTING).lower()
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgt]?)b?\s*", setting).groups()
+    limit = int(number) * 1024 ** " kmgt".index(unit or " ")
+    files = table.inputFiles()
+    sizes = accumulate(map(Storage(table.sparkSession).size, files))
+    return bool(files) and all(total <= limit for total in sizes)
+
+
+def stored_keys(on: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """The distinct keys of some new rows, to cut a long history down to what they can match.
+
+    As they are stored, Spark knows their size. While it can broadcast them, a semi join drops the
+    history's other rows in the scan's own stage, and they are never shuffled.
+    """
+    keys = reduce(DataFrame.unionAll, [table.select(*on) for table in tables])
+    return materialize(keys.dropna().distinct())
 
 
 def many_to_many_join(
@@ -164,8 +204,10 @@ def salted_join(
     right_hot = right_hot or HotKeys(on)
     if not (left_hot or right_hot):
         return left.join(right, on, how)
-    left, right = add_salt(left, left_hot, right_hot), add_salt(right, right_hot, left_hot)
-    return left.join(right, [*on, SALT], how).drop(SALT)
+    salts = [f"{SALT}_left", f"{SALT}_right"]
+    left = _salted(left, left_hot, right_hot, *salts)
+    right = _salted(right, right_hot, left_hot, *reversed(salts))
+    return left.join(right, [*on, *salts], how).drop(*salts)
 
 
 def join_and_sum(
@@ -203,11 +245,12 @@ def join_and_sum(
     return joined.groupBy(*by).agg(F.sum(F.col("_left") * F.col("_right")).alias(PAIRS), *totals)
 
 
-def add_salt(rows: DataFrame, own: HotKeys, other: HotKeys) -> DataFrame:
-    """Add the extra join key to one side. No key may be hot on both its `own` and the `other`."""
-    copy = other.every_piece() if other else F.lit(0)
-    piece = own.piece_of(rows.columns) if own else F.lit(0)
-    return rows.withColumn(SALT, copy).withColumn(SALT, F.col(SALT) + piece)
+def _salted(
+    rows: DataFrame, own: HotKeys, other: HotKeys, own_salt: str, other_salt: str
+) -> DataFrame:
+    """Put each row into one piece of its own side, and copy it for every piece of the other."""
+    spread = rows.withColumn(own_salt, own.piece_of(rows.columns) if own else F.lit(0))
+    return spread.withColumn(other_salt, other.every_piece() if other else F.lit(0))
 
 
 def _ensure_copies_vanish(how: str) -> None:

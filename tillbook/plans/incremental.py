@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame
 
 from tillbook import schemas
 from tillbook.job_log import logged
+from tillbook.operators.skew import stored_keys
 from tillbook.sales import marts
 from tillbook.sales.consolidate import consolidate
 from tillbook.sources.lake import GOLD, SILVER, Lake
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.tables import Dimensions, SalesTables, read_received
-from tillbook.sources.versions import ORDERS_PER_SHARD, AppendTable, MergeTable, order_number_shard
+from tillbook.sources.versions import (
+    ORDERS_PER_SHARD,
+    AppendTable,
+    MergeTable,
+    VersionedTable,
+    by_order_number,
+)
 from tillbook.threads import concurrently
 
 _DAY_AS_NUMBER = "%Y%m%d"
@@ -23,14 +31,15 @@ class NightlyLoader:
     """Four tables that advance together, one version per run.
 
     Headers and lines are kept because either may arrive long after the other. They are sharded by
-    order number, so that a run reads only the history that its new rows can match.
+    order number, so that a run opens only the shards of its new rows' numbers, and it shuffles
+    only the old rows that have one of those numbers.
     """
 
     def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
         self._spark = lake.spark
-        shard = order_number_shard(orders_per_shard)
-        self.orders = AppendTable(lake, SILVER, f"nightly_{schemas.ORDERS.name}", shard)
-        self.items = AppendTable(lake, SILVER, f"nightly_{schemas.ITEMS.name}", shard)
+        layout = by_order_number(orders_per_shard)
+        self.orders = AppendTable(lake, SILVER, f"nightly_{schemas.ORDERS.name}", **layout)
+        self.items = AppendTable(lake, SILVER, f"nightly_{schemas.ITEMS.name}", **layout)
         self.sales = AppendTable(lake, SILVER, "nightly_consolidated_sales")
         self.year_mart = MergeTable(lake, GOLD, "nightly_sales_by_year_branch")
 
@@ -50,7 +59,7 @@ class NightlyLoader:
         Run numbers must rise. A repeated run changes nothing, and a stopped run resumes at the
         first table that it had not finished; it has to be resumed before the next can start.
         """
-        with logged(f"nightly load {run_no}"):
+        with logged(f"nightly load {run_no}"), scratch_scope():
             arrivals = {self.orders: new.orders, self.items: new.items}
             for previous in (table.latest(as_of=run_no - 1) for table in arrivals):
                 if previous is not None and not self.year_mart.has(previous):
@@ -75,10 +84,17 @@ class NightlyLoader:
 
     def _new_sales(self, run_no: int, dimensions: Dimensions) -> DataFrame:
         """New headers with all lines so far, and earlier headers with new lines."""
-        all_items = self.items.read(as_of=run_no, shards=self.orders.shards_in(run_no))
-        sales = consolidate(SalesTables(self.orders.added_in(run_no), all_items, dimensions))
+        orders, items = self.orders.added_in(run_no), self.items.added_in(run_no)
         if self.orders.latest(as_of=run_no - 1) is None:
-            return sales
-        old_orders = self.orders.read(as_of=run_no - 1, shards=self.items.shards_in(run_no))
-        late_lines = SalesTables(old_orders, self.items.added_in(run_no), dimensions)
-        return sales.unionByName(consolidate(late_lines))
+            return consolidate(SalesTables(orders, items, dimensions))
+        all_items = rows_numbered_like(self.items, run_no, orders)
+        old_orders = rows_numbered_like(self.orders, run_no - 1, items)
+        sales = consolidate(SalesTables(orders, all_items, dimensions))
+        return sales.unionByName(consolidate(SalesTables(old_orders, items, dimensions)))
+
+
+def rows_numbered_like(table: VersionedTable, as_of: int | None, *new: DataFrame) -> DataFrame:
+    """The rows of a table, sharded by order number, whose number occurs among some new rows."""
+    numbers = stored_keys(["order_id"], *new)
+    rows = table.read_around(numbers, as_of)
+    return rows.join(numbers, "order_id", "left_semi").select(rows.columns)

@@ -18,7 +18,7 @@ from tillbook.sales.orders import ORDER_KEY, current_orders
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 from tillbook.sources.scratch import materialize, scratch_scope
-from tillbook.sources.versions import ORDERS_PER_SHARD, MergeTable, order_number_shard
+from tillbook.sources.versions import ORDERS_PER_SHARD, MergeTable, by_order_number
 
 
 class BranchDimension:
@@ -48,8 +48,7 @@ class OrderBook:
 
     def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
         self._lake = lake
-        shard = order_number_shard(orders_per_shard)
-        self.table = MergeTable(lake, SILVER, "current_orders", shard)
+        self.table = MergeTable(lake, SILVER, "current_orders", **by_order_number(orders_per_shard))
 
     def start_from(self, orders: DataFrame) -> None:
         """Store the current version of each of these headers, unless the table exists."""

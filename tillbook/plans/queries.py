@@ -17,11 +17,13 @@ from tillbook.functions.orders import COMPLETED
 from tillbook.plans import backfill, drops, publish, receipts
 from tillbook.plans.incremental import NightlyLoader
 from tillbook.plans.merges import BranchDimension, OrderBook
+from tillbook.plans.nightly_files import NightlyFiles
 from tillbook.sales.branches import newest_export
 from tillbook.sources.drops import ORDER
 from tillbook.sources.lake import SILVER, TableExistsError, lake_for
 from tillbook.sources.tables import (
     read_dimensions,
+    read_items,
     read_orders,
     read_received,
     read_sales_tables,
@@ -159,6 +161,28 @@ def nightly_incremental_refresh(
     return reduce(DataFrame.unionByName, states)
 
 
+def nightly_files_to_gold(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_starts: tuple[date, ...] = (date(2026, 1, 31), date(2026, 2, 1)),
+) -> DataFrame:
+    """Load the branches' files onto the history, and return the net marts after every run.
+
+    Run 1 takes the files that arrived before the first of `run_starts`, and each of those days
+    opens the next run.
+    """
+    job = NightlyFiles(lake_for(spark, data_dir, output_root))
+    job.start_from(read_orders(spark, data_dir), read_items(spark, data_dir))
+    files, day = read_table(spark, data_dir, schemas.DROP_FILES), F.col("received_at").cast("date")
+    states = []
+    for run_no, (since, before) in enumerate(pairwise([None, *run_starts, None]), start=1):
+        own = files.where(day >= since) if since else files
+        marts = job.load(run_no, own.where(day < before) if before else own)
+        states.append(marts.select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.unionByName, states)
+
+
 def month_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -122,7 +122,7 @@ def revenue_inflation(tables: SalesTables) -> DataFrame:
         )
     )
     return (
-        with_geography(per_branch, tables.dimensions)
+        with_geography(per_branch, tables.dimensions, totals=True)
         .groupBy("country")
         .agg(
             F.sum("header_rows").alias("header_rows"),

@@ -28,7 +28,8 @@ def top_products(tables: SalesTables, count: int = 5) -> DataFrame:
     totals = join_and_sum(
         headers.dropna(), lines, ["order_id"], [*group, "product_id"], ["units_sold", "revenue"]
     )
-    known = with_geography(with_product(totals, tables.dimensions), tables.dimensions)
+    named = with_product(totals, tables.dimensions, keyed_like=lines)
+    known = with_geography(named, tables.dimensions, totals=True)
     best = top_per_group(known, group, [F.desc("revenue"), F.asc("product_id")], count, "position")
     revenue = F.col("revenue").cast(MONEY_TOTAL)
     return best.select(*group, "position", "product_id", "product", "units_sold", revenue)

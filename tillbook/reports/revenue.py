@@ -66,7 +66,7 @@ def geography_rollup(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
         place(depth).alias("parent"), F.col("revenue").alias("parent_revenue")
     )
     children = levels.withColumn("parent", place(depth - 1))
-    return dimension_join(children, materialize(parents), ["parent"], "left").select(
+    return dimension_join(children, materialize(parents), ["parent"], "left", skewed=False).select(
         "order_year",
         F.lit(["chain", *_LEVELS])[depth].alias("level"),
         *ids,
@@ -126,4 +126,4 @@ def _branch_revenue(orders: DataFrame, dimensions: Dimensions, period: Column) -
         .groupBy("branch_id", period)
         .agg(F.count("*").alias("orders"), money_sum("order_total").alias("revenue"))
     )
-    return with_geography(totals, dimensions)
+    return with_geography(totals, dimensions, totals=True)

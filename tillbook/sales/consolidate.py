@@ -16,22 +16,30 @@ from tillbook.operators.skew import dimension_join, fits_broadcast, many_to_many
 from tillbook.sources.tables import Dimensions, SalesTables
 
 
-def with_product(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
+def with_product(
+    rows: DataFrame, dimensions: Dimensions, how: str = "inner", keyed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the product's name."""
-    return dimension_join(rows, dimensions.products, ["product_id"], how)
+    return dimension_join(rows, dimensions.products, ["product_id"], how, keyed_like)
 
 
-def with_geography(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
-    """Add the selling branch's name, and the ids and names of its state and country."""
+def with_geography(
+    rows: DataFrame, dimensions: Dimensions, how: str = "inner", totals: bool = False
+) -> DataFrame:
+    """Add the selling branch's name, and the ids and names of its state and country.
+
+    Say `totals` if the rows are summed per branch, so that no branch can have a large share.
+    """
 
     def with_places(branches: DataFrame) -> DataFrame:
-        states = dimension_join(branches, dimensions.states, ["state_id"], how)
-        return dimension_join(states, dimensions.countries, ["country_id"], how)
+        states = dimension_join(branches, dimensions.states, ["state_id"], how, skewed=False)
+        return dimension_join(states, dimensions.countries, ["country_id"], how, skewed=False)
 
-    if fits_broadcast(dimensions.branches):
+    if all(map(fits_broadcast, (dimensions.branches, dimensions.states, dimensions.countries))):
         return with_places(dimension_join(rows, dimensions.branches, ["branch_id"], how))
     # The branch table grows with the chain. Once it takes a shuffle, the rows get only that one.
-    return dimension_join(rows, with_places(dimensions.branches), ["branch_id"], how)
+    branches = with_places(dimensions.branches)
+    return dimension_join(rows, branches, ["branch_id"], how, skewed=not totals)
 
 
 def wide_columns(pairs: DataFrame) -> DataFrame:
@@ -67,4 +75,4 @@ def consolidate(tables: SalesTables, always_shuffle: bool = False) -> DataFrame:
     headers = with_geography(orders, tables.dimensions).drop("branch_id", "state_id", "country_id")
     lines = items.hint("merge") if always_shuffle else items
     pairs = many_to_many_join(headers, lines, ["order_id"], keyed_like=(orders, items))
-    return wide_columns(with_product(pairs, tables.dimensions))
+    return wide_columns(with_product(pairs, tables.dimensions, keyed_like=items))

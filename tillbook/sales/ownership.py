@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import find_hot_keys, salted_join
+from tillbook.operators.skew import HotKeys, find_hot_keys, salted_join
 from tillbook.operators.temporal import with_neighbours
 
 
@@ -20,9 +20,7 @@ def with_owner(lines: DataFrame, orders: DataFrame) -> DataFrame:
     header_hot, line_hot = find_hot_keys(on, headers, lines.dropna(subset=on))
     hot = header_hot | line_hot
 
-    arrivals = headers.groupBy(*on, "received_at").agg(F.min("branch_id").alias("branch_id"))
-    candidates = headers.groupBy(*on).agg(F.count_distinct("branch_id").alias("candidates"))
-    events = salted_join(arrivals, candidates, hot)
+    events = _arrivals(headers, hot)
 
     def option(side: str) -> Column:
         event = F.col(side)
@@ -36,3 +34,19 @@ def with_owner(lines: DataFrame, orders: DataFrame) -> DataFrame:
         owner["gap"].cast("long").alias("gap_seconds"),
         F.coalesce("before.candidates", "after.candidates", F.lit(0)).alias("candidate_branches"),
     )
+
+
+def _arrivals(headers: DataFrame, hot: HotKeys) -> DataFrame:
+    """Per number and arrival, the smallest branch and the number's count of `candidates`."""
+    first = F.min("branch_id").alias("branch_id")
+    if hot:
+        candidates = headers.groupBy(*hot.on).agg(F.count_distinct("branch_id").alias("candidates"))
+        return salted_join(headers.groupBy(*hot.on, "received_at").agg(first), candidates, hot)
+    # Without hot keys a number's headers fit one task, and one scan and one shuffle do both.
+    number = Window.partitionBy(*hot.on)
+    return (
+        headers.withColumn("rank", F.dense_rank().over(number.orderBy("branch_id")))
+        .withColumn("candidates", F.max("rank").over(number).cast("long"))
+        .groupBy(*hot.on, "received_at", "candidates")
+        .agg(first)
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.times import from_epoch_micros
 from tillbook.schemas import Layout
+from tillbook.sources.storage import Storage
 
 _FILE_NAME = r"/([0-9]+)/([^/_]+)(?:_([0-9]{4}-[0-9]{2}-[0-9]{2}))?[^/]*\.csv\z"
 
@@ -27,20 +28,32 @@ def read_drop_folder(spark: SparkSession, folder: str, stream: bool = False) ->
 
     Branches upload to `<folder>/<branch_id>/<kind>_<yyyy-MM-dd>[anything].csv` and never overwrite
     a file. A file's id is a hash of that name, and its arrival is its modification time in UTC.
-    Spark does not list files of zero bytes, so these count as not sent.
+    Spark scans no file of zero bytes, so a stream's reader has to add `empty_uploads` itself.
     """
     reader = spark.readStream if stream else spark.read
     texts = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    path = F.col("_metadata.file_path")
+    micros = F.unix_micros("_metadata.file_modification_time")
+    files = texts.select(_drop_file(F.col("_metadata.file_path"), micros, F.col("value")))
+    return files if stream else files.unionByName(empty_uploads(spark, folder))
 
+
+def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploads of zero bytes as rows of `drop_files`, from a listing of the folder."""
+    found = Storage(spark).empty_files(folder)
+    listing = [(path, millis) for path, millis in found.items() if path.endswith(".csv")]
+    files = spark.createDataFrame(listing, "path string, millis long")
+    return files.select(_drop_file(F.col("path"), F.col("millis") * 1_000, F.lit("")))
+
+
+def _drop_file(path: Column, arrival_micros: Column, content: Column) -> list[Column]:
     def name_part(group: int) -> Column:
         return F.regexp_extract(path, _FILE_NAME, group)
 
-    return texts.select(
+    return [
         F.xxhash64(F.regexp_extract(path, r"[^/]*/[^/]*\z", 0)).alias("file_id"),
         name_part(1).try_cast(schemas.ID).alias("branch_id"),
         name_part(2).alias("kind"),
         name_part(3).try_cast(schemas.DAY).alias("business_date"),
-        from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("received_at"),
-        F.col("value").alias("content"),
-    )
+        from_epoch_micros(arrival_micros).alias("received_at"),
+        content.alias("content"),
+    ]

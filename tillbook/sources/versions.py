@@ -8,6 +8,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,24 +22,32 @@ _VERSION = "version="
 _SHARD = "shard"
 # The one shard of a table that is not sharded: the version's folder itself.
 _WHOLE = ""
-_OWNERS_FILE = "_shards.json"
+_NOTE_FILE = "_shards.json"
 _RULE_FILE = "_shard_rule.sql"
 
 
-class VersionedTable:
+class VersionedTable(ABC):
     """What both kinds of table share.
 
-    `shard` is a SQL expression that maps a row to one of a limited number of non-null integers,
-    such as its month. Each version keeps a folder per shard, so that a step reads and writes only
-    the shards it needs.
+    `shard` is a SQL expression that maps a row to a non-null integer, such as its month. Each
+    version keeps a folder per shard, so that a step reads and writes only the shards it needs.
+    Their files are sorted by `sort_by`, which lets a filter on it skip most of their pages.
     """
 
-    def __init__(self, lake: Lake, layer: str, name: str, shard: str | None = None):
+    def __init__(
+        self,
+        lake: Lake,
+        layer: str,
+        name: str,
+        shard: str | None = None,
+        sort_by: Sequence[str] = (),
+    ):
         self._lake = lake
         self._layer = layer
         self._name = name
         self._root = lake.path(layer, name)
         self._shard = shard
+        self._sort_by = sort_by
 
     def has(self, version: int) -> bool:
         return self._lake.is_complete(self._layer, self._table(version))
@@ -54,6 +63,41 @@ class VersionedTable:
         names = self._lake.storage.children(self._folder(version))
         return [name for name in names if name.startswith(f"{_SHARD}=")]
 
+    def read(self, as_of: int | None = None, shards: Collection[str] | None = None) -> DataFrame:
+        """The table as it stands, or as it stood at a version, or some shards of it."""
+        version = self._require_latest(as_of)
+        folders = [
+            self._folder(holder, shard)
+            for shard, holders in self._holders(version).items()
+            if shards is None or shard in shards
+            for holder in holders
+        ]
+        return self._scan(folders, version)
+
+    def read_around(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The shards of the table that the given rows fall into."""
+        if self._shard is None:
+            return self.read(as_of)
+        numbers = rows.selectExpr(self._shard).distinct().collect()
+        return self.read(as_of, {f"{_SHARD}={number}" for (number,) in numbers})
+
+    def superseded(self) -> list[str]:
+        """Folders that only `as_of` reads still use, and that a retention job may delete."""
+        holders = self._holders(self._require_latest(None))
+        return [
+            self._folder(version, shard)
+            for version in self._newest_first()
+            for shard in self.shards_in(version)
+            if version not in holders.get(shard, ())
+        ]
+
+    @abstractmethod
+    def _holders(self, version: int) -> dict[str, list[int]]:
+        """For each shard, the versions whose folders make it up as of this one."""
+
+    def _note(self, version: int) -> dict:
+        return json.loads(self._lake.storage.read_text(f"{self._folder(version)}/{_NOTE_FILE}"))
+
     def _newest_first(self, as_of: int | None = None) -> Iterator[int]:
         names = self._lake.storage.children(self._root)
         numbers = [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
@@ -74,6 +118,7 @@ class VersionedTable:
             self._ensure_same_rule()
             rows = clustered(rows.withColumn(_SHARD, F.expr(self._shard)), [_SHARD])
             partition_by = [_SHARD, *partition_by]
+            rows = rows.sortWithinPartitions(*partition_by, *self._sort_by)
         self._lake.write_files(rows, self._layer, self._table(version), partition_by, "overwrite")
 
     def _ensure_same_rule(self) -> None:
@@ -84,7 +129,8 @@ class VersionedTable:
         elif (rule := storage.read_text(file)) != self._shard:
             raise ValueError(f"{self._name} is sharded by {rule}, not by {self._shard}")
 
-    def _complete(self, version: int, rows: DataFrame) -> None:
+    def _complete(self, version: int, rows: DataFrame, note: dict) -> None:
+        self._lake.storage.create_text(f"{self._folder(version)}/{_NOTE_FILE}", json.dumps(note))
         self._lake.declare(rows.schema, self._layer, self._table(version))
 
     def _scan(self, folders: Sequence[str], like_version: int) -> DataFrame:
@@ -102,27 +148,36 @@ class VersionedTable:
 
 
 class AppendTable(VersionedTable):
-    """A table to which each version adds rows."""
+    """A table to which each version adds rows.
 
-    def append(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        if not self.has(version):
-            self._write(version, rows, partition_by)
-            self._complete(version, rows)
+    Each version notes which versions hold every shard, so a read opens one note and the folders
+    that it needs.
+    """
 
-    def read(self, as_of: int | None = None, shards: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those added up to a version, or those in some shards."""
-        folders = [
-            self._folder(version, shard)
-            for version in self._newest_first(as_of)
-            for shard in self.shards_in(version)
-            if shards is None or shard in shards
-        ]
-        return self._scan(folders, self._require_latest(as_of))
+    def append(
+        self,
+        version: int,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        compacts: bool = False,
+    ) -> None:
+        """Add rows. With `compacts` they take the place of all earlier ones."""
+        if self.has(version):
+            return
+        latest = self.latest()
+        holders = {} if latest is None or compacts else self._note(latest)
+        self._write(version, rows, partition_by)
+        for shard in self.shards_in(version):
+            holders.setdefault(shard, []).append(version)
+        self._complete(version, rows, holders)
 
     def added_in(self, version: int) -> DataFrame:
         folders = [self._folder(version, shard) for shard in self.shards_in(version)]
         return self._scan(folders, version)
 
+    def _holders(self, version: int) -> dict[str, list[int]]:
+        return self._note(version)
+
 
 class MergeTable(VersionedTable):
     """A table of which each version rewrites the shards that it changes. Rows are never deleted.
@@ -154,53 +209,27 @@ class MergeTable(VersionedTable):
         rows, owners, latest = changes, {}, self.latest()
         if latest is not None:
             rows = combine(self.read_around(changes), changes).select(changes.columns)
-            owners = self._owners(latest)
+            owners = self._note(latest)
         self._write(version, rows)
-        owners |= dict.fromkeys(self.shards_in(version), version)
-        self._lake.storage.create_text(self._owners_file(version), json.dumps(owners))
-        self._complete(version, rows)
-
-    def read(self, as_of: int | None = None, shards: Collection[str] | None = None) -> DataFrame:
-        """The table as it stands, or as it stood at a version, or some shards of it."""
-        version = self._require_latest(as_of)
-        folders = [
-            self._folder(owner, shard)
-            for shard, owner in self._owners(version).items()
-            if shards is None or shard in shards
-        ]
-        return self._scan(folders, version)
+        self._complete(version, rows, owners | dict.fromkeys(self.shards_in(version), version))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The shards of the table that the given rows fall into."""
-        if self._shard is None:
-            return self.read()
-        numbers = rows.selectExpr(self._shard).distinct().collect()
-        return self.read(shards={f"{_SHARD}={number}" for (number,) in numbers})
-
-    def superseded(self) -> list[str]:
-        """Folders that only `as_of` reads still use. Expiring them is left to the operator."""
-        owners = self._owners(self._require_latest(None))
-        return [
-            self._folder(version, shard)
-            for version in self._newest_first()
-            for shard in self.shards_in(version)
-            if owners[shard] != version
-        ]
+    def _holders(self, version: int) -> dict[str, list[int]]:
+        return {shard: [owner] for shard, owner in self._note(version).items()}
 
-    def _owners(self, version: int) -> dict[str, int]:
-        return json.loads(self._lake.storage.read_text(self._owners_file(version)))
 
-    def _owners_file(self, version: int) -> str:
-        return f"{self._folder(version)}/{_OWNERS_FILE}"
+def by_order_number(width: int) -> dict:
+    """The `shard` and `sort_by` of a table that is looked up by order number.
 
+    A shard is a run of `width` numbers. Numbers rise with time, so one night's rows fall into few
+    shards, and those do not grow with the history. Choose a width of about a night's orders; a
+    table keeps that of its first write.
+    """
+    return {"shard": f"order_id DIV {width}", "sort_by": ["order_id"]}
 
-def order_number_shard(width: int, count: int = 256) -> str:
-    """Shard by runs of `width` order numbers, dealt out over `count` shards.
 
-    Numbers rise with time, so one night's rows fall into few shards. Choose a width of about a
-    night's orders; a table keeps the values of its first write.
-    """
-    return f"pmod(order_id DIV {width}, {count})"
+def arrival_day_shard() -> str:
+    """Shard by the day of arrival."""
+    return "unix_date(CAST(received_at AS DATE))"
 
 
 def month_shard(day: str) -> str:

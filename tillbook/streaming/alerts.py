@@ -1,4 +1,4 @@
-"""Alerts raised from the stream of order headers, which must come in arrival order.
+"""Alerts from the stream of order headers. One that comes out of arrival order stops the job.
 
 Neither job filters its input ahead of the watermark. Every header moves the clock, also one that
 counts for no branch.
@@ -31,6 +31,7 @@ from tillbook.sources.lake import GOLD, Lake
 from tillbook.streaming.job import PROGRESS, StreamJob
 
 _END_OF_TIME = "9999-01-01"
+_MICROS_PER_MILLI = 1_000
 
 
 class CancellationAlerts(StreamJob):
@@ -95,7 +96,8 @@ class SilenceAlerts(StreamJob):
     """Alert when a branch sends nothing for more than `silence_hours`, and when it resumes.
 
     The state is one time per branch. Its timeout raises the alert as soon as other branches'
-    headers have moved the clock far enough, to the millisecond.
+    headers have moved the clock far enough. Timeouts count milliseconds, so they are set up to one
+    early, and the exact clock is logged too to settle those cases.
     """
 
     name = "silence_alerts"
@@ -125,20 +127,28 @@ class SilenceAlerts(StreamJob):
         return self._append_to(events.withColumns(times), GOLD)
 
     def events(self) -> DataFrame:
-        """The log as written: a row when an alert is raised, and one when the branch resumes."""
+        """The log as written: a row when an alert is raised, and one when the branch resumes.
+
+        Rows without a branch give the latest arrival so far as `last_seen`.
+        """
         return self.lake.read(GOLD, self.name)
 
     def read(self) -> DataFrame:
         """One row per silence. `resumed_at` is null while it lasts."""
-        silences = self.events().groupBy("branch_id", "last_seen")
-        return silences.agg(F.max("resumed_at").alias("resumed_at"))
+        events, has_branch = self.events(), F.col("branch_id").isNotNull()
+        now = events.where(~has_branch).agg(F.max("last_seen")).scalar()
+        length = micros(F.coalesce("resumed_at", now) - F.col("last_seen"))
+        silences = events.where(has_branch).groupBy("branch_id", "last_seen")
+        ended = silences.agg(F.max("resumed_at").alias("resumed_at"))
+        return ended.where(length > self.silence_micros)
 
 
 def _thin_out(span: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Before the shuffle, keep only a branch's first and last sign in each span of time.
 
     A silence is longer than a span, so it cannot lie between those two. However many headers a
-    branch sends, few rows reach the task that holds its state.
+    branch sends, few rows reach the task that holds its state. The latest sign of all goes once
+    more without a branch, as the clock.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +159,8 @@ def _thin_out(span: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             for end in ("sign_min", "sign_max"):
                 kept = ends.select(["branch_id", end])
                 yield from kept.rename_columns(batch.schema.names).to_batches()
+            clock = [pa.nulls(1, pa.int64()), pa.repeat(pc.max(batch["sign"]), 1)]
+            yield pa.record_batch(clock, batch.schema.names)
 
     return thin_out
 
@@ -158,10 +170,9 @@ def _track_silence(limit: int) -> Callable[..., Iterator[pd.DataFrame]]:
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         def alerts(last_seen, resumed_at) -> pd.DataFrame:
-            resumed_at = pd.array(resumed_at, dtype="Int64")
-            return pd.DataFrame(
-                {"branch_id": key[0], "last_seen": last_seen, "resumed_at": resumed_at}
-            )
+            branch = [key[0]] * len(last_seen)
+            columns = {"branch_id": branch, "last_seen": last_seen, "resumed_at": resumed_at}
+            return pd.DataFrame({name: pd.array(v, dtype="Int64") for name, v in columns.items()})
 
         if state.hasTimedOut:
             # The state stays, so that the branch's return can be recorded.
@@ -172,14 +183,15 @@ def _track_silence(limit: int) -> Callable[..., Iterator[pd.DataFrame]]:
         for batch in batches:
             signs = np.union1d(signs, batch["sign"])
         if pd.isna(key[0]):
+            yield alerts(signs[-1:], [None])
             return
-        gaps = np.flatnonzero(np.diff(signs) > limit)
+        gaps = np.flatnonzero(np.diff(signs) > limit - _MICROS_PER_MILLI)
         yield alerts(signs[gaps], signs[gaps + 1])
 
         last_seen = int(signs[-1])
         state.update((last_seen,))
-        # One millisecond makes up for the watermark's delay.
-        due = (last_seen + limit) // 1000 - 1
+        # The watermark is a millisecond behind, and has to pass the timeout.
+        due = (last_seen + limit) // _MICROS_PER_MILLI - 2
         state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
 
     return track

@@ -1,69 +1,103 @@
-"""Consolidate headers and lines as they arrive on two streams, whichever comes first."""
+"""Consolidate headers and lines as they arrive on two streams, whichever comes first.
+
+Spark's own join of two streams keeps a key in one state partition for good, so it cannot spread a
+key that turns hot. Here the waiting rows are a table instead, and each batch is an ordinary join
+that looks for its hot keys anew.
+"""
 
 from __future__ import annotations
 
-import json
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
-from tillbook.functions.times import event_time
-from tillbook.operators.skew import SALT, HotKeys, add_salt, find_hot_keys
+from tillbook.operators.skew import many_to_many_join
 from tillbook.sales.consolidate import wide_columns, with_geography, with_product
-from tillbook.sources.lake import SILVER, Lake
-from tillbook.sources.tables import SalesTables
+from tillbook.sources.lake import QUARANTINE, SILVER, Lake
+from tillbook.sources.scratch import materialize, scratch_scope
+from tillbook.sources.tables import SalesTables, stack
+from tillbook.sources.versions import AppendTable
 from tillbook.streaming.job import PROGRESS, StreamJob
 
-_ON = ["order_id"]
-
 
 class Consolidation(StreamJob):
     """Append a wide-table row for each header and line that arrive within `wait_hours`.
 
-    A waiting row leaves the state once the other stream has moved past its reach. Each stream
-    may be out of arrival order by up to `lateness`.
-
-    The names come from the `stored` dimensions. A stream cannot be searched for hot keys, so the
-    stored headers and lines are searched in its place when the job first starts.
+    A row stops waiting once the other stream has moved past its reach. Each stream may be out of
+    arrival order by up to `lateness`; a later row may have missed its partners, and goes to the
+    quarantine table `late`. The names come from the `stored` dimensions.
     """
 
     name = "streamed_consolidated_sales"
     reads = schemas.FACTS
 
     def __init__(
-        self, lake: Lake, stored: SalesTables, wait_hours: int = 72, lateness: str = "1 hour"
+        self,
+        lake: Lake,
+        stored: SalesTables,
+        wait_hours: int = 72,
+        lateness: timedelta = timedelta(hours=1),
     ):
         super().__init__(lake)
-        self.stored = stored
-        self.wait_hours = wait_hours
+        self.dimensions = stored.dimensions
+        self.wait = timedelta(hours=wait_hours)
         self.lateness = lateness
+        self.table = AppendTable(lake, SILVER, self.name)
+        self.late = AppendTable(lake, QUARANTINE, f"{self.name}_late")
 
     def writer(self, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
-        hot_headers, hot_lines = self._hot_keys()
-        headers = self._waiting(orders, "header_at", hot_headers, hot_lines)
-        lines = self._waiting(items, "line_at", hot_lines, hot_headers)
-        # Given in hours, the interval is the same length across changes to daylight saving.
-        wait = F.make_interval(hours=F.lit(self.wait_hours))
-        in_reach = F.col("line_at").between(F.col("header_at") - wait, F.col("header_at") + wait)
-        pairs = headers.join(lines, [*_ON, SALT]).where(in_reach)
-        dimensions = self.stored.dimensions
-        named = with_geography(with_product(pairs, dimensions), dimensions)
-        return self._append_to(wide_columns(named), SILVER)
+        rows = stack("source", {schemas.ORDERS.name: orders, schemas.ITEMS.name: items})
+        return rows.writeStream.foreachBatch(self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            batch = materialize(batch.dropna(subset="order_id"))
+            old = self.waiting(batch_id - 1) if batch_id else batch.limit(0)
+            is_late = F.col("received_at") < _clocks(old)[0] - self.lateness
+            is_late = F.coalesce(is_late, F.lit(False))
+            self.late.append(batch_id, batch.where(is_late))
+
+            new = batch.where(~is_late)
+            both = old.unionByName(new)
+            if not self.table.has(batch_id):
+                sales = self._sales(new, both).unionByName(self._sales(old, new))
+                self.table.append(batch_id, sales)
+
+            # A stream's newest rows always stay, since they are its clock.
+            own, other = _clocks(both)
+            horizon = F.least(own, other - self.lateness - self.wait)
+            stays = other.isNull() | (F.col("received_at") >= horizon)
+            self.lake.overwrite(both.where(stays), PROGRESS, self._slot(batch_id))
+
+    def waiting(self, batch_id: int) -> DataFrame:
+        """The rows that wait after the last batch or the one before it."""
+        return self.lake.read(PROGRESS, self._slot(batch_id))
 
     def read(self) -> DataFrame:
-        return self.lake.read(SILVER, self.name)
-
-    def _hot_keys(self) -> list[HotKeys]:
-        """They decide where waiting rows are kept, so those of the first start hold for good."""
-        storage, file = self.lake.storage, self.lake.path(PROGRESS, f"{self.name}_hot_keys.json")
-        if not storage.exists(file):
-            found = find_hot_keys(_ON, self.stored.orders, self.stored.items)
-            storage.create_text(file, json.dumps([[*hot.pieces_by_hash.items()] for hot in found]))
-        return [HotKeys(_ON, dict(pieces)) for pieces in json.loads(storage.read_text(file))]
-
-    def _waiting(self, rows: DataFrame, time: str, own: HotKeys, other: HotKeys) -> DataFrame:
-        salted = add_salt(rows.dropna(subset=_ON), own, other)
-        timed = salted.withColumn(time, event_time(F.col("received_at"))).drop("received_at")
-        return timed.withWatermark(time, self.lateness)
+        return self.table.read()
+
+    def _slot(self, batch_id: int) -> str:
+        """Two tables take turns, so that a replayed batch finds its input and nothing piles up."""
+        return f"{self.name}_waiting_{batch_id % 2}"
+
+    def _sales(self, with_headers: DataFrame, with_lines: DataFrame) -> DataFrame:
+        def side(rows: DataFrame, layout: schemas.Layout, time: str) -> DataFrame:
+            own = rows.where(F.col("source") == layout.name).select(layout.columns)
+            return own.withColumnRenamed("received_at", time)
+
+        headers = side(with_headers, schemas.ORDERS, "header_at")
+        lines = side(with_lines, schemas.ITEMS, "line_at")
+        named = with_geography(headers, self.dimensions), with_product(lines, self.dimensions)
+        pairs = many_to_many_join(*named, ["order_id"], keyed_like=(headers, lines))
+        return wide_columns(pairs.where(F.abs(F.col("line_at") - F.col("header_at")) <= self.wait))
+
+
+def _clocks(rows: DataFrame) -> tuple[Column, Column]:
+    """The latest arrival among these rows on a row's own stream and on the other; null if none."""
+    found = dict(rows.groupBy("source").agg(F.max("received_at").cast("string")).collect())
+    headers, lines = (F.lit(found.get(each.name)).cast(schemas.CLOCK) for each in schemas.FACTS)
+    is_header = F.col("source") == schemas.ORDERS.name
+    return F.when(is_header, headers).otherwise(lines), F.when(is_header, lines).otherwise(headers)

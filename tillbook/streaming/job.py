@@ -14,6 +14,12 @@ from tillbook.sources.lake import Lake
 
 PROGRESS = "progress"
 
+_POLL_SECONDS = 5
+
+
+class LateRowsError(RuntimeError):
+    """Rows came too far out of arrival order for a job's watermark, and have had no effect."""
+
 
 class StreamJob(ABC):
     """A stream into the lake. Its progress and state are kept there too, under its `name`.
@@ -40,14 +46,26 @@ class StreamJob(ABC):
     def catch_up(self, *streams: DataFrame) -> StreamingQuery:
         """Process all that has arrived, then stop. Suited to a nightly schedule."""
         with logged(self.name):
-            query = self._resumable(streams).trigger(availableNow=True).start()
-            query.awaitTermination()
-            return query
+            return self.wait_for(self._resumable(streams).trigger(availableNow=True).start())
 
     def follow(self, *streams: DataFrame, every: str = "1 minute") -> StreamingQuery:
-        """Start processing in the background, until the returned query is stopped."""
+        """Start processing in the background, until the query is stopped. See `wait_for`."""
         return self._resumable(streams).trigger(processingTime=every).start()
 
+    def wait_for(self, query: StreamingQuery) -> StreamingQuery:
+        """Wait until the job's query ends. Stop it with an error if its watermark drops rows.
+
+        Those rows stay in their files, and a rebuild of the job's table takes them in.
+        """
+        while True:
+            ended = query.awaitTermination(_POLL_SECONDS)
+            for batch in query.recentProgress:
+                if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    query.stop()
+                    raise LateRowsError(f"{self.name} ignored late rows in batch {batch.batchId}")
+            if ended:
+                return query
+
     def _resumable(self, streams: Sequence[DataFrame]) -> DataStreamWriter:
         progress = self.lake.path(PROGRESS, self.name)
         return self.writer(*streams).option("checkpointLocation", progress)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
 from tillbook.sources import drops
+from tillbook.sources.inbox import empty_uploads
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.versions import AppendTable
@@ -18,13 +19,17 @@ from tillbook.threads import concurrently
 
 
 class DropLanding(StreamJob):
-    """Append each file's records to a typed table of their kind, and its faults to quarantine."""
+    """Append each file's records to a typed table of their kind, and its faults to quarantine.
+
+    If the stream reads a folder of `uploads`, name it, so that empty files are quarantined too.
+    """
 
     name = "streamed_drops"
     reads = (schemas.DROP_FILES,)
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, uploads: str | None = None):
         super().__init__(lake)
+        self.uploads = uploads
         self.records = {
             kind: AppendTable(lake, SILVER, f"streamed_{kind}_records") for kind in drops.LAYOUTS
         }
@@ -35,7 +40,7 @@ class DropLanding(StreamJob):
 
     def land(self, files: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            judged = materialize(drops.judged_lines(files))
+            judged = materialize(drops.judged_lines(self._with_empty_uploads(files)))
             appends = {
                 table: partial(table.append, batch_id, drops.accepted_records(judged, kind))
                 for kind, table in self.records.items()
@@ -50,3 +55,12 @@ class DropLanding(StreamJob):
         sender = F.col("sender_id").alias("branch_id")
         lines = self.records[drops.ITEM].read()
         return lines.select("file_id", "file_line", sender, "received_at", *fields)
+
+    def _with_empty_uploads(self, files: DataFrame) -> DataFrame:
+        if self.uploads is None:
+            return files
+        empty = empty_uploads(files.sparkSession, self.uploads)
+        if self.rejections.latest() is not None:
+            reported = self.rejections.read().where(F.col("raw_text") == "")
+            empty = empty.join(reported, "file_id", "left_anti")
+        return files.unionByName(empty)

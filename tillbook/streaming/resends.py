@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook import schemas
 from tillbook.functions.times import event_time
 from tillbook.sources.lake import SILVER, Lake
-from tillbook.sources.versions import AppendTable
+from tillbook.sources.scratch import materialize, scratch_scope
+from tillbook.sources.versions import AppendTable, arrival_day_shard
 from tillbook.streaming.job import StreamJob
 
 
@@ -23,7 +24,7 @@ class ResendFilter(StreamJob):
     and pair of adjacent spans: its last arrival in the earlier one and its first in the later.
     Only that first arrival can be kept, and those two times decide it at once. Copies are
     combined before the shuffle, and the watermark clears old spans. Rows must come in arrival
-    order.
+    order, or the job stops.
     """
 
     name = "streamed_unique_items"
@@ -32,14 +33,13 @@ class ResendFilter(StreamJob):
     def __init__(self, lake: Lake, memory_hours: int = 72):
         super().__init__(lake)
         self.memory_hours = memory_hours
-        self.table = AppendTable(lake, SILVER, self.name)
+        self.table = AppendTable(lake, SILVER, self.name, arrival_day_shard())
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         values = [name for name in rows.columns if name != "received_at"]
         spans = F.window("at", f"{2 * self.memory_hours} hours", f"{self.memory_hours} hours")
         offset = F.unix_seconds("at") - F.unix_seconds("spans.start")
         in_later = offset >= self.memory_hours * 3600
-        batch = F.col("batch")
 
         silence = F.col("received_at") - F.col("previous")
         is_kept = F.col("previous").isNull() | (silence > timedelta(hours=self.memory_hours))
@@ -47,15 +47,12 @@ class ResendFilter(StreamJob):
             rows.withColumn("at", event_time(F.col("received_at")))
             .withWatermark("at", "0 seconds")
             .withColumn("spans", spans)
-            # Spark fixes this time per batch and keeps it for a replay, so it names the batch.
-            .withColumn("batch", F.current_timestamp())
             .groupBy("spans", *values)
             .agg(
                 F.max(F.when(~in_later, F.col("received_at"))).alias("previous"),
                 F.min(F.when(in_later, F.col("received_at"))).alias("received_at"),
-                (F.min(F.when(in_later, batch)) == F.max(batch)).alias("is_news"),
             )
-            .where(F.col("is_news") & is_kept)
+            .where(F.col("received_at").isNotNull() & is_kept)
             .select(rows.columns)
         )
         return kept.writeStream.outputMode("update").foreachBatch(self._append)
@@ -64,7 +61,12 @@ class ResendFilter(StreamJob):
         return self.table.read()
 
     def _append(self, rows: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            # The rows are stored already, but the state advances only if the batch is computed.
-            rows.write.format("noop").mode("overwrite").save()
-        self.table.append(batch_id, rows)
+        """A later copy brings up its kept row again, which the days already stored then show."""
+        with scratch_scope():
+            # The state advances only if the batch is computed, also when it is a replay.
+            rows = materialize(rows)
+            if self.table.latest() is not None:
+                stored = self.table.read_around(rows)
+                same = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
+                rows = rows.join(stored, same, "left_anti")
+            self.table.append(batch_id, rows)

@@ -1,12 +1,14 @@
 """Stored tables that each batch is merged into.
 
 No row is ever too late for these jobs, so a watermark could not limit their state. They keep
-none: each batch is reduced by itself and merged into the shards of the table that it touches,
-under its batch number, which makes a replayed batch count once.
+none: each batch is reduced by itself and merged into a stored table under its batch number, which
+makes a replayed batch count once.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame
@@ -14,17 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
-from tillbook.functions.money import money_sum_or_zero
+from tillbook.functions.money import cents, money_sum_or_zero
 from tillbook.functions.orders import COMPLETED
 from tillbook.operators.latest import latest_received
+from tillbook.plans.incremental import rows_numbered_like
 from tillbook.sales import marts
+from tillbook.sales.consolidate import with_geography
 from tillbook.sales.orders import ORDER_KEY, with_status
 from tillbook.sources.lake import GOLD, SILVER, Lake
-from tillbook.sources.scratch import materialize, scratch_scope
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.tables import SalesTables
-from tillbook.sources.versions import ORDERS_PER_SHARD, MergeTable, month_shard, order_number_shard
+from tillbook.sources.versions import (
+    ORDERS_PER_SHARD,
+    AppendTable,
+    MergeTable,
+    by_order_number,
+    month_shard,
+)
 from tillbook.streaming.job import StreamJob
 
+_FIRST_COMPACTION = 16
+
 
 class MergeJob(StreamJob):
     """A job whose table is the reduction of all rows so far, in any order and any batches."""
@@ -46,34 +58,54 @@ class MergeJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            self.table.merge(
-                batch_id,
-                self.summarise(batch),
-                lambda stored, new: self.combine(stored.unionByName(new)),
-            )
+            # The merge reads the summary twice: to find its shards, and to rewrite them.
+            summary = self.summarise(batch).persist()
+            try:
+                self.table.merge(
+                    batch_id, summary, lambda stored, new: self.combine(stored.unionByName(new))
+                )
+            finally:
+                summary.unpersist()
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-class OrderUpsert(MergeJob):
-    """Each order's latest status and total, and its number of `versions`, from the headers."""
+class OrderUpsert(StreamJob):
+    """Each order's latest status and total, and its number of `versions`, from the headers.
+
+    Late headers touch orders of every age, so rewriting their shards would soon mean rewriting the
+    table. A batch therefore writes only its own orders, and reading merges them over older ones.
+    Whenever the number of batches has doubled, the table is compacted to one row per order.
+    """
 
     name = "streamed_current_orders"
     reads = (schemas.ORDERS,)
 
     def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
-        super().__init__(lake, SILVER, order_number_shard(orders_per_shard))
+        super().__init__(lake)
+        self.table = AppendTable(lake, SILVER, self.name, **by_order_number(orders_per_shard))
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        headers = batch.dropna(subset=list(ORDER_KEY))
-        return self.combine(headers.withColumn("versions", F.lit(1)))
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self.apply)
 
-    def combine(self, summaries: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        headers = batch.dropna(subset=list(ORDER_KEY)).withColumn("versions", F.lit(1))
+        rows = self._latest(headers)
+        compacts = batch_id >= _FIRST_COMPACTION and batch_id.bit_count() == 1
+        if compacts:
+            rows = self._latest(self.table.read(as_of=batch_id - 1).unionByName(rows))
+        self.table.append(batch_id, rows, compacts=compacts)
+
+    def read(self) -> DataFrame:
+        return self._latest(self.table.read())
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
         tie_break = ["status", "order_date", "order_total"]
         versions = F.sum("versions").alias("versions")
         values = ["status", "order_total", "order_date", "received_at", "versions"]
-        latest = latest_received(summaries, ORDER_KEY, tie_break, versions)
+        latest = latest_received(rows, ORDER_KEY, tie_break, versions)
         return latest.select("branch_id", "order_id", *values)
 
 
@@ -114,20 +146,40 @@ class DailySales(MergeJob):
 
 
 class ProductMart(MergeJob):
-    """The product mart, from arriving lines and the stored headers and dimensions."""
+    """The product mart, from arriving lines and the stored headers and dimensions.
+
+    All that a line needs of the headers is how many it matches. Those weights are stored once per
+    order number, and again only when a start finds other files in the stored tables. A batch opens
+    the shards of its own numbers.
+    """
 
     name = "streamed_sales_by_product"
     reads = (schemas.ITEMS,)
 
-    def __init__(self, lake: Lake, stored: SalesTables):
+    def __init__(self, lake: Lake, stored: SalesTables, orders_per_shard: int = ORDERS_PER_SHARD):
         super().__init__(lake, GOLD)
         self.stored = stored
+        sources = [stored.orders, *stored.dimensions.by_name().values()]
+        files = sorted(file for rows in sources for file in rows.inputFiles() or [uuid.uuid4().hex])
+        edition = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+        layout = by_order_number(orders_per_shard)
+        self.weights = AppendTable(lake, SILVER, f"header_weights/{edition}", **layout)
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        # While a batch's order numbers are few enough to broadcast, the history is not shuffled.
-        numbers = materialize(batch.select("order_id").distinct())
-        headers = self.stored.orders.join(numbers, "order_id", "left_semi")
-        return marts.product_totals(SalesTables(headers, batch, self.stored.dimensions))
+        if not self.weights.has(0):
+            headers = with_geography(self.stored.orders, self.stored.dimensions)
+            self.weights.append(0, headers.dropna(subset="order_id").groupBy("order_id").count())
+        lines = batch.groupBy("order_id", "product_id").agg(
+            F.count("*").alias("sales"),
+            F.sum("quantity").alias("units_sold"),
+            F.sum(cents("item_value")).alias("revenue"),
+        )
+        weights = rows_numbered_like(self.weights, None, batch)
+        weighted = lines.join(weights, "order_id").withColumns(
+            {name: F.col(name) * F.col("count") for name in ("sales", "units_sold", "revenue")}
+        )
+        totals = marts.add_up(weighted, ["product_id"])
+        return marts.named_product_totals(totals, self.stored.dimensions)
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return marts.add_up(summaries, marts.PRODUCT_KEYS)
