@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, cents, money_sum, money_sum_or_zero, ratio
 from tillbook.functions.orders import COMPLETED, order_year
-from tillbook.operators.latest import newest
+from tillbook.operators.latest import latest_received
 from tillbook.operators.ranking import with_rank
 from tillbook.operators.skew import lookup_join
 from tillbook.sales.consolidate import with_geography, with_product
@@ -20,17 +20,25 @@ from tillbook.sources.tables import Dimensions, SalesTables
 def owned_sales(tables: SalesTables) -> DataFrame:
     """The wide table without multiplied or lost rows: each line once, with the order that owns it.
 
-    A branch's lines that differ only in their arrival are one line, and the order is in its latest
-    version. Whatever a line's ids do not lead to is null.
+    Lines of a number that differ only in their arrival are one line, which belongs to the order
+    nearest to its first arrival, in that order's latest version. Without a number nothing shows
+    that a line was sent again, so each arrival counts. What a line's ids do not lead to is null.
     """
     line = ["line_no", "product_id", "quantity", "item_value", "note"]
     header = ["channel", "order_date", "status"]
-    lines = with_owner(tables.items, tables.orders).select(*ORDER_KEY, *line).distinct()
+    arrival_if_unnumbered = F.when(F.col("order_id").isNull(), F.col("received_at")).alias("apart")
+    once = materialize(
+        tables.items.groupBy("order_id", *line, arrival_if_unnumbered)
+        .agg(F.min("received_at").alias("received_at"))
+        .drop("apart")
+    )
+    lines = materialize(with_owner(once, tables.orders).select(*ORDER_KEY, *line, "received_at"))
     headers = current_orders(tables.orders, header).select(*ORDER_KEY, *header)
-    sales = lookup_join(materialize(lines), headers, ORDER_KEY, "left")
-    named = with_product(sales, tables.dimensions, "left")
+    named = with_product(lines, tables.dimensions, "left")
     named = with_geography(named, tables.dimensions, "left")
-    return named.select(*ORDER_KEY, *header, *line, "product", "branch", "state", "country")
+    return lookup_join(named, headers, ORDER_KEY, "left", keyed_like=lines).select(
+        *ORDER_KEY, *header, *line, "received_at", "product", "branch", "state", "country"
+    )
 
 
 def net_sales(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -49,7 +57,7 @@ def net_sales(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
             F.count("order_total").alias("priced"),
         )
     )
-    return with_geography(totals, dimensions, "left").select(
+    return with_geography(totals, dimensions, "left", totals=True).select(
         "order_year",
         "branch_id",
         "branch",
@@ -66,31 +74,37 @@ def restatements(orders: DataFrame, days_to_close: int = 3) -> DataFrame:
 
     A month is closed with all that has arrived by the end of the following month's day
     `days_to_close`. The difference comes from orders that first arrived after that, as
-    `late_revenue`, and from later versions of orders known by then, as `corrections`.
+    `late_revenue`, and from later versions of orders known by then, as `corrections`. An order
+    counts under the date of its version, so one that a new date moves corrects both months.
     """
-    close = F.date_add(F.last_day("order_date"), days_to_close)
-    tie_break = ["status", "order_total"]
-    versions = (
-        orders.dropna(subset=[*ORDER_KEY, "order_date"])
-        .groupBy(*ORDER_KEY, F.trunc("order_date", "month").alias("month_start"))
-        .agg(
-            newest(tie_break, among=F.col("received_at").cast("date") <= close).alias("then"),
-            newest(tie_break).alias("now"),
-        )
+    # Only the last version before each close was ever reported, so the calendar limits the window.
+    closing = F.trunc(F.date_sub(F.col("received_at").cast("date"), days_to_close), "month")
+    versions = latest_received(
+        orders.dropna(subset=list(ORDER_KEY)).withColumn("period", closing),
+        [*ORDER_KEY, "period"],
+        ["status", "channel", "order_date", "order_total"],
+    )
+    order = Window.partitionBy(*ORDER_KEY)
+    month, until = F.trunc("order_date", "month"), F.lead("period").over(order.orderBy("period"))
+    was_reported = (F.col("period") <= month) & (until.isNull() | (month < until))
+    booked = F.coalesce(F.when(F.col("status") == COMPLETED, F.col("order_total")), F.lit(0))
+    is_late = (F.min("period").over(order) > month) & F.max("then").over(order).isNull()
+    months = (
+        versions.withColumn("then", F.when(was_reported, booked))
+        .withColumns({"now": F.when(until.isNull(), booked), "is_late": is_late})
+        .where(month.isNotNull() & F.coalesce("then", "now").isNotNull())
+        .groupBy(*ORDER_KEY, month.alias("month_start"), "is_late")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("then", "now")))
     )
 
-    def booked(version: str) -> Column:
-        total = F.when(F.col(f"{version}.status") == COMPLETED, F.col(f"{version}.order_total"))
-        return F.coalesce(total, F.lit(0))
-
-    is_late, change = F.col("then").isNull(), booked("now") - booked("then")
-    return versions.groupBy("branch_id", "month_start").agg(
-        money_sum_or_zero(booked("then")).alias("reported"),
-        F.count_if(is_late).alias("late_orders"),
-        money_sum_or_zero(F.when(is_late, change)).alias("late_revenue"),
-        F.count_if(~is_late & (change != 0)).alias("corrected_orders"),
-        money_sum_or_zero(F.when(~is_late, change)).alias("corrections"),
-        money_sum_or_zero(booked("now")).alias("revenue"),
+    late, change = F.col("is_late"), F.col("now") - F.col("then")
+    return months.groupBy("branch_id", "month_start").agg(
+        money_sum_or_zero("then").alias("reported"),
+        F.count_if(late).alias("late_orders"),
+        money_sum_or_zero(F.when(late, change)).alias("late_revenue"),
+        F.count_if(~late & (change != 0)).alias("corrected_orders"),
+        money_sum_or_zero(F.when(~late, change)).alias("corrections"),
+        money_sum_or_zero("now").alias("revenue"),
     )
 
 

@@ -18,53 +18,70 @@ from tillbook.sources.tables import Dimensions, stack
 RATE = "decimal(18,8)"
 
 
-def implied_rates(orders: DataFrame, dimensions: Dimensions, min_orders: int = 30) -> DataFrame:
-    """Purchasing-power rates from the sales themselves, for use where no market rates are kept.
+def quoted_rates(quotes: DataFrame) -> DataFrame:
+    """The usable rows of `exchange_rates`. A null or non-positive quote leaves the last in force."""
+    return (
+        quotes.where(F.col("rate") > 0)
+        .groupBy("country_id", "valid_from")
+        .agg(F.max("currency").alias("local_currency"), F.max("rate").alias("rate"))
+        .withColumn("rate_source", F.lit("quoted"))
+    )
+
+
+def implied_rates(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Purchasing-power rates from the sales themselves, for use where no quotes are kept.
 
     The chain sells the same meals everywhere, so a country's median order in a year is taken to
-    be worth that of the country with the most orders, whose currency is the target. A year needs
-    `min_orders` positive totals in both countries to give a rate.
+    be worth that of the country with the most orders, whose money always has the rate 1. These are
+    estimates, and `rate_source` says so. Each year stands alone: its rate is null if either country
+    has no positive total in it.
     """
-    sales = with_geography(completed_orders(orders).where(F.col("order_total") > 0), dimensions)
+    sales = with_geography(completed_orders(orders), dimensions)
     sales = sales.withColumn("valid_from", F.trunc("order_date", "year"))
-    medians = materialize(exact_median(sales, ["country_id", "valid_from"], "order_total"))
+    year = ["country_id", "valid_from"]
+    medians = exact_median(sales.where(F.col("order_total") > 0), year, "order_total")
+    years = materialize(sales.groupBy(year).count().join(medians, year, "left"))
 
-    sizes = medians.groupBy("country_id").agg(F.sum("total").alias("orders"))
-    target = sizes.orderBy(F.desc("orders"), "country_id").select("country_id").limit(1).scalar()
-    reliable = medians.where(F.col("total") >= min_orders)
-    yardstick = reliable.where(F.col("country_id") == target).select(
-        "valid_from", F.col("country_id").alias("currency"), F.col("median").alias("worth")
-    )
-    rate = ratio(F.col("worth"), F.col("median")).cast(RATE)
-    return reliable.join(yardstick, "valid_from").select(
-        "country_id", "valid_from", "currency", rate.alias("rate")
+    sizes = years.groupBy("country_id").agg(F.sum("count").alias("orders"))
+    [target] = sizes.orderBy(F.desc("orders"), "country_id").select("country_id").first() or [None]
+    is_target = F.col("country_id") == F.lit(target)
+    yardstick = years.where(is_target).select("valid_from", F.col("median").alias("worth"))
+    rate = F.when(is_target, 1).otherwise(ratio(F.col("worth"), F.col("median")))
+    return years.join(yardstick, "valid_from", "left").select(
+        *year,
+        F.lit(None).cast("string").alias("local_currency"),
+        rate.cast(RATE).alias("rate"),
+        F.lit(f"implied by median orders against {target}").alias("rate_source"),
     )
 
 
 def restate_revenue(orders: DataFrame, dimensions: Dimensions, rates: DataFrame) -> DataFrame:
     """Completed revenue by country, and by year and branch, in local money and in one currency.
 
-    `rates` has one row per `country_id` and `valid_from`, with the name of the target `currency`
-    and the `rate` that local money is multiplied by. Each day takes the rate in force on it.
-    Orders from before a country's first rate stay out of `revenue`, and are counted as
-    `unconverted_orders` rather than given a guessed rate.
+    `rates` has one row per `country_id` and `valid_from`, with the `local_currency`, the `rate`
+    that it is multiplied by and the `rate_source`. Each day takes the rate in force on it, and the
+    result shows their mean and the age of the stalest. Orders without a rate stay out of `revenue`,
+    and are counted as `unconverted_orders` rather than given a guessed rate.
     """
-    days = materialize(with_geography(daily_revenue(orders), dimensions))
+    days = materialize(with_geography(daily_revenue(orders), dimensions, totals=True))
     country_day = ["country_id", "order_date"]
-    rates = rates.select("country_id", "valid_from", "currency", F.col("rate").cast(RATE))
+    rates = rates.withColumns({"rate": F.col("rate").cast(RATE), "set_on": F.col("valid_from")})
     day_rates = as_of_join(
         days.select(country_day).distinct(), rates, ["country_id"], "order_date", "valid_from"
     )
     converted = dimension_join(days, materialize(day_rates), country_day).select("*", order_year())
 
     def totals(*keys: str) -> DataFrame:
-        unconverted = F.when(F.col("rate").isNull(), F.col("orders")).otherwise(0)
+        rate, local, orders = F.col("rate"), F.col("revenue"), F.col("orders")
         return converted.groupBy(*keys, "country_id", "country").agg(
             F.sum("orders").alias("orders"),
             money_sum("revenue").alias("local_revenue"),
-            F.max("currency").alias("currency"),
-            money_sum(F.col("revenue") * F.col("rate")).alias("revenue"),
-            F.sum(unconverted).alias("unconverted_orders"),
+            F.max("local_currency").alias("local_currency"),
+            money_sum(local * rate).alias("revenue"),
+            F.sum(F.when(rate.isNull(), orders).otherwise(0)).alias("unconverted_orders"),
+            ratio(F.sum(orders * rate), F.sum(F.when(rate.isNotNull(), orders))).alias("mean_rate"),
+            F.max("rate_source").alias("rate_source"),
+            F.max(F.datediff("order_date", "set_on")).alias("oldest_rate_days"),
         )
 
     marts = {"year_branch": totals("order_year", "branch_id", "branch"), "country": totals()}

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook import schemas
 from tillbook.reports import baskets, branches, corrected, currency, customers, products, revenue
 from tillbook.sources.lake import GOLD, lake_for
-from tillbook.sources.tables import read_dimensions, read_items, read_orders, read_sales_tables
+from tillbook.sources.tables import (
+    read_dimensions,
+    read_items,
+    read_optional_table,
+    read_orders,
+    read_sales_tables,
+)
 
 ADDRESS_SKETCHES = "monthly_address_sketches"
 
@@ -37,19 +44,17 @@ def order_total_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected.allocate_totals(read_orders(spark, data_dir), read_items(spark, data_dir))
 
 
-def revenue_in_one_currency(
-    spark: SparkSession, data_dir: str, rates_path: str | None = None
-) -> DataFrame:
+def revenue_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by country and by year and branch in one currency.
 
-    `rates_path` is a Parquet table of exchange rates. Without one, the rates are those that each
-    country's typical order implies.
+    The rates are those of `exchange_rates`, or without that table those that typical orders imply.
     """
     orders, dimensions = read_orders(spark, data_dir), read_dimensions(spark, data_dir)
-    if rates_path:
-        rates = spark.read.parquet(rates_path)
-    else:
+    quotes = read_optional_table(spark, data_dir, schemas.EXCHANGE_RATES)
+    if quotes is None:
         rates = currency.implied_rates(orders, dimensions)
+    else:
+        rates = currency.quoted_rates(quotes)
     return currency.restate_revenue(orders, dimensions, rates)
 
 

@@ -13,42 +13,53 @@ _BASKET_MEMBERS = """(
 )"""
 
 OWNED_SALES = f"""
-WITH lines AS MATERIALIZED (SELECT *, row_number() OVER () AS line FROM sales_items),
-owned AS (
-    SELECT DISTINCT i.order_id, line_no, product_id, quantity, item_value, note, first(
+WITH lines AS (
+    SELECT * EXCLUDE (received_at), min(received_at) AS received_at
+    FROM sales_items WHERE order_id IS NOT NULL GROUP BY ALL
+    UNION SELECT * FROM sales_items WHERE order_id IS NULL
+), owned AS (
+    SELECT i.*, first(
                branch_id ORDER BY abs(epoch_us(i.received_at) - epoch_us(o.received_at)), branch_id
            ) AS branch_id
     FROM lines i LEFT JOIN sales_orders o ON o.order_id = i.order_id AND o.branch_id IS NOT NULL
-    GROUP BY line, i.order_id, line_no, product_id, quantity, item_value, note
+    GROUP BY ALL
 )
 SELECT order_id, branch_id, channel, order_date, status, line_no, product_id, quantity, item_value,
-       note, product, branch, state, country
+       note, owned.received_at, product, branch, state, country
 FROM owned LEFT JOIN ({CURRENT_ORDERS}) USING (order_id, branch_id)
 LEFT JOIN products USING (product_id) LEFT JOIN branches USING (branch_id)
 LEFT JOIN states USING (state_id) LEFT JOIN countries USING (country_id)
 """
 
 RESTATEMENTS = """
-WITH versions AS (
-    SELECT branch_id, order_id, date_trunc('month', order_date)::DATE AS month_start,
-           received_at < month_start + INTERVAL 1 MONTH + INTERVAL 3 DAY AS in_time,
+WITH versions AS MATERIALIZED (
+    SELECT branch_id, order_id, date_trunc('month', order_date)::DATE AS month, received_at,
            CASE WHEN status = 'Finalizado' THEN coalesce(order_total, 0) ELSE 0 END AS booked,
-           row_number() OVER (ORDER BY received_at DESC, status NULLS LAST, order_total NULLS LAST)
+           row_number() OVER (ORDER BY received_at DESC, status, channel, order_date, order_total)
                AS age
-    FROM sales_orders
-    WHERE branch_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL
-), orders AS (
-    SELECT branch_id, month_start, arg_min(booked, age) FILTER (in_time) AS at_close,
-           arg_min(booked, age) AS today
-    FROM versions GROUP BY branch_id, order_id, month_start
+    FROM sales_orders WHERE branch_id IS NOT NULL AND order_id IS NOT NULL
+), months AS (
+    SELECT DISTINCT branch_id, order_id, month AS month_start,
+           month + INTERVAL 1 MONTH + INTERVAL 3 DAY AS close
+    FROM versions WHERE month IS NOT NULL
+), states AS (
+    SELECT branch_id, order_id, month_start, bool_or(received_at < close) AS known,
+           first(CASE WHEN month = month_start THEN booked END ORDER BY age)
+               FILTER (received_at < close) AS at_close,
+           first(CASE WHEN month = month_start THEN booked END ORDER BY age) AS today
+    FROM months JOIN versions USING (branch_id, order_id) GROUP BY ALL
+), changes AS (
+    SELECT *, coalesce(today, 0) - coalesce(at_close, 0) AS change,
+           NOT known AND count(at_close) OVER (PARTITION BY branch_id, order_id) = 0 AS late
+    FROM states WHERE at_close IS NOT NULL OR today IS NOT NULL
 )
 SELECT branch_id, month_start, coalesce(sum(at_close), 0)::DECIMAL(28,2) AS reported,
-       count(*) FILTER (at_close IS NULL) AS late_orders,
-       coalesce(sum(today) FILTER (at_close IS NULL), 0)::DECIMAL(28,2) AS late_revenue,
-       count(*) FILTER (today <> at_close) AS corrected_orders,
-       coalesce(sum(today - at_close), 0)::DECIMAL(28,2) AS corrections,
-       sum(today)::DECIMAL(28,2) AS revenue
-FROM orders GROUP BY ALL
+       count(*) FILTER (late) AS late_orders,
+       coalesce(sum(change) FILTER (late), 0)::DECIMAL(28,2) AS late_revenue,
+       count(*) FILTER (NOT late AND change <> 0) AS corrected_orders,
+       coalesce(sum(change) FILTER (NOT late), 0)::DECIMAL(28,2) AS corrections,
+       coalesce(sum(today), 0)::DECIMAL(28,2) AS revenue
+FROM changes GROUP BY ALL
 """
 
 NET_SALES = f"""

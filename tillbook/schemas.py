@@ -121,8 +121,26 @@ DROP_FILES = Layout(
         Field("content", TEXT),
     ),
 )
+EXCHANGE_RATES = Layout(
+    "exchange_rates",
+    (
+        Field("country_id", TEXT),
+        Field("valid_from", DAY),
+        Field("currency", TEXT),
+        Field("rate", T.DecimalType(12, 6)),
+    ),
+)
+STOCK_COUNTS = Layout(
+    "stock_counts",
+    (
+        Field("branch_id", ID),
+        Field("product_id", ID),
+        Field("count_date", DAY),
+        Field("on_hand", COUNT),
+    ),
+)
 
 FACTS = (ORDERS, ITEMS)
 DIMENSIONS = (PRODUCTS, BRANCHES, STATES, COUNTRIES)
 SALES_LAYOUTS = FACTS + DIMENSIONS
-ALL_LAYOUTS = (*SALES_LAYOUTS, BRANCH_EXPORTS, DROP_FILES)
+ALL_LAYOUTS = (*SALES_LAYOUTS, BRANCH_EXPORTS, DROP_FILES, EXCHANGE_RATES, STOCK_COUNTS)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.schemas import Layout
+from tillbook.sources.storage import Storage
 
 # Headers and lines may be partitioned by this column, which holds the date of `received_at`.
 ARRIVAL_DAY = "received_on"
@@ -60,6 +61,12 @@ def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return _scan(spark, data_dir, layout).select(layout.columns)
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame | None:
+    """Read a table that a chain may not keep; None if the folder lacks it."""
+    kept = Storage(spark).exists(table_path(data_dir, layout))
+    return read_table(spark, data_dir, layout) if kept else None
+
+
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schemas.ORDERS)
 

@@ -22,41 +22,44 @@ from tillbook.sources.scratch import materialize
 class Forecaster:
     """The model's settings.
 
-    The half-lives say how fast old weeks fade. `prior_units` is how much of a branch's own demand
-    counts as much as the chain's mix. A week's units per line are limited to `typo_factor` times
-    the chain's mean, since a quantity of 200 is nearly always a mistyped 2.
+    All earlier weeks are learned from, and the half-lives say how fast they fade. A product gets a
+    forecast if the branch has sold it within `active_weeks`. `prior_units` is how much of a
+    branch's own demand counts as much as the chain's mix. Where mistyped quantities are common, a
+    `typo_factor` limits a week's units per line to that many times the chain's mean.
     """
 
-    history_weeks: int = 12
+    active_weeks: int = 12
     volume_half_life: float = 2.0
     share_half_life: float = 8.0
     prior_units: float = 100.0
-    typo_factor: float = 5.0
+    typo_factor: float | None = None
 
     def weekly_rates(self, history: DataFrame) -> DataFrame:
         """Learn `forecast_units` per branch and product from weeks numbered back from -1."""
-        mean_line = history.agg(F.sum("units") / F.sum("pairs")).scalar()
-        units = F.least(F.col("units"), F.col("pairs") * mean_line * self.typo_factor)
+        if self.typo_factor is not None:
+            mean_line = history.agg(F.sum("units") / F.sum("pairs")).scalar()
+            limit = F.col("pairs") * mean_line * self.typo_factor
+            history = history.withColumn("units", F.least("units", limit))
         pairs = materialize(
-            history.withColumn("units", units)
-            .groupBy(*PAIR)
-            .agg(
+            history.groupBy(*PAIR).agg(
+                F.max("week").alias("last_week"),
                 F.sum(self._fade(self.volume_half_life) * F.col("units")).alias("recent"),
                 F.sum(self._fade(self.share_half_life) * F.col("units")).alias("longer"),
             )
         )
-        chain_share = F.col("chain_units") / pairs.agg(F.sum("longer")).scalar()
+        chain_share = F.try_divide("chain_units", pairs.agg(F.sum("longer")).scalar())
         chain = materialize(pairs.groupBy("product_id").agg(F.sum("longer").alias("chain_units")))
 
         # A branch has one row per product by now, so the menu limits this window.
         branch = Window.partitionBy("branch_id")
-        weeks = sum(0.5 ** (age / self.volume_half_life) for age in range(self.history_weeks))
-        volume = F.sum("recent").over(branch) / weeks
+        volume = F.sum("recent").over(branch) * (1 - 0.5 ** (1 / self.volume_half_life))
         share = F.col("blend") / (F.sum("longer").over(branch) + self.prior_units)
         return (
             pairs.join(chain, "product_id")
             .withColumn("blend", F.col("longer") + self.prior_units * chain_share)
-            .select(*PAIR, (volume * share).alias("forecast_units"))
+            .withColumn("forecast_units", volume * share)
+            .where(F.col("last_week") >= -self.active_weeks)
+            .select(*PAIR, "forecast_units")
         )
 
     @staticmethod
@@ -71,12 +74,12 @@ def forecast_demand(
     weeks: int = 4,
     forecaster: Forecaster = Forecaster(),
 ) -> DataFrame:
-    """Forecast the weeks from `start` for each branch and product with demand in the history.
+    """Forecast the weeks from `start` for each branch and product with recent demand.
 
     The model sees only demand dated before `start`. Whatever is known of the forecast weeks is
     put beside the forecast as `actual_units`.
     """
-    weekly = _weekly_demand(orders, items, start, forecaster.history_weeks, weeks)
+    weekly = _weekly_demand(orders, items, start, weeks)
     return _beside_actuals(weekly, weeks, forecaster).select(
         *PAIR,
         F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
@@ -98,7 +101,7 @@ def backtest(
     Per `start` and `weeks_ahead`, `error` is the root mean squared error per branch and product.
     The model is worth keeping while it stays below `naive_error`, that of repeating the last week.
     """
-    weekly = _weekly_demand(orders, items, end, forecaster.history_weeks + trials * weeks, 0)
+    weekly = _weekly_demand(orders, items, end, 0)
 
     def error(guess: Column) -> Column:
         return F.sqrt(F.avg(F.pow(guess - F.col("actual_units"), 2)))
@@ -123,21 +126,17 @@ def backtest(
     return reduce(DataFrame.unionByName, [trial(n * weeks) for n in range(1, trials + 1)])
 
 
-def _weekly_demand(
-    orders: DataFrame, items: DataFrame, origin: date, before: int, after: int
-) -> DataFrame:
-    """Demand in the weeks around a day. `week` 0 starts on that day."""
+def _weekly_demand(orders: DataFrame, items: DataFrame, origin: date, after: int) -> DataFrame:
+    """Demand in all weeks before a day and in some after it. `week` 0 starts on that day."""
     week = F.floor(F.datediff("order_date", F.lit(origin)) / 7).cast("int")
-    first, last = origin - timedelta(weeks=before), origin + timedelta(weeks=after, days=-1)
-    dated = F.col("order_date").between(first, last)
+    dated = F.col("order_date") < origin + timedelta(weeks=after)
     return materialize(demand(orders.withColumn("week", week), items, [*PAIR, "week"], dated))
 
 
 def _beside_actuals(weekly: DataFrame, weeks: int, forecaster: Forecaster) -> DataFrame:
     """Forecast the weeks from 0 on from the earlier ones."""
-    history = weekly.where(F.col("week").between(-forecaster.history_weeks, -1))
     return (
-        forecaster.weekly_rates(history)
+        forecaster.weekly_rates(weekly.where(F.col("week") < 0))
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
         .join(weekly.where(F.col("week") >= 0), [*PAIR, "week"], "left")
         .withColumn("actual_units", F.coalesce("units", F.lit(0)))

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sales.demand import PAIR, daily_demand, period_start
+from tillbook.sales.demand import PAIR, daily_demand, demand, period_start
 from tillbook.sources.tables import SalesTables
 
 
@@ -48,6 +48,26 @@ def reorder_points(
     )
 
 
+def stock_from_counts(tables: SalesTables, counts: DataFrame, as_of: date) -> DataFrame:
+    """`on_hand` at the close of a day: the last count up to it, less what has sold since.
+
+    Every delivery is counted, so none lies after the last count. Null and negative counts are
+    ignored, and of one day's recounts the lowest is believed.
+    """
+    usable = counts.where((F.col("count_date") <= as_of) & (F.col("on_hand") >= 0))
+    newest = F.max(F.struct("count_date", (-F.col("on_hand")).alias("negated")))
+    last = usable.dropna(subset=list(PAIR)).groupBy(*PAIR).agg(newest.alias("count"))
+    first_day = usable.agg(F.min("count_date")).first()[0] or as_of
+    dated = F.col("order_date").between(first_day, as_of)
+    days = demand(tables.orders, tables.items, [*PAIR, "order_date"], dated)
+    since = F.when(F.col("order_date") > F.col("count.count_date"), F.col("units")).otherwise(0)
+    return (
+        last.join(days, list(PAIR), "left")
+        .groupBy(*PAIR)
+        .agg((-F.max("count.negated") - F.sum(since)).alias("on_hand"))
+    )
+
+
 def replenishment_plan(
     tables: SalesTables, as_of: date, stock: DataFrame | None = None, policy: Policy = Policy()
 ) -> DataFrame:

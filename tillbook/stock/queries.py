@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook import schemas
 from tillbook.sales.demand import FIRST_DAY, LAST_DAY, daily_demand
-from tillbook.sources.tables import read_items, read_orders, read_sales_tables
-from tillbook.stock import forecast, policy, rates
+from tillbook.sources.tables import read_items, read_optional_table, read_orders, read_sales_tables
+from tillbook.stock import forecast, policy, rates, replay
 
 
 def intermittent_demand_rates(
@@ -29,15 +30,23 @@ def reorder_points(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -
     return policy.reorder_points(read_orders(spark, data_dir), read_items(spark, data_dir), as_of)
 
 
-def stock_replenishment(
-    spark: SparkSession, data_dir: str, as_of: date = LAST_DAY, stock_path: str | None = None
-) -> DataFrame:
+def stock_replenishment(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
     """What each branch should order from its suppliers, and when.
 
-    `stock_path` is a Parquet table of stock counts. Without one, stock is estimated from sales.
+    Stock comes from `stock_counts`. What was never counted is estimated from sales.
     """
-    stock = spark.read.parquet(stock_path) if stock_path else None
-    return policy.replenishment_plan(read_sales_tables(spark, data_dir), as_of, stock)
+    tables = read_sales_tables(spark, data_dir)
+    counts = read_optional_table(spark, data_dir, schemas.STOCK_COUNTS)
+    stock = None if counts is None else policy.stock_from_counts(tables, counts, as_of)
+    return policy.replenishment_plan(tables, as_of, stock)
+
+
+def stock_policy_replay(
+    spark: SparkSession, data_dir: str, first: date = date(2025, 1, 1), last: date = LAST_DAY
+) -> DataFrame:
+    """The sales that the reorder rule would have lost over a past year, and the stock it held."""
+    orders, items = read_orders(spark, data_dir), read_items(spark, data_dir)
+    return replay.replay_policy(orders, items, first, last)
 
 
 def demand_forecast(
