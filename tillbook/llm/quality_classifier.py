@@ -15,10 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.text_stats import features, stats_matrix, training_stats
-from tillbook.llm.workers import ship_library
+from tillbook.shipping import ship_library
 
 THRESHOLD = 0.5
 
+# Good text often repeats a line, which gives the rates of repeats a tail that no Gaussian fits.
+# They are left out: text that consists of repeats still shows in its variety.
+FEATURES = (
+    "symbol_rate",
+    "shout_rate",
+    "stutter_rate",
+    "capital_rate",
+    "stop_rate",
+    "word_length",
+    "variety",
+)
+
 
 @dataclass(frozen=True)
 class Gaussian:
@@ -45,7 +57,7 @@ class QuadraticDiscriminant:
 
     @classmethod
     def fit(
-        cls, points: np.ndarray, labels: np.ndarray, pooling: float = 0.05, ridge: float = 1e-3
+        cls, points: np.ndarray, labels: np.ndarray, pooling: float = 0.02, ridge: float = 1e-3
     ) -> QuadraticDiscriminant:
         """Unless both labels occur, the classes differ only in their smoothed priors."""
 
@@ -69,8 +81,9 @@ class QuadraticDiscriminant:
 
 
 def transformed(stats: np.ndarray) -> np.ndarray:
-    """The features under `log(1 + x)`, which tames the long tails of rates."""
-    return np.log1p(np.column_stack(list(features(stats).values())))
+    """The square roots of the features, which evens out the variance of rates."""
+    rates = features(stats)
+    return np.sqrt(np.column_stack([rates[name] for name in FEATURES]))
 
 
 def train_quality_classifier(
