@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.byte_network import WINDOW, ByteNetwork, NetworkSettings, cut_windows, fit_network
 from tillbook.llm.sampling import uniform
-from tillbook.llm.workers import flat_bytes, ranges, ship_library
+from tillbook.llm.workers import flat_bytes, ranges
+from tillbook.shipping import ship_library
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000

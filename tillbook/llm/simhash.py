@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.bit_trie import spanning_links
-from tillbook.llm.workers import changes, each_text, ship_library
+from tillbook.llm.workers import changes, each_text
 from tillbook.operators.components import connected_components
 from tillbook.operators.skew import lookup_join
+from tillbook.shipping import ship_library
 from tillbook.sources.scratch import materialize
 
 SEED = 42
@@ -94,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*(docs[name] for name in docs.columns))
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
 def _subtries(nodes: DataFrame, max_distance: int, max_trie: int) -> DataFrame:

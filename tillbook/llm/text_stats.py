@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.sampling import labelled_sample
-from tillbook.llm.workers import each_text, ship_library
+from tillbook.llm.workers import each_text
+from tillbook.shipping import ship_library
 
 REPEAT_WINDOW = 5
 

@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     start = (F.col("file_start") + F.col("file_offset")).alias("start")
-    located = dimension_join(_stored_tokens(spark, folder), index, ["file"])
+    located = dimension_join(_stored_tokens(spark, folder), index, ["file"], skewed=False)
     return located.select("doc_id", start, "n_tokens", "ids")
 
 

@@ -2,40 +2,14 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
-
-import tillbook
-from tillbook.sources.scratch import temporary_folder
-from tillbook.sources.storage import Storage
 
 SLICE_BYTES = 4 << 20
 
-_shipped_to: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the session's tasks import this library, also on nodes where it is not installed."""
-    context = spark.sparkContext
-    package = Path(tillbook.__file__).parent
-    if context.applicationId in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    location = f"{temporary_folder(spark, 'code', scoped=False)}/tillbook-library.zip"
-    Storage(spark).create_file(location, content.getvalue())
-    context.addPyFile(location)
-    _shipped_to.add(context.applicationId)
-
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about `SLICE_BYTES` of text or one long text."""
