@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,17 +28,19 @@ from tillbook.shipping import ship_library
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 600_000
 _CACHED_WORD_LENGTH = 40
-_WORDS_AT_ONCE = 4_000
+_LEADING_LETTERS = r"^[^[:punct:]]+"
+_END_OF_LATIN = 0x250
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON definition, which travels with the tasks.
 
-    Set `by_word` if the tokenizer splits at white space and drops it. A text's ids are then those
-    of its words in turn, so each distinct word is encoded once, which is several times faster.
+    Set `by_word` if the tokenizer lower-cases, drops white space and hands each run of letters to
+    its model as one piece. A text's ids are then those of its words in turn, so each distinct word
+    is encoded once, which is several times faster.
     """
 
     definition: str
@@ -80,7 +84,7 @@ def encode(
 
 
 class _Encoder:
-    """A worker's tokenizer. It remembers the first words that it meets, which are the common ones."""
+    """A worker's tokenizer. It remembers the first words that it meets, and so the common ones."""
 
     def __init__(self, vocabulary: Vocabulary):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -88,35 +92,65 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = vocabulary.by_word
-        self._known: dict[str, bytes] = {}
+        if self._by_word:
+            self._model = self._tokenizer.model
+            self._known: dict[str, bytes] = {}
+            self._spellings = _latin_spellings(self._tokenizer)
+            self._latin_word = re.compile(f"[{''.join(map(chr, self._spellings))}]+")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets of each text among them."""
         if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
+            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
             coded = words.flatten().dictionary_encode()
-            table = pa.array(self._word_ids(coded.dictionary.to_pylist()), pa.large_binary())
-            data, offsets = flat_bytes(table.take(coded.indices))
+            data, offsets = flat_bytes(self._word_ids(coded.dictionary).take(coded.indices))
             offsets = offsets[offsets_of(pc.list_value_length(words).to_numpy())]
         else:
-            encoded = [self._ids([text.as_py()])[0] for text in texts]
+            encoded = [self._ids(text.as_py()) for text in texts]
             data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()))
         return data.view(np.int32), offsets // ID_BYTES
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        missing = [n for n, found in enumerate(ids) if found is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            chunk = missing[first : first + _WORDS_AT_ONCE]
-            for n, encoded in zip(chunk, self._ids([words[n] for n in chunk])):
-                ids[n] = encoded
-                if len(self._known) < _CACHED_WORDS and len(words[n]) <= _CACHED_WORD_LENGTH:
-                    self._known[words[n]] = encoded
-        return ids
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Latin words and the punctuation after them are looked up apart: `The,` finds `the`."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        plain = pc.match_substring_regex(stems, f"^{self._latin_word.pattern}$")
+        endings = pc.replace_substring_regex(words, _LEADING_LETTERS, "", max_replacements=1)
+        heads = pc.if_else(plain, pc.ascii_lower(stems), words)
+        parts = pa.concat_arrays([heads, pc.if_else(plain, endings, "")]).dictionary_encode()
+        ids = self._remembered_ids(parts.dictionary).take(parts.indices)
+        nothing = pa.scalar(b"", pa.large_binary())
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], nothing)
+
+    def _remembered_ids(self, words: pa.Array) -> pa.Array:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, texts))
+        for n in [n for n, found in enumerate(ids) if found is None]:
+            ids[n] = self._new_word_ids(texts[n])
+            if len(self._known) < _CACHED_WORDS and len(texts[n]) <= _CACHED_WORD_LENGTH:
+                self._known[texts[n]] = ids[n]
+        return pa.array(ids, pa.large_binary())
+
+    def _new_word_ids(self, word: str) -> bytes:
+        """A run of Latin letters goes straight to the model, in the spelling that it would get."""
+        if not self._latin_word.fullmatch(word):
+            return self._ids(word)
+        tokens = self._model.tokenize(word.translate(self._spellings))
+        return array("i", [token.id for token in tokens]).tobytes()
+
+    def _ids(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("i", encoding.ids).tobytes()
+
+
+def _latin_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter reaches the model, for those that stay letters when normalised."""
+    letters = filter(str.isalpha, map(chr, range(_END_OF_LATIN)))
+    normal = {ord(letter): tokenizer.normalizer.normalize_str(letter) for letter in letters}
+    return {
+        letter: tokenizer.pre_tokenizer.pre_tokenize_str(form)[0][0]
+        for letter, form in normal.items()
+        if form.isalpha()
+    }
 
 
 @lru_cache(maxsize=1)
