@@ -6,10 +6,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.hostile_tables import hostile_tables
-from tests.support import frame, settings, write_tables
+from tests.support import frame, physical_plan, settings, write_tables
 from tillbook import schemas
 from tillbook.operators.skew import ROWS_PER_PIECE_SETTING
 from tillbook.sources.lake import Lake
@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -79,6 +81,19 @@ def sales_tables(spark):
     return build
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is stored as Parquet, of which a result shows only the scan."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths of a large input: no unchecked broadcasts, and salt for any busy key."""

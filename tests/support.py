@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -96,9 +97,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
-    """Compare a result's column names and rows with a statement's; return the number of rows."""
+    """Compare a result's columns, types and rows with a statement's; return the number of rows."""
     columns, expected = _run_sql(data_dir, sql)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_same_rows(result, expected)
     return len(expected)
 
@@ -107,6 +108,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that an action shuffles or writes, by Spark's own counts for its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark forgets skipped stages first, and those have moved nothing.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(store.lastStageAttempt, known)
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
 def files_under(folder: str | Path) -> dict[str, bytes]:
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -126,13 +144,21 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def _run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def _run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     connection = duckdb.connect()
     for layout in schemas.ALL_LAYOUTS:
         source = f"{data_dir}/{layout.name}.parquet"
         connection.execute(f"CREATE VIEW {layout.name} AS SELECT * FROM '{source}'")
     relation = connection.sql(sql)
-    return list(relation.columns), [tuple(row) for row in relation.fetchall()]
+    columns = list(zip(relation.columns, map(_spark_type, map(str, relation.types))))
+    return columns, [tuple(row) for row in relation.fetchall()]
+
+
+def _spark_type(sql_type: str) -> str:
+    if sql_type.endswith("[]"):
+        return f"array<{_spark_type(sql_type[:-2])}>"
+    names = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+    return names.get(sql_type, sql_type.lower())
 
 
 def _sort_key(row: tuple) -> tuple:

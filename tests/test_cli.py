@@ -41,6 +41,16 @@ def test_land_picks_up_only_new_files(lake, tmp_path):
     assert_same_rows(DropLanding(lake).read().select("branch_id", "order_id"), [(7, 1), (7, 2)])
 
 
+def test_an_upload_of_zero_bytes_is_quarantined_once(lake, tmp_path):
+    folder = tmp_path / "uploads" / "7"
+    folder.mkdir(parents=True)
+    for day in (1, 2):
+        (folder / f"order_2026-01-0{day}.csv").touch()
+        main(["land", "--input", str(folder.parent), "--output", lake.root])
+    rejected = DropLanding(lake).rejections.read()
+    assert_same_rows(rejected.drop("file_id"), [(1, 7, "order", "header", "")] * 2)
+
+
 def test_nightly_runs_end_at_the_full_year_mart(lake, sample_dir):
     for day in ("2025-06-30", "2099-01-01"):
         main(["nightly", "--input", sample_dir, "--output", lake.root, "--day", day])

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, files_under, settings
 from tillbook.sources.lake import SILVER, IncompleteTableError, Lake, TableExistsError
-from tillbook.sources.scratch import materialize, scratch_scope, shared_folder
+from tillbook.sources.scratch import Passes, materialize, scratch_scope, shared_folder
 from tillbook.sources.storage import OverlapError
-from tillbook.sources.versions import AppendTable, MergeTable
+from tillbook.sources.versions import AppendTable, MergeTable, by_order_number
 
 
 @pytest.fixture
@@ -78,6 +78,47 @@ def test_replacing_a_partition_touches_no_other(lake, table):
     assert files_under(other) == before
 
 
+@pytest.mark.parametrize("moves_before_the_stop", range(4))
+def test_a_release_that_stops_while_switching_is_read_whole(
+    lake, table, monkeypatch, moves_before_the_stop
+):
+    def release(n: int, names: str) -> None:
+        with lake.release() as draft:
+            for name in names:
+                draft.overwrite(table((name, n)), SILVER, name)
+
+    def published() -> list[int]:
+        return [Lake(lake.spark, lake.root).read(SILVER, name).first().n for name in "ab"]
+
+    release(1, "ab")
+    steps = [lake.storage.move] * moves_before_the_stop
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(lake.storage, "move", lambda *paths: steps.pop()(*paths))
+        release(2, "ab")
+    assert published() == [2, 2]
+    release(3, "a")
+    assert published() == [3, 2]
+
+
+def test_a_compacting_append_supersedes_the_earlier_ones(lake, table):
+    log = AppendTable(lake, SILVER, "t")
+    log.append(0, table(("a", 1)))
+    log.append(1, table(("a", 5)), compacts=True)
+    log.append(2, table(("b", 2)))
+    assert_same_rows(log.read(), [("a", 5), ("b", 2)])
+    assert log.superseded() == [lake.path(SILVER, "t/version=0")]
+
+
+def test_order_shards_never_wrap_and_stay_few_for_arbitrary_numbers(spark):
+    def shards(number) -> list[int]:
+        rows = spark.range(20_000).select(number.alias("order_id")).orderBy("order_id")
+        return [shard for (shard,) in rows.selectExpr(by_order_number(10)["shard"]).collect()]
+
+    assert shards(F.col("id"))[:10_000] == [n // 10 for n in range(10_000)]
+    arbitrary = shards(F.xxhash64("id"))
+    assert arbitrary == sorted(arbitrary) and len(set(arbitrary)) < 7_000
+
+
 def test_an_append_counts_once_and_only_when_complete(lake, table):
     log = AppendTable(lake, SILVER, "t")
     with pytest.raises(IncompleteTableError):
@@ -127,3 +168,12 @@ def test_a_scope_frees_its_own_intermediate_results_only(lake, table):
     with scratch_scope():
         [inner] = materialize(table(("b", 2))).inputFiles()
     assert lake.storage.exists(outer) and not lake.storage.exists(inner)
+
+
+def test_a_loop_keeps_only_its_last_pass(lake, table):
+    with scratch_scope():
+        passes = Passes()
+        first = passes.store(table(("a", 1)))
+        [old], [new] = first.inputFiles(), passes.store(first).inputFiles()
+        assert lake.storage.exists(new) and not lake.storage.exists(old)
+    assert not lake.storage.exists(new)

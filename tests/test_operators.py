@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, physical_plan, rows_moved, rows_of, settings
 from tillbook.operators.components import connected_components
 from tillbook.operators.quantiles import exact_median
 from tillbook.operators.ranking import top_per_group, with_position, with_rank
@@ -24,6 +24,7 @@ from tillbook.operators.skew import (
     lookup_join,
     many_to_many_join,
 )
+from tillbook.sources.scratch import materialize
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -99,10 +100,27 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, join, hot_k
     assert sum(sizes) == 400_000 and max(sizes) < 0.25 * 400_000
 
 
-def test_a_dimension_is_broadcast_only_within_the_size_limit(spark):
-    rows = spark.range(10**9)
-    assert "Broadcast" in physical_plan(dimension_join(rows, spark.range(1000), ["id"]))
-    assert "Broadcast" not in physical_plan(dimension_join(rows, spark.range(10**7), ["id"]))
+def test_a_large_dimension_is_copied_for_hot_keys_only(spark):
+    dimension = materialize(spark.range(1000).withColumn("name", F.lit("x")))
+    rows = spark.range(100_000).select(F.least("id", F.lit(999)).alias("id"))
+    assert "Broadcast" in physical_plan(dimension_join(rows, dimension, ["id"]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        totals = physical_plan(dimension_join(rows.distinct(), dimension, ["id"], skewed=False))
+        assert "Broadcast" not in totals and "explode" not in totals
+        moved = rows_moved(spark, dimension_join(rows, dimension, ["id"]).collect)
+    assert 101_000 < moved < 101_500
+
+
+def test_a_key_that_multiplies_is_spread_evenly_although_each_side_is_modest(spark):
+    def side(name: str):
+        key = F.when(F.col("id") % 10 == 0, -1).otherwise(F.col("id"))
+        return spark.range(30_000, numPartitions=4).select(key.alias("key"), F.col("id").alias(name))
+
+    with settings(spark, NO_MERGING | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = many_to_many_join(side("a"), side("b"), ["key"])
+        sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000**2 + 27_000
+    assert max(sizes) < 2 * sum(sizes) / 8
 
 
 def test_without_hot_keys_the_join_is_not_salted(spark):

@@ -1,18 +1,25 @@
-"""Currency conversion and replenishment, on cases worked out by hand."""
+"""Currency conversion and stock planning, on cases worked out by hand."""
 
 from __future__ import annotations
 
+import math
+import statistics
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, item, order, sql_rows
-from tillbook.reports.currency import implied_rates, restate_revenue
+from tests.support import assert_same_rows, frame, item, order, rows_of, sql_rows
+from tillbook import schemas
+from tillbook.reports.currency import implied_rates, quoted_rates, restate_revenue
 from tillbook.reports.queries import revenue_in_one_currency
-from tillbook.sales.sql import COMPLETED_ROWS, GEOGRAPHY
-from tillbook.stock.policy import replenishment_plan
-from tillbook.stock.queries import stock_replenishment
+from tillbook.sales.sql import COMPLETED_ROWS, DEMAND_ROWS, GEOGRAPHY
+from tillbook.stock.forecast import Forecaster, forecast_demand
+from tillbook.stock.policy import replenishment_plan, stock_from_counts
+from tillbook.stock.queries import stock_policy_replay, stock_replenishment
+from tillbook.stock.replay import replay_policy
 
 TODAY = date(2025, 12, 31)
 
@@ -21,32 +28,38 @@ def test_each_day_is_converted_at_the_rate_in_force(spark, sales_tables):
     days = [date(2024, 12, 31), date(2025, 1, 1), date(2025, 5, 31), date(2025, 6, 1)]
     orders = [order(branch_id=2, order_date=day, order_total="100.00") for day in days]
     tables = sales_tables([*orders, order(), order(status="Cancelado"), order(order_total=None)])
-    rates = spark.sql(
-        """
-        SELECT *, 'crown' AS currency FROM VALUES ('NN', DATE '2020-01-01', 1.0),
-            ('SS', DATE '2025-01-01', 0.5), ('SS', DATE '2025-06-01', 0.25)
-        AS rates(country_id, valid_from, rate)
-        """
-    )
+    quotes = [("NN", date(2020, 1, 1), "crown", Decimal(1))]
+    for month, rate in [(1, "0.5"), (1, "0.5"), (3, "0"), (4, None), (6, "0.25")]:
+        quotes.append(("SS", date(2025, month, 1), "shell", rate and Decimal(rate)))
+    rates = quoted_rates(frame(spark, schemas.EXCHANGE_RATES, quotes))
     assert_same_rows(
         restate_revenue(tables.orders, tables.dimensions, rates).drop("branch", "country"),
         [
-            ("year_branch", 2025, 1, "NN", 1, 10, "crown", 10, 0),
-            ("year_branch", 2024, 2, "SS", 1, 100, None, None, 1),
-            ("year_branch", 2025, 2, "SS", 3, 300, "crown", 125, 0),
-            ("country", None, None, "NN", 1, 10, "crown", 10, 0),
-            ("country", None, None, "SS", 4, 400, "crown", 125, 1),
+            ("year_branch", 2025, 1, "NN", 1, 10, "crown", 10, 0, 1.0, "quoted", 1885),
+            ("year_branch", 2024, 2, "SS", 1, 100, None, None, 1, None, None, None),
+            ("year_branch", 2025, 2, "SS", 3, 300, "shell", 125, 0, 1.25 / 3, "quoted", 150),
+            ("country", None, None, "NN", 1, 10, "crown", 10, 0, 1.0, "quoted", 1885),
+            ("country", None, None, "SS", 4, 400, "shell", 125, 1, 1.25 / 3, "quoted", 150),
         ],
     )
 
 
-def test_implied_rates_recover_a_difference_in_price_level(sales_tables):
+def test_implied_rates_hold_for_their_own_year_and_convert_all_of_the_target(sales_tables):
     north = [order(order_total=total) for total in ("8", "10", "10", "12", "9000", "-1")]
     south = [order(branch_id=2, order_total=total) for total in ("300", "400", "500")]
-    tables = sales_tables([*north, *south, order(branch_id=2, order_date=date(2015, 1, 1))])
+    thin = [order(order_date=date(2015, 1, 1), order_total="0")]
+    thin += [order(branch_id=2, order_date=date(2035, 1, 1))]
+    tables = sales_tables([*north, *south, *thin])
+    rates = implied_rates(tables.orders, tables.dimensions)
+    assert_same_rows(
+        rates.select("country_id", F.year("valid_from"), "rate"),
+        [("NN", 2015, 1), ("NN", 2025, 1), ("SS", 2025, Decimal("0.025")), ("SS", 2035, None)],
+    )
+    restated = restate_revenue(tables.orders, tables.dimensions, rates).where("mart = 'country'")
+    source = "implied by median orders against NN"
     assert_same_rows(
-        implied_rates(tables.orders, tables.dimensions, min_orders=3),
-        [("NN", date(2025, 1, 1), "NN", 1), ("SS", date(2025, 1, 1), "NN", Decimal("0.025"))],
+        restated.select("country_id", "unconverted_orders", "rate_source"),
+        [("NN", 0, source), ("SS", 1, source)],
     )
 
 
@@ -83,3 +96,74 @@ def test_every_recently_sold_product_gets_one_sensible_order(spark, hostile_dir)
     plan = stock_replenishment(spark, hostile_dir).collect()
     assert plan and len({(row.branch_id, row.product_id) for row in plan}) == len(plan)
     assert all(0 < row.order_units <= row.order_up_to and row.order_on > TODAY for row in plan)
+
+
+def test_stock_is_the_last_sound_count_less_later_sales(spark, sales_tables):
+    def day(ago: int) -> date:
+        return TODAY - timedelta(days=ago)
+
+    tables = sales_tables(
+        [order(order_id=n, order_date=day(n)) for n in range(-1, 6)],
+        [item(order_id=n, quantity=2) for n in range(-1, 6)],
+    )
+    shelf = [(9, 50), (3, 20), (3, 21), (2, None), (1, -4), (-1, 99)]
+    counts = [(1, 1, day(ago), units) for ago, units in shelf] + [(1, 2, day(5), 7)]
+    stock = stock_from_counts(tables, frame(spark, schemas.STOCK_COUNTS, counts), TODAY)
+    assert_same_rows(stock, [(1, 1, 14), (1, 2, 7)])
+
+
+def test_the_forecast_learns_from_all_earlier_weeks_and_clips_only_on_request(sales_tables):
+    def forecast(weekly_units: dict[int, int], **options) -> float:
+        tables = sales_tables(
+            [order(order_id=n, order_date=TODAY - timedelta(weeks=n)) for n in weekly_units],
+            [item(order_id=n, quantity=units) for n, units in weekly_units.items()],
+        )
+        rows = forecast_demand(tables.orders, tables.items, TODAY, 1, Forecaster(**options))
+        return sum(row.forecast_units for row in rows.collect())
+
+    steady = dict.fromkeys(range(1, 61), 2)
+    assert forecast(steady) == pytest.approx(2)
+    assert forecast(steady | {13: 1_000}) > 5
+    assert forecast(steady | {1: 1_000}) > 5 * forecast(steady | {1: 1_000}, typo_factor=2)
+    assert forecast({13: 5}) == 0
+
+
+def test_a_steady_seller_is_replayed_without_losses(sales_tables):
+    """At 2 a day the level is 6 and the target 20, so 14 are ordered on days 7, 14, 21 and 28."""
+    days = range(84 + 28)
+    tables = sales_tables(
+        [order(order_id=n, order_date=TODAY - timedelta(days=n)) for n in days],
+        [item(order_id=n, quantity=2) for n in days],
+    )
+    closing = [18, 16, 14, 12, 10, 8, 6] + [4, 2, 14, 12, 10, 8, 6] * 3
+    replayed = replay_policy(tables.orders, tables.items, TODAY - timedelta(days=27), TODAY)
+    assert rows_of(replayed) == [(1, 1, 56, 0, 0, 4, pytest.approx(sum(closing) / 28), 1.0)]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "hostile_dir"])
+def test_the_replay_equals_stepping_each_shelf_through_the_year(spark, request, tables):
+    data_dir, demand = request.getfixturevalue(tables), defaultdict(Counter)
+    for branch, product, day, units, _ in sql_rows(data_dir, f"SELECT * FROM {DEMAND_ROWS}"):
+        demand[branch, product][(day - date(2025, 1, 1)).days] += units
+
+    def replay(units: Counter) -> tuple:
+        stock, due, losses, closing = None, {}, [], []
+        for day in range(365):
+            past = [units[n] for n in range(day - 84, day)]
+            spread = math.sqrt((84 * sum(x * x for x in past) - sum(past) ** 2) / (84 * 83))
+            level = math.ceil(3 * sum(past) / 84 + 1.645 * spread * math.sqrt(3))
+            target = math.ceil(level + 7 * sum(past) / 84)
+            stock = (target if stock is None else stock) + due.get(day, 0)
+            losses.append(max(0, units[day] - stock))
+            stock = max(0, stock - units[day])
+            closing.append(stock)
+            position = stock + due.get(day + 1, 0) + due.get(day + 2, 0)
+            if position <= level and position < target:
+                due[day + 3] = target - position
+        total, lost = sum(units[day] for day in range(365)), sum(losses)
+        outages = sum(map(bool, losses))
+        return total, lost, outages, len(due), statistics.fmean(closing), 1 - lost / total
+
+    active = {pair: units for pair, units in demand.items() if any(0 <= n < 365 for n in units)}
+    expected = [(*pair, *replay(units)) for pair, units in active.items()]
+    assert_same_rows(stock_policy_replay(spark, data_dir), expected)

@@ -9,13 +9,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same_rows, item, order, rows_of, settings
+from tests.support import arrow_table, assert_same_rows, frame, item, order, rows_of, settings
 from tillbook import schemas
 from tillbook.sources.inbox import read_inbox
 from tillbook.streaming.alerts import CancellationAlerts, SilenceAlerts
 from tillbook.streaming.consolidation import Consolidation
-from tillbook.streaming.job import PROGRESS
+from tillbook.streaming.job import PROGRESS, LateRowsError
 from tillbook.streaming.landing import DropLanding
 from tillbook.streaming.resends import ResendFilter
 from tillbook.streaming.tables import DailySales, OrderUpsert, ProductMart
@@ -84,19 +85,12 @@ def test_files_land_once_across_a_replayed_batch(spark, lake, tmp_path):
     assert job.records["order"].read().count() == 1
 
 
-@pytest.mark.parametrize("salted", [False, True])
-def test_headers_and_lines_wait_72_hours_for_each_other(
-    lake, orders, items, sales_tables, as_if_large, salted
-):
-    """After the first start the stored tables have other hot keys, which must move no row."""
-    quiet = sales_tables()
-    busy = sales_tables([order(order_id=2)] * 100, [item(order_id=1)] * 100)
-    job = Consolidation(lake, busy if salted else quiet)
+def test_headers_and_lines_wait_72_hours_for_each_other(lake, orders, items, sales_tables):
+    job = Consolidation(lake, sales_tables())
     job.catch_up(
         orders.deliver(order(order_id=1, received_at=hour(0), order_date=date(2015, 1, 1))),
         items.deliver(item(order_id=2, received_at=hour(0))),
     )
-    job = Consolidation(lake, quiet if salted else busy)
     job.catch_up(
         orders.deliver(order(order_id=2, received_at=hour(72))),
         items.deliver(
@@ -104,12 +98,38 @@ def test_headers_and_lines_wait_72_hours_for_each_other(
             item(order_id=1, line_no=2, received_at=hour(72) + TICK),
         ),
     )
+    forget_last_commit(job)
     query = job.catch_up(
         orders.deliver(order(order_id=8, received_at=hour(500))),
-        items.deliver(item(order_id=9, received_at=hour(500))),
+        items.deliver(item(order_id=9, received_at=hour(500)), item(received_at=hour(3))),
     )
     assert_same_rows(job.read().select("uid"), [("1-1-2015-01-01",), ("2-1-2025-02-28",)])
-    assert rows_in_state(query) == 2
+    assert job.waiting(query.lastProgress.batchId).count() == 2
+    assert rows_of(job.late.read().select("source", "received_at")) == [("sales_items", hour(3))]
+
+
+def test_a_number_that_turns_hot_after_the_start_is_spread(
+    spark, lake, orders, items, sales_tables, as_if_large
+):
+    job = Consolidation(lake, sales_tables())
+    job.catch_up(orders.deliver(order()), items.deliver(item()))
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        job.catch_up(orders.deliver(), items.deliver(*(item(line_no=n) for n in range(2_000))))
+    files = job.read().groupBy(F.input_file_name()).count().collect()
+    assert sum(file["count"] for file in files) == 2_001
+    assert max(file["count"] for file in files) < 700
+
+
+@pytest.mark.parametrize("job", [ResendFilter, CancellationAlerts, SilenceAlerts])
+def test_a_row_behind_the_watermark_stops_the_job(lake, orders, items, job):
+    inbox, row = (items, item) if job is ResendFilter else (orders, order)
+    job(lake).catch_up(inbox.deliver(row(received_at=hour(500))))
+    with pytest.raises(LateRowsError):
+        job(lake).catch_up(inbox.deliver(row(order_id=2, received_at=hour(500 - 7 * 24))))
 
 
 def test_a_chain_of_resends_leaves_its_first_row(lake, items):
@@ -140,6 +160,14 @@ def test_the_latest_header_wins_in_any_order_and_a_replay_counts_once(lake, orde
     )
 
 
+def test_compaction_changes_no_order(spark, lake):
+    job = OrderUpsert(lake)
+    for batch_id, at in [(14, 2), (15, 9), (16, 1), (17, 3)]:
+        job.apply(frame(spark, schemas.ORDERS, [order(received_at=hour(at))]), batch_id)
+    assert rows_of(job.read().select("received_at", "versions")) == [(hour(9), 4)]
+    assert job.table.read().count() == 2
+
+
 def test_daily_sales_book_late_rows_apart_and_lose_none(lake, orders):
     day, job = hour(0).date(), DailySales(lake)
     job.catch_up(orders.deliver(order(order_date=date(2035, 1, 1), received_at=hour(0))))
@@ -189,3 +217,18 @@ def test_silence_is_reported_before_the_branch_resumes(lake, orders):
 
     job.catch_up(orders.deliver(sign(big_id, hour(100)), sign(2, hour(144) + TICK)))
     assert_same_rows(job.read(), [(big_id, hour(0), hour(100)), (2, hour(72), hour(144) + TICK)])
+
+
+def test_one_microsecond_decides_an_open_silence(lake, orders):
+    job, start = SilenceAlerts(lake), hour(0) + 500 * TICK
+
+    def sign(branch_id: int, after: timedelta) -> tuple:
+        return order(branch_id=branch_id, received_at=start + after)
+
+    limit = timedelta(hours=72)
+    job.catch_up(orders.deliver(sign(1, 0 * TICK), sign(2, TICK), sign(3, limit)))
+    assert job.read().collect() == []
+    job.catch_up(orders.deliver(sign(3, limit + TICK)))
+    assert rows_of(job.read()) == [(1, start, None)]
+    job.catch_up(orders.deliver(sign(2, limit + TICK), sign(3, limit + timedelta(hours=1))))
+    assert rows_of(job.read()) == [(1, start, None)]

@@ -24,6 +24,7 @@ from tillbook import schemas
 from tillbook.plans import backfill, receipts
 from tillbook.plans.incremental import NightlyLoader
 from tillbook.plans.merges import BranchDimension, OrderBook
+from tillbook.plans.nightly_files import NightlyFiles
 from tillbook.quality.validation import VALID_ORDERS, split_orders
 from tillbook.sources.lake import SILVER
 from tillbook.sources.tables import ARRIVAL_DAY, read_orders, read_received, read_table
@@ -78,6 +79,32 @@ def test_a_night_takes_up_where_the_last_one_ended(spark, lake, tmp_path, sales_
     assert ("PartitionFilters: []" not in physical_plan(last_night)) == by_day
 
 
+def test_nightly_files_withdraw_what_they_supersede_and_count_once(spark, lake, sales_tables):
+    def files(kind: str, *records: str):
+        header = {"order": schemas.ORDERS, "item": schemas.ITEMS}[kind].header_line
+        row = (1, 9, kind, None, datetime(2025, 3, 2), "\n".join([header, *records]))
+        return frame(spark, schemas.DROP_FILES, [row])
+
+    history = sales_tables(
+        [order(order_id=1), order(order_id=2, status="Pendente")],
+        [item(order_id=1), item(order_id=2, product_id=2, item_value="0.505")],
+    )
+    job = NightlyFiles(lake)
+    job.start_from(history.orders, history.items)
+    # The last record is corrupted on purpose.
+    headers = files("order", "1,1,,,,,,Cancelado", "1,2,,2025-03-01,5.00,,,Finalizado", "1;3")
+    with pytest.raises(Exception, match="planned"):
+        job.load(1, broken(headers, "content"))
+    month = ("branch_month", 1, date(2025, 3, 1), None, 1, 5)
+    for _ in range(2):
+        marts = job.load(1, headers)
+        assert_same_rows(marts, [month, ("product", None, None, 2, 1, Decimal("0.51"))])
+    assert job.rejections.read().count() == 1 and job.orders.read().count() == 4
+
+    marts = job.load(2, files("item", "2,1,2,1,0.505,again", "2,2,2,1,1,", "1,2,1,1,1,", ",1,1,1,1,"))
+    assert_same_rows(marts, [month, ("product", None, None, 2, 2, Decimal("1.51"))])
+
+
 def test_a_backfill_rewrites_its_month_only(lake, sales_tables):
     days = [date(2025, 1, 31), date(2025, 2, 1), None]
     orders = [order(order_date=day) for day in days]

@@ -139,3 +139,31 @@ WHERE greatest(header_at, line_at) < TIMESTAMP '2025-12-01'
    OR (order_year = 2025 AND order_month = 11)
 GROUP BY ALL
 """
+
+NET_MARTS_AFTER_EACH_RUN = f"""
+WITH runs(run_no, until) AS (
+    VALUES (1, TIMESTAMP '2026-01-31'), (2, TIMESTAMP '2026-02-01'), (3, TIMESTAMP 'infinity')
+), headers AS (
+    SELECT run_no, sales_orders.* FROM runs, sales_orders
+    UNION ALL BY NAME
+    SELECT run_no, records.* FROM runs JOIN {ORDER_RECORDS} records ON received_at < until
+), lines AS (
+    SELECT run_no, sales_items.* FROM runs, sales_items
+    UNION ALL BY NAME
+    SELECT run_no, records.* FROM runs JOIN {ITEM_RECORDS} records ON received_at < until
+), completed AS MATERIALIZED (
+    SELECT * FROM headers WHERE branch_id IS NOT NULL AND order_id IS NOT NULL
+    QUALIFY status = 'Finalizado' AND 1 = row_number() OVER (
+        PARTITION BY run_no, branch_id, order_id
+        ORDER BY received_at DESC, status, channel, order_date, order_total)
+)
+SELECT run_no, 'branch_month' AS mart, branch_id,
+       date_trunc('month', order_date)::DATE AS order_month, NULL::BIGINT AS product_id,
+       count(*) AS sales, coalesce(sum(order_total), 0)::DECIMAL(28,2) AS revenue
+FROM completed GROUP BY ALL
+UNION ALL
+SELECT run_no, 'product', NULL, NULL, product_id, count(*),
+       coalesce(sum(round(item_value, 2)), 0)::DECIMAL(28,2)
+FROM (SELECT DISTINCT run_no, order_id, line_no, product_id, quantity, item_value FROM lines)
+SEMI JOIN completed USING (run_no, order_id) GROUP BY run_no, product_id
+"""

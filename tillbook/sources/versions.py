@@ -20,6 +20,7 @@ ORDERS_PER_SHARD = 100_000
 
 _VERSION = "version="
 _SHARD = "shard"
+_SHARD_BITS = 10
 # The one shard of a table that is not sharded: the version's folder itself.
 _WHOLE = ""
 _NOTE_FILE = "_shards.json"
@@ -222,9 +223,13 @@ def by_order_number(width: int) -> dict:
 
     A shard is a run of `width` numbers. Numbers rise with time, so one night's rows fall into few
     shards, and those do not grow with the history. Choose a width of about a night's orders; a
-    table keeps that of its first write.
+    table keeps that of its first write. After the first thousand runs, shards widen with the
+    numbers, which keeps even arbitrary numbers from making a folder each.
     """
-    return {"shard": f"order_id DIV {width}", "sort_by": ["order_id"]}
+    run = f"(order_id DIV {width})"
+    excess_bits = f"greatest(0, length(bin(abs({run}))) - {_SHARD_BITS})"
+    shard = f"shiftleft(shiftright({run}, {excess_bits}), {excess_bits})"
+    return {"shard": shard, "sort_by": ["order_id"]}
 
 
 def arrival_day_shard() -> str:
