@@ -16,7 +16,8 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def rule_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    name, value = "(password|passwd|secret|token|api_?key)", "([A-Za-z0-9+/_.=-]+)"
+    assign = rf"""{name}["']?\x20*[:=]\x20*["']?{value}"""
     rules = [
         ("assign", re.compile(assign, re.I | re.A), 2, 8),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
@@ -87,7 +88,8 @@ def base_counts(text: str | None) -> tuple[int, int, int, int, int]:
     places = defaultdict(list)
     for n in range(len(words) - 4):
         places[tuple(words[n : n + 5])].append(n)
-    repeats = {n + k for starts in places.values() if len(starts) > 1 for n in starts for k in range(5)}
+    repeated = [n for starts in places.values() if len(starts) > 1 for n in starts]
+    repeats = {n + k for n in repeated for k in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     return len(words), len("".join(words)), symbols, lines.total() - len(lines), len(repeats)
 

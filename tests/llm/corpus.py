@@ -54,7 +54,7 @@ def junk(seed: int, words: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *extra: str) -> DataFrame:
     """Rows of `doc_id`, `text` and any further text columns."""
-    schema = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", *extra))])
+    schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(("text", *extra), pa.string()))
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema)).repartition(3)
 

@@ -26,7 +26,8 @@ def benchmark(spark, items=ITEMS):
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 1_000])
 def test_hits_match_a_plain_search(spark, max_broadcast_bytes):
     chance = random.Random(1)
-    parts = [QUESTION, QUESTION.upper(), QUESTION[:49], QUESTION[9:], "Über_7", "über 7", "orphan", "x"]
+    parts = [QUESTION, QUESTION.upper(), QUESTION[:49], QUESTION[9:]]
+    parts += ["Über_7", "über 7", "orphan", "x"]
     texts = [" - ".join(chance.choices(parts, k=n % 5)) for n in range(60)] + ODD_TEXTS
     texts += [prose(1, 100_000) + " " + QUESTION, (QUESTION + " x ") * 5_000]
     docs = with_clashes(documents(spark, enumerate(texts)))
@@ -45,11 +46,12 @@ def test_documents_or_spans_are_removed(spark):
     dirty = f"(Intro: {QUESTION} Éclair, ÜBER 7 and Über 7"
     rows = [(1, dirty), (1, dirty), (1, "clean"), (2, None), (None, "orphan"), (None, "fine")]
     docs = with_clashes(documents(spark, rows))
-    kept, cut = (remove(docs, benchmark(spark)) for remove in (drop_contaminated, remove_contaminated_spans))
+    kept = drop_contaminated(docs, benchmark(spark))
+    cut = remove_contaminated_spans(docs, benchmark(spark))
     assert kept.columns == cut.columns == docs.columns
     assert sorted(str(row.text) for row in kept.collect()) == ["None", "clean", "fine"]
-    left = "(Intro: Éclair, and "
-    assert sorted(str(row.text) for row in cut.collect()) == ["", left, left, "None", "clean", "fine"]
+    left = ["", *["(Intro: Éclair, and "] * 2, "None", "clean", "fine"]
+    assert sorted(str(row.text) for row in cut.collect()) == left
 
 
 def test_either_table_may_be_empty(spark):

@@ -58,5 +58,5 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
 def test_an_empty_table(spark, model):
     empty = documents(spark, [], "lang")
     assert identify_languages(empty, model).count() == 0
-    untrained = train_language_model(empty)
-    assert identify_languages(documents(spark, [(1, "words")]), untrained).first().lang_pred == "und"
+    untrained = identify_languages(documents(spark, [(1, "words")]), train_language_model(empty))
+    assert untrained.first().lang_pred == "und"

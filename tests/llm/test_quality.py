@@ -65,8 +65,9 @@ def test_the_classifier_drops_held_out_junk_only(corpus, labels):
 
 def test_the_classifier_scores_odd_rows_and_whole_texts(spark, corpus, labels):
     long = prose(1, 100_000)
-    rows = [*enumerate(ODD_TEXTS), (20, long), (21, long[:5_000] + " " + junk(0, 100_000)), (None, "x")]
-    scores = by_id(score_quality(documents(spark, rows * 2), train_quality_classifier(corpus, labels)))
+    ends_badly = long[:5_000] + " " + junk(0, 100_000)
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (20, long), (21, ends_badly), (None, "x")] * 2)
+    scores = by_id(score_quality(docs, train_quality_classifier(corpus, labels)))
     assert all(0 <= row.score <= 1 for row in scores.values())
     assert scores[0].score == scores[1].score
     assert scores[20].score > 0.5 > scores[21].score
@@ -108,12 +109,14 @@ def test_rules_keep_held_out_prose_and_fail_odd_rows(spark, corpus, labels):
 
     at_limit = "a b c d e 1 a b c d e " + " ".join(map(str, range(100, 139)))
     texts = [*ODD_TEXTS[:4], "w " * 9, at_limit[:-4], at_limit, prose(2, 100_000)]
-    odd = by_id(apply_quality_rules(documents(spark, [*enumerate(texts), (None, None)] * 2), forest))
+    docs = documents(spark, [*enumerate(texts), (None, None)] * 2)
+    odd = by_id(apply_quality_rules(docs, forest))
     assert [odd[n].base_failed for n in range(len(texts))] == [True] * 6 + [False] * 2
     assert not any(row.kept for row in odd.values() if row.base_failed)
     assert odd[7].n_words == 100_000
 
 
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
-    first, second = (bounded_sample(spark.range(0, 9_000, 1, n), "id", 100).collect() for n in (1, 5))
+    tables = [spark.range(9_000, numPartitions=n) for n in (1, 5)]
+    first, second = (bounded_sample(rows, "id", 100).collect() for rows in tables)
     assert first == second and 70 < len(first) <= 100

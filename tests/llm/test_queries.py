@@ -59,8 +59,8 @@ def write_corpus(folder, texts: dict, items: list) -> str:
     lengths = pa.array([text and len(text) or 0 for text in texts.values()], pa.int64())
     quality = pa.array([int(n % 5 > 0) if n < 200 else None for n in texts], pa.int32())
     tables = {
-        "documents": {"doc_id": ids, "text": text, "lang": lang, "source": absent, "n_chars": lengths}
-        | dict.fromkeys(CLASHING, absent),
+        "documents": {"doc_id": ids, "text": text, "lang": lang, "n_chars": lengths}
+        | dict.fromkeys(["source", *CLASHING], absent),
         "labels": {"doc_id": ids, "quality": quality},
         "benchmark": {"item_id": ids[: len(items)], "text": pa.array(items, pa.string())},
     }
@@ -131,7 +131,8 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
         tested = [known for known in truth if rows[known["doc_id"]].held_out]
         return sum(rows[known["doc_id"]][guess] == known[column] for known in tested) / len(tested)
 
-    scores, languages = queries.quality_scores(spark, folder), queries.document_languages(spark, folder)
+    scores = queries.quality_scores(spark, folder)
+    languages = queries.document_languages(spark, folder)
     assert accuracy(scores, "labels", "quality", "predicted", 3, 1) > 0.97
     assert accuracy(languages, "documents", "lang", "lang_pred", 4, 2) > 0.98
 
@@ -148,7 +149,8 @@ def test_each_stage_removes_its_own_faults(spark, tmp_path):
         left = set(rows)
     assert gone == [set(range(0, 200, 5)), {300, 302, 306}, {303}, set()]
     redacted = TEXTS | {304: WITH_SECRET.replace("k3j4h5g6f7", "<SECRET>")}
-    assert all((r.text, r.n_chars) == (redacted[n], len(redacted[n] or "")) for n, r in rows.items())
+    for n, row in rows.items():
+        assert (row.text, row.n_chars) == (redacted[n], len(redacted[n] or ""))
     assert set(by_id(corpus_pipeline.pack(spark, docs, folder))) == left
 
 
@@ -157,5 +159,13 @@ def test_the_pipeline_takes_odd_repeated_and_empty_tables(spark, tmp_path, empty
     table = pq.read_table(f"{folder}/documents.parquet")
     pq.write_table(pa.concat_tables([table, table]), f"{folder}/documents.parquet")
     kept = sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect())
-    assert kept == sorted([400, 403, 404, 405, 406] * 2)
+    assert kept == [400, 403, 404, 405, 406]
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0
+
+
+def test_the_command_writes_full_sequences(spark, tmp_path):
+    folder = write_corpus(tmp_path, {n: prose(n, 700) for n in (201, 202, 203)}, [])
+    corpus_pipeline.main([folder, str(tmp_path / "sequences")])
+    sequences = pq.read_table(tmp_path / "sequences").to_pylist()
+    assert {n for row in sequences for n in row["doc_ids"]} == {201, 202, 203}
+    assert {len(row["ids"]) for row in sequences} == {4 * queries.SEQUENCE_TOKENS}

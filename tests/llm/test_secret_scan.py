@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import string
 
@@ -26,7 +27,8 @@ OPAQUE = "qZ8vK2xW9jB4mT7yR1cL5nF3hG6d"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_markov_model(labelled_tokens(documents(spark, [(n, prose(n, 200)) for n in range(20)])))
+    docs = documents(spark, [(n, prose(n, 200)) for n in range(20)])
+    return train_markov_model(labelled_tokens(docs))
 
 
 def found(row, keep=lambda kind: kind != RANDOM) -> list[tuple]:
@@ -40,7 +42,8 @@ def test_rules_match_a_plain_search(spark, model):
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(150)] + ODD_TEXTS
     texts += [f"token={ACCESS}", f"secret: '{HEX}'", "token=token: abcdefghij"]
     result = by_id(find_secrets(documents(spark, enumerate(texts)), model))
-    assert [found(result[n]) for n in range(len(texts))] == list(map(brute_force.rule_secrets, texts))
+    for n, text in enumerate(texts):
+        assert found(result[n]) == brute_force.rule_secrets(text)
     assert found(result[len(texts) - 3]) == [("assign", 6, 26), ("access", 6, 26)]
 
 
@@ -66,8 +69,8 @@ def test_models_tell_unseen_random_strings_from_identifiers(spark, model):
 def test_the_score_is_the_log_ratio_of_the_counted_transitions(spark):
     samples = [("ab", True), ("ab", True), ("aa", False), ("é", True), (None, True), ("ab", None)]
     model = train_markov_model(spark.createDataFrame(samples, "token string, is_random boolean"), 1)
-    score = spark.range(1).select(model.score(F.lit("ab")), F.log(F.lit((3 / 68) / (1 / 67)))).first()
-    assert score[0] == pytest.approx(score[1], abs=1e-4)
+    [score] = spark.range(1).select(model.score(F.lit("ab"))).first()
+    assert score == pytest.approx(math.log((3 / 68) / (1 / 67)), abs=1e-4)
 
 
 def test_redaction_replaces_each_run_and_keeps_the_rest(spark, model):

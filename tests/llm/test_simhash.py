@@ -29,7 +29,7 @@ def drifting(count: int, seed: int, bits=range(64)) -> list[int]:
     return sorted(set(values))
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "Two WORDS", "a b c d", prose(1, 40_000)], ids=len)
+@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "A B", "a b c d", prose(1, 40_000)], ids=len)
 def test_fingerprint(text):
     assert fingerprint(text.encode(), 3) % (1 << 64) == brute_force.simhash(text)
 
@@ -39,8 +39,8 @@ def test_the_trie_join_finds_each_near_pair_once(distance):
     values = drifting(400, distance)
     chunks = near_pairs(np.array(values, np.uint64), np.array([0]), distance)
     pairs = sorted(tuple(sorted(pair)) for chunk in chunks for pair in zip(*chunk))
-    everything = combinations(range(len(values)), 2)
-    assert pairs == [(a, b) for a, b in everything if (values[a] ^ values[b]).bit_count() <= distance]
+    every = combinations(range(len(values)), 2)
+    assert pairs == [(a, b) for a, b in every if (values[a] ^ values[b]).bit_count() <= distance]
 
 
 @pytest.mark.parametrize("distance, max_trie", [(2, 50_000), (2, 40), (3, 50_000)])
@@ -51,7 +51,8 @@ def test_groups_are_the_components_however_tries_are_split(spark, distance, max_
     signed = [(n, value - (value >> 63 << 64)) for n, value in prints.items()]
     stored = spark.createDataFrame(signed, "doc_id long, fingerprint long")
     result = by_id(group_fingerprints(stored, distance, max_trie))
-    assert {n: row.component_id for n, row in result.items()} == brute_force.components(prints, distance)
+    expected = brute_force.components(prints, distance)
+    assert {n: row.component_id for n, row in result.items()} == expected
 
 
 def test_one_document_of_each_group_stays(spark, as_if_large):
@@ -61,7 +62,7 @@ def test_one_document_of_each_group_stays(spark, as_if_large):
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 5, 6, 6, None]
+    assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 5, 6, None]
 
 
 def test_an_empty_table(spark):

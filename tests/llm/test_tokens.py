@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 from tillbook.llm.packing import assemble_sequences, best_fit_decreasing, cut_pieces, pack_pieces
 from tillbook.llm.token_files import TokenLayout, read_token_files, write_token_files
 from tillbook.llm.tokens import Vocabulary, encode
@@ -31,18 +31,18 @@ def expected_ids(vocabulary, texts=TEXTS) -> list[list[int]]:
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [END] for text in texts]
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_ids_are_those_of_the_whole_text(spark, name, by_word):
-    vocabulary = Vocabulary.load(name, by_word=by_word)
+    vocabulary = Vocabulary.load(f"{name}.json", by_word=by_word)
     result = by_id(encode(with_clashes(documents(spark, enumerate(TEXTS))), vocabulary, END))
     assert [result[n].ids for n in range(len(TEXTS))] == expected_ids(vocabulary)
 
 
 def test_encoding_by_word_changes_no_id(spark, vocabulary):
-    parts = [*map(chr, range(0x2FF)), *"aaaeeeETH'''...,,!!   ", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    parts += ["\u0301", "\u2028", "\u3000", "Σ", "語", "😀", "\u1100", "\u1161"]
-    chance = random.Random(1)
-    texts = ["".join(chance.choices(parts[-chance.choice([35, 999]) :], k=9)) for _ in range(20_000)]
+    tricky = [*"aaaeeeETH'''...,,!!   İΣ語😀\u0301\u2028\u3000\u1100\u1161", "'s", "'ll"]
+    tricky += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    alphabets, chance = [tricky, [*tricky, *map(chr, range(0x2FF))]], random.Random(1)
+    texts = ["".join(chance.choices(alphabets[n % 2], k=9)) for n in range(20_000)]
     result = by_id(encode(documents(spark, enumerate(texts)), vocabulary, END))
     assert [result[n].ids for n in range(len(texts))] == expected_ids(vocabulary, texts)
 
@@ -85,8 +85,8 @@ def test_places_are_gapless_whatever_the_partitioning_and_other_columns(spark):
     pieces = spark.range(300).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 7 * 4 AS length")
     crowded = with_clashes(pieces).drop("piece", "length").join(pieces, "doc_id").repartition(5)
     places = [
-        sorted(pack_pieces(rows, 32, 100).select("sequence_id", "offset", "length", "doc_id").collect())
-        for rows in (pieces, crowded)
+        sorted(packed.select("sequence_id", "offset", "length", "doc_id").collect())
+        for packed in (pack_pieces(pieces, 32, 100), pack_pieces(crowded, 32, 100))
     ]
     assert places[0] == places[1]
     filled = defaultdict(int)
@@ -109,14 +109,15 @@ def test_token_files_round_trip_in_id_order(spark, vocabulary, tmp_path, encodin
     ids = expected_ids(vocabulary, [text for _, text in rows])
     starts = accumulate(map(len, ids), initial=0)
     expected = [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]
-    assert list(map(tuple, read_token_files(spark, str(tmp_path)).orderBy("start").collect())) == expected
+    assert rows_of(read_token_files(spark, str(tmp_path)).orderBy("start")) == expected
 
     files = [pq.ParquetFile(file) for file in sorted((tmp_path / "tokens").glob("*.parquet"))]
     assert [n for file in files for n in file.read()["doc_id"].to_pylist()] == [n for n, _ in rows]
     groups = [file.metadata.row_group(n) for file in files for n in range(file.num_row_groups)]
     assert len(groups) > len(files)
     assert any(stored_as in group.column(3).encodings for group in groups)
-    assert all(group.column(0).has_column_index and group.column(3).has_offset_index for group in groups)
+    assert all(group.column(0).has_column_index for group in groups)
+    assert all(group.column(3).has_offset_index for group in groups)
 
 
 def test_lengths_are_read_without_tokens_and_an_empty_store_is_empty(spark, vocabulary, tmp_path):

@@ -42,10 +42,11 @@ class Pieces:
     def windows(self) -> Pieces:
         """Each window as a piece of its own."""
         at = ranges(self.at, self.count)
-        repeat = self.count
-        start = at + np.repeat(self.start - self.at, repeat)
-        ones = np.ones(len(at), np.int64)
-        return Pieces(np.repeat(self.doc_id, repeat), start, ones, at, np.repeat(self.anchor, repeat))
+        doc_id, shift, anchor = (
+            np.repeat(values, self.count)
+            for values in (self.doc_id, self.start - self.at, self.anchor)
+        )
+        return Pieces(doc_id, at + shift, np.ones(len(at), np.int64), at, anchor)
 
     def joined(self) -> Pieces:
         """Join each piece to the one before, if it continues that and has its anchor."""

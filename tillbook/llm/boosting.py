@@ -84,7 +84,8 @@ def fit_forest(
             bounds = {1: [(low, middle), (middle, high)], -1: [(middle, high), (low, middle)]}
             left, right = bounds.get(directions[feature], [(low, high)] * 2)
             goes_right = binned[rows, feature] > cut
-            nodes += [(2 * node, rows[~goes_right], *left), (2 * node + 1, rows[goes_right], *right)]
+            nodes.append((2 * node, rows[~goes_right], *left))
+            nodes.append((2 * node + 1, rows[goes_right], *right))
     return forest
 
 

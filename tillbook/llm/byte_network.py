@@ -58,7 +58,8 @@ class ByteNetwork:
         inputs = self.embedding[under_peak].reshape(*peak.shape, -1)
         d_filters = np.einsum("bfi,bf->if", inputs, d_hidden)
         d_inputs = (d_hidden[:, :, None] * self.filters.T).reshape(-1, self.embedding.shape[1])
-        d_embedding = np.column_stack([np.bincount(under_peak.ravel(), d, PAD + 1) for d in d_inputs.T])
+        sums_by_byte = [np.bincount(under_peak.ravel(), column, PAD + 1) for column in d_inputs.T]
+        d_embedding = np.column_stack(sums_by_byte)
         d_output = hidden.T @ d_logits
         return [d_embedding, d_filters, d_hidden.sum(axis=0), d_output, d_logits.sum(axis=0)]
 

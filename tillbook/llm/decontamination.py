@@ -22,6 +22,7 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
 _CASED_WORD_START = f"(?=[A-Z]|[^{_SEPARATORS}])(?<![A-Z]|[^{_SEPARATORS}])"
 
+MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 16
 
 
@@ -54,7 +55,10 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_broadcast_bytes: int = 64 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_words`, the `spans` of hit words, `n_hit` and the sorted `items`.
 
@@ -96,61 +100,62 @@ def _with_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame
 
 
 def _contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_bytes: int = 64 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     windows = materialize(benchmark_windows(benchmark, window))
     entries = F.concat("words", "items")
     size = F.octet_length(F.array_join(entries, "")) + _BYTES_PER_ENTRY * (F.size(entries) + 4)
     total, lengths = windows.select(F.sum(size), F.collect_set(F.size("words"))).first()
-    slices = max(1, math.ceil((total or 0) / max_broadcast_bytes))
+    slices, lengths = max(1, math.ceil((total or 0) / max_broadcast_bytes)), lengths or [window]
 
-    def window_hash(words: Column, start: Column, length: int) -> Column:
-        return F.xxhash64(F.lit(length), *(F.get(words, start + n) for n in range(length)))
+    own_hash = F.map_from_arrays(F.lit(lengths), _window_hashes(F.lit(0), lengths))[F.size("words")]
+    table = windows.select(own_hash.alias("hash"), F.col("words").alias("window"), "items")
+    probes = _probes(docs, lengths)
+    hits = [_hits(probes, table.where(F.pmod("hash", F.lit(slices)) == n)) for n in range(slices)]
 
-    def hashes(start: Column) -> list[Column]:
-        return [window_hash(F.col("words"), start, length) for length in lengths or [window]]
-
-    own_hash = F.lit(lengths or [window]), F.array(*hashes(F.lit(0)))
-    table = windows.select(
-        F.map_from_arrays(*own_hash)[F.size("words")].alias("hash"),
-        F.col("words").alias("window"),
-        "items",
+    items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))))
+    n_hit = covered(F.col("spans")).alias("n_hit")
+    return (
+        reduce(DataFrame.union, hits)
+        .groupBy("doc_id", "text_hash", "n_words")
+        .agg(merge_spans(F.collect_list("span")).alias("spans"), items.alias("items"))
+        .select("doc_id", "text_hash", "n_words", "spans", n_hit, "items")
     )
 
-    # Outer generators keep wordless texts, and keep Spark from splitting each text a second time.
-    start = F.coalesce("start", F.lit(0))
-    probes = (
-        docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            normalised_words(F.col("text")).alias("words"),
-        )
+
+def _window_hashes(start: Column, lengths: list[int]) -> Column:
+    """For each length, a hash of that many `words` from the start."""
+    words = [F.get("words", start + n) for n in range(max(lengths))]
+    return F.array(*(F.xxhash64(F.lit(length), *words[:length]) for length in lengths))
+
+
+def _probes(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """A row per word and window length. All share their text's array, which is not copied."""
+    words = normalised_words(F.col("text")).alias("words")
+    return (
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words)
+        # An outer generator keeps wordless texts, and keeps Spark from splitting each text twice.
         .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .select("doc_id", "text_hash", "words", start.alias("start"), F.explode(F.array(*hashes(start))).alias("probe"))
-    )
-    verified = (F.col("probe") == F.col("hash")) & (
-        F.slice("words", F.col("start") + 1, F.size("window")) == F.col("window")
+        .withColumn("start", F.coalesce("start", F.lit(0)))
+        .withColumn("probe", F.explode(_window_hashes(F.col("start"), lengths)))
     )
-    is_hit = F.col("window").isNotNull()
-
-    def hits(number: int) -> DataFrame:
-        part = F.broadcast(table.where(F.pmod("hash", F.lit(slices)) == number))
-        return (
-            probes.join(part, verified, "left")
-            .where(is_hit | (F.col("start") == 0))
-            .select(
-                "doc_id",
-                "text_hash",
-                F.size("words").cast("long").alias("n_words"),
-                F.when(is_hit, span(F.col("start"), F.col("start") + F.size("window"))).alias("span"),
-                "items",
-            )
-        )
 
-    items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))))
+
+def _hits(probes: DataFrame, table: DataFrame) -> DataFrame:
+    """The verified hits, and the first probe of every text so that none goes unreported."""
+    start, length, is_hit = F.col("start"), F.size("window"), F.col("window").isNotNull()
+    same_words = F.slice("words", start + 1, length) == F.col("window")
     return (
-        reduce(DataFrame.union, map(hits, range(slices)))
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(merge_spans(F.collect_list("span")).alias("spans"), items.alias("items"))
-        .select("doc_id", "text_hash", "n_words", "spans", covered(F.col("spans")).alias("n_hit"), "items")
+        probes.join(F.broadcast(table), (F.col("probe") == F.col("hash")) & same_words, "left")
+        .where(is_hit | (start == 0))
+        .select(
+            "doc_id",
+            "text_hash",
+            F.size("words").cast("long").alias("n_words"),
+            F.when(is_hit, span(start, start + length)).alias("span"),
+            "items",
+        )
     )

@@ -70,9 +70,10 @@ def train_language_model(
     priority = uniform(F.lit("sample"), "doc_id") * size
     slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     start = (uniform(F.lit("excerpt"), "doc_id") * slack).cast("int") + 1
+    excerpt = F.substring("text", start, excerpt_chars)
     sample = (
         labelled.where(priority < max_rows / len(sizes))
-        .select(priority.alias("priority"), "lang", F.substring("text", start, excerpt_chars).alias("text"))
+        .select(priority.alias("priority"), "lang", excerpt.alias("text"))
         .orderBy("priority", "lang", "text")
         .limit(max_rows)
         .collect()

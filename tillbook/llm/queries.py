@@ -66,7 +66,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(secrets, lambda hit: hit.kind == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(secrets, lambda hit: hit.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     return find_secrets(docs, train_markov_model(labelled_tokens(docs))).select(
         "doc_id",
@@ -111,14 +112,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+    pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Each piece's range in its document, the checksum of its ids, and its place in a sequence."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with its `ids` and their checksum."""
     encoded = encode(docs, _vocabulary(), PACKING_END_ID, packed=True)
-    pieces = cut_pieces(encoded, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return cut_pieces(encoded, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +152,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     forest = train_quality_rules(docs, _quality_labels(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return apply_quality_rules(docs, forest).select("doc_id", *counts, "base_failed", "kept", "score")
+    verdicts = apply_quality_rules(docs, forest)
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,7 +194,8 @@ def redact_secrets(docs: DataFrame, model: MarkovModel, marker: str = "<SECRET>"
         return F.array_join(F.transform(gaps(spans, F.length("text")), piece), marker)
 
     text = F.when(F.size(secrets) > 0, bind(F.encode("text", "UTF-32"), without_spans))
-    return found.select(row.withField("text", F.coalesce(text, "text")).alias("row")).select("row.*")
+    redacted = row.withField("text", F.coalesce(text, "text"))
+    return found.select(redacted.alias("row")).select("row.*")
 
 
 def _transitions(token: Column) -> Column:

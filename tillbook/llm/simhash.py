@@ -16,7 +16,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.bit_trie import spanning_links
@@ -88,14 +88,21 @@ def group_fingerprints(prints: DataFrame, max_distance: int, max_trie: int) -> D
     return grouped.select("doc_id", "fingerprint", component)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows without an id stay, and so do all repeated rows of a kept id.
+    Rows that share an id are one document, of which one row stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    has_id = F.col("doc_id").isNotNull()
+    # Spark drops repeated rows before the shuffle too, and the join then needs none of its own.
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    rows = docs.where(has_id).select("doc_id", F.struct("*").alias("row")).withColumn("copy", copy)
+    kept = rows.where(F.col("copy") == 1).join(later, "doc_id", "left_anti")
+    return kept.select("row.*").union(docs.where(~has_id))
 
 
 def _subtries(nodes: DataFrame, max_distance: int, max_trie: int) -> DataFrame:
@@ -107,9 +114,8 @@ def _subtries(nodes: DataFrame, max_distance: int, max_trie: int) -> DataFrame:
         choices = F.create_map(
             *(part for mask in masks for part in (_long(mask), F.array(*map(_long, finer[mask]))))
         )
-        pending = pending.withColumn("mask", F.explode(choices[F.col("mask")])).select(
-            "fingerprint", "node", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("prefix")
-        )
+        pending = pending.withColumn("mask", F.explode(choices[F.col("mask")]))
+        pending = pending.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
         # Splitting needs a bit for each block, and fewer free bits hold few fingerprints anyway.
         divisible = 64 - F.bit_count("mask") >= max_distance + 2
         sizes = pending.where(divisible).groupBy("mask", "prefix").count()

@@ -16,7 +16,8 @@ WITH texts AS (
     FROM split WHERE NOT is_document AND len(words) > 0
 ), probes AS (
     SELECT doc_id, size, unnest(range(1, len(words) + 1)) AS start,
-           unnest(list_transform(range(1, len(words) + 1), lambda i: words[i:i + size - 1])) AS passage
+           unnest(list_transform(range(1, len(words) + 1), lambda i: words[i:i + size - 1]))
+               AS passage
     FROM split, (SELECT DISTINCT len(passage) AS size FROM windows) WHERE is_document
 ), hits AS (
     SELECT doc_id, item, unnest(range(start, start + len(passage))) AS word

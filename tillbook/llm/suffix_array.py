@@ -22,15 +22,9 @@ WORD = 8
 MIN_DEPTH = PERIOD - 1 + WORD
 
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
-_SHIFT = np.array(
-    [
-        [
-            next(s for s in range(PERIOD) if (a + s) % PERIOD in COVER and (b + s) % PERIOD in COVER)
-            for b in range(PERIOD)
-        ]
-        for a in range(PERIOD)
-    ]
-)
+# Whether a remainder reaches the sample by a shift, and the first shift by which two both do.
+_REACHES = _IN_COVER[np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD]
+_SHIFT = (_REACHES[:, None] & _REACHES[None, :]).argmax(axis=2)
 
 
 def words_at(data: np.ndarray) -> np.ndarray:

@@ -92,7 +92,9 @@ def features(stats: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def training_stats(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def training_stats(
+    docs: DataFrame, labels: DataFrame, max_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The statistics and labels of a bounded sample, in a fixed order. Tasks do the counting."""
     ship_library(docs.sparkSession)
 

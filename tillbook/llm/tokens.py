@@ -56,7 +56,7 @@ class Vocabulary:
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, packed: bool = False
 ) -> DataFrame:
-    """Each row's `doc_id`, `n_tokens` and `ids`: the whole text without special tokens, then the end.
+    """Each row's `doc_id`, `n_tokens` and `ids`: its whole text, and then the end id.
 
     `ids` is a list, or with `packed` the little-endian unsigned 32-bit form that trainers map into
     memory. A null or empty text is the end id alone. Rows keep their order and their partition, and

@@ -35,7 +35,7 @@ def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where each part starts if parts of these sizes follow one another, and where the last ends."""
+    """Where each of consecutive parts of these sizes starts, and where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
