@@ -4,19 +4,27 @@ Junk goes first, so that no good document is dropped as the copy of a bad one. B
 are looked for before secrets are redacted, while the texts are still as they were written. Each
 stage's result is written to the shared folder and read back as the next one's input, so a lost
 executor costs part of one stage.
+
+Every stage takes empty tables and texts of any length. Repeated rows get equal verdicts until
+deduplication leaves one of them, and columns that a stage does not read may hold nulls.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.job_log import logged
 from tillbook.llm import queries
 from tillbook.llm.decontamination import drop_contaminated
+from tillbook.llm.packing import assemble_sequences, pack_pieces
 from tillbook.llm.quality_classifier import drop_low_quality
 from tillbook.llm.secret_scan import labelled_tokens, redact_secrets, train_markov_model
 from tillbook.llm.simhash import drop_near_duplicates
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Passes, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +33,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Null and blank texts form one group."""
+    """Keep one row of the smallest id in each group of near copies. Wordless texts are a group."""
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -38,14 +46,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a marker and adjust `n_chars`. Every row stays, and nulls stay null."""
     model = train_markov_model(labelled_tokens(docs))
-    besides_text = docs.withColumn("n_chars", F.col("n_chars") - F.coalesce(F.length("text"), F.lit(0)))
-    redacted = redact_secrets(besides_text, model)
-    return redacted.withColumn("n_chars", F.col("n_chars") + F.coalesce(F.length("text"), F.lit(0)))
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A null or empty text is the end id alone."""
-    return queries.packing_plan(docs)
+    """Give every piece of every row its ids and its place. A null text is the end id alone."""
+    return pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -60,6 +68,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Extra columns pass through all but the last."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    results = Passes()
+    for name, stage in STAGES:
+        with logged(name), scratch_scope():
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("input", help="folder of documents, labels and benchmark Parquet tables")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    pieces = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.input)
+    sequences = assemble_sequences(pieces, queries.SEQUENCE_TOKENS, queries.PACKING_END_ID)
+    sequences.write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
