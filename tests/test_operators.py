@@ -114,7 +114,7 @@ def test_a_large_dimension_is_copied_for_hot_keys_only(spark):
 def test_a_key_that_multiplies_is_spread_evenly_although_each_side_is_modest(spark):
     def side(name: str):
         key = F.when(F.col("id") % 10 == 0, -1).otherwise(F.col("id"))
-        return spark.range(30_000, numPartitions=4).select(key.alias("key"), F.col("id").alias(name))
+        return spark.range(30_000, numPartitions=4).select(key, "id").toDF("key", name)
 
     with settings(spark, NO_MERGING | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = many_to_many_join(side("a"), side("b"), ["key"])

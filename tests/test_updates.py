@@ -101,7 +101,8 @@ def test_nightly_files_withdraw_what_they_supersede_and_count_once(spark, lake,
         assert_same_rows(marts, [month, ("product", None, None, 2, 1, Decimal("0.51"))])
     assert job.rejections.read().count() == 1 and job.orders.read().count() == 4
 
-    marts = job.load(2, files("item", "2,1,2,1,0.505,again", "2,2,2,1,1,", "1,2,1,1,1,", ",1,1,1,1,"))
+    lines = files("item", "2,1,2,1,0.505,again", "2,2,2,1,1,", "1,2,1,1,1,", ",1,1,1,1,")
+    marts = job.load(2, lines)
     assert_same_rows(marts, [month, ("product", None, None, 2, 2, Decimal("1.51"))])
 
 

@@ -19,7 +19,7 @@ RATE = "decimal(18,8)"
 
 
 def quoted_rates(quotes: DataFrame) -> DataFrame:
-    """The usable rows of `exchange_rates`. A null or non-positive quote leaves the last in force."""
+    """The usable `exchange_rates`. A null or non-positive quote leaves the last one in force."""
     return (
         quotes.where(F.col("rate") > 0)
         .groupBy("country_id", "valid_from")
