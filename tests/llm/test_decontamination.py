@@ -54,6 +54,15 @@ def test_documents_or_spans_are_removed(spark):
     assert sorted(str(row.text) for row in cut.collect()) == left
 
 
+def test_short_items_of_every_length_are_found(spark):
+    items = [(size, prose(size, size)) for size in range(1, 12)]
+    texts = [f"{prose(50, 20_000)} {text} end" for _, text in items[::5]]
+    result = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items)))
+    index = brute_force.benchmark_index(items, 10)
+    for n, text in enumerate(texts):
+        assert result[n]["items"] == brute_force.contamination(text, index)[2] != []
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).count() == 0
     result = find_contamination(documents(spark, [(1, "a b")] * 2), benchmark(spark, []))

@@ -111,7 +111,7 @@ def _contamination(
     total, lengths = windows.select(F.sum(size), F.collect_set(F.size("words"))).first()
     slices, lengths = max(1, math.ceil((total or 0) / max_broadcast_bytes)), lengths or [window]
 
-    own_hash = F.map_from_arrays(F.lit(lengths), _window_hashes(F.lit(0), lengths))[F.size("words")]
+    own_hash = F.aggregate("words", _no_words(), lambda so_far, word: F.xxhash64(so_far, word))
     table = windows.select(own_hash.alias("hash"), F.col("words").alias("window"), "items")
     probes = _probes(docs, lengths)
     hits = [_hits(probes, table.where(F.pmod("hash", F.lit(slices)) == n)) for n in range(slices)]
@@ -126,22 +126,24 @@ def _contamination(
     )
 
 
-def _window_hashes(start: Column, lengths: list[int]) -> Column:
-    """For each length, a hash of that many `words` from the start."""
-    words = [F.get("words", start + n) for n in range(max(lengths))]
-    return F.array(*(F.xxhash64(F.lit(length), *words[:length]) for length in lengths))
+def _no_words() -> Column:
+    """The hash that a window's words extend one by one, so that all lengths share the work."""
+    return F.lit(0).cast("long")
 
 
 def _probes(docs: DataFrame, lengths: list[int]) -> DataFrame:
     """A row per word and window length. All share their text's array, which is not copied."""
     words = normalised_words(F.col("text")).alias("words")
-    return (
+    starts = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words)
         # An outer generator keeps wordless texts, and keeps Spark from splitting each text twice.
         .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .withColumn("start", F.coalesce("start", F.lit(0)))
-        .withColumn("probe", F.explode(_window_hashes(F.col("start"), lengths)))
+        .withColumns({"start": F.coalesce("start", F.lit(0)), "hash_0": _no_words()})
     )
+    for n in range(max(lengths)):
+        longer = F.xxhash64(f"hash_{n}", F.get("words", F.col("start") + n))
+        starts = starts.withColumn(f"hash_{n + 1}", longer)
+    return starts.withColumn("probe", F.explode(F.array(*(f"hash_{n}" for n in lengths))))
 
 
 def _hits(probes: DataFrame, table: DataFrame) -> DataFrame:
