@@ -174,7 +174,24 @@ def test_close_pairs_are_found_exactly_however_often_groups_are_split(table):
         for (block, one), (other_block, other) in combinations(sorted(rows), 2)
         if block == other_block and edit_distance(one, other) <= 2
     ]
-    assert_same_rows(close_pairs(table("block text", rows), ["block"], "text", 2), expected)
+    # Two places hold at most nine combinations of the three letters, so 9 lists every pair.
+    assert_same_rows(close_pairs(table("block text", rows), ["block"], "text", 9), expected)
+
+    def groups(pairs) -> dict:
+        return smallest_connected(((block, one), (block, other)) for block, one, other in pairs)
+
+    spanning = rows_of(close_pairs(table("block text", rows), ["block"], "text", 2))
+    assert set(spanning) <= set(expected) and groups(spanning) == groups(expected)
+
+
+def test_texts_that_are_all_close_get_few_pairs_that_connect_the_same_texts(table):
+    chance, letters = random.Random(1), [chr(0x4E00 + n) for n in range(40)]
+    texts = {"r" + "".join(chance.choices(letters, k=size)) for size in [2] * 300 + [3, 4] * 30}
+    pairs = close_pairs(table("block text", [(0, text) for text in texts]), ["block"], "text", 8)
+    found = set(rows_of(pairs.drop("block")))
+    every = {pair for pair in combinations(sorted(texts), 2) if edit_distance(*pair) <= 2}
+    assert found <= every and len(found) < len(every) / 5
+    assert smallest_connected(found) == smallest_connected(every)
 
 
 def test_components_follow_long_chains_and_large_stars(table, as_if_large):

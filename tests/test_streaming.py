@@ -86,7 +86,7 @@ def test_files_land_once_across_a_replayed_batch(spark, lake, tmp_path):
 
 
 def test_headers_and_lines_wait_72_hours_for_each_other(lake, orders, items, sales_tables):
-    job = Consolidation(lake, sales_tables())
+    job = Consolidation(lake, sales_tables().dimensions)
     job.catch_up(
         orders.deliver(order(order_id=1, received_at=hour(0), order_date=date(2015, 1, 1))),
         items.deliver(item(order_id=2, received_at=hour(0))),
@@ -111,7 +111,7 @@ def test_headers_and_lines_wait_72_hours_for_each_other(lake, orders, items, sal
 def test_a_number_that_turns_hot_after_the_start_is_spread(
     spark, lake, orders, items, sales_tables, as_if_large
 ):
-    job = Consolidation(lake, sales_tables())
+    job = Consolidation(lake, sales_tables().dimensions)
     job.catch_up(orders.deliver(order()), items.deliver(item()))
     many_tasks = {
         "spark.sql.shuffle.partitions": "8",

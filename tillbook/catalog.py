@@ -34,7 +34,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 STREAMS: dict[str, Callable[[Lake, SalesTables], StreamJob]] = {
-    "consolidation": Consolidation,
+    "consolidation": lambda lake, stored: Consolidation(lake, stored.dimensions),
     "product_mart": ProductMart,
     "resend_filter": lambda lake, _: ResendFilter(lake),
     "order_upsert": lambda lake, _: OrderUpsert(lake),

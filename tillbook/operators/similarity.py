@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def close_pairs(
 
     An edit inserts, deletes or replaces a code point. The rows must be distinct and non-null.
     Each pair is listed once, with `first < second`. An entry is compared with `max_anchors`
-    others at most; larger groups are split further, so the value affects speed only.
+    others at most, and larger groups are split further. Where more texts than that differ in two
+    places only, and so are all close, just enough pairs are listed to connect the same texts.
     """
     entries = rows.select(
         F.struct(*block_by).alias("block"),
@@ -44,23 +46,24 @@ def close_pairs(
     split = _split_by_length
     while True:
         entries = passes.store(_mark_crowded(entries, max_anchors))
-        found.append(materialize(_compare(entries.where(~F.col("crowded")))))
-        crowded = entries.where("crowded")
+        # Below three characters there is no third to cut.
+        is_crowded, is_divisible = F.col("crowded"), F.coalesce(F.col("length") >= 3, F.lit(True))
+        cliques = _with_few_anchors(entries.where(is_crowded & ~is_divisible))
+        found.append(materialize(_compare(entries.where(~is_crowded)).union(_compare(cliques))))
+        crowded = entries.where(is_crowded & is_divisible)
         if crowded.isEmpty():
             return reduce(DataFrame.unionAll, found).distinct().select("block.*", "first", "second")
         entries, split = passes.store(split(crowded)), _split_by_third
 
 
 def _mark_crowded(entries: DataFrame, max_anchors: int) -> DataFrame:
-    """Drop the groups that cannot hold a pair and flag those that need another split."""
+    """Drop the groups that cannot hold a pair and flag those with too many anchors."""
     anchors = F.count_if("anchor")
-    # Below three characters there is no third to cut, and the alphabet limits the anchors.
-    divisible = F.coalesce(F.min("length") >= 3, F.lit(True))
     groups = (
         entries.groupBy("group")
         .agg(
             ((anchors > 0) & (F.count("*") > 1)).alias("useful"),
-            ((anchors > max_anchors) & divisible).alias("crowded"),
+            (anchors > max_anchors).alias("crowded"),
         )
         .where("useful")
         .drop("useful")
@@ -79,6 +82,28 @@ def _compare(entries: DataFrame) -> DataFrame:
     )
 
 
+def _with_few_anchors(entries: DataFrame) -> DataFrame:
+    """Regroup entries whose anchors have two characters left, with one anchor per new group.
+
+    A text is close to an anchor by matching both of those characters, one or none. Any anchor that
+    has the matched ones is then just as close, so the smallest stands for them all.
+    """
+    letters = [F.substr("rest", F.lit(place + 1), F.lit(1)) for place in range(2 + MAX_EDITS)]
+
+    def groups(firsts: list[Column], seconds: list[Column]) -> Column:
+        pairs = product([F.lit(""), *firsts], [F.lit(""), *seconds])
+        return F.explode(F.array_distinct(F.array(*(F.xxhash64("group", *pair) for pair in pairs))))
+
+    anchors = (
+        entries.where("anchor")
+        .select("block", "text", groups(letters[:1], letters[1:2]).alias("group"))
+        .groupBy("block", "group")
+        .agg(F.min("text").alias("text"), F.lit(True).alias("anchor"))
+    )
+    others = entries.select("block", "text", groups(letters, letters[1:]).alias("group"))
+    return anchors.unionByName(others.withColumn("anchor", F.lit(False)))
+
+
 def _split_by_length(entries: DataFrame) -> DataFrame:
     """Enter each text under its own length and under those of its possible shorter partners."""
     own = F.length("rest")

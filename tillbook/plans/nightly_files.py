@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.money import cents, money_sum_or_zero
 from tillbook.functions.orders import COMPLETED
-from tillbook.job_log import log, logged
+from tillbook.job_log import logged
+from tillbook.operators.skew import lookup_join
 from tillbook.plans.incremental import rows_numbered_like
-from tillbook.sales.orders import current_orders, status_counts, with_status
+from tillbook.sales.orders import current_orders, log_status_counts, with_status
 from tillbook.sources import drops
 from tillbook.sources.lake import GOLD, QUARANTINE, SILVER, Lake
 from tillbook.sources.scratch import materialize, scratch_scope
@@ -69,11 +70,7 @@ class NightlyFiles:
             judged = materialize(drops.judged_lines(files))
             orders = drops.accepted_records(judged, drops.ORDER).select(schemas.ORDERS.columns)
             items = drops.accepted_records(judged, drops.ITEM).select(schemas.ITEMS.columns)
-            log.info(
-                "%(orders)d orders: %(completed)d completed, %(pending)d pending, "
-                "%(cancelled)d cancelled",
-                status_counts(orders).first().asDict(),
-            )
+            log_status_counts(orders)
             self.rejections.append(run_no, drops.rejections(judged))
             self._advance(run_no, orders, items)
         return self.read(as_of=run_no)
@@ -121,7 +118,9 @@ def _contributions(orders: DataFrame, items: DataFrame, sign: int) -> dict[str,
     """By mart, a row for each order or line that counts; negative rows withdraw them."""
     latest = current_orders(orders, ["order_date", "order_total", "status"])
     completed = with_status(latest, COMPLETED)
-    lines = items.select(*_LINE).distinct().join(completed, "order_id", "left_semi")
+    numbers = completed.select("order_id").distinct()
+    distinct = items.select(*_LINE).distinct()
+    lines = lookup_join(distinct, numbers, ["order_id"], "left_semi", keyed_like=items)
     sales = F.lit(sign).alias("sales")
     month = F.trunc("order_date", "month").alias("order_month")
     return {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money_sum
 from tillbook.functions.orders import COMPLETED, count_by_status, has_status
 from tillbook.functions.text import clean_address, is_filled
+from tillbook.job_log import log
 from tillbook.operators.latest import latest_received
 
 ORDER_KEY = ("order_id", "branch_id")
@@ -29,6 +30,16 @@ def status_counts(orders: DataFrame) -> DataFrame:
     return orders.agg(*count_by_status())
 
 
+def log_status_counts(orders: DataFrame) -> dict[str, int]:
+    """Write the `status_counts` of a run's headers to the job log, and return them."""
+    counts = status_counts(orders).first().asDict()
+    log.info(
+        "%(orders)d orders: %(completed)d completed, %(pending)d pending, %(cancelled)d cancelled",
+        counts,
+    )
+    return counts
+
+
 def with_status(rows: DataFrame, status: str) -> DataFrame:
     """Keep the rows of exactly this status."""
     return rows.where(has_status(status))

@@ -232,9 +232,9 @@ def by_order_number(width: int) -> dict:
     return {"shard": shard, "sort_by": ["order_id"]}
 
 
-def arrival_day_shard() -> str:
-    """Shard by the day of arrival."""
-    return "unix_date(CAST(received_at AS DATE))"
+def arrival_week_shard() -> str:
+    """Shard by the week of arrival."""
+    return "unix_date(CAST(received_at AS DATE)) DIV 7"
 
 
 def month_shard(day: str) -> str:

@@ -18,7 +18,7 @@ from tillbook.operators.skew import many_to_many_join
 from tillbook.sales.consolidate import wide_columns, with_geography, with_product
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 from tillbook.sources.scratch import materialize, scratch_scope
-from tillbook.sources.tables import SalesTables, stack
+from tillbook.sources.tables import Dimensions, stack
 from tillbook.sources.versions import AppendTable
 from tillbook.streaming.job import PROGRESS, StreamJob
 
@@ -28,7 +28,7 @@ class Consolidation(StreamJob):
 
     A row stops waiting once the other stream has moved past its reach. Each stream may be out of
     arrival order by up to `lateness`; a later row may have missed its partners, and goes to the
-    quarantine table `late`. The names come from the `stored` dimensions.
+    quarantine table `late`.
     """
 
     name = "streamed_consolidated_sales"
@@ -37,12 +37,12 @@ class Consolidation(StreamJob):
     def __init__(
         self,
         lake: Lake,
-        stored: SalesTables,
+        dimensions: Dimensions,
         wait_hours: int = 72,
         lateness: timedelta = timedelta(hours=1),
     ):
         super().__init__(lake)
-        self.dimensions = stored.dimensions
+        self.dimensions = dimensions
         self.wait = timedelta(hours=wait_hours)
         self.lateness = lateness
         self.table = AppendTable(lake, SILVER, self.name)

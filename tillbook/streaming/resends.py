@@ -12,7 +12,7 @@ from tillbook import schemas
 from tillbook.functions.times import event_time
 from tillbook.sources.lake import SILVER, Lake
 from tillbook.sources.scratch import materialize, scratch_scope
-from tillbook.sources.versions import AppendTable, arrival_day_shard
+from tillbook.sources.versions import AppendTable, arrival_week_shard
 from tillbook.streaming.job import StreamJob
 
 
@@ -33,7 +33,7 @@ class ResendFilter(StreamJob):
     def __init__(self, lake: Lake, memory_hours: int = 72):
         super().__init__(lake)
         self.memory_hours = memory_hours
-        self.table = AppendTable(lake, SILVER, self.name, arrival_day_shard())
+        self.table = AppendTable(lake, SILVER, self.name, arrival_week_shard())
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         values = [name for name in rows.columns if name != "received_at"]
@@ -61,7 +61,7 @@ class ResendFilter(StreamJob):
         return self.table.read()
 
     def _append(self, rows: DataFrame, batch_id: int) -> None:
-        """A later copy brings up its kept row again, which the days already stored then show."""
+        """A later copy brings up its kept row again, which its stored week then shows."""
         with scratch_scope():
             # The state advances only if the batch is computed, also when it is a replay.
             rows = materialize(rows)
