@@ -84,7 +84,7 @@ def train_markov_model(samples: DataFrame, smoothing: float = 0.5) -> MarkovMode
     """Count the character pairs of samples with a `token` and a boolean `is_random`.
 
     Samples with a null or with characters outside `ALPHABET` are ignored. Without samples every
-    token scores 0. The driver receives at most two counts per pair of characters.
+    token scores 0. At most two counts per pair of characters are collected.
     """
     pairs = (
         samples.where(F.col("token").rlike(rf"\A{_TOKEN_CHARACTER}+\z"))

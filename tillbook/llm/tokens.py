@@ -48,7 +48,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, name: str, folder: str | None = None, by_word: bool = False) -> Vocabulary:
-        """Read a file on the driver. The folder defaults to the variable `TOKENIZER_DIR`."""
+        """Read a file of this machine. The folder defaults to the variable `TOKENIZER_DIR`."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(path.read_text(encoding="utf-8"), by_word)
 
