@@ -49,7 +49,7 @@ def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
 
     This cuts the lineage, survives lost executors and shows the planner the true size, on which
     it bases the choice between a broadcast and a shuffle. With `free_shuffles`, the executors get
-    the disk of the step's shuffles back at once instead of at the driver's next garbage collection.
+    the disk of the step's shuffles back at once instead of at Spark's next periodic clean-up.
     """
     spark = rows.sparkSession
     folder = temporary_folder(spark, "step")
