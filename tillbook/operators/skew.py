@@ -229,7 +229,11 @@ def join_and_sum(
     def own(names: Sequence[str], side: DataFrame) -> list[str]:
         return [name for name in names if name in side.columns]
 
-    hot = find_hot_keys(on, *(side if own(by, side) else side.limit(0) for side in (left, right)))
+    if any(not own(by, side) and fits_broadcast(side) for side in (left, right)):
+        # One row per key that reaches every task can neither multiply nor crowd the other side.
+        hot = [HotKeys(on)] * 2
+    else:
+        hot = find_hot_keys(on, *(s if own(by, s) else s.limit(0) for s in (left, right)))
 
     def weighted(side: DataFrame, weight: str) -> DataFrame:
         if own(by, side) and not any(hot):
