@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
-from tests.support import physical_plan
+from tests.support import physical_plan, settings
 from tillbook.llm.sharding import assign_shards, shard_of, write_shards
 
 
@@ -60,6 +61,20 @@ def test_odd_rows_all_get_a_place(spark):
     assert assign_shards(documents(spark, []), "doc_id", [1]).count() == 0
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_hot_key_keeps_its_shard_but_is_numbered_by_many_tasks(spark, as_if_large, hot_key):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") + 10).otherwise(hot_key)
+    rows = spark.range(0, 3_000, 1, 12).select(key.alias("key"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sharded = assign_shards(rows, "key", [1] * 3)
+        placed = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == 3_000
+    assert_gapless(placed)
+    hot = [row for row in placed if row.key == hot_key]
+    assert len({row.shard for row in hot}) == 1
+    assert max(Counter(row.task for row in hot).values()) < len(hot) / 2
+
+
 def test_shards_are_written_as_folders(spark, tmp_path):
     sharded = assign_shards(spark.range(100), "id", [1, 1])
     write_shards(sharded, str(tmp_path / "out"), rows_per_file=20)

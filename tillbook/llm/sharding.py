@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.sampling import uniform
+from tillbook.operators.skew import find_hot_keys
+from tillbook.sources.scratch import materialize
 
 # Slots are counted in at most so many cells over all shards, which bounds the broadcast offsets.
 _MAX_CELLS = 1 << 16
@@ -38,18 +40,24 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float]) -> DataFr
     """Add each row's `shard`, and its `slot` there, which counts from 0 without gaps.
 
     Slots follow the hash of the key, so a shard is read in a fixed but shuffled order. Rows with
-    equal keys, null included, share a shard and take neighbouring slots. An empty table stays
-    empty. No task numbers a whole shard: each is cut into ranges of the hash, which are counted in
-    a pass over the key column alone and then numbered apart.
+    equal keys, null included, share a shard and take neighbouring slots; those of a hot key do so
+    in one run per input partition. An empty table stays empty. No task numbers a whole shard or a
+    whole hot key: shards are cut into ranges of the hash, which are counted in a pass over the key
+    column alone and then numbered apart.
     """
     cell_bits = max(1, (_MAX_CELLS // len(weights)).bit_length() - 1)
-    order = F.xxhash64(F.col(key).cast("string"))
+    [hot] = find_hot_keys([key], rows)
+    salt = [F.when(hot.pieces() > 1, F.spark_partition_id())] if hot else []
+    order = F.xxhash64(F.col(key).cast("string"), *salt)
     placed = rows.select(
         F.struct("*").alias("row"),
         shard_of(key, weights).alias("shard"),
         F.shiftright(order, 64 - cell_bits).cast("int").alias("cell"),
         order.alias("order"),
     )
+    if hot:
+        # Counting and numbering must see the same salt, even if the input is partitioned anew.
+        placed = materialize(placed)
     earlier = Window.partitionBy("shard").orderBy("cell")
     offsets = (
         placed.groupBy("shard", "cell")
