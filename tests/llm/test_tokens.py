@@ -7,12 +7,14 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import physical_plan, rows_of
+from tillbook.llm import packing
 from tillbook.llm.packing import assemble_sequences, best_fit_decreasing, cut_pieces, pack_pieces
 from tillbook.llm.token_files import TokenLayout, read_token_files, write_token_files
 from tillbook.llm.tokens import Vocabulary, encode
@@ -98,6 +100,20 @@ def test_places_are_gapless_whatever_the_partitioning_and_other_columns(spark):
         pack_pieces(pieces, 8).collect()
 
 
+def test_a_repeated_id_does_not_swell_one_group(spark, as_if_large):
+    pieces = spark.range(1_500).selectExpr("IF(id % 3 = 0, 1, id) doc_id", "0 piece", "4 length")
+    packed = pack_pieces(pieces, 32, group_size=100).collect()
+    assert len({(row.sequence_id, row.offset) for row in packed}) == 1_500
+    assert max(Counter(row.sequence_id >> 32 for row in packed).values()) < 200
+
+
+def test_a_group_is_packed_alike_in_whatever_order_it_arrives():
+    ids = [None, None, None, 5, 5, 5]
+    columns = {"handle": range(6), "doc_id": ids, "piece": [0] * 6, "length": [3] * 6}
+    group = pa.table(columns | {"group": [0] * 6})
+    assert packing._pack_group(group, 8) == packing._pack_group(group.take([5, 4, 3, 2, 1, 0]), 8)
+
+
 @pytest.mark.parametrize(
     "encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tokens import ID_BYTES
+from tillbook.operators.skew import find_hot_keys
 from tillbook.shipping import ship_library
 from tillbook.sources.scratch import materialize
 
 _SEQUENCE_BITS = 32
+_PLACES = "handle long, sequence_id long, offset long"
 
 
 class OpenBins:
@@ -87,8 +89,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> D
     """Add to each piece its `sequence_id` and its `offset` there, which leaves no gaps.
 
     Pieces need a `doc_id`, a `piece` and a `length` from 1 to the capacity; other columns pass
-    through. Ties go by id, so the result does not depend on partitioning. Repeated rows and null
-    ids are each packed in a place of their own, and an empty table gives an empty one.
+    through. Ties go by id, so with unique ids the result does not depend on partitioning. Repeated
+    rows and null ids are each packed in a place of their own, and however many they are, they do
+    not swell one group. An empty table gives an empty one.
     """
     ship_library(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
@@ -97,22 +100,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> D
     )
     groups = max(1, math.ceil(stored.count() / group_size))
 
-    def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = group["length"].to_pylist()
-        if not all(length and 0 < length <= capacity for length in lengths):
-            raise ValueError(f"every piece needs a length from 1 to {capacity}")
-        bins, offsets = best_fit_decreasing(lengths, capacity)
-        sequence_ids = bins + (group["group"][0].as_py() << _SEQUENCE_BITS)
-        return pa.table({"handle": group["handle"], "sequence_id": sequence_ids, "offset": offsets})
-
-    spread = F.xxhash64(F.coalesce("doc_id", "handle"), "piece")
+    lengths = stored.select("handle", "row.doc_id", "row.piece", "row.length")
+    [hot] = find_hot_keys(["doc_id", "piece"], lengths)
+    spread = F.xxhash64(F.coalesce(F.when(hot.pieces() == 1, F.col("doc_id")), "handle"), "piece")
     places = (
-        stored.select("handle", "row.doc_id", "row.piece", "row.length")
-        .withColumn("group", F.pmod(spread, F.lit(groups)))
+        lengths.withColumn("group", F.pmod(spread, F.lit(groups)))
         .repartition(groups, "group")
         .groupBy("group")
-        .applyInArrow(pack, "handle long, sequence_id long, offset long")
+        .applyInArrow(lambda group: _pack_group(group, capacity), _PLACES)
     )
     return stored.join(places, "handle").select("row.*", "sequence_id", "offset")
 
@@ -133,3 +128,14 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
             parts["length"].alias("lengths"),
         )
     )
+
+
+def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
+    """The stored handle settles equal ids, so a lost task that runs again gives the same places."""
+    group = group.sort_by([(name, "ascending") for name in ("doc_id", "piece", "handle")])
+    lengths = group["length"].to_pylist()
+    if not all(length and 0 < length <= capacity for length in lengths):
+        raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    bins, offsets = best_fit_decreasing(lengths, capacity)
+    sequence_ids = bins + (group["group"][0].as_py() << _SEQUENCE_BITS)
+    return pa.table({"handle": group["handle"], "sequence_id": sequence_ids, "offset": offsets})
