@@ -36,6 +36,7 @@ from tillbook.llm.workers import (
     offsets_of,
     text_slices,
 )
+from tillbook.operators.ranking import with_position
 from tillbook.shipping import ship_library
 from tillbook.sources.scratch import materialize
 
@@ -61,18 +62,19 @@ def remove_repeated_passages(
     the `kept` bytes, also as `text`, where a character that a cut has split becomes U+FFFD. Matches
     never cross documents, and a document's own repeats stay unless an earlier one has them too.
 
-    A null text is empty. A row without an id is returned whole and is nobody's source. Rows that
-    share an id must be copies, and all get the same result. Other columns are ignored, and an empty
-    table gives an empty one. `block_pieces` sets a task's memory, at about 3 KB a piece.
+    A null text is empty. A row without an id is returned whole and is nobody's source. Repeated
+    rows get the same result. Different texts that share an id are documents of their own, of which
+    the shorter counts as earlier, and then the one with the smaller hash. Other columns are
+    ignored, and an empty table gives an empty one. `block_pieces` sets a task's memory, at about
+    3 KB a piece.
     """
     if length < MIN_DEPTH:
         raise ValueError(f"length must be at least {MIN_DEPTH}")
     ship_library(docs.sparkSession)
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select(F.col("doc_id").cast("long"), data.alias("data"))
+    numbered, total_bytes = _numbered_texts(docs)
+    texts = numbered.select("doc_id", "data")
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    total_bytes = texts.select(F.sum(F.length("data"))).first()[0] or 0
     blocks = max(least, math.ceil(total_bytes / (_TEXT_BYTES_PER_BLOCK_PIECE * block_pieces)))
     search = _AnchorSearch(length, blocks, block_pieces)
     shared = materialize(
@@ -87,7 +89,7 @@ def remove_repeated_passages(
     pieces = shared.dropna(subset="piece")
 
     sort = _BlockSort(length, max(least, math.ceil(pieces.count() / block_pieces)), hot)
-    wanted = pieces.groupBy("doc_id").agg(F.collect_list("piece").alias("wanted"))
+    wanted = pieces.groupBy("doc_id").agg(F.collect_set("piece").alias("wanted"))
     spans = (
         texts.join(wanted, "doc_id", "left")
         .mapInArrow(sort.deal_pieces, _PIECE_LISTS)
@@ -95,7 +97,7 @@ def remove_repeated_passages(
         .groupBy("block")
         .applyInArrow(lambda block: sort.repeated_spans(block), _SPANS)
         .groupBy("doc_id")
-        .agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("spans"))
+        .agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
     )
 
     data, removed = F.col("data"), F.col("removed")
@@ -104,10 +106,10 @@ def remove_repeated_passages(
         lambda gap: F.substring(data, gap["start"] + 1, gap["end"] - gap["start"]).cast("string"),
     )
     return (
-        texts.join(spans, "doc_id", "left")
+        numbered.join(spans, "doc_id", "left")
         .withColumn("removed", merge_spans(F.col("spans")))
         .select(
-            "doc_id",
+            F.col("given_id").alias("doc_id"),
             F.length(data).cast("long").alias("n_bytes"),
             removed,
             covered(removed).alias("n_removed"),
@@ -117,6 +119,33 @@ def remove_repeated_passages(
     )
 
 
+def _numbered_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each row's `data`, `given_id` and a `doc_id` that no other text has, and the bytes of all.
+
+    The given ids serve as they are unless one of them has several texts.
+    """
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("given_id"),
+        data.alias("data"),
+        F.length(data).alias("size"),
+        F.xxhash64(data).alias("digest"),
+    )
+    identified = texts.dropna(subset="given_id")
+    total_bytes, ambiguous = (
+        identified.groupBy("given_id")
+        .agg(F.sum("size").alias("size"), (F.min("digest") != F.max("digest")).alias("ambiguous"))
+        .select(F.coalesce(F.sum("size"), F.lit(0)), F.bool_or("ambiguous"))
+        .first()
+    )
+    if not ambiguous:
+        return texts.select("data", "given_id", F.col("given_id").alias("doc_id")), total_bytes
+    version = ["given_id", "size", "digest"]
+    ranked = with_position(identified.select(version).distinct(), [*map(F.asc, version)])
+    doc_id = F.col("position").cast("long").alias("doc_id")
+    return texts.join(ranked, version, "left").select("data", "given_id", doc_id), total_bytes
+
+
 @dataclass(frozen=True)
 class _AnchorSearch:
     """Finds the pieces whose anchor is in more than one document."""
