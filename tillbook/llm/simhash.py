@@ -27,6 +27,7 @@ from tillbook.shipping import ship_library
 from tillbook.sources.scratch import materialize
 
 SEED = 42
+MAX_TRIE = 50_000
 
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -50,7 +51,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_trie: int = 50_000
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_trie: int = MAX_TRIE
 ) -> DataFrame:
     """Each row's `doc_id`, `fingerprint` and `component_id`, the smallest id that links reach.
 
@@ -58,31 +59,12 @@ def near_duplicate_groups(
     part and get a null component. Repeated rows get repeated results, other columns are ignored and
     an empty table gives an empty one. `max_trie` bounds a task's memory and changes no result.
     """
-    ship_library(docs.sparkSession)
-
-    @F.arrow_udf("long")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text, shingle_words) for text in each_text(texts)], pa.int64())
-
-    prints = materialize(docs.select("doc_id", fingerprints("text").alias("fingerprint")))
-    return group_fingerprints(prints, max_distance, max_trie)
+    return group_fingerprints(_stored_fingerprints(docs, shingle_words), max_distance, max_trie)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int, max_trie: int) -> DataFrame:
     """Add the `component_id` to stored rows of `doc_id` and `fingerprint`."""
-    ship_library(prints.sparkSession)
-    nodes = materialize(
-        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
-    )
-    links = (
-        _subtries(nodes, max_distance, max_trie)
-        .repartition("mask", "prefix")
-        .sortWithinPartitions("mask", "prefix")
-        .mapInArrow(partial(_link, max_distance=max_distance), "one long, other long")
-    )
-    components = nodes.join(connected_components(links), "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
-    )
+    components = _components(prints, max_distance, max_trie)
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     grouped = lookup_join(prints, components, ["fingerprint"], "left")
     return grouped.select("doc_id", "fingerprint", component)
@@ -95,9 +77,11 @@ def drop_near_duplicates(
 
     Rows that share an id are one document, of which one row stays. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     has_id = F.col("doc_id").isNotNull()
+    prints = _stored_fingerprints(docs.where(has_id), shingle_words)
+    firsts = _components(prints, max_distance, MAX_TRIE).withColumnRenamed("component_id", "doc_id")
+    # With the id in the join key, a large group of copies spreads over all tasks.
+    later = prints.join(firsts, ["fingerprint", "doc_id"], "left_anti").select("doc_id")
     # Spark drops repeated rows before the shuffle too, and the join then needs none of its own.
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     rows = docs.where(has_id).select("doc_id", F.struct("*").alias("row")).withColumn("copy", copy)
@@ -105,6 +89,33 @@ def drop_near_duplicates(
     return kept.select("row.*").union(docs.where(~has_id))
 
 
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    ship_library(docs.sparkSession)
+
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text, shingle_words) for text in each_text(texts)], pa.int64())
+
+    return materialize(docs.select("doc_id", fingerprints("text").alias("fingerprint")))
+
+
+def _components(prints: DataFrame, max_distance: int, max_trie: int) -> DataFrame:
+    """Each distinct `fingerprint` and its `component_id`."""
+    ship_library(prints.sparkSession)
+    nodes = materialize(
+        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
+    )
+    links = (
+        _subtries(nodes, max_distance, max_trie)
+        .repartition("mask", "prefix")
+        .sortWithinPartitions("mask", "prefix")
+        .mapInArrow(partial(_link, max_distance=max_distance), "one long, other long")
+    )
+    return nodes.join(connected_components(links), "node", "left").select(
+        "fingerprint", F.coalesce("root", "node").alias("component_id")
+    )
+
+
 def _subtries(nodes: DataFrame, max_distance: int, max_trie: int) -> DataFrame:
     """Copy each node into subtries, each named by a `mask` of fixed bits and their `prefix`."""
     pending = nodes.select("fingerprint", "node", F.lit(0).cast("long").alias("mask"))
