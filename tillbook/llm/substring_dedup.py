@@ -71,8 +71,8 @@ def remove_repeated_passages(
     if length < MIN_DEPTH:
         raise ValueError(f"length must be at least {MIN_DEPTH}")
     ship_library(docs.sparkSession)
-    numbered, total_bytes = _numbered_texts(docs)
-    texts = numbered.select("doc_id", "data")
+    # Both joins below take all these columns, so that they share one shuffle of the texts.
+    texts, total_bytes = _numbered_texts(docs)
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     blocks = max(least, math.ceil(total_bytes / (_TEXT_BYTES_PER_BLOCK_PIECE * block_pieces)))
@@ -106,7 +106,7 @@ def remove_repeated_passages(
         lambda gap: F.substring(data, gap["start"] + 1, gap["end"] - gap["start"]).cast("string"),
     )
     return (
-        numbered.join(spans, "doc_id", "left")
+        texts.join(spans, "doc_id", "left")
         .withColumn("removed", merge_spans(F.col("spans")))
         .select(
             F.col("given_id").alias("doc_id"),
