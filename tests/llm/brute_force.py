@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
 import zlib
@@ -121,3 +122,61 @@ def contamination(text: str | None, index: dict[tuple, set[str]]) -> tuple[int,
 
 def checksum(ids: list[int]) -> int:
     return zlib.crc32(pack(f"<{len(ids)}I", *ids))
+
+
+def product_codes(rows, parts: int = 8, entries: int = 16, rounds: int = 6) -> tuple[list, list]:
+    """Lloyd's algorithm with a full search: each kept row's id, code and error, and the books."""
+    usable = [
+        (vec_id, vector)
+        for vec_id, vector in rows
+        if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    usable.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    width = math.ceil(max((len(vector) for _, vector in usable), default=0) / parts)
+    padded = [[math.floor(4096 * x) for x in v] + [0] * parts * width for _, v in usable]
+
+    def nearest(point: list[int], book: list) -> tuple[int, int]:
+        distances = [sum((a - b) ** 2 for a, b in zip(point, entry)) for entry in book]
+        return min(distances), distances.index(min(distances))
+
+    books, found = [], []
+    for part in range(parts):
+        points = [vector[part * width : (part + 1) * width] for vector in padded]
+        book = points[:entries]
+        for _ in range(rounds):
+            members = defaultdict(list)
+            for point in points:
+                members[nearest(point, book)[1]].append(point)
+            for entry, own in members.items():
+                book[entry] = [sum(values) // len(own) for values in zip(*own)]
+        books.append(book)
+        found.append([nearest(point, book) for point in points])
+    coded = [
+        (vec_id, bytes(entry for _, entry in own), sum(distance for distance, _ in own))
+        for (vec_id, _), own in zip(usable, zip(*found))
+    ]
+    return coded, books
+
+
+def sequence_log_likelihood(network, symbols) -> float:
+    """A gated recurrent network run one symbol and one number at a time."""
+
+    def layer(weights, values) -> list[float]:
+        return [sum(w * x for w, x in zip(row, [*values, 1.0])) for row in weights.tolist()]
+
+    def log_softmax(logits: list[float], chosen: int) -> float:
+        return logits[chosen] - math.log(sum(map(math.exp, logits)))
+
+    size = network.settings.hidden
+    state, previous, total = [0.0] * size, 0, 0.0
+    for symbol in map(int, symbols):
+        given = network.embedding[previous].tolist()
+        gates = [1 / (1 + math.exp(-x)) for x in layer(network.gates, state + given)]
+        recalled = [reset * old for reset, old in zip(gates[size:], state)]
+        new = map(math.tanh, layer(network.candidate, recalled + given))
+        state = [(1 - z) * old + z * fresh for z, old, fresh in zip(gates, state, new)]
+        group, member = divmod(symbol, network.settings.members)
+        total += log_softmax(layer(network.classes, state), group)
+        total += log_softmax(layer(network.members[group], state), member)
+        previous = symbol
+    return total

@@ -34,6 +34,8 @@ COLUMNS = {
     queries.stored_token_ids: "start bigint, n_tokens bigint, ids_crc32 bigint",
     queries.benchmark_overlap: "n_words bigint, n_hit bigint, n_items bigint, "
     "items_sha256 string, contaminated boolean",
+    queries.text_likelihoods: "held_out boolean, n_tokens bigint, n_known bigint, "
+    "train_tokens bigint, base_score double, score double",
 }
 
 LEAK = prose(1_000, 14)

@@ -1,11 +1,12 @@
 """The corpus operators with their production settings, bound to a folder of tables.
 
-The folder holds `documents` (doc_id, text, lang, ...), `labels` (doc_id, quality) and `benchmark`
-(item_id, text). Each query reports per document, with digests in place of bulky outputs.
+The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `benchmark`
+(item_id, text) and `embeddings` (vec_id, embedding, label). Digests stand in for bulky outputs.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.language_id import identify_languages, train_language_model
+from tillbook.llm.lm_scoring import score_texts, train_corpus_model
 from tillbook.llm.packing import cut_pieces, pack_pieces
 from tillbook.llm.quality_classifier import (
     THRESHOLD,
@@ -34,11 +36,14 @@ from tillbook.llm.secret_scan import (
 )
 from tillbook.llm.sharding import assign_shards, shard_of
 from tillbook.llm.simhash import near_duplicate_groups
+from tillbook.llm.source_divergence import audit_sources
 from tillbook.llm.substring_dedup import remove_repeated_passages
 from tillbook.llm.token_files import read_token_files, write_token_files
 from tillbook.llm.tokens import Vocabulary, encode
+from tillbook.llm.vector_codes import compress_vectors
 from tillbook.llm.workers import offsets_of
-from tillbook.sources.scratch import temporary_folder
+from tillbook.operators.skew import dimension_join
+from tillbook.sources.scratch import materialize, temporary_folder
 
 SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
@@ -178,6 +183,44 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likelihood under a model that has not seen the held-out fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 5) == 1
+    model = train_corpus_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code and error, the error of its whole label, and a digest of the codebooks."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codes, codebooks = compress_vectors(vectors, keep=["label"])
+    # Inside a struct, a null label matches itself.
+    codes = codes.withColumn("label", F.struct("label"))
+    totals = materialize(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    listed = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return dimension_join(codes, totals, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def _vocabulary() -> Vocabulary:
     return Vocabulary.load(TOKENIZER_FILE, by_word=True)
 
