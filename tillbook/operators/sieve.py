@@ -1,0 +1,71 @@
+"""A broadcast set of 64-bit hashes whose size is bounded, however many members it has.
+
+It lets a scan set most rows aside before a join, so that only the few that may match are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.skew import fits_broadcast
+
+MAX_SIEVE_BYTES = 64 << 20
+
+_BYTES_PER_SLOT = 64
+_BITS_PER_MEMBER = 3
+_SLOT, _BITS, _SUSPECT = "_slot", "_bits", "_suspect"
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """While they fit, each hash has a slot of its own, and the set is exact.
+
+    Beyond that, hashes share slots by their low bits and set a few bits there, which makes it a
+    blocked Bloom filter: it passes more and more strangers, but never misses a member.
+    """
+
+    slots: DataFrame
+    slot_mask: int
+
+    @classmethod
+    def of(cls, members: DataFrame, hashed: Column, max_bytes: int = MAX_SIEVE_BYTES) -> Sieve:
+        """From stored rows and the expression that hashes them."""
+        slots = 1 << max(0, (max_bytes // _BYTES_PER_SLOT).bit_length() - 1)
+        mask = -1 if members.count() <= slots else slots - 1
+        slot = hashed.bitwiseAND(mask).alias(_SLOT)
+        return cls(members.groupBy(slot).agg(F.bit_or(_pattern(hashed)).alias(_BITS)), mask)
+
+    def probe(self, rows: DataFrame, hashed: Column, name: str) -> DataFrame:
+        """Add a column that is false only for rows whose hash is no member. No row is shuffled."""
+        in_slot = hashed.bitwiseAND(self.slot_mask) == F.col(_SLOT)
+        bits, pattern = F.col(_BITS), _pattern(hashed)
+        return (
+            rows.join(F.broadcast(self.slots), in_slot, "left")
+            .withColumn(name, bits.isNotNull() & (bits.bitwiseAND(pattern) == pattern))
+            .drop(_SLOT, _BITS)
+        )
+
+
+def sieved_anti_join(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored, wide rows whose key is not among some stored ones.
+
+    If those keys are too many to broadcast, the rows are read twice so that most need no shuffle.
+    """
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), list(on), "left_anti").select(rows.columns)
+    key = F.xxhash64(*on)
+    probed = Sieve.of(unwanted, key).probe(rows, key, _SUSPECT)
+    cleared = probed.where(_SUSPECT).join(unwanted, list(on), "left_anti")
+    return probed.where(~F.col(_SUSPECT)).unionByName(cleared).drop(_SUSPECT)
+
+
+def _pattern(hashed: Column) -> Column:
+    """One bit for each of the top six-bit groups of the hash. A shift takes its count modulo 64."""
+    places = [F.shiftrightunsigned(hashed, 58 - 6 * n).cast("int") for n in range(_BITS_PER_MEMBER)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    return reduce(lambda all_bits, bit: all_bits.bitwiseOR(bit), bits)
