@@ -29,8 +29,8 @@ ODD_TEXTS = [
 CLASHING = (
     "row secrets score shard slot cell order offset count data words spans items hash window start "
     "piece length ids handle group file fingerprint node component_id kept n_words lang_pred label "
-    "sequence_id text_hash hit_id n_tokens stats priority term value item part rank block word rare "
-    "symbols round code error totals distances"
+    "sequence_id text_hash hit_id n_tokens stats priority term value item part rank block word "
+    "rare symbols round code error totals distances"
 ).split()
 
 

@@ -57,6 +57,16 @@ class Pieces:
         head = self[begins]
         return Pieces(head.doc_id, head.start, count, head.at, head.anchor)
 
+    def divided(self, limit: int) -> Pieces:
+        """The same windows, in pieces of at most `limit`."""
+        if not (self.count > limit).any():
+            return self
+        parts = -(-self.count // limit)
+        whole = self[np.repeat(np.arange(len(self)), parts)]
+        before = limit * ranges(np.zeros_like(parts), parts)
+        count = np.minimum(whole.count - before, limit)
+        return Pieces(whole.doc_id, whole.start + before, count, whole.at + before, whole.anchor)
+
     def compacted(self, data: np.ndarray, length: int) -> tuple[Pieces, np.ndarray]:
         """The same pieces in a buffer that holds their bytes only, one after another."""
         sizes = self.count + length - 1
@@ -83,7 +93,9 @@ def cut_into_pieces(
     at, row, count = at[count > 0], row[count > 0], count[count > 0]
     anchor = anchors[np.searchsorted(changed, at, "right") - 1]
 
-    pieces = Pieces(doc_ids[row], at - offsets[row], count, at, anchor).joined()
+    # Only periodic text keeps one anchor for longer. Divided, its pieces still measure its work.
+    runs = Pieces(doc_ids[row], at - offsets[row], count, at, anchor).joined()
+    pieces = runs.divided(length // 2)
     index = np.arange(len(pieces))
     return pieces, index - np.maximum.accumulate(np.where(pieces.start == 0, index, 0))
 
@@ -113,4 +125,6 @@ def _anchor_changes(data: np.ndarray, base: int, length: int) -> tuple[np.ndarra
     chosen = (lowest & _LOW_HALF).view(np.int64)
     chosen -= stride * (chosen - np.arange(len(chosen)) >= stride)
     changed = np.flatnonzero(changes(chosen))
-    return base + changed, hash_bytes(words, chosen[changed], length - stride + 1)
+    anchors = hash_bytes(words, chosen[changed], length - stride + 1)
+    differs = changes(anchors)
+    return base + changed[differs], anchors[differs]

@@ -8,9 +8,9 @@ Shuffling every suffix would move many times the corpus, so the work is narrowed
 3. The suffixes of each block are sorted (`suffix_array.py`). In a run of equal windows, all but
    those of the smallest `doc_id` are repeats. Bytes decide this; hashes only route.
 
-Both shuffles combine first: what repeats within a task is settled there, so a passage that a third
-of all documents share travels once per task. An anchor that would overfill a block even so, because
-it occurs in ever new contexts, has its windows dealt out one by one.
+Both shuffles combine first: what repeats within a few megabytes of text is settled on the spot. An
+anchor with more pieces than a block holds is hot. Its pieces are dealt over all blocks, and the
+windows that come first in their block meet in an aggregate, which finds the first of all.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,32 +26,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.anchors import Pieces, cut_into_pieces, hash_bytes
+from tillbook.llm.anchors import Pieces, cut_into_pieces
 from tillbook.llm.arrays import covered, gaps, merge_spans, span
-from tillbook.llm.suffix_array import MIN_DEPTH, sorted_buckets, words_at
+from tillbook.llm.suffix_array import MIN_DEPTH, sorted_buckets
 from tillbook.llm.workers import (
     binary_column,
     changes,
     flat_bytes,
     list_column,
     offsets_of,
+    ranges,
+    spans_of_size,
     text_slices,
 )
 from tillbook.operators.ranking import with_position
+from tillbook.operators.skew import lookup_join
 from tillbook.shipping import ship_library
 from tillbook.sources.scratch import materialize
 
 _ANCHOR_LISTS = (
     "block int, doc_id array<long>, piece array<int>, anchor array<long>, copies array<int>"
 )
-_SHARED_PIECES = "doc_id long, piece int, hot_anchor long, copies long"
-_PIECE_LISTS = "block int, doc_id array<long>, start array<int>, count array<int>, data binary"
-_SPANS = "doc_id long, start int, end int"
+_SHARED_PIECES = "doc_id long, piece int, hot_class long"
+_PIECE_LISTS = (
+    "block int, doc_id array<long>, start array<int>, count array<int>, data binary, hot boolean"
+)
+_SPANS = "doc_id long, start int, end int, window binary"
 
 # Per piece of a block, a task can afford so many bytes of text whose anchors alone it compares.
 _TEXT_BYTES_PER_BLOCK_PIECE = 256
-# Any anchor beyond these is under a ten-thousandth of all, and goes to one block undivided.
-_MAX_HOT_ANCHORS = 10_000
+_TEXT_BYTES_PER_PARTITION = 64 << 20
+_RECORDS_AT_ONCE = 1 << 20
+_MAX_LONE_COPIES = 64
+# Tasks know hot anchors by their remainder, which bounds the list. The hot route is exact for all.
+_HOT_CLASSES = 1 << 22
+_HOT_RUN_BYTES = 1 << 10
 
 
 def remove_repeated_passages(
@@ -66,39 +76,46 @@ def remove_repeated_passages(
     rows get the same result. Different texts that share an id are documents of their own, of which
     the shorter counts as earlier, and then the one with the smaller hash. Other columns are
     ignored, and an empty table gives an empty one. `block_pieces` sets a task's memory, at about
-    3 KB a piece.
+    3 KB a piece. A text of over 4 MB adds about 30 times its size.
     """
     if length < MIN_DEPTH:
         raise ValueError(f"length must be at least {MIN_DEPTH}")
     ship_library(docs.sparkSession)
     # Both joins below take all these columns, so that they share one shuffle of the texts.
     texts, total_bytes = _numbered_texts(docs)
-    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+    least = max(
+        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        math.ceil(total_bytes / _TEXT_BYTES_PER_PARTITION),
+    )
     blocks = max(least, math.ceil(total_bytes / (_TEXT_BYTES_PER_BLOCK_PIECE * block_pieces)))
     search = _AnchorSearch(length, blocks, block_pieces)
+
+    def shared_pieces(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return search.shared_pieces(block)
+
     shared = materialize(
         texts.mapInArrow(search.deal_anchors, _ANCHOR_LISTS)
         .repartition(least, "block")
         .groupBy("block")
-        .applyInArrow(lambda block: search.shared_pieces(block), _SHARED_PIECES),
+        .applyInArrow(shared_pieces, _SHARED_PIECES),
         free_shuffles=True,
     )
-    hottest = shared.dropna(subset="hot_anchor").orderBy(F.desc("copies")).limit(_MAX_HOT_ANCHORS)
-    hot = np.array([row.hot_anchor for row in hottest.collect()], np.int64)
+    hot = shared.select("hot_class").dropna().distinct().toArrow()["hot_class"].to_numpy()
     pieces = shared.dropna(subset="piece")
 
     sort = _BlockSort(length, max(least, math.ceil(pieces.count() / block_pieces)), hot)
     wanted = pieces.groupBy("doc_id").agg(F.collect_set("piece").alias("wanted"))
-    spans = (
+    repeats = (
         texts.join(wanted, "doc_id", "left")
         .mapInArrow(sort.deal_pieces, _PIECE_LISTS)
         .repartition(least, "block")
         .groupBy("block")
         .applyInArrow(lambda block: sort.repeated_spans(block), _SPANS)
-        .groupBy("doc_id")
-        .agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
     )
+    if len(hot):
+        repeats = _settled_across_blocks(materialize(repeats, free_shuffles=True))
+    own = F.collect_set(span(F.col("start"), F.col("end")))
+    spans = repeats.groupBy("doc_id").agg(own.alias("spans"))
 
     data, removed = F.col("data"), F.col("removed")
     parts = F.transform(
@@ -146,6 +163,14 @@ def _numbered_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     return texts.join(ranked, version, "left").select("data", "given_id", doc_id), total_bytes
 
 
+def _settled_across_blocks(spans: DataFrame) -> DataFrame:
+    """A span that names its `window` is a repeat only if an earlier document names it too."""
+    undecided = spans.dropna(subset="window")
+    firsts = undecided.groupBy("window").agg(F.min("doc_id").alias("first"))
+    later = lookup_join(undecided, firsts, ["window"]).where(F.col("doc_id") > F.col("first"))
+    return spans.where(F.col("window").isNull()).unionByName(later.drop("first"))
+
+
 @dataclass(frozen=True)
 class _AnchorSearch:
     """Finds the pieces whose anchor is in more than one document."""
@@ -158,12 +183,11 @@ class _AnchorSearch:
         """Pieces known here to be shared have 0 `copies`; one more record stands for them all."""
         for batch in text_slices(batches, "data"):
             pieces, number, _ = _cut(batch.filter(pc.is_valid(batch["doc_id"])), self.length)
-            group, shared = _anchor_groups(pieces.anchor, pieces.doc_id)
-            settled = np.flatnonzero(shared)
-            _, first, copies = np.unique(group[settled], return_index=True, return_counts=True)
-            chosen = np.append(np.arange(len(pieces)), settled[first])
+            single = np.ones(len(pieces), np.int32)
+            shared, leaders, totals = _combine(pieces.anchor, pieces.doc_id, single)
+            chosen = np.append(np.arange(len(pieces)), leaders)
             doc_id = pieces.doc_id[chosen]
-            copies = np.append(~shared, copies).astype(np.int32)
+            copies = np.append(~shared, totals).astype(np.int32)
             anchor = np.where(copies > 0, pieces.anchor[chosen], 0)
 
             block = np.where(copies > 0, anchor, doc_id) % self.blocks
@@ -172,21 +196,27 @@ class _AnchorSearch:
             columns = [blocks, *(list_column(values[order], offsets) for values in lists)]
             yield pa.record_batch(columns, ["block", "doc_id", "piece", "anchor", "copies"])
 
-    def shared_pieces(self, block: pa.Table) -> pa.Table:
-        """A row for each shared piece, and one for each hot anchor."""
-        doc_id, piece, anchor, copies = _flat(block, "doc_id", "piece", "anchor", "copies")
-        shared = copies == 0
-        unknown = np.flatnonzero(~shared)
-        group, found = _anchor_groups(anchor[unknown], doc_id[unknown])
-        shared[unknown] = found
-        order = np.flatnonzero(shared)[np.argsort(doc_id[shared], kind="stable")]
-
-        totals = np.bincount(group, copies[unknown]).astype(np.int64)
-        crowded = totals[group] > self.hot_from
-        hot, first = np.unique(anchor[unknown[crowded]], return_index=True)
-        rows = pa.table({"doc_id": doc_id[order], "piece": piece[order]})
-        hot_rows = pa.table({"hot_anchor": hot, "copies": totals[group[crowded][first]]})
-        return pa.concat_tables([rows, hot_rows], promote_options="default")
+    def shared_pieces(self, block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each shared piece, and one for each hot anchor.
+
+        The block is combined as it is read, so even the hottest anchor holds a single record.
+        """
+        waiting, limit = [], _RECORDS_AT_ONCE
+        for batch in chain(block, [None]):
+            if batch is not None:
+                doc_id, piece, anchor, copies = _flat(batch, "doc_id", "piece", "anchor", "copies")
+                yield _shared_rows(doc_id=doc_id[copies == 0], piece=piece[copies == 0])
+                waiting.append(np.stack([doc_id, piece, anchor, copies]).compress(copies, axis=1))
+            if batch is None or sum(part.shape[1] for part in waiting) > limit:
+                doc_id, piece, anchor, copies = records = np.concatenate(waiting, axis=1)
+                shared, leaders, totals = _combine(anchor, doc_id, copies)
+                news = np.flatnonzero(shared & (copies == 1))
+                news = news[np.argsort(doc_id[news], kind="stable")]
+                yield _shared_rows(doc_id=doc_id[news], piece=piece[news])
+                copies[leaders], shared[leaders] = totals, False
+                waiting = [records.compress(~shared, axis=1)]
+                limit = max(limit, 2 * waiting[0].shape[1])
+        yield _shared_rows(hot_class=anchor[leaders[totals > self.hot_from]] % _HOT_CLASSES)
 
 
 @dataclass(frozen=True)
@@ -195,42 +225,53 @@ class _BlockSort:
 
     length: int
     blocks: int
-    hot_anchors: np.ndarray
+    hot_classes: np.ndarray
 
     def deal_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Lists without `data` hold windows that are already known to be repeats."""
         for batch in text_slices(batches, "data"):
             batch = batch.filter(pc.is_valid(batch["wanted"]))
+            batch = batch.filter(changes(batch["doc_id"].to_numpy()))
             pieces, number, data = _cut(batch, self.length)
-            pieces = pieces[_is_wanted(batch, pieces, number)]
-
-            _, contested = _anchor_groups(pieces.anchor, pieces.doc_id)
-            windows = pieces[contested].windows()
-            repeated = _repeats(data, windows, self.length)
-            settled = replace(windows, anchor=windows.doc_id)[repeated].joined()
-            yield self._lists(settled, None)
-
-            pieces = pieces[~contested] + windows[~repeated].joined()
-            hot = np.isin(pieces.anchor, self.hot_anchors)
-            if hot.any():
-                single = pieces[hot].windows()
-                route = hash_bytes(words_at(data), single.at, self.length)
-                pieces = pieces[~hot] + replace(single, anchor=route).joined()
-            yield self._lists(pieces, data)
+            settled, pieces = self._settle(pieces[_is_wanted(batch, pieces, number)], data)
+            hot = np.isin(pieces.anchor % _HOT_CLASSES, self.hot_classes)
+            yield self._lists(_scattered(settled), None)
+            yield self._lists(pieces[~hot], data)
+            yield self._lists(_scattered(pieces[hot]), data, hot=True)
 
     def repeated_spans(self, block: pa.Table) -> pa.Table:
+        """The spans that are repeats, and with their `window` those that may yet turn out to be."""
         known = pc.is_null(block["data"])
         settled, pending = self._pieces(block.filter(known)), block.filter(pc.invert(known))
-        windows = self._pieces(pending).windows()
-        data, _ = flat_bytes(pending["data"].combine_chunks())
-        runs = settled + windows[_repeats(data, windows, self.length)].joined()
+        pieces = self._pieces(pending)
+        windows, (data, _) = pieces.windows(), flat_bytes(pending["data"].combine_chunks())
+        repeated = _repeats(data, windows, self.length)
+        runs = settled + windows[repeated].joined()
         runs = runs[np.argsort(runs.doc_id, kind="stable")]
-        start, end = runs.start, runs.start + runs.count + self.length - 1
-        return pa.table(
-            {"doc_id": runs.doc_id, "start": start.astype(np.int32), "end": end.astype(np.int32)}
-        )
 
-    def _lists(self, pieces: Pieces, data: np.ndarray | None) -> pa.RecordBatch:
+        hot = np.repeat(pending["hot"].to_numpy(), pc.list_value_length(pending["count"]))
+        undecided = _chained(data, windows[np.repeat(hot, pieces.count) & ~repeated], self.length)
+        sizes = np.full(len(undecided), self.length)
+        contents = binary_column(data[ranges(undecided.at, sizes)], offsets_of(sizes))
+        window = pa.concat_arrays([pa.nulls(len(runs), pa.binary()), contents])
+        runs += undecided
+        bounds = [runs.start, runs.start + runs.count + self.length - 1]
+        columns = [runs.doc_id, *np.array(bounds, np.int32), window]
+        return pa.table(columns, ["doc_id", "start", "end", "window"])
+
+    def _settle(self, pieces: Pieces, data: np.ndarray) -> tuple[Pieces, Pieces]:
+        """Part the windows that repeat an earlier document of this slice from all others."""
+        _, contested = _anchor_groups(pieces.anchor, pieces.doc_id)
+        settled, remaining = pieces[:0], pieces[~contested]
+        by_anchor = np.flatnonzero(contested)[np.argsort(pieces.anchor[contested], kind="stable")]
+        for first, end in spans_of_size(pieces.count[by_anchor], _RECORDS_AT_ONCE):
+            windows = pieces[np.sort(by_anchor[first:end])].windows()
+            repeated = _repeats(data, windows, self.length)
+            settled += replace(windows, anchor=windows.doc_id)[repeated].joined()
+            remaining += windows[~repeated].joined().divided(self.length // 2)
+        return settled[np.argsort(settled.at)].joined(), remaining
+
+    def _lists(self, pieces: Pieces, data: np.ndarray | None, hot: bool = False) -> pa.RecordBatch:
         order, blocks, offsets = _by_block(pieces.anchor % self.blocks)
         pieces, content = pieces[order], pa.nulls(len(blocks), pa.binary())
         if data is not None:
@@ -238,7 +279,8 @@ class _BlockSort:
             content = binary_column(data, np.append(pieces.at, len(data))[offsets])
         lists = (pieces.doc_id, pieces.start.astype(np.int32), pieces.count.astype(np.int32))
         columns = [blocks, *(list_column(values, offsets) for values in lists), content]
-        return pa.record_batch(columns, ["block", "doc_id", "start", "count", "data"])
+        names = ["block", "doc_id", "start", "count", "data", "hot"]
+        return pa.record_batch([*columns, np.full(len(blocks), hot)], names)
 
     def _pieces(self, lists: pa.Table) -> Pieces:
         doc_id, start, count = _flat(lists, "doc_id", "start", "count")
@@ -259,6 +301,49 @@ def _repeats(data: np.ndarray, windows: Pieces, length: int) -> np.ndarray:
     return repeated
 
 
+def _chained(data: np.ndarray, windows: Pieces, length: int) -> Pieces:
+    """Join equal windows that overlap, as those of periodic text do. They must share a document.
+
+    Each result spans from the first of them to the last, and is `at` the bytes of the first.
+    """
+    rank_at, ranked = np.zeros(len(data), np.int32), 0
+    for suffixes, first in sorted_buckets(data, windows.at, length):
+        rank_at[suffixes] = ranked + np.cumsum(first)
+        ranked += len(suffixes)
+    windows = windows[np.lexsort((windows.start, rank_at[windows.at]))]
+    opens = changes(rank_at[windows.at]) | (np.diff(windows.start, prepend=0) > length)
+    firsts = windows[opens]
+    return replace(firsts, count=windows.start[np.roll(opens, -1)] - firsts.start + 1)
+
+
+def _scattered(pieces: Pieces) -> Pieces:
+    """Route pieces by where they lie instead of by what they hold."""
+    place = pieces.doc_id * 0x2545F4914F6CDD1D + pieces.start // _HOT_RUN_BYTES
+    return replace(pieces, anchor=place * 0x2545F4914F6CDD1D >> 32)
+
+
+def _combine(
+    anchor: np.ndarray, doc_id: np.ndarray, copies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mark the shared records, and name a leader for each of their anchors with its total copies.
+
+    An anchor that one document has very often counts as shared, so that it too gets one leader.
+    """
+    group, shared = _anchor_groups(anchor, doc_id)
+    totals = np.bincount(group, copies).astype(np.int64)
+    shared |= ((totals > np.bincount(group)) | (totals > _MAX_LONE_COPIES))[group]
+    leader = np.full(len(totals), -1)
+    leader[group[shared]] = np.flatnonzero(shared)
+    return shared, leader[leader >= 0], totals[leader >= 0]
+
+
+def _shared_rows(**columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of `_SHARED_PIECES`, null in the columns that are not given."""
+    schema = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "hot_class": pa.int64()})
+    nulls = pa.nulls(max(map(len, columns.values())))
+    return pa.record_batch({name: columns.get(name, nulls) for name in schema.names}).cast(schema)
+
+
 def _cut(batch: pa.RecordBatch, length: int) -> tuple[Pieces, np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(batch["data"])
     return *cut_into_pieces(batch["doc_id"].to_numpy(), data, offsets, length), data
@@ -291,5 +376,5 @@ def _by_block(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, block[order[begins]].astype(np.int32), np.append(begins, len(order))
 
 
-def _flat(lists: pa.Table, *columns: str) -> list[np.ndarray]:
+def _flat(lists: pa.Table | pa.RecordBatch, *columns: str) -> list[np.ndarray]:
     return [pc.list_flatten(lists[name]).to_numpy() for name in columns]
