@@ -23,8 +23,8 @@ def benchmark(spark, items=ITEMS):
     return with_clashes(spark.createDataFrame(items, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 1_000])
-def test_hits_match_a_plain_search(spark, max_broadcast_bytes):
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 64])
+def test_hits_match_a_plain_search(spark, written_plans, max_broadcast_bytes):
     chance = random.Random(1)
     parts = [QUESTION, QUESTION.upper(), QUESTION[:49], QUESTION[9:]]
     parts += ["Über_7", "über 7", "orphan", "x"]
@@ -32,7 +32,7 @@ def test_hits_match_a_plain_search(spark, max_broadcast_bytes):
     texts += [prose(1, 100_000) + " " + QUESTION, (QUESTION + " x ") * 5_000]
     docs = with_clashes(documents(spark, enumerate(texts)))
     result = find_contamination(docs, benchmark(spark), 10, max_broadcast_bytes)
-    plan = physical_plan(result)
+    plan = "".join([*written_plans, physical_plan(result)])
     assert "BroadcastHashJoin" in plan and "Python" not in plan and "NestedLoop" not in plan
 
     index, rows = brute_force.benchmark_index(ITEMS, 10), by_id(result)
@@ -42,6 +42,21 @@ def test_hits_match_a_plain_search(spark, max_broadcast_bytes):
         assert row.n_hit == sum(end - start for start, end in expected[1])
 
 
+def test_a_benchmark_of_any_size_takes_one_scan(spark, tmp_path, as_if_large, written_plans):
+    items = [(n, f"{QUESTION} {prose(n, 12)}") for n in range(300)]
+    texts = [prose(1_000 + n, 200) + " " + items[n][1][: 30 * n] for n in range(12)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "corpus"))
+    docs = spark.read.parquet(str(tmp_path / "corpus"))
+    rows = by_id(find_contamination(docs, benchmark(spark, items), 10, max_broadcast_bytes=4_096))
+
+    index, plans = brute_force.benchmark_index(items, 10), "".join(written_plans)
+    for n, text in enumerate(texts):
+        found = rows[n].n_words, list(map(tuple, rows[n].spans)), rows[n]["items"]
+        assert found == brute_force.contamination(text, index)
+    assert plans.count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+    assert plans.count("BroadcastExchange") == 1
+
+
 def test_documents_or_spans_are_removed(spark):
     dirty = f"(Intro: {QUESTION} Éclair, ÜBER 7 and Über 7"
     rows = [(1, dirty), (1, dirty), (1, "clean"), (2, None), (None, "orphan"), (None, "fine")]

@@ -1,29 +1,28 @@
 """Find and remove benchmark passages in training documents, with DataFrame functions only.
 
-The benchmark's word windows are broadcast as a hash table. Each document's windows probe it in the
-scan's own stage, hits are verified word by word, and only hits are shuffled. A benchmark too large
-to broadcast is cut into slices that are, and the documents are scanned once for each.
+The hashes of the benchmark's word windows are broadcast, as a set of bounded size. The documents
+are scanned once, and each of their windows probes that set in the scan's own stage. Only the
+candidates leave it, to be verified against the windows' words. A hit carries the digest of its
+window's item list rather than the list, which is fetched once per distinct set of hits.
 """
 
 from __future__ import annotations
 
-import math
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bind, covered, gaps, indexes, merge_spans, span
+from tillbook.operators.sieve import MAX_SIEVE_BYTES, Sieve, sieved_anti_join
+from tillbook.operators.skew import dimension_join
 from tillbook.sources.scratch import materialize
 
 # Words are runs of anything but ASCII controls, spaces and punctuation.
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
 _CASED_WORD_START = f"(?=[A-Z]|[^{_SEPARATORS}])(?<![A-Z]|[^{_SEPARATORS}])"
-
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 16
+_DOCUMENT = ["doc_id", "text_hash", "n_words"]
 
 
 def normalised_words(text: Column) -> Column:
@@ -58,21 +57,40 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_broadcast_bytes: int = MAX_SIEVE_BYTES,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_words`, the `spans` of hit words, `n_hit` and the sorted `items`.
 
     A word is hit if it lies in any occurrence of a benchmark window. Spans are maximal, count words
     from 0 and exclude their end. Null and empty texts have no words, on either side. An item
     without an id hits but is not listed. Rows that repeat both id and text give one result, a null
-    id is an id like any other, and other columns are ignored. Either table may be empty.
+    id is an id like any other, and other columns are ignored. Either table may be empty. A text is
+    scanned whole, and takes about ten times its size in a task's memory.
     """
-    return _contamination(docs, benchmark, window, max_broadcast_bytes).drop("text_hash")
+    windows = _stored_windows(benchmark, window)
+    lists, mixture = F.col("lists"), F.sha2(F.array_join("lists", ""), 256)
+    found = materialize(_hits(docs, windows, max_broadcast_bytes).withColumn("mixture", mixture))
+    mixtures = found.select("mixture", lists).distinct()
+    parts = mixtures.select("mixture", F.explode(lists).alias("list"))
+    items = materialize(
+        dimension_join(parts, windows.select("list", "items").distinct(), ["list"])
+        .select("mixture", F.explode("items").alias("item"))
+        .groupBy("mixture")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+    )
+    return dimension_join(found, items, ["mixture"], "left").select(
+        "doc_id",
+        "n_words",
+        "spans",
+        covered(F.col("spans")).alias("n_hit"),
+        F.coalesce("items", F.array()).alias("items"),
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Keep the rows whose text holds no benchmark window, with their columns unchanged."""
-    return _with_spans(docs, benchmark, window).where(F.col("spans").isNull()).select("row.*")
+    hit = _stored_spans(docs, benchmark, window)
+    return sieved_anti_join(_keyed(docs), hit, ["key"]).select("row.*")
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -87,42 +105,57 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int
     # With a space put before the text, part 0 is never a word and part i + 1 begins with word i.
     cut = bind(F.split(F.concat(F.lit(" "), text), _CASED_WORD_START), without_spans)
     row = F.col("row").withField("text", F.when(spans.isNull(), text).otherwise(cut))
-    return _with_spans(docs, benchmark, window).select(row.alias("row")).select("row.*")
+    rows = dimension_join(_keyed(docs), _stored_spans(docs, benchmark, window), ["key"], "left")
+    return rows.select(row.alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Each `row` with its hit `spans`, or null. Few hits are broadcast, which moves no text."""
-    found = _contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
-    hits = materialize(found.select(F.col("doc_id").alias("hit_id"), "text_hash", "spans"))
-    rows = docs.select(F.struct("*").alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("hit_id"))
-    return rows.join(hits, same & (F.xxhash64("row.text") == F.col("text_hash")), "left")
+def _keyed(docs: DataFrame) -> DataFrame:
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
-def _contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    windows = materialize(benchmark_windows(benchmark, window))
-    entries = F.concat("words", "items")
-    size = F.octet_length(F.array_join(entries, "")) + _BYTES_PER_ENTRY * (F.size(entries) + 4)
-    total, lengths = windows.select(F.sum(size), F.collect_set(F.size("words"))).first()
-    slices, lengths = max(1, math.ceil((total or 0) / max_broadcast_bytes)), lengths or [window]
+def _stored_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The `key` and the `spans` of the documents that have a hit."""
+    found = _hits(docs, _stored_windows(benchmark, window), MAX_SIEVE_BYTES)
+    key = F.struct("doc_id", "text_hash").alias("key")
+    return materialize(found.where(F.size("lists") > 0).select(key, "spans"))
+
 
+def _stored_windows(benchmark: DataFrame, window: int) -> DataFrame:
     own_hash = F.aggregate("words", _no_words(), lambda so_far, word: F.xxhash64(so_far, word))
-    table = windows.select(own_hash.alias("hash"), F.col("words").alias("window"), "items")
-    probes = _probes(docs, lengths)
-    hits = [_hits(probes, table.where(F.pmod("hash", F.lit(slices)) == n)) for n in range(slices)]
+    return materialize(
+        benchmark_windows(benchmark, window).select(
+            own_hash.alias("hash"),
+            F.array_join("words", " ").alias("passage"),
+            F.size("words").alias("length"),
+            F.sha2(F.to_json("items"), 256).alias("list"),
+            "items",
+        )
+    )
 
-    items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))))
-    n_hit = covered(F.col("spans")).alias("n_hit")
+
+def _hits(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Each document's verified `spans`, and the digests of the item `lists` behind them."""
+    lengths = sorted(windows.select(F.collect_set("length")).first()[0]) or [1]
+    sieve = Sieve.of(windows, F.col("hash"), max_broadcast_bytes)
+    start, length, passes = F.col("start"), F.col("length"), F.col("passes")
+    words = F.slice("words", start + 1, F.lit(lengths)[F.col("choice")])
+    # The first probe of every text is stored too, so that no document goes unreported.
+    candidates = materialize(
+        sieve.probe(_probes(docs, lengths), F.col("probe"), "passes")
+        .where(passes | (start + F.col("choice") == 0))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .select(*_DOCUMENT, start, F.when(passes, F.array_join(words, " ")).alias("passage"))
+    )
+    verified = dimension_join(candidates.dropna(subset="passage"), windows, ["passage"])
     return (
-        reduce(DataFrame.union, hits)
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(merge_spans(F.collect_list("span")).alias("spans"), items.alias("items"))
-        .select("doc_id", "text_hash", "n_words", "spans", n_hit, "items")
+        verified.select(*_DOCUMENT, span(start, start + length).alias("span"), "list")
+        .unionByName(candidates.where(start == 0).select(_DOCUMENT), allowMissingColumns=True)
+        .groupBy(_DOCUMENT)
+        .agg(
+            merge_spans(F.collect_set("span")).alias("spans"),
+            F.sort_array(F.collect_set("list")).alias("lists"),
+        )
     )
 
 
@@ -143,21 +176,5 @@ def _probes(docs: DataFrame, lengths: list[int]) -> DataFrame:
     for n in range(max(lengths)):
         longer = F.xxhash64(f"hash_{n}", F.get("words", F.col("start") + n))
         starts = starts.withColumn(f"hash_{n + 1}", longer)
-    return starts.withColumn("probe", F.explode(F.array(*(f"hash_{n}" for n in lengths))))
-
-
-def _hits(probes: DataFrame, table: DataFrame) -> DataFrame:
-    """The verified hits, and the first probe of every text so that none goes unreported."""
-    start, length, is_hit = F.col("start"), F.size("window"), F.col("window").isNotNull()
-    same_words = F.slice("words", start + 1, length) == F.col("window")
-    return (
-        probes.join(F.broadcast(table), (F.col("probe") == F.col("hash")) & same_words, "left")
-        .where(is_hit | (start == 0))
-        .select(
-            "doc_id",
-            "text_hash",
-            F.size("words").cast("long").alias("n_words"),
-            F.when(is_hit, span(start, start + length)).alias("span"),
-            "items",
-        )
-    )
+    hashes = F.array(*(f"hash_{n}" for n in lengths))
+    return starts.select("*", F.posexplode(hashes).alias("choice", "probe"))
