@@ -5,11 +5,17 @@ from __future__ import annotations
 from dataclasses import astuple
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import SYLLABLES, by_id, documents, prose, with_clashes
 from tillbook.llm.byte_network import WINDOW, ByteNetwork, NetworkSettings, fit_network
-from tillbook.llm.language_id import identify_languages, train_language_model
+from tillbook.llm.language_id import (
+    LanguageModel,
+    identify_languages,
+    labelled_windows,
+    train_language_model,
+)
 
 LANGUAGES = list(SYLLABLES)
 
@@ -55,6 +61,21 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
     assert result[4].lang_pred == "fi" and 0.55 < result[4].score < 0.8
 
 
+def test_training_windows_come_from_all_parts_of_a_text(spark):
+    text = "".join(f"w{n:0{WINDOW - 1}}" for n in range(2_000))
+    docs = documents(spark, [(1, text, "en")], "lang")
+    whole = sorted(bytes(row.window) for row in labelled_windows(docs, 10, 2_000).collect())
+    assert b"".join(whole) == text.encode()
+    drawn = [int(row.window[1:]) for row in labelled_windows(docs, 10, 200).collect()]
+    assert len(drawn) <= 200 and {n // 200 for n in drawn} == set(range(10))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    undecided = ByteNetwork(*map(np.zeros_like, astuple(model.network)))
+    languages, scores = LanguageModel(model.languages, undecided).predict(pa.array(["ther"]))
+    assert (languages[0], scores[0]) == ("de", pytest.approx(1 / 3))
+
+
 def test_an_empty_table(spark, model):
     empty = documents(spark, [], "lang")
     assert identify_languages(empty, model).count() == 0

@@ -51,36 +51,45 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     max_rows: int = 8_000,
-    excerpt_chars: int = 1_000,
+    max_windows: int = 64_000,
     settings: NetworkSettings = NetworkSettings(),
 ) -> LanguageModel:
-    """Fit on excerpts from at most `max_rows` documents, about as many of each `lang`.
+    """Fit on the `labelled_windows` of a corpus. Without any, every text is undetermined."""
+    sample = labelled_windows(docs, max_rows, max_windows).collect()
+    if not sample:
+        return LanguageModel((), None)
+    languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
+    network = fit_network([row.window for row in sample], labels, len(languages), settings)
+    return LanguageModel(tuple(languages.tolist()), network)
+
 
-    An excerpt starts at a place that the document's id decides. Rows without a language or without
-    a letter teach nothing, and if none is left the model calls every text undetermined.
+def labelled_windows(docs: DataFrame, max_rows: int, max_windows: int) -> DataFrame:
+    """At most `max_windows` rows of `lang` and `window`, from about `max_rows` documents.
+
+    About as many documents are drawn of each language. The tasks cut each whole text into windows
+    and draw about as many of each text, from any part of it. Rows without a language or a letter
+    give none. A `lang` of over `MAX_LANGUAGES` values is taken for a wrong column and refused.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    languages = docs.select("lang").dropna().groupBy("lang").count()
+    sizes = dict(languages.limit(MAX_LANGUAGES + 1).collect()) or {"": 1}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
-    if not sizes:
-        return LanguageModel((), None)
+    per_language = max_rows / len(sizes)
+    per_text = max_windows / sum(min(size, per_language) for size in sizes.values())
 
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
-    priority = uniform(F.lit("sample"), "doc_id") * size
-    slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    start = (uniform(F.lit("excerpt"), "doc_id") * slack).cast("int") + 1
-    excerpt = F.substring("text", start, excerpt_chars)
-    sample = (
-        labelled.where(priority < max_rows / len(sizes))
-        .select(priority.alias("priority"), "lang", excerpt.alias("text"))
-        .orderBy("priority", "lang", "text")
-        .limit(max_rows)
-        .collect()
+    is_drawn = uniform(F.lit("sample"), "doc_id") * size < per_language
+    turn = uniform("doc_id", "start") * F.ceil(F.length("data") / WINDOW)
+    return (
+        docs.where(is_drawn & F.col("text").rlike(_LETTER))
+        .select("doc_id", "lang", F.col("text").cast("binary").alias("data"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("data"), F.lit(WINDOW))))
+        .select(turn.alias("turn"), "lang", F.substring("data", "start", WINDOW).alias("window"))
+        .where(F.col("turn") < per_text)
+        .orderBy("turn", "lang", "window")
+        .limit(max_windows)
+        .drop("turn")
     )
-    languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
-    network = fit_network([row.text.encode() for row in sample], labels, len(languages), settings)
-    return LanguageModel(tuple(languages.tolist()), network)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -88,6 +97,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0. Ties go to the language that sorts
     first. Rows are judged one by one, so repeated rows agree and an empty table stays empty.
+    A long text takes little more memory than itself. Columns of these two names are replaced, so
+    rename another operator's `score` first.
     """
     ship_library(docs.sparkSession)
 
