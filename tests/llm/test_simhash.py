@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.support import assert_same_rows
 from tillbook.llm.bit_trie import near_pairs
 from tillbook.llm.simhash import (
     drop_near_duplicates,
@@ -65,5 +66,16 @@ def test_one_document_of_each_group_stays(spark, as_if_large):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 5, 6, None]
 
 
+def test_no_text_is_lost_under_a_repeated_id(spark):
+    one, other, third = (prose(n, 200) for n in range(3))
+    rows = [(1, one), (5, one), (5, other), (7, other), (5, third)]
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)), rows[::2])
+
+
+def test_null_ids_take_no_part_and_repeated_rows_are_repeated(spark):
+    groups = near_duplicate_groups(documents(spark, [(n, prose(1, 50)) for n in (None, 4, 4, 9)]))
+    assert_same_rows(groups.drop("fingerprint"), [(None, None), (4, 4), (4, 4), (9, 4)])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0

@@ -16,13 +16,14 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.bit_trie import spanning_links
 from tillbook.llm.workers import changes, each_text
 from tillbook.operators.components import connected_components
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.sieve import sieved_anti_join
+from tillbook.operators.skew import dimension_join, lookup_join
 from tillbook.shipping import ship_library
 from tillbook.sources.scratch import materialize
 
@@ -58,13 +59,15 @@ def near_duplicate_groups(
     Null and blank texts have the fingerprint 0 and link like any other. Rows without an id take no
     part and get a null component. Repeated rows get repeated results, other columns are ignored and
     an empty table gives an empty one. `max_trie` bounds a task's memory and changes no result.
+    A text is read whole, and takes about ten times its size in memory.
     """
     return group_fingerprints(_stored_fingerprints(docs, shingle_words), max_distance, max_trie)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int, max_trie: int) -> DataFrame:
     """Add the `component_id` to stored rows of `doc_id` and `fingerprint`."""
-    components = _components(prints, max_distance, max_trie)
+    nodes = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
+    components = _linked(materialize(nodes), max_distance, max_trie)
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     grouped = lookup_join(prints, components, ["fingerprint"], "left")
     return grouped.select("doc_id", "fingerprint", component)
@@ -73,47 +76,55 @@ def group_fingerprints(prints: DataFrame, max_distance: int, max_trie: int) -> D
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns.
+    """Keep one row of each group, that of the smallest id, with all its columns.
 
-    Rows that share an id are one document, of which one row stays. Rows without an id all stay.
+    Different texts under one id are judged apart, and if they are near copies the smaller hash
+    stays. Rows without an id all stay. Survivors are chosen on ids and hashes, so only the texts
+    that go, and repeated rows, may have to be shuffled.
     """
-    has_id = F.col("doc_id").isNotNull()
-    prints = _stored_fingerprints(docs.where(has_id), shingle_words)
-    firsts = _components(prints, max_distance, MAX_TRIE).withColumnRenamed("component_id", "doc_id")
-    # With the id in the join key, a large group of copies spreads over all tasks.
-    later = prints.join(firsts, ["fingerprint", "doc_id"], "left_anti").select("doc_id")
-    # Spark drops repeated rows before the shuffle too, and the join then needs none of its own.
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    rows = docs.where(has_id).select("doc_id", F.struct("*").alias("row")).withColumn("copy", copy)
-    kept = rows.where(F.col("copy") == 1).join(later, "doc_id", "left_anti")
-    return kept.select("row.*").union(docs.where(~has_id))
-
-
-def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    key, has_id = ["doc_id", "text_hash"], F.col("doc_id").isNotNull()
+    text_hash = F.xxhash64("text").alias("text_hash")
+    prints = _stored_fingerprints(docs.where(has_id), shingle_words, text_hash)
+    firsts = prints.groupBy("fingerprint").agg(F.min(F.struct(key)).alias("first"))
+    nodes = materialize(firsts.withColumn("node", F.col("fingerprint")))
+    survivors = (
+        _linked(nodes, max_distance, MAX_TRIE)
+        .groupBy("component_id")
+        .agg(F.min("first").alias("first"))
+        .select("first.*", F.lit(True).alias("survives"))
+    )
+    texts = prints.groupBy(key).count().join(survivors, key, "left")
+    surplus = materialize(texts.where(F.col("survives").isNull() | (F.col("count") > 1)))
+
+    rows = docs.select("doc_id", text_hash, F.struct("*").alias("row"))
+    kept, repeated = sieved_anti_join(rows, surplus, key), surplus.where("survives")
+    if not repeated.isEmpty():
+        copies = dimension_join(rows, repeated, key, "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(key))
+    return kept.select("row.*")
+
+
+def _stored_fingerprints(docs: DataFrame, shingle_words: int, *more: Column) -> DataFrame:
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in each_text(texts)], pa.int64())
 
-    return materialize(docs.select("doc_id", fingerprints("text").alias("fingerprint")))
+    return materialize(docs.select("doc_id", fingerprints("text").alias("fingerprint"), *more))
 
 
-def _components(prints: DataFrame, max_distance: int, max_trie: int) -> DataFrame:
-    """Each distinct `fingerprint` and its `component_id`."""
-    ship_library(prints.sparkSession)
-    nodes = materialize(
-        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
-    )
+def _linked(nodes: DataFrame, max_distance: int, max_trie: int) -> DataFrame:
+    """Add to each distinct `fingerprint` the smallest `node` that it reaches, as `component_id`."""
+    ship_library(nodes.sparkSession)
     links = (
         _subtries(nodes, max_distance, max_trie)
         .repartition("mask", "prefix")
         .sortWithinPartitions("mask", "prefix")
         .mapInArrow(partial(_link, max_distance=max_distance), "one long, other long")
     )
-    return nodes.join(connected_components(links), "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
-    )
+    linked = nodes.join(connected_components(links), "node", "left")
+    return linked.withColumn("component_id", F.coalesce("root", "node")).drop("root", "node")
 
 
 def _subtries(nodes: DataFrame, max_distance: int, max_trie: int) -> DataFrame:
