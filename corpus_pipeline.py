@@ -5,8 +5,9 @@ are looked for before secrets are redacted, while the texts are still as they we
 stage's result is written to the shared folder and read back as the next one's input, so a lost
 executor costs part of one stage.
 
-Every stage takes empty tables and texts of any length. Repeated rows get equal verdicts until
-deduplication leaves one of them, and columns that a stage does not read may hold nulls.
+Every stage takes empty tables and reads whole texts, each of which must fit into a task's memory
+about 30 times. Repeated rows get equal verdicts until deduplication leaves one of them, and columns
+that a stage does not read may hold nulls.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tillbook.llm import queries
 from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.packing import assemble_sequences, pack_pieces
 from tillbook.llm.quality_classifier import drop_low_quality
-from tillbook.llm.secret_scan import labelled_tokens, redact_secrets, train_markov_model
+from tillbook.llm.secret_scan import labelled_tokens, redact_secrets, train_and_calibrate
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.sources.scratch import Passes, scratch_scope
 
@@ -44,8 +45,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker and adjust `n_chars`. Every row stays, and nulls stay null."""
-    model = train_markov_model(labelled_tokens(docs))
+    """Replace secrets by a marker and adjust any `n_chars`. All rows stay; nulls stay null."""
+    model = train_and_calibrate(labelled_tokens(docs))
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs, model)
     length = F.coalesce(F.length("text"), F.lit(0))
     redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model)
     return redacted.withColumn("n_chars", F.col("n_chars") + length)

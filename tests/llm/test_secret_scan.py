@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import string
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillbook.llm.secret_scan import (
     find_secrets,
     labelled_tokens,
     redact_secrets,
+    train_and_calibrate,
     train_markov_model,
 )
 
@@ -28,7 +30,7 @@ OPAQUE = "qZ8vK2xW9jB4mT7yR1cL5nF3hG6d"
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [(n, prose(n, 200)) for n in range(20)])
-    return train_markov_model(labelled_tokens(docs))
+    return train_and_calibrate(labelled_tokens(docs))
 
 
 def found(row, keep=lambda kind: kind != RANDOM) -> list[tuple]:
@@ -57,6 +59,11 @@ def test_models_tell_unseen_random_strings_from_identifiers(spark, model):
         "internationalization",
         "src/main/resources/templates",
         "4068516892505468",
+        "https://tools.ietf.org/html/rfc5895",
+        "https://example.org/forum/11227809/why-is-a-sorted-array-faster",
+        "/usr/lib/x86_64-linux-gnu/libcrypto3",
+        "Screenshot_20240517-093012",
+        *(str(uuid.UUID(bytes=chance.randbytes(16), version=4)) for _ in range(100)),
         *(word for word in prose(99, 3000).replace(" ", "", 1500).split(".")),
     ]
     texts = [f"see {token} here" for token in keys + names]
@@ -93,7 +100,7 @@ def test_a_long_text_is_scanned_to_its_end(spark, model):
 
 def test_an_empty_table_trains_and_scans_without_python_or_a_shuffle(spark, sample_dir):
     empty = documents(spark, [])
-    model = train_markov_model(labelled_tokens(with_clashes(empty)))
+    model = train_and_calibrate(labelled_tokens(with_clashes(empty)))
     assert find_secrets(empty, model).count() == 0
     plan = physical_plan(find_secrets(spark.read.parquet(f"{sample_dir}/documents.parquet"), model))
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))

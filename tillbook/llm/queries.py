@@ -32,7 +32,7 @@ from tillbook.llm.secret_scan import (
     RULES,
     find_secrets,
     labelled_tokens,
-    train_markov_model,
+    train_and_calibrate,
 )
 from tillbook.llm.sharding import assign_shards, shard_of
 from tillbook.llm.simhash import near_duplicate_groups
@@ -74,7 +74,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         of_kind = F.filter(secrets, lambda hit: hit.kind == kind)
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(docs, train_markov_model(labelled_tokens(docs))).select(
+    return find_secrets(docs, train_and_calibrate(labelled_tokens(docs))).select(
         "doc_id",
         *(count(rule.kind) for rule in RULES),
         F.sha2(listed(F.filter(secrets, lambda hit: hit.kind != RANDOM)), 256).alias("base_sha256"),

@@ -11,13 +11,14 @@ import math
 import operator
 import string
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bind, gaps, indexes, merge_spans, running, span
-from tillbook.llm.sampling import bounded_sample
+from tillbook.llm.sampling import bounded_sample, fold
+from tillbook.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -66,13 +67,24 @@ IDENTIFIER_WORDS = """
     stream string system table task test text thread time to type update url user util value view
     window with worker write xml zone 1 2 8 10 32 64 256 2024
 """.split()
+# Words of web addresses and file paths.
+ADDRESS_WORDS = """
+    about api app archive article assets bin blob blog book com contact css dev dist doc docs edu en
+    etc examples faq gov help home html images img include io issues java js lib main master media
+    net news org pdf php pkg post pull python questions raw readme release rfc schema share site src
+    static support tag tmp tools topics tree uploads usr v var web wiki www x
+""".split()
 
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """log P(next | previous) under random strings minus that under ordinary ones, by ASCII pair."""
+    """log P(next | previous) under random strings minus that under ordinary ones, by ASCII pair.
+
+    A token that scores over the `threshold` is a secret.
+    """
 
     log_ratios: tuple[float, ...]
+    threshold: float = 10.0
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of a token over `ALPHABET`, in nats. Positive means random."""
@@ -87,7 +99,7 @@ def train_markov_model(samples: DataFrame, smoothing: float = 0.5) -> MarkovMode
     token scores 0. At most two counts per pair of characters are collected.
     """
     pairs = (
-        samples.where(F.col("token").rlike(rf"\A{_TOKEN_CHARACTER}+\z"))
+        samples.where(_is_token())
         .select("is_random", F.explode(_transitions(F.col("token"))).alias("pair"))
         .groupBy("is_random", "pair")
         .count()
@@ -103,25 +115,53 @@ def train_markov_model(samples: DataFrame, smoothing: float = 0.5) -> MarkovMode
     return MarkovModel(tuple(round(ratio, 4) for ratio in ratios))
 
 
-def labelled_tokens(docs: DataFrame, max_documents: int = 500, per_kind: int = 4000) -> DataFrame:
+def train_and_calibrate(samples: DataFrame, recall: float = 0.99) -> MarkovModel:
+    """Train on four fifths of the samples, and set the threshold on the others.
+
+    It rises from its default as far as it can while that `recall` of their random tokens is found.
+    """
+    samples, held_out = materialize(samples), fold("token", 5) == 0
+    model = train_markov_model(samples.where(~held_out))
+    keys = samples.where(held_out & F.col("is_random") & _is_token())
+    [highest] = keys.select(F.percentile_approx(model.score(F.col("token")), 1 - recall)).first()
+    return replace(model, threshold=max(model.threshold, highest or 0.0))
+
+
+def labelled_tokens(docs: DataFrame, max_documents: int = 500, per_kind: int = 8000) -> DataFrame:
     """Training samples for a corpus that has no reviewed ones.
 
-    Random samples are digests in the encodings that keys use. Ordinary ones are identifiers in the
-    usual styles, and up to `per_kind` long words from at most `max_documents` documents, so that
-    the corpus's own vocabulary is not mistaken for keys.
+    Random samples are 20 to 40 characters of digests, in the encodings that keys use. Ordinary ones
+    are identifiers, paths, numbered names and UUIDs, and up to `per_kind` long words from at most
+    `max_documents` documents, so that the corpus's own vocabulary is not mistaken for keys.
+    Hexadecimal keys cannot be told from UUIDs by their characters, and are left to the rule.
     """
     numbers = docs.sparkSession.range(per_kind)
+
+    def draw(choices: Column | int, turn: int) -> Column:
+        return F.pmod(F.hash("id", F.lit(turn)), F.lit(choices))
+
+    def picks(words: list[str], turns: range) -> list[Column]:
+        return [F.split(F.lit(" ".join(words)), " ")[draw(len(words), turn)] for turn in turns]
+
     digest = F.sha2(F.col("id").cast("string"), 256)
-    base64 = F.substring(F.base64(F.unhex(digest)), 1, 40)
+    base64 = F.substring(F.base64(F.unhex(digest)), 1, 20 + draw(21, 0))
     alphanumeric = F.translate(base64, "+/", "")
-    encodings = [base64, F.translate(base64, "+/", "-_"), alphanumeric, F.upper(alphanumeric)]
-    encodings += [F.lower(alphanumeric), F.substring(digest, 1, 40)]
+    encodings = [base64, F.translate(base64, "+/", "-_"), alphanumeric]
+    encodings += [F.upper(alphanumeric), F.lower(alphanumeric)]
 
-    vocabulary = F.split(F.lit(" ".join(IDENTIFIER_WORDS)), " ")
-    picks = [F.pmod(F.hash("id", F.lit(n)), F.lit(len(IDENTIFIER_WORDS))) for n in range(4)]
-    parts = [vocabulary[pick] for pick in picks]
+    parts = picks(IDENTIFIER_WORDS + ADDRESS_WORDS, range(1, 5))
+    folders = picks(ADDRESS_WORDS, range(5, 8))
+    number = F.substring(draw(10**7, 8).cast("string"), 1, 1 + draw(7, 9))
+    uuid = F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
     styles = [F.concat_ws(separator, *parts) for separator in ("_", "-", "/", "")]
     styles += [F.concat(parts[0], *map(F.initcap, parts[1:])), F.upper(F.concat_ws("_", *parts))]
+    styles += [
+        F.format_string("%s/%s/%s%s", *folders, number),
+        F.format_string("/%s/%s/%s-%s", folders[0], number, *parts[:2]),
+        F.format_string("%s_%s%s-%s", *map(F.initcap, parts[:2]), number, draw(100, 10)),
+        uuid,
+        F.upper(uuid),
+    ]
 
     word = f"(?<!{_TOKEN_CHARACTER})(?:[A-Z]?[a-z]{{8,40}}|[A-Z]{{8,40}})(?!{_TOKEN_CHARACTER})"
     words = (
@@ -141,22 +181,21 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 500, per_kind: int = 4
     return generated(encodings, True).union(generated(styles, False)).union(ordinary)
 
 
-def find_secrets(
-    docs: DataFrame, model: MarkovModel, min_length: int = 16, threshold: float = 10.0
-) -> DataFrame:
+def find_secrets(docs: DataFrame, model: MarkovModel, min_length: int = 16) -> DataFrame:
     """Add `secrets`: the `start`, `end` and `kind` of each, by start and then as in `KINDS`.
 
     Positions count code points from 0 and ends are exclusive. Each rule takes its leftmost
     matches that do not overlap. The models judge each token of `min_length` or more characters
-    that has a letter, and report it if it scores over `threshold` and no rule found exactly it.
-    Null and empty texts have no secrets, and every row is scanned whole and on its own.
+    that has a letter, and report it if it scores over the threshold and no rule found exactly it.
+    Null and empty texts have no secrets. Every row is scanned whole and on its own, however long,
+    so repeated rows agree and an empty table stays empty. A column `secrets` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     tokens = Rule(RANDOM, f"{_TOKEN_CHARACTER}{{{min_length},}}+", min_length)
     ruled = F.concat(*(_matches(text, rule) for rule in RULES))
     random = F.filter(
         _matches(text, tokens),
-        lambda hit: hit["value"].rlike("[A-Za-z]") & (model.score(hit["value"]) > threshold),
+        lambda hit: hit["value"].rlike("[A-Za-z]") & (model.score(hit["value"]) > model.threshold),
     )
 
     def first_reports(hits: Column) -> Column:
@@ -198,6 +237,10 @@ def redact_secrets(docs: DataFrame, model: MarkovModel, marker: str = "<SECRET>"
     return found.select(redacted.alias("row")).select("row.*")
 
 
+def _is_token() -> Column:
+    return F.col("token").rlike(rf"\A{_TOKEN_CHARACTER}+\z")
+
+
 def _transitions(token: Column) -> Column:
     """Each pair of neighbouring ASCII characters as one number."""
 
