@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from itertools import groupby
 from struct import pack
 
+import numpy as np
 import xxhash
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -180,3 +181,41 @@ def sequence_log_likelihood(network, symbols) -> float:
         total += log_softmax(layer(network.members[group], state), member)
         previous = symbol
     return total
+
+
+def discriminant_scores(points, labels, targets) -> list[float]:
+    """The posterior of label 1 under two shrunk Gaussians, by inverse and determinant."""
+
+    def log_density(label: int, point: np.ndarray) -> float:
+        own = points[labels == label]
+        shrunk = 0.98 * np.cov(own.T, bias=True) + 0.02 * np.cov(points.T, bias=True)
+        covariance, offset = shrunk + 0.001 * np.eye(len(point)), point - own.mean(axis=0)
+        spread = offset @ np.linalg.inv(covariance) @ offset + math.log(np.linalg.det(covariance))
+        return math.log((len(own) + 1) / (len(points) + 2)) - spread / 2
+
+    return [(1 + math.tanh((log_density(1, x) - log_density(0, x)) / 2)) / 2 for x in targets]
+
+
+def forest_score(forest, point) -> float:
+    """Walk each tree from its root to a leaf."""
+    margin = forest.base
+    for feature, threshold, value in zip(forest.feature, forest.threshold, forest.value):
+        node = 1
+        while node < len(feature):
+            node = 2 * node + 1 if point[feature[node]] > threshold[node] else 2 * node
+        margin += value[node - len(feature)]
+    return 1 / (1 + math.exp(-margin))
+
+
+def language_shares(network, text: str, window: int = 128) -> np.ndarray:
+    """Slide the filters over one position of one window at a time, and let the windows vote."""
+    data, width = text.encode(), len(network.filters) // network.embedding.shape[1]
+    votes = np.zeros(len(network.output_bias))
+    for first in range(0, len(data), window):
+        part = data[first : first + window]
+        padded = [*part, *[256] * (window + width)]
+        inputs = (network.embedding[padded[n : n + width]].ravel() for n in range(window))
+        peaks = np.max([taps @ network.filters for taps in inputs], axis=0) + network.filter_bias
+        odds = np.exp(np.maximum(peaks, 0).astype(float) @ network.output + network.output_bias)
+        votes += len(part) * odds / odds.sum()
+    return votes / len(data)

@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, junk, prose
+from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, documents, junk, prose
 from tests.support import assert_same_rows
 from tillbook.llm import queries, sql
 from tillbook.sources.scratch import materialize
@@ -119,6 +119,11 @@ def test_digests_on_the_sample(spark, sample_dir):
     for n, text in texts.items():
         listed = ",".join(":".join(map(str, hit)) for hit in brute_force.rule_secrets(text))
         assert secrets[n].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        kinds = [kind for kind, _, _ in brute_force.rule_secrets(text)]
+        assert secrets[n][1:4] == tuple(map(kinds.count, ("assign", "access", "hex")))
+        assert secrets[n].spans == listed
+        size, (spans, kept) = len(text.encode()), passages[n]
+        assert repeats[n][1:4] == (size, size - len(kept), len(spans))
         assert repeats[n].kept_sha256 == hashlib.sha256(passages[n][1]).hexdigest()
         assert tuple(copies[n]) == (n, f"{prints[n]:016x}", groups[n])
 
@@ -165,6 +170,11 @@ def test_the_pipeline_takes_odd_repeated_and_empty_tables(spark, tmp_path, empty
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0
 
 
+def test_redaction_needs_no_length_column(spark):
+    [row] = corpus_pipeline.redact(spark, documents(spark, [(1, WITH_SECRET)]), "").collect()
+    assert tuple(row) == (1, WITH_SECRET.replace("k3j4h5g6f7", "<SECRET>"))
+
+
 def test_the_command_writes_full_sequences(spark, tmp_path):
     folder = write_corpus(tmp_path, {n: prose(n, 700) for n in (201, 202, 203)}, [])
     corpus_pipeline.main([folder, str(tmp_path / "sequences")])

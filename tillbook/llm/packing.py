@@ -91,7 +91,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> D
     Pieces need a `doc_id`, a `piece` and a `length` from 1 to the capacity; other columns pass
     through. Ties go by id, so with unique ids the result does not depend on partitioning. Repeated
     rows and null ids are each packed in a place of their own, and however many they are, they do
-    not swell one group. An empty table gives an empty one.
+    not swell one group. An empty table gives an empty one. Columns of the two new names are
+    replaced. A long text is just many pieces here.
     """
     ship_library(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")

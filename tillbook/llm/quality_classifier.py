@@ -101,7 +101,8 @@ def score_quality(docs: DataFrame, model: QuadraticDiscriminant) -> DataFrame:
     """Add a `score` from 0 to 1 that depends on the whole text alone.
 
     A null text scores as an empty one, which shows no fault. Rows are scored one by one without a
-    shuffle, so repeated rows agree and an empty table stays empty.
+    shuffle, so repeated rows agree and an empty table stays empty. A text takes about 25 times its
+    size in memory. An existing `score` is replaced, so rename another operator's first.
     """
     return docs.withColumn("score", _score(docs, model))
 

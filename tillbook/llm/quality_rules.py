@@ -45,7 +45,8 @@ def apply_quality_rules(docs: DataFrame, forest: Forest) -> DataFrame:
 
     The fixed rules fail a text of under `MIN_WORDS` words, as a null or empty one is, or with over
     `MAX_REPEAT_PERCENT` of repeat words. Any other is kept if it scores at least 0.5. Rows are
-    judged whole and one by one, so repeated rows agree and an empty table stays empty.
+    judged whole and one by one, so repeated rows agree and an empty table stays empty. A text
+    takes about 25 times its size in memory. Columns of the new names, `score` too, are replaced.
     """
     ship_library(docs.sparkSession)
     counts = TextStats._fields

@@ -43,7 +43,7 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float]) -> DataFr
     equal keys, null included, share a shard and take neighbouring slots; those of a hot key do so
     in one run per input partition. An empty table stays empty. No task numbers a whole shard or a
     whole hot key: shards are cut into ranges of the hash, which are counted in a pass over the key
-    column alone and then numbered apart.
+    column alone and then numbered apart. Columns named `shard` or `slot` are replaced.
     """
     cell_bits = max(1, (_MAX_CELLS // len(weights)).bit_length() - 1)
     [hot] = find_hot_keys([key], rows)

@@ -58,7 +58,8 @@ def write_token_files(
 
     A null or empty text is the end id alone. Null ids come first, and repeated ids are each
     written, in the order of their texts. Other columns are left out; an empty table gives an empty
-    store. The index is written last, so a store without one is incomplete.
+    store. The index is written last, so a store without one is incomplete. A text is encoded by one
+    task, and its words and ids must fit into that task's memory.
     """
     spark = docs.sparkSession
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
