@@ -110,6 +110,19 @@ def physical_plan(result: DataFrame) -> str:
 
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that an action shuffles or writes, by Spark's own counts for its stages."""
+    return sum(each.shuffleWriteRecords() + each.outputRecords() for each in stages(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages(spark, action))
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in stages(spark, action))
+
+
+def stages(spark: SparkSession, action: Callable[[], object]) -> Iterator:
+    """Run an action, and return Spark's figures for each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -121,8 +134,7 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Spark forgets skipped stages first, and those have moved nothing.
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    stages = map(store.lastStageAttempt, known)
-    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+    return map(store.lastStageAttempt, known)
 
 
 def files_under(folder: str | Path) -> dict[str, bytes]:
