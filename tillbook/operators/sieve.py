@@ -18,7 +18,7 @@ MAX_SIEVE_BYTES = 64 << 20
 
 _BYTES_PER_SLOT = 64
 _BITS_PER_MEMBER = 3
-_SLOT, _BITS, _SUSPECT = "_slot", "_bits", "_suspect"
+_SLOT, _BITS, _SUSPECT, _LISTED = "_slot", "_bits", "_suspect", "_listed"
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class Sieve:
 
 
 def sieved_anti_join(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The stored, wide rows whose key is not among some stored ones.
+    """The stored, wide rows whose key is not among some stored, distinct ones.
 
     If those keys are too many to broadcast, the rows are read twice so that most need no shuffle.
     """
@@ -60,7 +60,10 @@ def sieved_anti_join(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) ->
         return rows.join(F.broadcast(unwanted), list(on), "left_anti").select(rows.columns)
     key = F.xxhash64(*on)
     probed = Sieve.of(unwanted, key).probe(rows, key, _SUSPECT)
-    cleared = probed.where(_SUSPECT).join(unwanted, list(on), "left_anti")
+    # Spark would move an anti join ahead of the probe, but leaves an outer join where it is.
+    listed = unwanted.select(*on, F.lit(True).alias(_LISTED))
+    checked = probed.where(_SUSPECT).join(listed, list(on), "left")
+    cleared = checked.where(F.col(_LISTED).isNull()).drop(_LISTED)
     return probed.where(~F.col(_SUSPECT)).unionByName(cleared).drop(_SUSPECT)
 
 
