@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +55,40 @@ def test_a_create_only_write_leaves_an_existing_table_alone(lake, table):
     assert files_under(lake.root) == before
 
 
+def test_a_create_that_fails_or_is_killed_can_be_tried_again(lake, table, monkeypatch):
+    def killed(*_):
+        raise SystemExit
+
+    with pytest.raises(Exception, match="planned"):
+        lake.create(failing(table(("a", 1))), SILVER, "t", ["key"])
+    assert files_under(lake.root) == {}
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(lake, "declare", killed)
+        lake.create(table(("b", 2)), SILVER, "t", ["key"])
+    assert not lake.is_complete(SILVER, "t")
+    assert_same_rows(lake.create(table(("c", 3)), SILVER, "t", ["key"]), [("c", 3)])
+
+
+def test_of_racing_creates_exactly_one_wins(lake, table, monkeypatch):
+    all_written, declare = Barrier(4, timeout=120), lake.declare
+    monkeypatch.setattr(lake, "declare", lambda *args: (declare(*args), all_written.wait()))
+    with ThreadPoolExecutor(4) as pool:
+        attempts = [pool.submit(lake.create, table(("a", n)), SILVER, "t") for n in range(4)]
+    [winner] = [n for n, attempt in enumerate(attempts) if attempt.exception() is None]
+    assert sum(isinstance(attempt.exception(), TableExistsError) for attempt in attempts) == 3
+    assert_same_rows(lake.read(SILVER, "t"), [("a", winner)])
+    assert len(list(Path(lake.root).rglob("*.parquet"))) == 1
+
+
+def test_a_create_refuses_tables_that_were_made_in_other_ways(lake, table):
+    table(("a", 1)).write.parquet(lake.path(SILVER, "foreign"))
+    with lake.release() as draft:
+        draft.overwrite(table(("a", 1)), SILVER, "released")
+    for name in ("foreign", "released"):
+        with pytest.raises(TableExistsError):
+            lake.create(table(("b", 2)), SILVER, name)
+
+
 def test_an_input_is_recognised_behind_a_link_but_not_by_a_shared_prefix(spark, tmp_path, table):
     (tmp_path / SILVER / "t").mkdir(parents=True)
     (tmp_path / "link").symlink_to(tmp_path / SILVER / "t")
@@ -78,28 +114,6 @@ def test_replacing_a_partition_touches_no_other(lake, table):
     assert files_under(other) == before
 
 
-@pytest.mark.parametrize("moves_before_the_stop", range(4))
-def test_a_release_that_stops_while_switching_is_read_whole(
-    lake, table, monkeypatch, moves_before_the_stop
-):
-    def release(n: int, names: str) -> None:
-        with lake.release() as draft:
-            for name in names:
-                draft.overwrite(table((name, n)), SILVER, name)
-
-    def published() -> list[int]:
-        return [Lake(lake.spark, lake.root).read(SILVER, name).first().n for name in "ab"]
-
-    release(1, "ab")
-    steps = [lake.storage.move] * moves_before_the_stop
-    with monkeypatch.context() as patch, pytest.raises(IndexError):
-        patch.setattr(lake.storage, "move", lambda *paths: steps.pop()(*paths))
-        release(2, "ab")
-    assert published() == [2, 2]
-    release(3, "a")
-    assert published() == [3, 2]
-
-
 def test_a_compacting_append_supersedes_the_earlier_ones(lake, table):
     log = AppendTable(lake, SILVER, "t")
     log.append(0, table(("a", 1)))

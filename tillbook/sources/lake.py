@@ -1,10 +1,9 @@
-"""The Parquet lake: one folder per table, at `<root>/<layer>/<table>`."""
+"""The Parquet lake: one folder per table, at `<layer>/<table>` under the root or a release."""
 
 from __future__ import annotations
 
 import copy
 import json
-import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -15,6 +14,7 @@ from pyspark.sql import types as T
 
 from tillbook.functions.text import named
 from tillbook.schemas import ALL_LAYOUTS
+from tillbook.sources.releases import Releases
 from tillbook.sources.scratch import new_location
 from tillbook.sources.storage import Storage
 from tillbook.sources.tables import table_path
@@ -27,12 +27,9 @@ QUARANTINE = "quarantine"
 # partition columns, which Parquet folders do not keep.
 SCHEMA_FILE = "_schema.json"
 
-# A release is written under the first of these folders, and the tables that it replaces move to
-# the second. The library never reads those again, and a retention rule may delete them.
-DRAFTS = "_drafts"
-RETIRED = "_retired"
-_APPROVAL_FILE = "_approved"
-_moving = threading.Lock()
+# A create-only write puts its data into a folder of this prefix, and then names it in this file.
+_ATTEMPT = "attempt-"
+_CLAIM_FILE = "_claim"
 
 
 class IncompleteTableError(RuntimeError):
@@ -54,11 +51,26 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_location(spark, "lake")
         self.storage = Storage(spark)
+        self.releases = Releases(self.storage, self.root)
         self._inputs = [str(location) for location in inputs]
+        self._pinned: Mapping[str, str] | None = None
 
     def path(self, layer: str, table: str) -> str:
+        """Where a table is written that is in no release."""
         return f"{self.root}/{layer}/{table}"
 
+    def location(self, layer: str, table: str) -> str:
+        """The folder of a table's files, for tools that read them directly."""
+        folder = self._released().get(f"{layer}/{table}", self.path(layer, table))
+        claim = f"{folder}/{_CLAIM_FILE}"
+        return f"{folder}/{self.storage.read_text(claim)}" if self.storage.exists(claim) else folder
+
+    def at(self, release: int | None = None) -> Lake:
+        """A view for reading one release, by default the current one, whatever comes later."""
+        view = copy.copy(self)
+        view._pinned = self._released() if release is None else self.releases.locations(release)
+        return view
+
     def protect(self, inputs: Iterable[str]) -> None:
         """Add locations that no write may touch."""
         self._inputs.extend(inputs)
@@ -67,71 +79,111 @@ class Lake:
         self.storage.ensure_apart([self.path(layer, table) for table in tables], self._inputs)
 
     def is_complete(self, layer: str, table: str) -> bool:
-        return self.storage.exists(f"{self._location(layer, table)}/{SCHEMA_FILE}")
+        return self.storage.exists(f"{self.location(layer, table)}/{SCHEMA_FILE}")
 
     def schema(self, layer: str, table: str) -> T.StructType:
-        if not self.is_complete(layer, table):
-            raise IncompleteTableError(f"no complete table at {self.path(layer, table)}")
-        text = self.storage.read_text(f"{self._location(layer, table)}/{SCHEMA_FILE}")
-        return T.StructType.fromJson(json.loads(text))
+        return self._schema_at(self.location(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """Load a table with the columns and types that it was written with."""
-        schema = self.schema(layer, table)
-        rows = self.spark.read.schema(schema).parquet(self._location(layer, table))
-        return rows.select(*map(named, schema.names))
+        """Load a table with the columns and types that it was written with.
+
+        If it is in a release, the result keeps giving the same rows until that release expires.
+        """
+        location = self.location(layer, table)
+        schema = self._schema_at(location)
+        return self.spark.read.schema(schema).parquet(location).select(*map(named, schema.names))
 
     @contextmanager
-    def release(self) -> Iterator[Lake]:
+    def release(self, based_on: Lake | None = None) -> Iterator[Lake]:
         """Replace several tables together: write them to the lake that this yields.
 
         Readers get the old tables until the block has ended well, and from then on the new ones,
-        never a mix. One small file marks that moment. The tables are then moved into place; if the
-        job dies meanwhile, readers find the rest in the draft and the next write moves them.
+        never a mix. After an error the draft is removed; that of a killed job is left to `expire`.
+        If the tables are rewritten from a view, name it, so that no newer release is undone.
         """
-        self._finish_releases()
-        draft = copy.copy(self)
-        draft.root = f"{self.root}/{DRAFTS}/{uuid.uuid4().hex}"
-        remove_draft = self.storage.make_new_folder(draft.root, temporary=False)
+        folder, draft = self.releases.begin(), copy.copy(self)
+        draft.root, draft._pinned = self.releases.path(folder), {}
         try:
             yield draft
-        except BaseException:
-            remove_draft()
+        except Exception:
+            self.releases.discard(folder)
             raise
-        self.storage.create_text(f"{draft.root}/{_APPROVAL_FILE}", "")
-        self._finish_releases()
-        remove_draft()
+        tables = [
+            f"{layer}/{table}"
+            for layer in self.storage.children(draft.root)
+            for table in self.storage.children(f"{draft.root}/{layer}")
+        ]
+        self.releases.publish(folder, tables, based_on and based_on._released())
+
+    def expire(self, keep: int) -> list[str]:
+        """Give up all but the newest `keep` releases, and the broken ones before them.
+
+        Only what this process has written is removed. The result lists the folders of earlier runs
+        that nothing reads any more, which the storage's retention job may delete.
+        """
+        replaced = (f"{self.root}/{table}" for table in self.releases.locations())
+        return [*self.releases.expire(keep), *filter(self.storage.exists, replaced)]
 
     def overwrite(
-        self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        layer: str,
+        table: str,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Replace a whole table, old partitions included, and return it as stored.
 
-        Empty text in a partition column is stored as null.
+        A table that is in a release gets a new one. Empty text in a partition column is stored as
+        null. `options` go to the Parquet writer.
         """
-        self.write_files(rows, layer, table, partition_by, "overwrite")
+        if f"{layer}/{table}" in self._released():
+            with self.release() as draft:
+                return draft.overwrite(rows, layer, table, partition_by, options)
+        self.write_files(rows, layer, table, partition_by, "overwrite", options)
         self.declare(rows.schema, layer, table)
         return self.read(layer, table)
 
     def create(
         self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Write a table only if nothing is in its place, and return it as stored."""
-        if self.storage.exists(self.path(layer, table)):
-            raise TableExistsError(f"{self.path(layer, table)} already exists")
-        self.write_files(rows, layer, table, partition_by, "errorifexists")
-        self.declare(rows.schema, layer, table)
+        """Write a table only if nothing is in its place, and return it as stored.
+
+        The data is written aside and the place is claimed afterwards. So a create that fails or is
+        killed can be tried again, and of several at once exactly one succeeds.
+        """
+        path, attempt = self.path(layer, table), f"{_ATTEMPT}{uuid.uuid4().hex}"
+        content = [n for n in self.storage.children(path) if not n.startswith((_ATTEMPT, "."))]
+        if content or self.is_complete(layer, table):
+            raise TableExistsError(f"{path} already exists")
+        self.ensure_writable(layer, [table])
+        remove_attempt = self.storage.make_new_folder(f"{path}/{attempt}", temporary=False)
+        try:
+            self.write_files(rows, layer, f"{table}/{attempt}", partition_by, "append")
+            self.declare(rows.schema, layer, f"{table}/{attempt}")
+        except Exception:
+            remove_attempt()
+            raise
+        try:
+            self.storage.create_text(f"{path}/{_CLAIM_FILE}", attempt)
+        except FileExistsError:
+            remove_attempt()
+            raise TableExistsError(f"{path} was created by another job") from None
         return self.read(layer, table)
 
     def write_files(
-        self, rows: DataFrame, layer: str, table: str, partition_by: Sequence[str], mode: str
+        self,
+        rows: DataFrame,
+        layer: str,
+        table: str,
+        partition_by: Sequence[str],
+        mode: str,
+        options: Mapping[str, str] | None = None,
     ) -> None:
         """Write a table's data. It counts as incomplete until it is declared."""
         self.ensure_writable(layer, [table])
-        self._finish_releases()
-        rows.write.mode(mode).option("partitionOverwriteMode", "static").parquet(
-            self.path(layer, table), partitionBy=list(partition_by) or None
-        )
+        writer = rows.write.mode(mode).options(partitionOverwriteMode="static", **options or {})
+        writer.parquet(self.path(layer, table), partitionBy=list(partition_by) or None)
 
     def declare(self, schema: T.StructType, layer: str, table: str) -> None:
         """Make a table readable: after a write, or before a streaming file sink fills it."""
@@ -145,11 +197,13 @@ class Lake:
 
         The old files stay until the new ones are complete. Rows of other partitions are ignored.
         """
+        if f"{layer}/{table}" in self._released():
+            raise ValueError(f"{table} is in a release, whose files never change")
         self.ensure_writable(layer, [table])
         rows = rows.select(self.schema(layer, table).names)
         for column, value in partition.items():
             rows = rows.where(F.col(column) == value)
-        path = self.path(layer, table)
+        path = self.location(layer, table)
         folder = "/".join([path, *(f"{column}={value}" for column, value in partition.items())])
 
         old_files = self.storage.children(folder)
@@ -161,24 +215,14 @@ class Lake:
             rows.drop(*partition).limit(0).write.mode("overwrite").parquet(folder)
         return self.read(layer, table)
 
-    def _approved_drafts(self) -> list[str]:
-        folder = f"{self.root}/{DRAFTS}"
-        drafts = [f"{folder}/{name}" for name in self.storage.children(folder)]
-        return [draft for draft in drafts if self.storage.exists(f"{draft}/{_APPROVAL_FILE}")]
-
-    def _location(self, layer: str, table: str) -> str:
-        waiting = [f"{draft}/{layer}/{table}" for draft in self._approved_drafts()]
-        return next(filter(self.storage.exists, waiting), self.path(layer, table))
-
-    def _finish_releases(self) -> None:
-        with _moving:
-            for draft in self._approved_drafts():
-                retired = f"{self.root}/{RETIRED}/{draft.rpartition('/')[2]}"
-                for layer in set(self.storage.children(draft)) - {_APPROVAL_FILE}:
-                    for table in self.storage.children(f"{draft}/{layer}"):
-                        if self.storage.exists(self.path(layer, table)):
-                            self.storage.move(self.path(layer, table), f"{retired}/{layer}/{table}")
-                        self.storage.move(f"{draft}/{layer}/{table}", self.path(layer, table))
+    def _released(self) -> Mapping[str, str]:
+        return self.releases.locations() if self._pinned is None else self._pinned
+
+    def _schema_at(self, location: str) -> T.StructType:
+        file = f"{location}/{SCHEMA_FILE}"
+        if not self.storage.exists(file):
+            raise IncompleteTableError(f"no complete table at {location}")
+        return T.StructType.fromJson(json.loads(self.storage.read_text(file)))
 
 
 def lake_for(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from urllib.parse import unquote
@@ -47,12 +48,14 @@ class Storage:
         system, path = self._locate(unquote(file_uri))
         return system.getFileStatus(path).getLen()
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a place that is free."""
-        system, path = self._locate(target)
-        system.mkdirs(path.getParent())
-        if system.exists(path) or not system.rename(self._path_class(source), path):
-            raise OSError(f"could not move {source} to {target}")
+    def total_size(self, folder: str) -> int:
+        system, path = self._locate(folder)
+        return system.getContentSummary(path).getLength()
+
+    def qualified(self, location: str) -> str:
+        """The location with its file system and its whole path."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toString()
 
     def make_folder(self, folder: str) -> None:
         system, path = self._locate(folder)
@@ -90,13 +93,25 @@ class Storage:
         self.create_file(file, text.encode())
 
     def create_file(self, file: str, content: bytes) -> None:
-        """Create a small file. It appears whole or not at all."""
+        """Create a small file. It appears whole or not at all, and never replaces another.
+
+        Of several writers at once, all but one get a `FileExistsError`. That holds on a local disk
+        and wherever a rename is atomic and refuses a name that is taken, as on HDFS.
+        """
         system, path = self._locate(file)
-        draft = path.suffix(".draft")
-        with closing(system.create(draft, True)) as stream:
+        draft = self._path_class(path.getParent(), f".{uuid.uuid4().hex}.draft")
+        with closing(system.create(draft, False)) as stream:
             stream.write(bytearray(content))
-        if not system.rename(draft, path):
-            raise OSError(f"could not create {file}")
+        source, target = (system.makeQualified(each).toUri() for each in (draft, path))
+        try:
+            if target.getScheme() == "file":
+                # Here a rename would replace the target, while a link cannot.
+                os.link(source.getPath(), target.getPath())
+            elif system.exists(path) or not system.rename(draft, path):
+                error = FileExistsError if system.exists(path) else OSError
+                raise error(f"could not create {file}")
+        finally:
+            system.delete(draft, False)
 
     def ensure_apart(self, targets: Iterable[str], inputs: Iterable[str]) -> None:
         """Refuse targets that equal, contain or lie inside an input.
