@@ -19,7 +19,7 @@ from tillbook.functions.orders import COMPLETED
 from tillbook.job_log import logged
 from tillbook.operators.skew import lookup_join
 from tillbook.plans.incremental import rows_numbered_like
-from tillbook.sales.orders import current_orders, log_status_counts, with_status
+from tillbook.sales.orders import current_orders, log_status_counts, status_counts, with_status
 from tillbook.sources import drops
 from tillbook.sources.lake import GOLD, QUARANTINE, SILVER, Lake
 from tillbook.sources.scratch import materialize, scratch_scope
@@ -70,7 +70,7 @@ class NightlyFiles:
             judged = materialize(drops.judged_lines(files))
             orders = drops.accepted_records(judged, drops.ORDER).select(schemas.ORDERS.columns)
             items = drops.accepted_records(judged, drops.ITEM).select(schemas.ITEMS.columns)
-            log_status_counts(orders)
+            log_status_counts(status_counts(orders).first().asDict())
             self.rejections.append(run_no, drops.rejections(judged))
             self._advance(run_no, orders, items)
         return self.read(as_of=run_no)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,12 @@ def status_counts(orders: DataFrame) -> DataFrame:
     return orders.agg(*count_by_status())
 
 
-def log_status_counts(orders: DataFrame) -> dict[str, int]:
-    """Write the `status_counts` of a run's headers to the job log, and return them."""
-    counts = status_counts(orders).first().asDict()
+def log_status_counts(counts: Mapping[str, int]) -> None:
+    """Write the `status_counts` of a run's headers to the job log."""
     log.info(
         "%(orders)d orders: %(completed)d completed, %(pending)d pending, %(cancelled)d cancelled",
         counts,
     )
-    return counts
 
 
 def with_status(rows: DataFrame, status: str) -> DataFrame:
