@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from collections import Counter
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import combinations
 
@@ -12,10 +13,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, rows_moved, rows_of, settings
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    rows_moved,
+    rows_of,
+    rows_shuffled,
+    settings,
+)
 from tillbook.operators.components import connected_components
 from tillbook.operators.quantiles import exact_median
 from tillbook.operators.ranking import top_per_group, with_position, with_rank
+from tillbook.operators.sieve import Sieve, sieved_anti_join
 from tillbook.operators.similarity import close_pairs
 from tillbook.operators.skew import (
     dimension_join,
@@ -24,6 +33,7 @@ from tillbook.operators.skew import (
     lookup_join,
     many_to_many_join,
 )
+from tillbook.operators.temporal import band_candidates, band_join
 from tillbook.sources.scratch import materialize
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -199,3 +209,44 @@ def test_components_follow_long_chains_and_large_stars(table, as_if_large):
     edges = [*zip(chain, chain[1:]), *((1999, n) for n in range(1000, 1100)), (7000, 7001), (9, 9)]
     expected = [(node, root) for node, root in smallest_connected(edges).items() if node != root]
     assert_same_rows(connected_components(table("a b", edges)), expected)
+
+
+@pytest.mark.parametrize("hours", [0, 72])
+def test_a_band_join_finds_each_pair_within_reach_once(spark, as_if_large, hours):
+    chance, within = random.Random(hours), timedelta(hours=hours)
+
+    def events() -> list[tuple]:
+        offsets = [(12 * chance.randint(-30, 30), chance.choice([-1, 0, 0, 1])) for _ in range(200)]
+        times = [datetime(1970, 1, 1) + timedelta(hours=h, microseconds=m) for h, m in offsets]
+        return [(chance.choice([1, 1, 2, None]), at) for at in (*times, None)]
+
+    def table(rows: list[tuple], time: str):
+        columns = dict(zip(("key", time), zip(*rows)))
+        return spark.createDataFrame(pa.table(columns), f"key long, {time} timestamp_ntz")
+
+    left, right = events(), events()
+    joined = band_join(table(left, "a"), table(right, "b"), ["key"], ("a", "b"), within)
+    pairs = [(k, a, b) for k, a in left for other, b in right if k == other and all((k, a, b))]
+    assert_same_rows(joined, [(key, a, b) for key, a, b in pairs if abs(a - b) <= within])
+
+
+def test_comparisons_follow_the_matches_of_a_number_that_is_used_all_year(spark):
+    moment = "TIMESTAMP_NTZ '2025-01-01 00:00:00' + make_dt_interval(0, 6 * CAST(id AS INT))"
+    sides = [spark.range(1_460).selectExpr("7 AS key", f"{moment} AS {name}") for name in "ab"]
+    band = ["key"], ("a", "b"), timedelta(hours=72)
+    assert band_candidates(*sides, *band).count() < 2 * band_join(*sides, *band).count() < 75_000
+
+
+@pytest.mark.parametrize("max_bytes, strangers", [(1 << 20, range(1)), (1 << 15, range(1, 2_000))])
+def test_a_sieve_of_any_size_passes_every_member(spark, max_bytes, strangers):
+    sieve = Sieve.of(spark.range(3_000), F.xxhash64("id"), max_bytes)
+    passed = sieve.probe(spark.range(50_000), F.xxhash64("id"), "passes").where("passes")
+    assert passed.where("id < 3000").count() == 3_000 and passed.count() - 3_000 in strangers
+    assert 64 * sieve.slots.count() <= max_bytes
+
+
+def test_a_sieved_anti_join_shuffles_few_of_the_rows(spark, as_if_large):
+    rows, unwanted = materialize(spark.range(50_000)), materialize(spark.range(0, 60_000, 100))
+    kept = sieved_anti_join(rows, unwanted, ["id"])
+    assert rows_shuffled(spark, kept.collect) < 3_000
+    assert sorted(rows_of(kept)) == [(n,) for n in range(50_000) if n % 100]

@@ -1,20 +1,66 @@
-"""Joins on time. Both merge their inputs into one sorted timeline, so neither forms pairs."""
+"""Joins on time, none of which compares all rows of a key with one another."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import SALT, HotKeys
+from tillbook.functions.times import since_epoch
+from tillbook.operators.skew import SALT, HotKeys, many_to_many_join
 
 _EVENT = "_event"
 _SLOT = "_slot"
 
 
+def band_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    times: tuple[str, str],
+    within: timedelta,
+    keyed_like: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Pair the rows of a key whose `times` are at most `within` apart, either way.
+
+    A null key or time matches nothing. `keyed_like` is as for `many_to_many_join`.
+    """
+    pairs = band_candidates(left, right, on, times, within, keyed_like)
+    return pairs.where(F.abs(F.col(times[0]) - F.col(times[1])) <= within)
+
+
+def band_candidates(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    times: tuple[str, str],
+    within: timedelta,
+    keyed_like: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """The pairs that `band_join` compares: about twice its matches, however long a key is in use.
+
+    Time is cut into slots as long as the band, which become part of the join key. A left row's band
+    touches two of them and the row is copied to both, so make the smaller side the left one. A
+    right row is in one slot, and therefore no pair is formed twice.
+    """
+    width = F.lit(max(2 * within, timedelta(microseconds=1)))
+
+    def slot(moment: Column) -> Column:
+        return F.call_function("div", since_epoch(moment), width)
+
+    def slotted(one: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+        touched = F.sequence(slot(F.col(times[0]) - within), slot(F.col(times[0]) + within))
+        own = slot(F.col(times[1]))
+        return one.withColumn(_SLOT, F.explode(touched)), other.withColumn(_SLOT, own)
+
+    sampled = keyed_like and slotted(*keyed_like)
+    return many_to_many_join(*slotted(left, right), [*on, _SLOT], sampled).drop(_SLOT)
+
+
 def as_of_join(
     rows: DataFrame, history: DataFrame, on: Sequence[str], day: str, valid_from: str
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Consolidate headers and lines as they arrive on two streams, whichever comes first.
 
 Spark's own join of two streams keeps a key in one state partition for good, so it cannot spread a
-key that turns hot. Here the waiting rows are a table instead, and each batch is an ordinary join
-that looks for its hot keys anew.
+key that turns hot. Here the waiting rows are a table instead, and each batch is a join on number
+and time that looks for its hot keys anew.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
-from tillbook.operators.skew import many_to_many_join
+from tillbook.operators.temporal import band_join
 from tillbook.sales.consolidate import wide_columns, with_geography, with_product
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 from tillbook.sources.scratch import materialize, scratch_scope
@@ -91,8 +91,8 @@ class Consolidation(StreamJob):
         headers = side(with_headers, schemas.ORDERS, "header_at")
         lines = side(with_lines, schemas.ITEMS, "line_at")
         named = with_geography(headers, self.dimensions), with_product(lines, self.dimensions)
-        pairs = many_to_many_join(*named, ["order_id"], keyed_like=(headers, lines))
-        return wide_columns(pairs.where(F.abs(F.col("line_at") - F.col("header_at")) <= self.wait))
+        times = ("header_at", "line_at")
+        return wide_columns(band_join(*named, ["order_id"], times, self.wait, (headers, lines)))
 
 
 def _clocks(rows: DataFrame) -> tuple[Column, Column]:
