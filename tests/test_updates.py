@@ -26,6 +26,8 @@ from tillbook.plans.incremental import NightlyLoader
 from tillbook.plans.merges import BranchDimension, OrderBook
 from tillbook.plans.nightly_files import NightlyFiles
 from tillbook.quality.validation import VALID_ORDERS, split_orders
+from tillbook.sales import marts
+from tillbook.sales.consolidate import consolidate
 from tillbook.sources.lake import SILVER
 from tillbook.sources.tables import ARRIVAL_DAY, read_orders, read_received, read_table
 
@@ -57,6 +59,43 @@ def test_nightly_runs_match_old_and_new_rows_and_count_once(lake, sales_tables):
     assert loader.sales.read().count() == 3
 
 
+def test_old_sales_follow_their_dimensions_and_no_others_are_written_again(
+    spark, lake, sales_tables, monkeypatch
+):
+    def run(tables, products: list, branches: list, countries: list):
+        changes = {schemas.PRODUCTS: products, schemas.BRANCHES: branches}
+        changes |= {schemas.COUNTRIES: list(zip(("NN", "SS"), countries))}
+        frames = {layout.name: frame(spark, layout, rows) for layout, rows in changes.items()}
+        return replace(tables, dimensions=replace(tables.dimensions, **frames))
+
+    totals = {1: "1.00", 2: None, 3: "300.00", 4: "4000.00", 5: "50000.00"}
+    orders = [order(branch_id=n, order_id=n % 4, order_total=total) for n, total in totals.items()]
+    items = [item(order_id=n, product_id=product) for n in range(4) for product in (1, 2, 3)]
+    loader = NightlyLoader(lake)
+    branches = [(1, "Twin", 1), (2, "Twin", 1), (3, "Closing", 1), (5, "Abroad", 2)]
+    loader.load(1, run(sales_tables(orders, items), [(1, "a"), (2, "b")], branches, ["N", "S"]))
+
+    # Branch 1 is renamed and leaves its twin no total, 3 closes, 4 is first listed and the country
+    # of 5 is renamed. Product 2 is renamed and 3 first listed. One line of branch 1 arrives late.
+    branches = [(1, "Renamed", 1), (2, "Twin", 1), (4, "New", 1), (5, "Abroad", 2)]
+    dimensions = [(1, "a"), (2, "B"), (3, "c")], branches, ["N", "South"]
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(loader.sales, "withdrawn_in", None)
+        loader.load(2, run(sales_tables([], [item()]), *dimensions))
+
+    wide = consolidate(run(sales_tables(orders, [*items, item()]), *dimensions))
+    sales, mart = rows_of(wide), rows_of(marts.header_totals(wide, marts.YEAR_KEYS))
+    assert (2025, "Twin", "N", 3, None) in mart
+    assert_same_rows(loader.load(2, run(sales_tables([], [item()]), *dimensions)), mart)
+    assert_same_rows(loader.sales.read(), sales)
+    assert loader.sales.added_in(2).count() == len(sales) - 1
+    assert loader.sales.read(as_of=1).count() == 8
+
+    assert_same_rows(loader.load(3, run(sales_tables(), *dimensions), compact=True), mart)
+    assert_same_rows(loader.sales.read(), sales)
+    assert len(loader.sales.superseded()) == 2
+
+
 @pytest.mark.parametrize("by_day", [False, True])
 def test_a_night_takes_up_where_the_last_one_ended(spark, lake, tmp_path, sales_tables, by_day):
     arrivals = [datetime(2020, 1, 1), datetime(2025, 3, 2), datetime(2025, 3, 4, 23, 59, 59)]
@@ -97,13 +136,13 @@ def test_nightly_files_withdraw_what_they_supersede_and_count_once(spark, lake,
         job.load(1, broken(headers, "content"))
     month = ("branch_month", 1, date(2025, 3, 1), None, 1, 5)
     for _ in range(2):
-        marts = job.load(1, headers)
-        assert_same_rows(marts, [month, ("product", None, None, 2, 1, Decimal("0.51"))])
+        stored = job.load(1, headers)
+        assert_same_rows(stored, [month, ("product", None, None, 2, 1, Decimal("0.51"))])
     assert job.rejections.read().count() == 1 and job.orders.read().count() == 4
 
     lines = files("item", "2,1,2,1,0.505,again", "2,2,2,1,1,", "1,2,1,1,1,", ",1,1,1,1,")
-    marts = job.load(2, lines)
-    assert_same_rows(marts, [month, ("product", None, None, 2, 2, Decimal("1.51"))])
+    stored = job.load(2, lines)
+    assert_same_rows(stored, [month, ("product", None, None, 2, 2, Decimal("1.51"))])
 
 
 def test_a_backfill_rewrites_its_month_only(lake, sales_tables):

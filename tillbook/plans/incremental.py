@@ -1,19 +1,30 @@
-"""Nightly loads that extend the wide table and the year mart without rebuilding history."""
+"""Nightly loads that keep the wide table and the year mart current without rebuilding history.
+
+A run joins its new headers and lines. If a branch or product has changed since the run before, its
+old rows are withdrawn and its headers or lines are joined again as if they were new. So each state
+equals a full refresh with that run's dimensions, and no other old row is joined or written again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.job_log import logged
-from tillbook.operators.skew import stored_keys
-from tillbook.sales import marts
-from tillbook.sales.consolidate import consolidate
+from tillbook.functions.money import money_sum
+from tillbook.job_log import log, logged
+from tillbook.operators.skew import dimension_join, stored_keys
+from tillbook.plans.compaction import by_date_and_branch
+from tillbook.sales.consolidate import consolidate, with_places
+from tillbook.sales.marts import YEAR_KEYS
 from tillbook.sources.lake import GOLD, SILVER, Lake
-from tillbook.sources.scratch import scratch_scope
+from tillbook.sources.lookups import rows_with_keys
+from tillbook.sources.restatements import RestatedTable
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import Dimensions, SalesTables, read_received
 from tillbook.sources.versions import (
     ORDERS_PER_SHARD,
@@ -25,14 +36,15 @@ from tillbook.sources.versions import (
 from tillbook.threads import concurrently
 
 _DAY_AS_NUMBER = "%Y%m%d"
+_BRANCH, _PRODUCT = _IDS = ("branch_id", "product_id")
 
 
 class NightlyLoader:
-    """Four tables that advance together, one version per run.
+    """Tables that advance together, one version per run.
 
-    Headers and lines are kept because either may arrive long after the other. They are sharded by
-    order number, so that a run opens only the shards of its new rows' numbers, and it shuffles
-    only the old rows that have one of those numbers.
+    Headers and lines are kept because either may arrive long after the other, or long before its
+    branch or product is listed. They are stored by order number, so that a run reads only the
+    pages that hold its own numbers. The dimensions are kept for the next run to compare with.
     """
 
     def __init__(self, lake: Lake, orders_per_shard: int = ORDERS_PER_SHARD):
@@ -40,10 +52,15 @@ class NightlyLoader:
         layout = by_order_number(orders_per_shard)
         self.orders = AppendTable(lake, SILVER, f"nightly_{schemas.ORDERS.name}", **layout)
         self.items = AppendTable(lake, SILVER, f"nightly_{schemas.ITEMS.name}", **layout)
-        self.sales = AppendTable(lake, SILVER, "nightly_consolidated_sales")
-        self.year_mart = MergeTable(lake, GOLD, "nightly_sales_by_year_branch")
-
-    def load_through(self, day: date, data_dir: str) -> DataFrame:
+        self.sales = RestatedTable(lake, SILVER, "nightly_consolidated_sales", _IDS)
+        self.year_mart = AppendTable(lake, GOLD, "nightly_sales_by_year_branch")
+        self._totals = MergeTable(lake, SILVER, "nightly_year_totals")
+        self._dimensions = {
+            each.name: AppendTable(lake, SILVER, f"nightly_{each.name}")
+            for each in schemas.DIMENSIONS
+        }
+
+    def load_through(self, day: date, data_dir: str, compact: bool = False) -> DataFrame:
         """Load what has arrived since the last run up to the end of a day, as run `yyyyMMdd`.
 
         The first run therefore takes the whole history, and a run makes up for missed nights.
@@ -51,50 +68,117 @@ class NightlyLoader:
         run_no, night = int(day.strftime(_DAY_AS_NUMBER)), timedelta(days=1)
         previous = self.orders.latest(as_of=run_no - 1)
         since = previous and datetime.strptime(str(previous), _DAY_AS_NUMBER).date() + night
-        return self.load(run_no, read_received(self._spark, data_dir, since, day + night))
+        return self.load(run_no, read_received(self._spark, data_dir, since, day + night), compact)
 
-    def load(self, run_no: int, new: SalesTables) -> DataFrame:
-        """Load one run's new headers and lines, and return the year mart as of that run.
+    def load(self, run_no: int, new: SalesTables, compact: bool = False) -> DataFrame:
+        """Load one run's new headers and lines and its dimensions; return its year mart.
 
         Run numbers must rise. A repeated run changes nothing, and a stopped run resumes at the
         first table that it had not finished; it has to be resumed before the next can start.
+        With `compact`, the run also merges the small files of earlier nights in the wide table.
         """
         with logged(f"nightly load {run_no}"), scratch_scope():
-            arrivals = {self.orders: new.orders, self.items: new.items}
-            for previous in (table.latest(as_of=run_no - 1) for table in arrivals):
-                if previous is not None and not self.year_mart.has(previous):
-                    raise RuntimeError(f"run {previous} stopped early and must be run again first")
-
-            appends = {
-                table: partial(table.append, run_no, rows.dropna(subset=["order_id"]))
-                for table, rows in arrivals.items()
-            }
-            concurrently(self._spark, appends)
+            self._store_inputs(run_no, new)
             if not self.sales.has(run_no):
-                sales = self._new_sales(run_no, new.dimensions)
-                self.sales.append(run_no, sales, partition_by=["status"])
-
-            additions = marts.header_totals(self.sales.added_in(run_no), marts.YEAR_KEYS)
-            self.year_mart.merge(
-                run_no,
-                additions,
-                lambda stored, added: marts.add_up(stored.unionByName(added), marts.YEAR_KEYS),
-            )
+                arrange = by_date_and_branch if compact else None
+                self.sales.append(run_no, *self._fresh_sales(run_no), ["status"], arrange)
+
+            def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+                return _added_up(stored.unionByName(changes)).where(F.col("sales") > 0)
+
+            if not self._totals.has(run_no):
+                added, withdrawn = self.sales.added_in(run_no), self.sales.withdrawn_in(run_no)
+                changes = _signed(added, 1).unionByName(_signed(withdrawn, -1))
+                self._totals.merge(run_no, _added_up(changes), add)
+            revenue = F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue")
+            mart = self._totals.read(as_of=run_no).select(*YEAR_KEYS, "sales", revenue)
+            self.year_mart.append(run_no, mart, compacts=True)
             return self.year_mart.read(as_of=run_no)
 
-    def _new_sales(self, run_no: int, dimensions: Dimensions) -> DataFrame:
-        """New headers with all lines so far, and earlier headers with new lines."""
+    def _store_inputs(self, run_no: int, new: SalesTables) -> None:
+        """All later steps read these copies, so a resumed run sees what its first attempt saw."""
+        arrivals = {self.orders: new.orders, self.items: new.items}
+        appends = {
+            table: partial(table.append, run_no, rows.dropna(subset=["order_id"]))
+            for table, rows in arrivals.items()
+        }
+        for name, rows in new.dimensions.by_name().items():
+            table = self._dimensions[name]
+            appends[table] = partial(table.append, run_no, rows, compacts=True)
+        for previous in (table.latest(as_of=run_no - 1) for table in appends):
+            if previous is not None and not self.year_mart.has(previous):
+                raise RuntimeError(f"run {previous} stopped early and must be run again first")
+        concurrently(self._spark, appends)
+
+    def _fresh_sales(self, run_no: int) -> tuple[DataFrame, Mapping[str, DataFrame]]:
+        """A run's sales rows, and the `changed_members` whose old rows they replace.
+
+        Fresh headers meet all lines so far, and the other headers meet the fresh lines.
+        """
         orders, items = self.orders.added_in(run_no), self.items.added_in(run_no)
-        if self.orders.latest(as_of=run_no - 1) is None:
-            return consolidate(SalesTables(orders, items, dimensions))
-        all_items = rows_numbered_like(self.items, run_no, orders)
-        old_orders = rows_numbered_like(self.orders, run_no - 1, items)
-        sales = consolidate(SalesTables(orders, all_items, dimensions))
-        return sales.unionByName(consolidate(SalesTables(old_orders, items, dimensions)))
+        dimensions, earlier = self._dimensions_of(run_no), run_no - 1
+
+        def joined(headers: DataFrame, lines: DataFrame) -> DataFrame:
+            return consolidate(SalesTables(headers, lines, dimensions), keep=_IDS)
+
+        if self.orders.latest(as_of=earlier) is None:
+            return joined(orders, items), {}
+
+        changed = changed_members(self._dimensions_of(earlier), dimensions)
+        if _BRANCH in changed:
+            again = rows_with_keys(self.orders.read(earlier), changed[_BRANCH])
+            orders = orders.unionByName(materialize(again))
+        if _PRODUCT in changed:
+            again = rows_with_keys(self.items.read(earlier), changed[_PRODUCT])
+            items = items.unionByName(materialize(again))
+        other_orders = rows_numbered_like(self.orders, earlier, items)
+        if _BRANCH in changed:
+            other_orders = dimension_join(other_orders, changed[_BRANCH], [_BRANCH], "left_anti")
+        sales = joined(orders, rows_numbered_like(self.items, run_no, orders))
+        return sales.unionByName(joined(other_orders, items)), changed
+
+    def _dimensions_of(self, run_no: int) -> Dimensions:
+        return Dimensions.load(lambda layout: self._dimensions[layout.name].read(as_of=run_no))
+
+
+def changed_members(old: Dimensions, new: Dimensions) -> Mapping[str, DataFrame]:
+    """By id column, the branches and products that the wide table would now show otherwise.
+
+    That takes in those which appear or vanish, and the branches of a changed state or country. A
+    column in which nothing has changed is left out.
+    """
+
+    def shown(dimensions: Dimensions) -> dict[str, DataFrame]:
+        places = with_places(dimensions.branches, dimensions)
+        branches = places.select(_BRANCH, "branch", "state", "country")
+        return {_BRANCH: branches, _PRODUCT: dimensions.products}
+
+    before, after, changed = shown(old), shown(new), {}
+    for key in _IDS:
+        both = before[key].unionByName(after[key])
+        ids = stored_keys([key], both.groupBy(both.columns).count().where(F.col("count") == 1))
+        if count := ids.count():
+            log.info("restating the sales of %d values of %s", count, key)
+            changed[key] = ids
+    return changed
 
 
 def rows_numbered_like(table: VersionedTable, as_of: int | None, *new: DataFrame) -> DataFrame:
-    """The rows of a table, sharded by order number, whose number occurs among some new rows."""
+    """The rows of a table, stored by order number, whose number occurs among some new rows."""
     numbers = stored_keys(["order_id"], *new)
-    rows = table.read_around(numbers, as_of)
-    return rows.join(numbers, "order_id", "left_semi").select(rows.columns)
+    return materialize(rows_with_keys(table.read_around(numbers, as_of), numbers))
+
+
+def _signed(sales: DataFrame, sign: int) -> DataFrame:
+    """`priced` counts the totals, so that revenue is null again once the last is withdrawn."""
+    return sales.select(
+        *YEAR_KEYS,
+        F.lit(sign).alias("sales"),
+        (sign * F.col("order_total").isNotNull().cast("int")).alias("priced"),
+        (sign * F.col("order_total")).alias("revenue"),
+    )
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("sales", "priced")]
+    return totals.groupBy(*YEAR_KEYS).agg(*counts, money_sum("revenue").alias("revenue"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from tillbook.sales.orders import daily_revenue
 _VALUES = ("branch", "state_id")
 
 
-def newest_export(exports: DataFrame) -> DataFrame:
-    """The branch table as the newest dump shows it."""
+def newest_export(exports: DataFrame, before: date | None = None) -> DataFrame:
+    """The branch table as the newest dump shows it, or the newest before a day."""
+    exports = exports.where(F.col("export_date") < before) if before else exports
     newest = exports.agg(F.max("export_date")).scalar()
     return exports.where(F.col("export_date") == newest).select("branch_id", *_VALUES).distinct()
 

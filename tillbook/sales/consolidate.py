@@ -7,6 +7,8 @@ unknown id drops the row. `tillbook.quality.keys` measures both effects.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def with_product(
     return dimension_join(rows, dimensions.products, ["product_id"], how, keyed_like)
 
 
+def with_places(branches: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
+    """Add the state's name, and the id and name of its country."""
+    states = dimension_join(branches, dimensions.states, ["state_id"], how, skewed=False)
+    return dimension_join(states, dimensions.countries, ["country_id"], how, skewed=False)
+
+
 def with_geography(
     rows: DataFrame, dimensions: Dimensions, how: str = "inner", totals: bool = False
 ) -> DataFrame:
@@ -30,19 +38,15 @@ def with_geography(
 
     Say `totals` if the rows are summed per branch, so that no branch can have a large share.
     """
-
-    def with_places(branches: DataFrame) -> DataFrame:
-        states = dimension_join(branches, dimensions.states, ["state_id"], how, skewed=False)
-        return dimension_join(states, dimensions.countries, ["country_id"], how, skewed=False)
-
     if all(map(fits_broadcast, (dimensions.branches, dimensions.states, dimensions.countries))):
-        return with_places(dimension_join(rows, dimensions.branches, ["branch_id"], how))
+        named = dimension_join(rows, dimensions.branches, ["branch_id"], how)
+        return with_places(named, dimensions, how)
     # The branch table grows with the chain. Once it takes a shuffle, the rows get only that one.
-    branches = with_places(dimensions.branches)
+    branches = with_places(dimensions.branches, dimensions, how)
     return dimension_join(rows, branches, ["branch_id"], how, skewed=not totals)
 
 
-def wide_columns(pairs: DataFrame) -> DataFrame:
+def wide_columns(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The wide table's columns, from header and line pairs that have their names."""
     return pairs.select(
         line_uid(),
@@ -61,18 +65,22 @@ def wide_columns(pairs: DataFrame) -> DataFrame:
         "branch",
         "state",
         "country",
+        *keep,
     )
 
 
-def consolidate(tables: SalesTables, always_shuffle: bool = False) -> DataFrame:
-    """Build the wide table from the six inputs.
+def consolidate(
+    tables: SalesTables, always_shuffle: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Build the wide table from the six inputs, with any ids to `keep` after its own columns.
 
     Headers get their geography before they multiply, and the product name comes last so that it
     is not shuffled with the lines. Spark may broadcast a small side, as suits a night's new rows;
     `always_shuffle` spreads the multiplied rows over all cores instead.
     """
     orders, items = tables.orders.drop("received_at"), tables.items.drop("received_at")
-    headers = with_geography(orders, tables.dimensions).drop("branch_id", "state_id", "country_id")
+    used_up = {"branch_id", "state_id", "country_id"} - set(keep)
+    headers = with_geography(orders, tables.dimensions).drop(*used_up)
     lines = items.hint("merge") if always_shuffle else items
     pairs = many_to_many_join(headers, lines, ["order_id"], keyed_like=(orders, items))
-    return wide_columns(with_product(pairs, tables.dimensions, keyed_like=items))
+    return wide_columns(with_product(pairs, tables.dimensions, keyed_like=items), keep)

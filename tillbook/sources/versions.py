@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.lake import IncompleteTableError, Lake, clustered
+from tillbook.sources.lookups import lookup_layout
 
 ORDERS_PER_SHARD = 100_000
 
@@ -32,7 +33,7 @@ class VersionedTable(ABC):
 
     `shard` is a SQL expression that maps a row to a non-null integer, such as its month. Each
     version keeps a folder per shard, so that a step reads and writes only the shards it needs.
-    Their files are sorted by `sort_by`, which lets a filter on it skip most of their pages.
+    Their files are sorted by `sort_by`, and laid out for lookups by its first column.
     """
 
     def __init__(
@@ -67,13 +68,11 @@ class VersionedTable(ABC):
     def read(self, as_of: int | None = None, shards: Collection[str] | None = None) -> DataFrame:
         """The table as it stands, or as it stood at a version, or some shards of it."""
         version = self._require_latest(as_of)
-        folders = [
-            self._folder(holder, shard)
-            for shard, holders in self._holders(version).items()
-            if shards is None or shard in shards
-            for holder in holders
-        ]
-        return self._scan(folders, version)
+        return self._scan(self._folders(version, shards), version)
+
+    def size(self) -> int:
+        """The bytes of the table as it stands."""
+        return sum(map(self._lake.storage.total_size, self._folders(self._require_latest(None))))
 
     def read_around(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
         """The shards of the table that the given rows fall into."""
@@ -96,6 +95,14 @@ class VersionedTable(ABC):
     def _holders(self, version: int) -> dict[str, list[int]]:
         """For each shard, the versions whose folders make it up as of this one."""
 
+    def _folders(self, version: int, shards: Collection[str] | None = None) -> list[str]:
+        return [
+            self._folder(holder, shard)
+            for shard, holders in self._holders(version).items()
+            if shards is None or shard in shards
+            for holder in holders
+        ]
+
     def _note(self, version: int) -> dict:
         return json.loads(self._lake.storage.read_text(f"{self._folder(version)}/{_NOTE_FILE}"))
 
@@ -120,7 +127,9 @@ class VersionedTable(ABC):
             rows = clustered(rows.withColumn(_SHARD, F.expr(self._shard)), [_SHARD])
             partition_by = [_SHARD, *partition_by]
             rows = rows.sortWithinPartitions(*partition_by, *self._sort_by)
-        self._lake.write_files(rows, self._layer, self._table(version), partition_by, "overwrite")
+        table = self._table(version)
+        options = lookup_layout(self._sort_by[0]) if self._sort_by else None
+        self._lake.write_files(rows, self._layer, table, partition_by, "overwrite", options)
 
     def _ensure_same_rule(self) -> None:
         """Under another rule, a step would look for stored rows in the wrong shards."""
