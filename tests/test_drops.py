@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from tests.support import NOON, assert_same_rows, frame, rows_of
 from tillbook import schemas
-from tillbook.plans.drops import RECORD_TABLES, REJECTIONS, land_drops
+from tillbook.plans.drops import RECORD_TABLES, REJECTIONS, land_drops, land_with_repairs
 from tillbook.sources import drops
 from tillbook.sources.inbox import read_drop_folder
 from tillbook.sources.lake import QUARANTINE, SILVER
@@ -88,3 +88,30 @@ def test_uploaded_files_become_rows_with_their_sender_kind_and_day(spark, tmp_pa
         found.drop("file_id"),
         [(12, "item", date(2026, 1, 2), *rest)] * 2 + [(13, "order", None, *rest)],
     )
+
+
+def test_retyped_records_join_the_sound_ones_once(spark, lake):
+    reversed_header = ";".join(reversed(HEADER.upper().split(",")))
+    sent = files(
+        spark,
+        f'{HEADER}\n1,1,5,1,2.50,\n2,1,5,1,"$ 2,5",pizza 12"\n3,1,5,1,2,50,\n4,1,5,1,$,',
+        f'{reversed_header}\r\n\r\n"a;b";1,005;1;5;1;5',
+        "6,1,5,1,1,no header",
+        "",
+    )
+    for _ in range(2):
+        land_with_repairs(lake, sent)
+    stored = lake.read(SILVER, RECORD_TABLES[drops.ITEM])
+    assert_same_rows(
+        stored.select("file_id", "file_line", "repaired", "order_id", "item_value", "note"),
+        [
+            (1, 2, False, 1, Decimal("2.5"), None),
+            (1, 3, True, 2, Decimal("2.5"), 'pizza 12"'),
+            (2, 3, True, 5, Decimal("1.005"), "a;b"),
+            (3, 1, True, 6, 1, "no header"),
+        ],
+    )
+    assert_same_rows(
+        lake.read(QUARANTINE, REJECTIONS).select("file_id", "reason", "raw_text"),
+        [(1, "shape", "3,1,5,1,2,50,"), (1, "value", "4,1,5,1,$,"), (4, "header", "")],
+    )

@@ -14,8 +14,9 @@ from tillbook.operators.skew import lookup_join
 from tillbook.sales.consolidate import with_geography, with_product
 from tillbook.sources import drops
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
+from tillbook.sources.repairs import reread_rejections
 from tillbook.sources.scratch import materialize, scratch_scope
-from tillbook.sources.tables import Dimensions
+from tillbook.sources.tables import Dimensions, stack
 from tillbook.threads import concurrently
 
 RECORD_TABLES = {drops.ORDER: "dropped_orders", drops.ITEM: "dropped_items"}
@@ -46,6 +47,44 @@ def land_drops(lake: Lake, files: DataFrame) -> dict[str, DataFrame]:
         return concurrently(lake.spark, writes)
 
 
+def land_with_repairs(lake: Lake, files: DataFrame) -> None:
+    """Like `land_drops`, but rejected records that can be `repaired` join the well-formed ones.
+
+    The three tables are replaced in one release, so no record is ever in two of them, or in one
+    twice. A file stays in quarantine as a whole only if it gives no record at all.
+    """
+    with logged("drop repair"), scratch_scope():
+        judged = materialize(drops.judged_lines(files))
+        reread = materialize(reread_rejections(files, judged))
+        hopeless = judged.where(F.col("fault") == "header").join(
+            reread.select("file_id").distinct(), "file_id", "left_anti"
+        )
+
+        def write_records(kind: str) -> None:
+            sound, repaired = (drops.accepted_records(rows, kind) for rows in (judged, reread))
+            records = stack("repaired", {False: sound, True: repaired})
+            draft.overwrite(records, SILVER, RECORD_TABLES[kind])
+
+        with lake.release() as draft:
+            writes = {kind: partial(write_records, kind) for kind in RECORD_TABLES}
+            writes[REJECTIONS] = partial(_quarantine, draft, reread.unionByName(hopeless))
+            concurrently(lake.spark, writes)
+
+
+def repair_report(lake: Lake) -> DataFrame:
+    """Every stored record that was not well-formed, with its fields if it has been `repaired`."""
+    lake = lake.at()
+    records = stack("kind", {kind: lake.read(SILVER, name) for kind, name in RECORD_TABLES.items()})
+    place = ["file_id", "file_line", "kind"]
+    beyond_repair = lake.read(QUARANTINE, REJECTIONS).where(F.col("reason") != "header")
+    fields = [field.name for layout in drops.LAYOUTS.values() for field in layout.source_fields]
+    return (
+        records.where("repaired")
+        .unionByName(stack("repaired", {False: beyond_repair.select(place)}), True)
+        .select(*place, "repaired", *dict.fromkeys(fields))
+    )
+
+
 def match_within_sender(orders: DataFrame, items: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One sales row per order line, from the last record of each header and each line.
 

@@ -39,7 +39,7 @@ _SPELLINGS = {
 
 def is_readable() -> Column:
     """Whether a file starts with the header of its kind."""
-    return _by_kind(lambda layout: F.col("content").rlike(_header(layout)))
+    return by_kind(lambda layout: F.col("content").rlike(_header(layout)))
 
 
 def lines() -> Column:
@@ -70,7 +70,7 @@ def judged_lines(files: DataFrame) -> DataFrame:
     )
 
     def matches(pattern: Callable[[Field], str]) -> Column:
-        return _by_kind(lambda layout: raw_text.rlike(_record(layout, pattern)))
+        return by_kind(lambda layout: raw_text.rlike(_record(layout, pattern)))
 
     split = F.when(
         raw_text.contains('"'),
@@ -90,7 +90,7 @@ def judged_lines(files: DataFrame) -> DataFrame:
     def values(layout: Layout) -> Column:
         return F.struct(*(_value(text, field).alias(field.name) for text, field in texts(layout)))
 
-    is_well_formed = F.col("texts").isNotNull() & _by_kind(days_are_real)
+    is_well_formed = F.col("texts").isNotNull() & by_kind(days_are_real)
     flaw = F.when(matches(lambda _: _FIELD), "value").otherwise("shape")
     fault = F.when(is_first, "header").when(~is_well_formed, flaw)
     return rows.withColumn("fault", fault).select(
@@ -120,7 +120,7 @@ def rejections(judged: DataFrame) -> DataFrame:
     )
 
 
-def _by_kind(test: Callable[[Layout], Column]) -> Column:
+def by_kind(test: Callable[[Layout], Column]) -> Column:
     """The test for the layout of a row's kind; false for an unknown kind."""
     outcomes = [F.when(F.col("kind") == kind, test(layout)) for kind, layout in LAYOUTS.items()]
     return F.coalesce(*outcomes, F.lit(False))
@@ -134,11 +134,16 @@ def _record(layout: Layout, pattern: Callable[[Field], str]) -> str:
     return r"\A" + ",".join(map(pattern, layout.source_fields)) + r"\z"
 
 
+def value_pattern(field: Field) -> str:
+    """How a value that is not text has to be written."""
+    return _SPELLINGS.get(field.type) or rf"-?[0-9]{{1,9}}(?:\.[0-9]{{1,{field.type.scale}}})?"
+
+
 def _spelling(field: Field) -> str:
     """How a field may be written: empty or as its type demands, bare or in quotes."""
     if field.type == schemas.TEXT:
         return _FIELD
-    value = _SPELLINGS.get(field.type) or rf"-?[0-9]{{1,9}}(?:\.[0-9]{{1,{field.type.scale}}})?"
+    value = value_pattern(field)
     return f'(?:{value}|"(?:{value})?")?'
 
 

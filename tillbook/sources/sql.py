@@ -21,19 +21,21 @@ DROP_LINES = rf"""(
     ) LEFT JOIN {_KINDS} USING (kind)
 )"""
 
+FIELD_FITS = """field IS NULL OR CASE types[n]
+    WHEN '' THEN true
+    WHEN 'id' THEN regexp_full_match(field, '[0-9]{1,18}')
+    WHEN 'count' THEN regexp_full_match(field, '-?[0-9]{1,9}')
+    WHEN '2' THEN regexp_full_match(field, '-?[0-9]{1,9}([.][0-9]{1,2})?')
+    WHEN '3' THEN regexp_full_match(field, '-?[0-9]{1,9}([.][0-9]{1,3})?')
+    ELSE regexp_full_match(field, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         AND coalesce(try_cast(field AS DATE) >= DATE '1900-01-01', false)
+END"""
+
 DROP_RECORDS = f"""(
     SELECT *, CASE
         WHEN array_to_string(cells, '') <> raw_text || ',' OR len(cells) <> len(types) THEN 'shape'
-        WHEN list_bool_or(list_transform(fields, lambda field, n: field IS NOT NULL AND NOT
-            CASE types[n]
-                WHEN '' THEN true
-                WHEN 'id' THEN regexp_full_match(field, '[0-9]{{1,18}}')
-                WHEN 'count' THEN regexp_full_match(field, '-?[0-9]{{1,9}}')
-                WHEN '2' THEN regexp_full_match(field, '-?[0-9]{{1,9}}([.][0-9]{{1,2}})?')
-                WHEN '3' THEN regexp_full_match(field, '-?[0-9]{{1,9}}([.][0-9]{{1,3}})?')
-                ELSE regexp_full_match(field, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                     AND coalesce(try_cast(field AS DATE) >= DATE '1900-01-01', false)
-            END)) THEN 'value' END AS fault
+        WHEN NOT list_bool_and(list_transform(fields, lambda field, n: {FIELD_FITS}))
+            THEN 'value' END AS fault
     FROM (
         SELECT *, regexp_extract_all(raw_text || ',', '("([^"]|"")*"|[^,"]*),') AS cells,
                list_transform(cells, lambda cell: nullif(

@@ -103,8 +103,8 @@ def read_received(
     return SalesTables.load(read)
 
 
-def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Put tables under one another, each marked with its name. Columns that one lacks are null."""
+def stack(label: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:
+    """Put tables under one another, each marked with its key. Columns that one lacks are null."""
     marked = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
     return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), marked)
 
