@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 
 from tests.support import item, order
 from tillbook import schemas
@@ -86,6 +87,8 @@ def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
         schemas.COUNTRIES.name: COUNTRIES,
         schemas.BRANCH_EXPORTS.name: _exports(chance),
         schemas.DROP_FILES.name: _drop_files(chance),
+        schemas.EXCHANGE_RATES.name: _quotes(chance),
+        schemas.STOCK_COUNTS.name: _shelf_counts(chance),
     }
 
 
@@ -144,6 +147,25 @@ def _exports(chance: random.Random) -> list[tuple]:
     return rows
 
 
+def _quotes(chance: random.Random) -> list[tuple]:
+    rates = [*map(Decimal, ("0.5", "0.333333", "999999.999999", "0", "-1")), None]
+    rows = [("NN", date(2020, 1, 1), "NNN", Decimal(1))]
+    for country in ("SS", "nn", "", "ZZ"):
+        for days in range(chance.randrange(60), 200, 9):
+            quote = (country, date(2025, 7, 1) + timedelta(days=days), None, chance.choice(rates))
+            rows += [quote] * chance.choice([1, 1, 2])
+    return rows
+
+
+def _shelf_counts(chance: random.Random) -> list[tuple]:
+    pick, figures = chance.choice, [0, 1, 5, 20, 60, 400, 2**31 - 1, -3, None]
+    days = [date(2025, 11, 1) + timedelta(days=n) for n in (0, 1, 14, 30, 45, 59, 60, 61)]
+    return [
+        (pick([1, 1, 2, 3, 99]), pick([1, 2, 3, 4, 11, 99, None]), pick(days), pick(figures))
+        for _ in range(250)
+    ]
+
+
 def _drop_files(chance: random.Random) -> list[tuple]:
     """Files with deliberately corrupted headers and records among the sound ones."""
     pick = chance.choice

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, item, order, rows_of, sql_rows
 from tillbook import schemas
 from tillbook.reports.currency import implied_rates, quoted_rates, restate_revenue
-from tillbook.reports.queries import revenue_in_one_currency
+from tillbook.reports.queries import completed_revenue_in_one_currency
 from tillbook.sales.sql import COMPLETED_ROWS, DEMAND_ROWS, GEOGRAPHY
+from tillbook.stock.counts import current_stock, movements
 from tillbook.stock.forecast import Forecaster, forecast_demand
-from tillbook.stock.policy import replenishment_plan, stock_from_counts
+from tillbook.stock.policy import replenishment_plan
 from tillbook.stock.queries import stock_policy_replay, stock_replenishment
 from tillbook.stock.replay import replay_policy
 
@@ -67,35 +68,38 @@ def test_restating_loses_no_order(spark, hostile_dir):
     local = f"""
         SELECT country_id, count(*), sum(order_total) FROM {COMPLETED_ROWS} {GEOGRAPHY} GROUP BY ALL
     """
-    restated = revenue_in_one_currency(spark, hostile_dir)
+    restated = completed_revenue_in_one_currency(spark, hostile_dir)
     for mart in ("country", "year_branch"):
         totals = restated.where(restated.mart == mart).groupBy("country_id")
         assert_same_rows(totals.sum("orders", "local_revenue"), sql_rows(hostile_dir, local))
 
 
 @pytest.mark.parametrize(
-    "counted, on_hand, wait, units",
-    [(None, 6, 0, 14), (15, 15, 4, 13), (1, 1, 0, 19), (-3, 0, 0, 20), (40, 40, 17, 14)],
+    "counted, wait, units",
+    [(None, 0, 20), (1, 0, 19), (6, 0, 14), (15, 5, 15), (40, 17, 14), (737, None, 0)],
 )
-def test_an_order_is_due_at_the_reorder_point(spark, sales_tables, counted, on_hand, wait, units):
+def test_an_order_is_due_at_the_reorder_point(spark, sales_tables, counted, wait, units):
     """Two units sell every day, so the reorder point is 6 and a full shelf holds 20."""
     days = range(90)
     tables = sales_tables(
         [order(order_id=n, order_date=TODAY - timedelta(days=n)) for n in days],
         [item(order_id=n, product_id=product, quantity=2) for n in days for product in (1, 99)],
     )
-    stock = counted and spark.sql(f"SELECT 1 AS branch_id, 1 AS product_id, {counted} AS on_hand")
-    [plan] = replenishment_plan(tables, TODAY, stock).collect()
-    assert (plan.reorder_point, plan.order_up_to) == (6, 20)
-    assert (plan.on_hand, plan.stock_counted, plan.order_units) == (on_hand, bool(counted), units)
-    assert plan.order_on == TODAY + timedelta(days=1 + wait)
-    assert plan.arrives_on == plan.order_on + timedelta(days=3)
+    counts = frame(spark, schemas.STOCK_COUNTS, [(1, 1, TODAY, counted)])
+    stock = current_stock(tables.orders, tables.items, counts, TODAY)
+    due = None if wait is None else TODAY + timedelta(days=wait)
+    assert sorted(rows_of(replenishment_plan(tables, TODAY, stock))) == [
+        (1, 1, "Harbour", "Pão", counted and TODAY, counted or 0, 6, 20, due, units),
+        (1, 99, "Harbour", None, None, 0, 6, 20, TODAY, 20),
+    ]
 
 
 def test_every_recently_sold_product_gets_one_sensible_order(spark, hostile_dir):
     plan = stock_replenishment(spark, hostile_dir).collect()
     assert plan and len({(row.branch_id, row.product_id) for row in plan}) == len(plan)
-    assert all(0 < row.order_units <= row.order_up_to and row.order_on > TODAY for row in plan)
+    due = [row for row in plan if row.order_on]
+    assert due and all(0 < row.order_units <= row.target and row.order_on >= TODAY for row in due)
+    assert all(row.order_units == 0 and row.stock > row.target for row in plan if not row.order_on)
 
 
 def test_stock_is_the_last_sound_count_less_later_sales(spark, sales_tables):
@@ -108,8 +112,9 @@ def test_stock_is_the_last_sound_count_less_later_sales(spark, sales_tables):
     )
     shelf = [(9, 50), (3, 20), (3, 21), (2, None), (1, -4), (-1, 99)]
     counts = [(1, 1, day(ago), units) for ago, units in shelf] + [(1, 2, day(5), 7)]
-    stock = stock_from_counts(tables, frame(spark, schemas.STOCK_COUNTS, counts), TODAY)
-    assert_same_rows(stock, [(1, 1, 14), (1, 2, 7)])
+    known = tables.orders, tables.items, frame(spark, schemas.STOCK_COUNTS, counts), TODAY
+    assert_same_rows(current_stock(*known), [(1, 1, day(3), 14), (1, 2, day(5), 7)])
+    assert_same_rows(movements(*known), [(1, 1, day(9), day(3), 50, 20, 6, 0, 24)])
 
 
 def test_the_forecast_learns_from_all_earlier_weeks_and_clips_only_on_request(sales_tables):

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import money_sum, ratio
+from tillbook.functions.money import cents, money_sum, ratio
 from tillbook.functions.orders import order_year
 from tillbook.operators.quantiles import exact_median
-from tillbook.operators.skew import dimension_join
+from tillbook.operators.skew import PAIRS, dimension_join, join_and_sum, lookup_join
 from tillbook.operators.temporal import as_of_join
-from tillbook.sales.consolidate import with_geography
+from tillbook.sales.consolidate import with_geography, with_product
+from tillbook.sales.marts import COUNTRY_KEYS, PRODUCT_KEYS, YEAR_KEYS
 from tillbook.sales.orders import completed_orders, daily_revenue
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import Dimensions, stack
+from tillbook.sources.tables import Dimensions, SalesTables, stack
 
 RATE = "decimal(18,8)"
 
@@ -55,6 +58,68 @@ def implied_rates(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def restate_marts(tables: SalesTables, quotes: DataFrame) -> DataFrame:
+    """The three marts, with their `booked_revenue` beside that `revenue` in one currency.
+
+    A sales row takes the last positive quote of its branch's country on or before its day. A row
+    without a day or such a quote adds no revenue, and counts among the `unconverted_sales`. Sums
+    are exact and rounded once. As for the marts themselves, the sales rows are never formed.
+    """
+    dimensions, country_day = tables.dimensions, ["country_id", "order_date"]
+    lines = with_product(tables.items, dimensions).dropna(subset="order_id")
+    booked = F.col("order_total").alias("booked")
+    days = join_and_sum(
+        tables.orders.select("order_id", "branch_id", "order_date", booked),
+        lines.select("order_id"),
+        ["order_id"],
+        ["branch_id", "order_date"],
+        ["booked"],
+    )
+    days = materialize(with_geography(days, dimensions, totals=True))
+    dated = days.select(country_day).dropna().distinct()
+    rates = as_of_join(dated, quoted_rates(quotes), ["country_id"], "order_date", "valid_from")
+    rates = materialize(rates.select(*country_day, "rate"))
+    by_day = dimension_join(days, rates, country_day, "left").select(
+        "*",
+        order_year(),
+        F.when(F.col("rate").isNull(), F.col(PAIRS)).otherwise(0).alias("unconverted"),
+        (F.col("booked").cast("decimal(25,2)") * F.col("rate")).alias("converted"),
+    )
+
+    # A line counts once at the rate of each header of its number, so it needs just their sum.
+    headers = with_geography(tables.orders.dropna(subset="order_id"), dimensions)
+    weights = (
+        dimension_join(headers, rates, country_day, "left")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias(PAIRS),
+            F.count_if(F.col("rate").isNull()).alias("unconverted"),
+            F.sum("rate").alias("rates"),
+        )
+    )
+    value = cents("item_value").cast("decimal(15,2)")
+    numbered = tables.items.dropna(subset="order_id")
+    by_line = lookup_join(lines, weights, ["order_id"], keyed_like=numbered).withColumns(
+        {"booked": value * F.col(PAIRS), "converted": value * F.col("rates")}
+    )
+
+    def mart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.sum(PAIRS).alias("sales"),
+            money_sum("booked").alias("booked_revenue"),
+            money_sum("converted").alias("revenue"),
+            F.sum("unconverted").alias("unconverted_sales"),
+        )
+
+    marts = {
+        "product": mart(by_line, PRODUCT_KEYS),
+        "country": mart(by_day, COUNTRY_KEYS),
+        "year_branch": mart(by_day, YEAR_KEYS),
+    }
+    figures = marts["product"].drop(*PRODUCT_KEYS).columns
+    return stack("mart", marts).select("mart", *PRODUCT_KEYS, *YEAR_KEYS, *figures)
+
+
 def restate_revenue(orders: DataFrame, dimensions: Dimensions, rates: DataFrame) -> DataFrame:
     """Completed revenue by country, and by year and branch, in local money and in one currency.
 

@@ -13,6 +13,7 @@ from tillbook.sources.tables import (
     read_optional_table,
     read_orders,
     read_sales_tables,
+    read_table,
 )
 
 ADDRESS_SKETCHES = "monthly_address_sketches"
@@ -45,7 +46,13 @@ def order_total_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by country and by year and branch in one currency.
+    """The three marts restated in one currency, at the quotes in force on each day."""
+    quotes = read_table(spark, data_dir, schemas.EXCHANGE_RATES)
+    return currency.restate_marts(read_sales_tables(spark, data_dir), quotes)
+
+
+def completed_revenue_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed headers' totals by country and by year and branch in one currency.
 
     The rates are those of `exchange_rates`, or without that table those that typical orders imply.
     """

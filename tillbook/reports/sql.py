@@ -321,3 +321,25 @@ FREQUENT_ADDRESSES = f"""
 SELECT address, count(*) AS orders, (sum(count(*)) OVER ())::BIGINT AS total_deliveries
 FROM {ADDRESSED_ROWS} GROUP BY address QUALIFY orders * 2000 >= total_deliveries
 """
+
+RESTATED_MARTS = f"""
+WITH rated AS MATERIALIZED (
+    SELECT s.*, rate::DECIMAL(19,6) AS rate FROM {SALES_ROWS} s
+    LEFT JOIN (
+        SELECT *, lead(valid_from) OVER (PARTITION BY country_id ORDER BY valid_from) AS valid_to
+        FROM (SELECT DISTINCT country_id, valid_from, rate FROM exchange_rates WHERE rate > 0)
+    ) r ON s.country_id = r.country_id AND order_date >= valid_from
+       AND order_date < coalesce(valid_to, DATE 'infinity')
+), amounts AS (
+    SELECT 'product' AS mart, product, NULL::INT AS order_year, NULL::VARCHAR AS branch,
+           NULL::VARCHAR AS country, item_value AS amount, rate
+    FROM rated
+    UNION ALL SELECT 'country', NULL, NULL, NULL, country, order_total, rate FROM rated
+    UNION ALL SELECT 'year_branch', NULL, order_year, branch, country, order_total, rate FROM rated
+)
+SELECT mart, product, order_year, branch, country, count(*) AS sales,
+       sum(amount)::DECIMAL(28,2) AS booked_revenue,
+       round(sum(amount * rate), 2)::DECIMAL(28,2) AS revenue,
+       count(*) - count(rate) AS unconverted_sales
+FROM amounts GROUP BY ALL
+"""

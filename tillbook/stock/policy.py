@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sales.demand import PAIR, daily_demand, demand, period_start
+from tillbook.operators.skew import dimension_join
+from tillbook.sales.demand import PAIR, daily_demand, period_start
 from tillbook.sources.tables import SalesTables
 
 
@@ -48,79 +49,60 @@ def reorder_points(
     )
 
 
-def stock_from_counts(tables: SalesTables, counts: DataFrame, as_of: date) -> DataFrame:
-    """`on_hand` at the close of a day: the last count up to it, less what has sold since.
+def replenishment_plan(
+    tables: SalesTables,
+    as_of: date,
+    stock: DataFrame,
+    policy: Policy = Policy(),
+    horizon_days: int = 365,
+) -> DataFrame:
+    """Each branch's next order for each product that it has sold recently: when, and how much.
 
-    Every delivery is counted, so none lies after the last count. Null and negative counts are
-    ignored, and of one day's recounts the lowest is believed.
+    `stock` is the `current_stock` at the close of `as_of`; what was never counted has none. Stock
+    falls by the mean demand each day. The order is due on the first day, from `as_of` on, on which
+    it is at most the `reorder_level`, and fills it up to a `target` that lasts one cycle longer. If
+    that day is beyond the horizon, `order_on` is null. Unknown ids stay, without a name.
     """
-    usable = counts.where((F.col("count_date") <= as_of) & (F.col("on_hand") >= 0))
-    newest = F.max(F.struct("count_date", (-F.col("on_hand")).alias("negated")))
-    last = usable.dropna(subset=list(PAIR)).groupBy(*PAIR).agg(newest.alias("count"))
-    first_day = usable.agg(F.min("count_date")).first()[0] or as_of
-    dated = F.col("order_date").between(first_day, as_of)
-    days = demand(tables.orders, tables.items, [*PAIR, "order_date"], dated)
-    since = F.when(F.col("order_date") > F.col("count.count_date"), F.col("units")).otherwise(0)
-    return (
-        last.join(days, list(PAIR), "left")
-        .groupBy(*PAIR)
-        .agg((-F.max("count.negated") - F.sum(since)).alias("on_hand"))
-    )
 
+    def rounded_up(amount: Column, divisor: Column | int) -> Column:
+        """In whole numbers, so that no rounding error can move an order by a day or a unit."""
+        return F.call_function("div", amount + divisor - 1, F.lit(divisor))
 
-def replenishment_plan(
-    tables: SalesTables, as_of: date, stock: DataFrame | None = None, policy: Policy = Policy()
-) -> DataFrame:
-    """Each branch's next order for each product that it has sold recently: how much, and when.
+    def demand_of(days: Column | int) -> Column:
+        return rounded_up(F.col("units") * days, policy.history_days)
 
-    The order is due on the day on which mean demand brings the stock down to the reorder point,
-    and fills it up to the level that covers a cycle and the lead time. `stock` holds the counted
-    `on_hand` units per branch and product at the close of `as_of`. Without a count, the shelf is
-    taken to have been full one cycle ago, less what has been sold since.
-    """
     pairs = _demand_statistics(tables.orders, tables.items, as_of, policy)
-    if stock is None:
-        pairs = pairs.withColumn("counted", F.lit(None).cast("long"))
-    else:
-        counts = stock.groupBy(*PAIR).agg(F.sum("on_hand").alias("counted"))
-        pairs = pairs.join(counts, list(PAIR), "left")
-
-    on_hand, full, mean = F.col("on_hand"), F.col("order_up_to"), F.col("daily_mean")
-    wait = F.greatest(F.floor((on_hand - F.col("reorder_point")) / mean), F.lit(0))
-    order_on = F.date_add(F.lit(as_of + timedelta(days=1)), wait.cast("int"))
-    return (
-        pairs.join(tables.dimensions.branches, "branch_id")
-        .join(tables.dimensions.products, "product_id")
-        .withColumn("reorder_point", policy.cover(policy.lead_days))
-        .withColumn("order_up_to", F.ceil(policy.cover(policy.lead_days + policy.cycle_days)))
-        .withColumn("on_hand", F.greatest(F.coalesce("counted", full - F.col("sold")), F.lit(0)))
-        .select(
-            "branch_id",
-            "branch",
-            "product_id",
-            "product",
-            "daily_mean",
-            "reorder_point",
-            "order_up_to",
-            "on_hand",
-            F.col("counted").isNotNull().alias("stock_counted"),
-            order_on.alias("order_on"),
-            F.date_add(order_on, policy.lead_days).alias("arrives_on"),
-            F.ceil(full - on_hand + wait * mean).alias("order_units"),
-        )
+    pairs = pairs.join(stock, list(PAIR), "left").fillna({"stock": 0})
+    for names in (tables.dimensions.branches, tables.dimensions.products):
+        pairs = dimension_join(pairs, names, names.columns[:1], "left", skewed=False)
+
+    level = F.ceil(policy.cover(policy.lead_days))
+    target = level + demand_of(policy.cycle_days)
+    surplus = F.greatest(F.col("stock") - level, F.lit(0))
+    days = rounded_up(surplus * policy.history_days, F.col("units"))
+    wait = F.when(days <= horizon_days, days.cast("int"))
+    return pairs.select(
+        *PAIR,
+        "branch",
+        "product",
+        "count_date",
+        "stock",
+        level.alias("reorder_level"),
+        target.alias("target"),
+        F.date_add(F.lit(as_of), wait).alias("order_on"),
+        F.coalesce(target - F.col("stock") + demand_of(wait), F.lit(0)).alias("order_units"),
     )
 
 
 def _demand_statistics(
     orders: DataFrame, items: DataFrame, as_of: date, policy: Policy
 ) -> DataFrame:
-    """Mean and sample deviation over every day of the period, and the units `sold` last cycle.
+    """Mean and sample deviation over every day of the period.
 
     Days without demand add nothing to the sums, so they count without being laid out as rows.
     """
     n = policy.history_days
     units = F.col("units").cast("decimal(18,0)")
-    in_last_cycle = F.col("order_date") >= period_start(as_of, policy.cycle_days)
     scaled_variance = F.sum(units * units) * n - F.sum(units) * F.sum(units)
     return (
         daily_demand(orders, items, period_start(as_of, n), as_of)
@@ -129,6 +111,5 @@ def _demand_statistics(
             F.sum("units").alias("units"),
             (F.sum("units") / n).alias("daily_mean"),
             F.sqrt(scaled_variance.cast("double") / (n * (n - 1))).alias("daily_sd"),
-            F.sum(F.when(in_last_cycle, F.col("units")).otherwise(0)).alias("sold"),
         )
     )

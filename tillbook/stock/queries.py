@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.sales.demand import FIRST_DAY, LAST_DAY, daily_demand
-from tillbook.sources.tables import read_items, read_optional_table, read_orders, read_sales_tables
-from tillbook.stock import forecast, policy, rates, replay
+from tillbook.sources.tables import read_items, read_orders, read_sales_tables, read_table
+from tillbook.stock import counts, forecast, policy, rates, replay
 
 
 def intermittent_demand_rates(
@@ -31,16 +31,19 @@ def reorder_points(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -
 
 
 def stock_replenishment(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
-    """What each branch should order from its suppliers, and when.
-
-    Stock comes from `stock_counts`. What was never counted is estimated from sales.
-    """
+    """What each branch should order from its suppliers, and when, going by its shelf counts."""
     tables = read_sales_tables(spark, data_dir)
-    counts = read_optional_table(spark, data_dir, schemas.STOCK_COUNTS)
-    stock = None if counts is None else policy.stock_from_counts(tables, counts, as_of)
+    shelves = read_table(spark, data_dir, schemas.STOCK_COUNTS)
+    stock = counts.current_stock(tables.orders, tables.items, shelves, as_of)
     return policy.replenishment_plan(tables, as_of, stock)
 
 
+def stock_movements(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
+    """The deliveries and unexplained losses that successive shelf counts and sales imply."""
+    orders, items = read_orders(spark, data_dir), read_items(spark, data_dir)
+    return counts.movements(orders, items, read_table(spark, data_dir, schemas.STOCK_COUNTS), as_of)
+
+
 def stock_policy_replay(
     spark: SparkSession, data_dir: str, first: date = date(2025, 1, 1), last: date = LAST_DAY
 ) -> DataFrame:
