@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, item, order, rows_of, sql_rows
+from tests.support import assert_same_rows, item, order, rows_of, settings, sql_rows
 from tillbook.models import queries
 from tillbook.models.cancellation import cancellation_risk
 from tillbook.models.menus import menu_recommendations
@@ -131,6 +131,10 @@ def test_segments_are_a_good_and_settled_clustering(spark, large_dir):
     assert np.mean(own <= distances.min(axis=1)) >= 0.95
     assert np.sum(own**2) <= 0.7 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        again = queries.branch_segments(spark, large_dir).select("branch_id", "segment").collect()
+    assert dict(again) == found.segment.to_dict()
+
 
 def test_equal_mixes_share_a_segment_when_there_are_few(sales_tables):
     sold = [(1, 1, 200), (2, 1, 900), (3, 2, 300), (4, 2, 199)]

@@ -16,7 +16,9 @@ from tillbook.sources.scratch import materialize
 from tillbook.threads import concurrently
 
 _MAX_STARTS = 20
-_SHARES_PER_PARTITION = 20_000
+# K-means draws its starts per partition, so a fixed number keeps them the same on any cluster.
+# A branch is one short vector, and these hold millions of them.
+_PARTITIONS = 8
 
 
 def branch_segments(
@@ -90,11 +92,9 @@ def _mix_vectors(mixes: DataFrame) -> DataFrame:
     """One sparse vector per branch, in a row order that depends on nothing but the branch ids."""
     menu = with_position(mixes.select("product_id").distinct(), [F.asc("product_id")])
     entry = F.struct((F.col("position") - 1).alias("index"), "share")
-    shuffle_width = int(mixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(shuffle_width, mixes.count() // _SHARES_PER_PARTITION + 1)
     return (
         mixes.join(menu, "product_id")
-        .repartition(partitions, "branch_id")
+        .repartition(_PARTITIONS, "branch_id")
         .groupBy("branch_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .sortWithinPartitions("branch_id")
