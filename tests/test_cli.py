@@ -13,8 +13,9 @@ from tillbook import catalog, schemas
 from tillbook.cli import main
 from tillbook.plans.incremental import NightlyLoader
 from tillbook.plans.publish import COUNTRY_MART as COUNTRY_TABLE
+from tillbook.plans.publish import WIDE_TABLE
 from tillbook.sales.sql import SALES_BY_YEAR_BRANCH
-from tillbook.sources.lake import GOLD
+from tillbook.sources.lake import GOLD, SILVER
 from tillbook.streaming.landing import DropLanding
 
 
@@ -30,6 +31,11 @@ def test_refresh_takes_an_input_from_elsewhere_and_keeps_a_log(lake, tmp_path):
     for message in ("ERROR full refresh failed", "6 orders: 3 completed", "full refresh finished"):
         assert message in log.read_text()
 
+    main(["compact", "--output", lake.root, "--file-mb", "1"])
+    main(["expire", "--output", lake.root, "--keep", "1"])
+    assert lake.releases.numbers() == [2] and lake.read(SILVER, WIDE_TABLE).count() == 6
+    assert_same_rows(lake.read(GOLD, COUNTRY_TABLE), COUNTRY_MART)
+
 
 def test_land_picks_up_only_new_files(lake, tmp_path):
     folder = tmp_path / "uploads" / "7"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import catalog
 from tillbook.job_log import log, logged
+from tillbook.plans.compaction import FILE_BYTES, compact_wide_table
 from tillbook.plans.incremental import NightlyLoader
 from tillbook.plans.refresh import full_refresh
 from tillbook.sources.database import Database
@@ -50,12 +51,23 @@ def _refresh(arguments: argparse.Namespace) -> None:
         database=database,
         by_status=arguments.by_status,
         labelled=arguments.labelled,
+        keep_releases=arguments.keep,
     )
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    compact_wide_table(Lake(_session(), arguments.output), arguments.file_mb << 20)
+
+
+def _expire(arguments: argparse.Namespace) -> None:
+    for folder in Lake(_session(), arguments.output).expire(arguments.keep):
+        print(folder)
+
+
 def _nightly(arguments: argparse.Namespace) -> None:
     lake = lake_for(_session(), arguments.input, arguments.output)
-    NightlyLoader(lake, arguments.shard_size).load_through(arguments.day, arguments.input)
+    loader = NightlyLoader(lake, arguments.shard_size)
+    loader.load_through(arguments.day, arguments.input, arguments.compact)
 
 
 def _land(arguments: argparse.Namespace) -> None:
@@ -106,9 +118,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     assignments = {"type": _assignment, "action": "append", "default": []}
 
-    def job(name: str, command, purpose: str, inputs: str) -> argparse.ArgumentParser:
+    def job(name: str, command, purpose: str, inputs: str = "") -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
-        options.add_argument("--input", required=True, help=inputs)
+        if inputs:
+            options.add_argument("--input", required=True, help=inputs)
         options.add_argument("--output", required=True, help="root of the lake")
         options.set_defaults(command=command)
         return options
@@ -118,6 +131,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--database", metavar="FILE", help="JSON settings of the database")
     refresh.add_argument("--by-status", action="store_true", help="split the marts by status")
     refresh.add_argument("--labelled", action="store_true", help="publish under business labels")
+    refresh.add_argument("--keep", type=int, help="then expire all but so many releases")
+
+    compact = job("compact", _compact, "rewrite the wide table clustered by date and branch")
+    compact.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="size of a file")
+
+    expire = job("expire", _expire, "give up old releases, and list the folders that are free")
+    expire.add_argument("--keep", type=int, default=2, help="releases to keep (default: 2)")
 
     tables = "folder of <table>.parquet inputs"
     nightly = job("nightly", _nightly, "add new rows to the wide table and the year mart", tables)
@@ -133,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         default=ORDERS_PER_SHARD,
         help="order numbers per shard: about a night's orders, and the same on every run",
     )
+    nightly.add_argument("--compact", action="store_true", help="also merge the wide table's files")
 
     watching = {"metavar": "INTERVAL", "help": "keep watching, such as '1 minute'"}
     land = job("land", _land, "land newly arrived nightly files", "folder that branches upload to")

@@ -5,6 +5,7 @@ Without an `output_root`, a job writes to a new folder in the cluster's shared w
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from itertools import pairwise
@@ -18,8 +19,9 @@ from tillbook.plans import backfill, drops, publish, receipts
 from tillbook.plans.incremental import NightlyLoader
 from tillbook.plans.merges import BranchDimension, OrderBook
 from tillbook.plans.nightly_files import NightlyFiles
+from tillbook.plans.order_store import OrderStore
 from tillbook.sales.branches import newest_export
-from tillbook.sources.drops import ORDER
+from tillbook.sources.drops import ORDER, accepted_records, judged_lines
 from tillbook.sources.lake import SILVER, TableExistsError, lake_for
 from tillbook.sources.tables import (
     read_dimensions,
@@ -39,6 +41,27 @@ def consolidated_sales(
     return publish.publish_wide_table(lake, read_sales_tables(spark, data_dir))
 
 
+def bucketed_consolidation(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Store headers and lines by order number, and publish the wide table without a shuffle."""
+    store = OrderStore(lake_for(spark, data_dir, output_root))
+    store.build(read_orders(spark, data_dir), read_items(spark, data_dir))
+    return store.publish_wide_table(read_dimensions(spark, data_dir))
+
+
+def order_lookup(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Fetch the earlier versions and the lines of every order that the nightly files mention.
+
+    A lake without an order store first gets one of all headers and lines.
+    """
+    store = OrderStore(lake_for(spark, data_dir, output_root))
+    if not store.is_built():
+        store.build(read_orders(spark, data_dir), read_items(spark, data_dir))
+    files = read_table(spark, data_dir, schemas.DROP_FILES)
+    return store.look_up(accepted_records(judged_lines(files), ORDER))
+
+
 def gold_publish_by_status(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -131,6 +154,15 @@ def drop_quarantine(
     return drops.quarantine_drops(lake, read_table(spark, data_dir, schemas.DROP_FILES))
 
 
+def repair_drop_records(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Recover the rejected nightly records that were only typed in another way, and list them."""
+    lake = lake_for(spark, data_dir, output_root)
+    drops.land_with_repairs(lake, read_table(spark, data_dir, schemas.DROP_FILES))
+    return drops.repair_report(lake)
+
+
 def consolidate_drops(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -161,6 +193,27 @@ def nightly_incremental_refresh(
     return reduce(DataFrame.unionByName, states)
 
 
+def branch_change_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_starts: tuple[date, ...] = (date(2025, 4, 1), date(2025, 12, 1)),
+) -> DataFrame:
+    """Load in runs that each take the branches of their time; return the year mart after each.
+
+    The runs are cut as in `nightly_incremental_refresh`. A run's branches are those of the last
+    export before its end, and old sales follow them as they are renamed, moved, dropped or listed.
+    """
+    loader = NightlyLoader(lake_for(spark, data_dir, output_root))
+    exports, states = read_table(spark, data_dir, schemas.BRANCH_EXPORTS), []
+    for run_no, (since, before) in enumerate(pairwise([None, *run_starts, None]), start=1):
+        new = read_received(spark, data_dir, since, before)
+        dimensions = replace(new.dimensions, branches=newest_export(exports, before))
+        mart = loader.load(run_no, replace(new, dimensions=dimensions))
+        states.append(mart.select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.unionByName, states)
+
+
 def nightly_files_to_gold(
     spark: SparkSession,
     data_dir: str,

@@ -2,7 +2,7 @@
 
 from tillbook.sales import sql as sales
 from tillbook.sales.sql import CURRENT_ORDERS, GEOGRAPHY, NEWEST_EXPORT, SALES_ROWS
-from tillbook.sources.sql import DROP_LINES, DROP_RECORDS, ITEM_RECORDS, ORDER_RECORDS
+from tillbook.sources.sql import DROP_LINES, DROP_RECORDS, FIELD_FITS, ITEM_RECORDS, ORDER_RECORDS
 
 _LAST_FIRST = "ORDER BY received_at DESC, file_id DESC, file_line DESC"
 
@@ -108,6 +108,48 @@ SELECT file_id, file_line, branch_id, kind, fault, raw_text
 FROM {DROP_RECORDS} WHERE fault IS NOT NULL
 """
 
+REPAIRED_RECORDS = rf"""
+WITH headers AS (
+    SELECT file_id, separator, string_split(lower(raw_text), separator) AS names
+    FROM {DROP_LINES}, (VALUES (','), (';')) choices(separator)
+    WHERE file_line = 1 AND strlen(raw_text) = strlen(header)
+      AND list_sort(names) = list_sort(string_split(lower(header), ','))
+), split AS (
+    SELECT *, coalesce(separator, ',') AS s, regexp_extract_all(
+               raw_text || s, '("([^"]|"")*"|[^"' || s || '][^' || s || ']*|)' || s) AS cells
+    FROM {DROP_LINES} LEFT JOIN headers USING (file_id)
+    ANTI JOIN (FROM {DROP_RECORDS} WHERE fault IS NULL) USING (file_id, file_line)
+    WHERE header IS NOT NULL AND raw_text <> '' AND (file_line > 1 OR names IS NULL)
+), ordered AS (
+    SELECT *, list_transform(
+        list_transform(string_split(lower(header), ','),
+                       lambda name, n: cells[coalesce(list_position(names, name), n)]),
+        lambda cell: nullif(if(cell[1] = '"', replace(cell[2:-3], '""', '"'), cell[:-2]), '')
+    ) AS fields
+    FROM split
+), judged AS (
+    SELECT *, list_transform(fields, lambda field, n: CASE
+            WHEN types[n] = 'date'
+                THEN regexp_replace(field, '^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1')
+            WHEN types[n] IN ('2', '3') THEN replace(ltrim(field, ' $'), ',', '.')
+            ELSE field END) AS spelled,
+        coalesce(array_to_string(cells, '') = raw_text || s, false) AND len(cells) = len(types)
+        AND list_bool_and(list_transform(spelled, lambda field, n: {FIELD_FITS})) AS repaired
+    FROM ordered
+)
+SELECT file_id, file_line, kind, repaired, o[1]::BIGINT AS branch_id,
+       coalesce(o[2], i[1])::BIGINT AS order_id, o[3] AS channel, o[4]::DATE AS order_date,
+       o[5]::DECIMAL(12,2) AS order_total, o[6] AS delivery_address,
+       o[7]::DECIMAL(12,3) AS delivery_fee, o[8] AS status, i[2]::INT AS line_no,
+       i[3]::BIGINT AS product_id, i[4]::INT AS quantity, i[5]::DECIMAL(12,3) AS item_value,
+       i[6] AS note
+FROM (
+    SELECT *, if(repaired AND kind = 'order', spelled, NULL) AS o,
+           if(repaired AND kind = 'item', spelled, NULL) AS i
+    FROM judged
+)
+"""
+
 DROP_SALES = f"""
 WITH headers AS (
     SELECT sender_id AS branch_id, order_id, order_date, status, order_total FROM {ORDER_RECORDS}
@@ -131,6 +173,32 @@ JOIN (VALUES (1, TIMESTAMP '2025-12-30'), (2, TIMESTAMP '2025-12-31'), (3, TIMES
 GROUP BY ALL
 """
 
+YEAR_MART_UNDER_EACH_EXPORT = """
+WITH runs(run_no, ends_at) AS (
+    VALUES (1, TIMESTAMP '2025-04-01'), (2, TIMESTAMP '2025-12-01'), (3, TIMESTAMP 'infinity')
+), listed AS (
+    SELECT DISTINCT * FROM runs JOIN branch_exports ON export_date < ends_at
+    QUALIFY export_date = max(export_date) OVER (PARTITION BY run_no)
+)
+SELECT run_no, year(order_date)::INT AS order_year, branch, country, count(*) AS sales,
+       sum(order_total)::DECIMAL(28,2) AS revenue
+FROM sales_orders o JOIN sales_items i USING (order_id) JOIN products USING (product_id)
+JOIN listed USING (branch_id) JOIN states USING (state_id) JOIN countries USING (country_id)
+WHERE greatest(o.received_at, i.received_at) < ends_at GROUP BY ALL
+"""
+
+MENTIONED_ORDERS = f"""
+SELECT branch_id, order_id, o.received_at IS NOT NULL AS found, order_date, order_total, status,
+       o.received_at AS header_received_at, line_no, product_id, quantity, item_value,
+       line_received_at
+FROM (SELECT DISTINCT branch_id, order_id FROM {ORDER_RECORDS})
+LEFT JOIN (
+    FROM sales_orders
+    LEFT JOIN (SELECT * RENAME (received_at AS line_received_at) FROM sales_items) USING (order_id)
+) o USING (branch_id, order_id)
+WHERE branch_id IS NOT NULL AND order_id IS NOT NULL
+"""
+
 MONTHS_AFTER_BACKFILL = f"""
 SELECT order_year, order_month, count(*) AS sales, sum(quantity)::BIGINT AS units_sold,
        sum(order_total)::DECIMAL(28,2) AS revenue
