@@ -37,6 +37,7 @@ MAX_FREQUENT_WORD_BYTES = 32
 
 _SYMBOL = np.dtype("<u2")
 _TOKENS_AT_ONCE = 1 << 22
+_TEXTS_AT_ONCE = 1 << 16
 _LEVELS_PER_DOUBLING = 8
 _SCORED = (
     "doc_id long, n_tokens long, n_known long, log_counts double, rare array<binary>, "
@@ -272,7 +273,8 @@ def _gathered(
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)
-        if sum(part["symbols"].nbytes for part in waiting) >= _TOKENS_AT_ONCE * _SYMBOL.itemsize:
+        tokens = sum(part["symbols"].nbytes for part in waiting) // _SYMBOL.itemsize
+        if tokens >= _TOKENS_AT_ONCE or sum(map(len, waiting)) >= _TEXTS_AT_ONCE:
             yield joined()
     if waiting:
         yield joined()
