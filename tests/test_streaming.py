@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, assert_same_rows, frame, item, order, rows_of, settings
 from tillbook import schemas
 from tillbook.sources.inbox import read_inbox
+from tillbook.sources.tables import stack
 from tillbook.streaming.alerts import CancellationAlerts, SilenceAlerts
 from tillbook.streaming.consolidation import Consolidation
 from tillbook.streaming.job import PROGRESS, LateRowsError
@@ -232,3 +234,14 @@ def test_one_microsecond_decides_an_open_silence(lake, orders):
     assert rows_of(job.read()) == [(1, start, None)]
     job.catch_up(orders.deliver(sign(2, limit + TICK), sign(3, limit + timedelta(hours=1))))
     assert rows_of(job.read()) == [(1, start, None)]
+
+
+def test_a_batch_is_joined_on_number_and_time_slot(lake, sales_tables, as_if_large, written_plans):
+    tables = sales_tables(
+        [order(received_at=hour(200 * n)) for n in range(30)],
+        [item(received_at=hour(200 * n + 72)) for n in range(30)],
+    )
+    job = Consolidation(lake, tables.dimensions)
+    job.apply(stack("source", {"sales_orders": tables.orders, "sales_items": tables.items}), 0)
+    keys = re.findall(r"Join \[(order_id[^]]*)\]", "".join(written_plans))
+    assert keys and all("_slot" in key for key in keys) and job.read().count() == 30

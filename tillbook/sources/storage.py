@@ -104,10 +104,9 @@ class Storage:
             stream.write(bytearray(content))
         source, target = (system.makeQualified(each).toUri() for each in (draft, path))
         try:
-            if target.getScheme() == "file":
-                # Here a rename would replace the target, while a link cannot.
-                os.link(source.getPath(), target.getPath())
-            elif system.exists(path) or not system.rename(draft, path):
+            if target.getScheme() == "file" and _link(source.getPath(), target.getPath()):
+                return
+            if system.exists(path) or not system.rename(draft, path):
                 error = FileExistsError if system.exists(path) else OSError
                 raise error(f"could not create {file}")
         finally:
@@ -144,3 +143,14 @@ class Storage:
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
+
+
+def _link(source: str, target: str) -> bool:
+    """A local rename would replace its target, while a link cannot. Some mounts have no links."""
+    try:
+        os.link(source, target)
+    except FileExistsError:
+        raise
+    except OSError:
+        return False
+    return True
