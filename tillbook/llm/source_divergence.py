@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -152,23 +151,28 @@ def _probability(count: Column, total: str) -> Column:
 
 
 def _pair_divergences(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Copy each slice to the cells of its group block. A cell serves both directions of a pair.
+    """A slice is one group's entries in one term block. It is copied to each cell of its group.
 
-    Every slice has one row without a term, which holds the p of the terms that its group lacks.
+    A cell serves both directions of a pair, so only half of the cube exists.
     """
-    present = entries.withColumn("term_block", F.pmod(F.xxhash64("term"), "term_blocks"))
-    lacking = (
-        groups.repartition(*_GROUP)
-        .withColumns({"term": F.lit(None), "p": _probability(F.lit(0), "total")})
-        .withColumn("term_block", _each_below("term_blocks"))
+    own_block = F.pmod(F.xxhash64("term"), "term_blocks").alias("term_block")
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_if_empty = groups.repartition(tasks).withColumn("term_block", _each_below("term_blocks"))
+    slices = (
+        entries.select(*_GROUP, own_block, F.struct("term", "p").alias("entry"))
+        .union(even_if_empty.select(*_GROUP, "term_block", F.lit(None)))
+        .repartition(*_GROUP, "term_block")
+        .groupBy(*_GROUP, "term_block")
+        .agg(F.collect_list("entry").alias("entries"))
     )
-    columns = [*_GROUP, "block", "term_block", "terms", "term", "p"]
     return (
-        present.select(*columns, "group_blocks")
-        .union(lacking.select(*columns, "group_blocks"))
+        dimension_join(slices, groups, _GROUP, keyed_like=even_if_empty)
         .withColumn("other", _each_below("group_blocks"))
         .select(
-            *columns,
+            *slices.columns,
+            "block",
+            "terms",
+            _probability(F.lit(0), "total").alias("p_if_lacking"),
             F.least("block", "other").alias("low_block"),
             F.greatest("block", "other").alias("high_block"),
         )
@@ -189,19 +193,15 @@ def _partial_sums(cell: pa.Table) -> pa.Table:
     Terms that no group of the cell has are not sent. So the first cell on the term axis books the
     whole vocabulary as lacking on both sides, and each cell corrects that for the terms it sees.
     """
-    [head] = cell.slice(0, 1).drop_columns("term").to_pylist()
-    sources, group = _numbered(cell["source"].combine_chunks())
-    terms, term = _numbered(cell["term"].combine_chunks().drop_null())
-    has_term, given = pc.is_valid(cell["term"]).to_numpy(), cell["p"].to_numpy()
-
-    # The last column stands for the lacking terms.
-    p = np.empty((len(sources), len(terms) + 1), np.int64)
-    p[group[~has_term]] = given[~has_term, None]
-    p[group[has_term], term] = given[has_term]
+    [head] = cell.slice(0, 1).drop_columns("entries").to_pylist()
+    entries, block = cell["entries"].combine_chunks(), cell["block"].to_numpy()
+    terms, term = _numbered(entries.flatten().field("term"))
+
+    # A row per group and a column per term. The last column stands for the lacking terms.
+    p = np.repeat(cell["p_if_lacking"].to_numpy()[:, None], len(terms) + 1, axis=1)
+    p[entries.value_parent_indices().to_numpy(), term] = entries.flatten().field("p").to_numpy()
     lacking = (head["terms"] if head["term_block"] == 0 else 0) - len(terms)
 
-    block = np.empty(len(sources), np.int64)
-    block[group] = cell["block"].to_numpy()
     meet = block[:, None] + block == head["low_block"] + head["high_block"]
     np.fill_diagonal(meet, False)
     sums = np.zeros(meet.shape, np.int64)
@@ -210,8 +210,7 @@ def _partial_sums(cell: pa.Table) -> pa.Table:
         sums[own, others] = differences[:, :-1].sum(axis=1) + lacking * differences[:, -1]
 
     own, other = np.nonzero(meet)
-    lang = cell["lang"].take(np.zeros_like(own))
-    columns = [lang, sources.take(own), sources.take(other), sums[meet]]
+    columns = [*cell.select(_GROUP).take(own).columns, cell["source"].take(other), sums[meet]]
     return pa.table(columns, [*_GROUP, "item", "value"])
 
 
