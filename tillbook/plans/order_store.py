@@ -71,9 +71,12 @@ class OrderStore:
         """Every header with every line of its number, without their arrival times."""
         lake = self._lake.at()
         orders, items = (read_bucketed(lake, SILVER, name) for name in _BUCKETED.values())
-        apart = (lake.read(SILVER, name).drop("received_at") for name in _APART.values())
-        merged = orders.join(items.hint("merge"), _NUMBER).drop("received_at")
-        return merged.unionByName(many_to_many_join(*apart, [_NUMBER]))
+        pairs = orders.join(items.hint("merge"), _NUMBER).drop("received_at")
+        hot = [lake.read(SILVER, name).dropna(subset=_NUMBER) for name in _APART.values()]
+        if any(side.isEmpty() for side in hot):
+            return pairs
+        sides = (side.drop("received_at") for side in hot)
+        return pairs.unionByName(many_to_many_join(*sides, [_NUMBER]))
 
     def publish_wide_table(self, dimensions: Dimensions) -> DataFrame:
         """Overwrite the wide table from the store. With small dimensions, nothing is shuffled."""
