@@ -91,6 +91,7 @@ def test_expiry_spares_inherited_tables_and_a_draft_under_way(lake):
         write(draft, 3, "a")
         lake.expire(keep=1)
     assert (values(lake), folders(lake)) == ([3, 1], [1, 2, 3])
+    assert [table.name for table in Path(lake.root, RELEASES).glob(f"1-*/{SILVER}/*")] == ["b"]
 
 
 def test_what_an_earlier_run_wrote_is_expired_and_listed_but_not_removed(lake, monkeypatch):
@@ -129,11 +130,13 @@ def test_a_rewrite_cannot_undo_a_newer_release(lake):
 def test_writers_at_once_lose_none_of_each_others_tables(lake):
     def publish(table: str) -> None:
         own = Lake(lake.spark, lake.root).releases
-        own.publish(own.begin(), [table])
+        folder = own.begin()
+        Path(own.path(folder), SILVER, table).mkdir(parents=True)
+        own.publish(folder)
 
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(publish, "abcdefgh"))
-    assert sorted(lake.releases.locations()) == list("abcdefgh")
+    assert sorted(lake.releases.locations()) == [f"{SILVER}/{table}" for table in "abcdefgh"]
     assert len(lake.releases.numbers()) == 8
 
 

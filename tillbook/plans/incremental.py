@@ -25,7 +25,7 @@ from tillbook.sources.lake import GOLD, SILVER, Lake
 from tillbook.sources.lookups import rows_with_keys
 from tillbook.sources.restatements import RestatedTable
 from tillbook.sources.scratch import materialize, scratch_scope
-from tillbook.sources.tables import Dimensions, SalesTables, read_received
+from tillbook.sources.tables import Dimensions, SalesTables, read_received, stack
 from tillbook.sources.versions import (
     ORDERS_PER_SHARD,
     AppendTable,
@@ -155,8 +155,8 @@ def changed_members(old: Dimensions, new: Dimensions) -> Mapping[str, DataFrame]
 
     before, after, changed = shown(old), shown(new), {}
     for key in _IDS:
-        both = before[key].unionByName(after[key])
-        ids = stored_keys([key], both.groupBy(both.columns).count().where(F.col("count") == 1))
+        both = stack("sign", {-1: before[key], 1: after[key]}).groupBy(after[key].columns)
+        ids = stored_keys([key], both.agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0))
         if count := ids.count():
             log.info("restating the sales of %d values of %s", count, key)
             changed[key] = ids

@@ -108,12 +108,7 @@ class Lake:
         except Exception:
             self.releases.discard(folder)
             raise
-        tables = [
-            f"{layer}/{table}"
-            for layer in self.storage.children(draft.root)
-            for table in self.storage.children(f"{draft.root}/{layer}")
-        ]
-        self.releases.publish(folder, tables, based_on and based_on._released())
+        self.releases.publish(folder, based_on._released() if based_on else None)
 
     def expire(self, keep: int) -> list[str]:
         """Give up all but the newest `keep` releases, and the broken ones before them.

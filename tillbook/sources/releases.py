@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
 
@@ -19,10 +19,11 @@ from tillbook.sources.storage import Storage
 RELEASES = "releases"
 
 _POINTERS = "_pointers"
+_WHOLE = ""
 _FOLDER = re.compile(r"([0-9]+)-[0-9a-f]{32}")
 
 # How to remove each release folder that this process has made. No other is ever removed.
-_removers: dict[str, Callable[[], None]] = {}
+_removers: dict[str, Callable[..., None]] = {}
 
 
 class UnknownReleaseError(LookupError):
@@ -76,17 +77,17 @@ class Releases:
         return f"{self._root}/{folder}"
 
     def discard(self, folder: str) -> None:
-        _removers.pop(folder)()
+        """Remove a draft that this process has begun."""
+        _removers[folder]()
 
-    def publish(
-        self, folder: str, tables: Iterable[str], based_on: Mapping[str, str] | None = None
-    ) -> None:
+    def publish(self, folder: str, based_on: Mapping[str, str] | None = None) -> None:
         """Make a draft current. Tables that it lacks are taken over from the release before it.
 
         If another release has overtaken it, it gets the next number instead of its own. It is
         refused if one of its tables no longer lies where the locations in `based_on` have it.
         """
-        begun_as, written = int(_FOLDER.fullmatch(folder)[1]), dict.fromkeys(tables, folder)
+        begun_as = int(_FOLDER.fullmatch(folder)[1])
+        written = dict.fromkeys(self._tables_in(folder), folder)
 
         def with_draft(old: _Pointer) -> tuple[dict, int]:
             if begun_as <= old.closed:
@@ -102,8 +103,8 @@ class Releases:
     def expire(self, keep: int) -> list[str]:
         """Give up all but the newest `keep` releases, and the drafts that they have overtaken.
 
-        A folder is free once no kept release has a table in it. Those that this process has made
-        are removed. The others are returned, for the storage's retention job to delete.
+        That frees every table that no kept release has taken over. What this process has made of
+        that is removed. The other folders are returned, for the storage's retention job to delete.
         """
         if keep < 1:
             raise ValueError("the current release has to be kept")
@@ -111,13 +112,24 @@ class Releases:
         def newest(old: _Pointer) -> tuple[dict, int]:
             return dict(sorted(old.releases.items())[-keep:]), old.current
 
-        pointer = self._advance(newest)
-        in_use = {folder for tables in pointer.releases.values() for folder in tables.values()}
-        free = {name for name, n in self._folders().items() if n <= pointer.closed} - in_use
-        own = free & _removers.keys()
-        for folder in own:
-            self.discard(folder)
-        return sorted(map(self.path, free - own))
+        pointer, left_over = self._advance(newest), []
+        in_use = {entry for tables in pointer.releases.values() for entry in tables.items()}
+        for folder, begun_as in self._folders().items():
+            if begun_as > pointer.closed:
+                continue
+            tables = self._tables_in(folder)
+            free = [table for table in tables if (table, folder) not in in_use]
+            for part in [_WHOLE] if free == tables else free:
+                if folder in _removers:
+                    _removers[folder](part)
+                else:
+                    left_over.append(f"{self.path(folder)}/{part}".rstrip("/"))
+        return left_over
+
+    def _tables_in(self, folder: str) -> list[str]:
+        root, children = self.path(folder), self._storage.children
+        layers = children(root)
+        return [f"{layer}/{table}" for layer in layers for table in children(f"{root}/{layer}")]
 
     def _locations(self, folders: Mapping[str, str]) -> dict[str, str]:
         return {table: f"{self.path(folder)}/{table}" for table, folder in folders.items()}

@@ -61,8 +61,11 @@ class Storage:
         system, path = self._locate(folder)
         system.mkdirs(path)
 
-    def make_new_folder(self, folder: str, temporary: bool) -> Callable[[], None]:
-        """Create a folder; calling the result removes it. A temporary one also goes with Spark."""
+    def make_new_folder(self, folder: str, temporary: bool) -> Callable[..., None]:
+        """Create a folder. Calling the result removes it, or only a named part of it.
+
+        A temporary folder also goes when Spark shuts down.
+        """
         system, path = self._locate(folder)
         if system.exists(path):
             raise FileExistsError(folder)
@@ -70,9 +73,10 @@ class Storage:
         if temporary:
             system.deleteOnExit(path)
 
-        def remove() -> None:
-            system.delete(path, True)
-            system.cancelDeleteOnExit(path)
+        def remove(part: str = "") -> None:
+            target = path.suffix(f"/{part}") if part else path
+            system.delete(target, True)
+            system.cancelDeleteOnExit(target)
 
         return remove
 
