@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bind, covered, gaps, indexes, merge_spans, span
-from tillbook.operators.sieve import MAX_SIEVE_BYTES, Sieve, sieved_anti_join
+from tillbook.llm.sieve import MAX_SIEVE_BYTES, Sieve, sieved_anti_join
 from tillbook.operators.skew import dimension_join
 from tillbook.sources.scratch import materialize
 

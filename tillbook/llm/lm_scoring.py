@@ -103,8 +103,8 @@ def train_corpus_model(
         raise ValueError("the alphabet must have 2 to 65,536 symbols")
     ship_library(docs.sparkSession)
     texts = docs.select("text")
-    counted = texts.mapInArrow(_count_words, "word binary, count long")
-    counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), True)
+    counted = texts.mapInArrow(_count_words, "word binary, count long").groupBy("word")
+    counts = materialize(counted.agg(F.sum("count").alias("count")), free_shuffles=True)
     words, distinct = counts.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     lexicon = Lexicon(*_most_frequent(counts, max_frequent_words), texts.count(), settings.symbols)
 

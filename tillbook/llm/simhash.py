@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.bit_trie import spanning_links
+from tillbook.llm.sieve import sieved_anti_join
 from tillbook.llm.workers import changes, each_text
 from tillbook.operators.components import connected_components
-from tillbook.operators.sieve import sieved_anti_join
 from tillbook.operators.skew import dimension_join, lookup_join
 from tillbook.shipping import ship_library
 from tillbook.sources.scratch import materialize
