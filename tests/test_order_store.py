@@ -88,3 +88,11 @@ def test_any_number_of_keys_finds_exactly_its_rows(spark, lake, monkeypatch, cou
     keys = [-(2**63), 2**63 - 1, *(n * 7_919 % 12_007 - 6_000 for n in range(count))][:count]
     wanted = spark.createDataFrame([(key,) for key in (*keys, None)], "key long").coalesce(1)
     assert_same_rows(rows_with_keys(stored, wanted), [(n,) for n in keys if -5_000 <= n < 5_000])
+
+
+def test_more_scattered_keys_than_one_filter_holds_still_skip_most_pages(spark, lake):
+    rows = spark.range(2_000_000, numPartitions=2).toDF("key")
+    stored, found = lake.overwrite(rows, SILVER, "t", options=lookup_layout("key")), []
+    wanted = rows_with_keys(stored, spark.range(0, 2_100_000, 3_001).toDF("key"))
+    assert rows_scanned(spark, lambda: found.extend(rows_of(wanted))) < 200_000
+    assert sorted(found) == [(n,) for n in range(0, 2_000_000, 3_001)]

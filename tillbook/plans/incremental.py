@@ -125,12 +125,15 @@ class NightlyLoader:
             return joined(orders, items), {}
 
         changed = changed_members(self._dimensions_of(earlier), dimensions)
-        if _BRANCH in changed:
-            again = rows_with_keys(self.orders.read(earlier), changed[_BRANCH])
-            orders = orders.unionByName(materialize(again))
-        if _PRODUCT in changed:
-            again = rows_with_keys(self.items.read(earlier), changed[_PRODUCT])
-            items = items.unionByName(materialize(again))
+
+        def with_restated(new: DataFrame, table: AppendTable, key: str) -> DataFrame:
+            if key not in changed:
+                return new
+            again = dimension_join(table.read(earlier), changed[key], [key], "left_semi")
+            return new.unionByName(materialize(again))
+
+        orders = with_restated(orders, self.orders, _BRANCH)
+        items = with_restated(items, self.items, _PRODUCT)
         other_orders = rows_numbered_like(self.orders, earlier, items)
         if _BRANCH in changed:
             other_orders = dimension_join(other_orders, changed[_BRANCH], [_BRANCH], "left_anti")

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.lake import Lake
-from tillbook.sources.lookups import lookup_layout, rows_with_keys
+from tillbook.sources.lookups import MAX_SCANS, lookup_layout, rows_with_keys
 
 # With this setting, Spark trusts the order of a bucket that is one file, and does not sort it.
 SORTED_BUCKETS_SETTING = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 _LAYOUT_FILE = "_buckets.json"
-_SCANS_PER_LOOKUP = 16
 
 
 def write_bucketed(
@@ -57,7 +56,7 @@ def look_up_bucketed(lake: Lake, layer: str, table: str, keys: DataFrame) -> Dat
     lake = lake.at()
     rows, layout = read_bucketed(lake, layer, table), _layout(lake, layer, table)
     bucket = F.pmod(F.hash(layout["key"]), layout["count"])
-    return rows_with_keys(rows, keys, bucket % _SCANS_PER_LOOKUP)
+    return rows_with_keys(rows, keys, bucket % MAX_SCANS)
 
 
 def _layout(lake: Lake, layer: str, table: str) -> dict:

@@ -8,9 +8,9 @@ fetched first, up to a bound, and are written into a filter that Parquet tests a
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,12 @@ from tillbook.operators.skew import dimension_join
 
 # More keys than these are left to the join. Scattered, they would touch most pages anyway.
 MAX_PUSHED_KEYS = 50_000
+MAX_SCANS = 16
 
-_MAX_RANGES = 256
+# A filter of many more runs is too large for the code that Spark generates.
+_RUNS_PER_SCAN = 256
+# A narrower gap between two keys holds no whole page.
+_MIN_GAP = 32
 _ROWS_PER_PAGE = 256
 _ROW_GROUP_BYTES = 16 << 20
 
@@ -29,6 +33,7 @@ def lookup_layout(key: str) -> dict[str, str]:
     """The Parquet options for a table that is sorted by `key`."""
     return {
         f"parquet.bloom.filter.enabled#{key}": "true",
+        f"parquet.bloom.filter.fpp#{key}": "0.001",
         "parquet.bloom.filter.adaptive.enabled": "true",
         # With a dictionary, Parquet would leave the Bloom filter out and read the dictionary.
         f"parquet.enable.dictionary#{key}": "false",
@@ -48,23 +53,36 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, file_group: Column | None =
         return dimension_join(rows, keys, [name], "left_semi").select(rows.columns)
     for key, group in sorted(listed):
         groups[group].append(int(key))
-    scans = [rows.where(_is_among(name, values)) for values in groups.values()]
+    scans = [
+        rows.where(condition)
+        for values in groups.values()
+        for condition in _conditions(name, values, max(1, MAX_SCANS // len(groups)))
+    ]
     return reduce(DataFrame.union, scans, rows.limit(0))
 
 
-def _is_among(name: str, values: Sequence[int]) -> Column:
-    """Buckets and Bloom filters are tested against a sorted list, but pages only against its ends.
+def _conditions(name: str, values: list[int], max_scans: int) -> Iterator[str]:
+    """One filter per scan, which together pass exactly the sorted values.
 
-    So the values are also stated as ranges that leave out the widest gaps between them.
+    Buckets and Bloom filters are tested against a list, but pages only against its ends. So a
+    filter also rules out the widest gaps in its list, unless those add up to little.
     """
     by_gap = sorted(range(1, len(values)), key=lambda n: values[n - 1] - values[n])
-    cuts = sorted(n for n in by_gap[: _MAX_RANGES - 1] if values[n] - values[n - 1] > 1)
-    bounds = [(values[first], values[end - 1]) for first, end in pairwise([0, *cuts, len(values)])]
-    ranges = _any_of([f"{name} >= {low} AND {name} <= {high}" for low, high in bounds])
-    return F.expr(f"{name} IN ({', '.join(map(str, values))}) AND ({ranges})")
-
-
-def _any_of(tests: Sequence[str]) -> str:
-    """A balanced tree, since a chain of this length would strain the stack."""
-    half = len(tests) // 2
-    return f"({_any_of(tests[:half])}) OR ({_any_of(tests[half:])})" if half else tests[0]
+    widest = by_gap[: max_scans * _RUNS_PER_SCAN - 1]
+    cuts = sorted(n for n in widest if values[n] - values[n - 1] > _MIN_GAP)
+    runs = [values[first:end] for first, end in pairwise([0, *cuts, len(values)])]
+    if 2 * sum(run[-1] - run[0] for run in runs) >= values[-1] - values[0]:
+        runs = [values]
+    for first in range(0, len(runs), _RUNS_PER_SCAN):
+        own = runs[first : first + _RUNS_PER_SCAN]
+        yield f"{name} IN ({', '.join(map(str, chain(*own)))}) AND {_outside_gaps(name, own)}"
+
+
+def _outside_gaps(name: str, runs: Sequence[list[int]]) -> str:
+    """A search tree, which takes a few comparisons per row and does not strain the stack."""
+    half = len(runs) // 2
+    if not half:
+        return "true"
+    below = f"{name} <= {runs[half - 1][-1]} AND {_outside_gaps(name, runs[:half])}"
+    above = f"{name} >= {runs[half][0]} AND {_outside_gaps(name, runs[half:])}"
+    return f"({below} OR {above})"

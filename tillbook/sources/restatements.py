@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.skew import dimension_join
 from tillbook.sources.lake import Lake
-from tillbook.sources.lookups import rows_with_keys
 from tillbook.sources.scratch import materialize
 from tillbook.sources.versions import AppendTable
 
@@ -75,7 +74,7 @@ class RestatedTable:
             rows, listed = self._standing(version - 1), self._restated.added_in(version)
             for key in self._keys:
                 values = listed.select(key).dropna()
-                parts.append(rows_with_keys(rows, values))
+                parts.append(dimension_join(rows, values, [key], "left_semi"))
                 rows = dimension_join(rows, values, [key], "left_anti")
         return self._visible(reduce(DataFrame.unionByName, parts))
 
