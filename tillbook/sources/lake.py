@@ -91,7 +91,12 @@ class Lake:
         """
         location = self.location(layer, table)
         schema = self._schema_at(location)
-        return self.spark.read.schema(schema).parquet(location).select(*map(named, schema.names))
+        # Spark moves partition columns to the end, and drops their metadata.
+        columns = [
+            named(f.name).alias(f.name, metadata=f.metadata) if f.metadata else named(f.name)
+            for f in schema
+        ]
+        return self.spark.read.schema(schema).parquet(location).select(columns)
 
     @contextmanager
     def release(self, based_on: Lake | None = None) -> Iterator[Lake]:
