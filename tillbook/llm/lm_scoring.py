@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
@@ -59,6 +59,11 @@ class Lexicon:
         """The symbols from this one on stand for endings: at least half of the alphabet."""
         return min(len(self.words) + 1, self.symbols // 2)
 
+    def shortlist(self) -> Lexicon:
+        """Only the words that are symbols, which gives the same symbols faster."""
+        own = slice(self.first_ending - 1)
+        return replace(self, words=self.words[own], counts=self.counts[own])
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's symbol, and its rank among the frequent words or else -1."""
         rank = pc.index_in(words, self.words).fill_null(-1).to_numpy()
@@ -108,12 +113,12 @@ def train_corpus_model(
     words, distinct = counts.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     lexicon = Lexicon(*_most_frequent(counts, max_frequent_words), texts.count(), settings.symbols)
 
-    masses = _summed(counts, partial(_symbol_masses, lexicon), settings.symbols)
+    masses = _summed(counts, partial(_symbol_masses, lexicon.shortlist()), settings.symbols)
     masses[END] = lexicon.ends + SMOOTHING
     masses[lexicon.first_ending :] += SMOOTHING
     network = RecurrentNetwork.untrained(settings, masses)
     if lexicon.ends:
-        network = _train(network, texts, lexicon, rounds)
+        network = _train(network, texts, lexicon.shortlist(), rounds)
     tokens, distinct = words + lexicon.ends, distinct + bool(lexicon.ends)
     return CorpusModel(counts, tokens, distinct, lexicon, masses, network)
 
