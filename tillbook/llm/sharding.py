@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import bind
 from tillbook.llm.sampling import uniform
 from tillbook.operators.skew import find_hot_keys
 from tillbook.sources.scratch import materialize
@@ -26,14 +27,13 @@ def shard_of(key: Column | str, weights: Sequence[float]) -> Column:
     if not weights or min(weights) < 0 or max(weights) == 0:
         raise ValueError("weights must not be negative, and one must be positive")
     key = (F.col(key) if isinstance(key, str) else key).cast("string")
-    bids = [
-        F.struct(
-            (weight / -F.log(uniform(key, F.lit(shard)))).alias("bid"), F.lit(shard).alias("shard")
-        )
-        for shard, weight in enumerate(weights)
-        if weight > 0
-    ]
-    return F.array_max(F.array(*bids))["shard"]
+
+    def bids(text: Column) -> Column:
+        every = F.lit([float(weight) for weight in weights])
+        return F.transform(every, lambda weight, shard: weight / -F.log(uniform(text, shard)))
+
+    winner = bind(bind(key, bids), lambda own: F.array_position(own, F.array_max(own)))
+    return (winner - 1).cast("int")
 
 
 def assign_shards(rows: DataFrame, key: str, weights: Sequence[float]) -> DataFrame:
