@@ -59,7 +59,11 @@ def test_a_lookup_of_a_few_orders_reads_a_small_share(spark, lake, data_root):
     assert scanned < 0.02 * (tables.orders.count() + tables.items.count())
 
 
-def test_a_night_reads_under_a_tenth_of_the_stored_lines(spark, lake, data_root):
+@pytest.mark.parametrize("bound", [lookups.MAX_PUSHED_KEYS, 100], ids=["keys", "spans"])
+def test_a_night_reads_under_a_tenth_of_the_stored_lines(
+    spark, lake, data_root, monkeypatch, bound
+):
+    monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", bound)
     folder, night = str(data_root / "sf0.1"), date(2025, 12, 30)
     lines = AppendTable(lake, SILVER, "lines", **by_order_number(ORDERS_PER_SHARD))
     lines.append(0, read_sales_tables(spark, folder).items.dropna(subset="order_id"))
@@ -96,3 +100,25 @@ def test_more_scattered_keys_than_one_filter_holds_still_skip_most_pages(spark,
     wanted = rows_with_keys(stored, spark.range(0, 2_100_000, 3_001).toDF("key"))
     assert rows_scanned(spark, lambda: found.extend(rows_of(wanted))) < 200_000
     assert sorted(found) == [(n,) for n in range(0, 2_000_000, 3_001)]
+
+
+def test_more_keys_than_can_be_listed_still_skip_the_pages_between_them(spark, lake, as_if_large):
+    rows = spark.range(2_000_000, numPartitions=2).toDF("key")
+    stored = lake.overwrite(rows, SILVER, "t", options=lookup_layout("key"))
+    late, recent = range(0, 1_800_000, 6_001), range(1_880_000, 2_000_000, 2)
+    assert len(recent) > lookups.MAX_PUSHED_KEYS
+    old_keys, new_keys = (spark.range(each.start, each.stop, each.step) for each in (late, recent))
+    wanted, found = rows_with_keys(stored, materialize(old_keys.union(new_keys).toDF("key"))), []
+    scanned = rows_scanned(spark, lambda: found.extend(rows_of(wanted)))
+    assert sorted(found) == [(n,) for n in (*late, *recent)]
+    assert scanned - len(found) < 0.1 * 2_000_000
+
+
+def test_keys_from_all_over_the_range_are_found_through_coarse_spans(spark, lake, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", 40)
+    rows = spark.range(3_000, numPartitions=1).select(F.xxhash64(F.col("id") % 1_000).alias("key"))
+    stored = lake.overwrite(rows.sort("key"), SILVER, "t", options=lookup_layout("key"))
+    wanted = materialize(spark.range(500, 1_500).select(F.xxhash64("id").alias("key")))
+    found = rows_of(rows_with_keys(stored, wanted))
+    assert len(found) == 1_500
+    assert_same_rows(stored.join(wanted, "key", "left_semi"), found)

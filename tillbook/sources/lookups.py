@@ -2,22 +2,24 @@
 
 The files are sorted by the key and cut into small pages, and each row group has a Bloom filter.
 Spark hands Parquet only filters on constants, not the keys of a join. So the wanted keys are
-fetched first, up to a bound, and are written into a filter that Parquet tests against both.
+fetched first, up to a bound, and are written into a filter that Parquet tests against both. Beyond
+the bound, Spark reduces them to the spans that they fill, which skip pages ahead of an exact join.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import dimension_join
 
-# More keys than these are left to the join. Scattered, they would touch most pages anyway.
+# The most keys, or spans of keys, that are fetched to write the filters.
 MAX_PUSHED_KEYS = 50_000
 MAX_SCANS = 16
 
@@ -27,6 +29,13 @@ _RUNS_PER_SCAN = 256
 _MIN_GAP = 32
 _ROWS_PER_PAGE = 256
 _ROW_GROUP_BYTES = 16 << 20
+# Keys that differ only in so many low bits form a span. Each step is sixteen times as coarse.
+_SPAN_BITS = range(7, 64, 4)
+
+
+class _Span(NamedTuple):
+    first: int
+    last: int
 
 
 def lookup_layout(key: str) -> dict[str, str]:
@@ -50,39 +59,60 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, file_group: Column | None =
     [name], groups = keys.columns, defaultdict(list)
     listed = keys.dropna().select(name, F.lit(file_group)).limit(MAX_PUSHED_KEYS + 1).collect()
     if len(listed) > MAX_PUSHED_KEYS:
-        return dimension_join(rows, keys, [name], "left_semi").select(rows.columns)
+        filters = (_between(name, runs) for runs in _runs_by_scan(_spans(keys), MAX_SCANS))
+        return dimension_join(_scans(rows, filters), keys, [name], "left_semi").select(rows.columns)
     for key, group in sorted(listed):
-        groups[group].append(int(key))
-    scans = [
-        rows.where(condition)
-        for values in groups.values()
-        for condition in _conditions(name, values, max(1, MAX_SCANS // len(groups)))
-    ]
-    return reduce(DataFrame.union, scans, rows.limit(0))
+        groups[group].append(_Span(int(key), int(key)))
+    filters = (
+        _among(name, runs)
+        for spans in groups.values()
+        for runs in _runs_by_scan(spans, max(1, MAX_SCANS // len(groups)))
+    )
+    return _scans(rows, filters)
+
+
+def _scans(rows: DataFrame, filters: Iterable[str]) -> DataFrame:
+    return reduce(DataFrame.union, map(rows.where, filters), rows.limit(0))
+
+
+def _spans(keys: DataFrame) -> list[_Span]:
+    """Cover all keys with the narrowest spans of which there are few enough to fetch, in order."""
+    key = keys[0].cast("long")
+    for bits in _SPAN_BITS:
+        spans = keys.dropna().groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key))
+        if spans.count() <= MAX_PUSHED_KEYS:
+            break
+    return sorted(_Span(first, last) for _, first, last in spans.collect())
+
+
+def _runs_by_scan(spans: list[_Span], max_scans: int) -> Iterator[list[list[_Span]]]:
+    """Cut sorted spans into runs at their widest gaps, unless those add up to little."""
+    gaps = {n: spans[n].first - spans[n - 1].last for n in range(1, len(spans))}
+    widest = sorted(gaps, key=gaps.get, reverse=True)[: max_scans * _RUNS_PER_SCAN - 1]
+    cuts = sorted(n for n in widest if gaps[n] > _MIN_GAP)
+    if 2 * sum(map(gaps.get, cuts)) <= spans[-1].last - spans[0].first:
+        cuts = []
+    runs = [spans[first:end] for first, end in pairwise([0, *cuts, len(spans)])]
+    for first in range(0, len(runs), _RUNS_PER_SCAN):
+        yield runs[first : first + _RUNS_PER_SCAN]
 
 
-def _conditions(name: str, values: list[int], max_scans: int) -> Iterator[str]:
-    """One filter per scan, which together pass exactly the sorted values.
+def _among(name: str, runs: Sequence[list[_Span]]) -> str:
+    """Buckets and Bloom filters are tested against a list, but pages only against its ends."""
+    keys = ", ".join(str(span.first) for span in chain(*runs))
+    return f"{name} IN ({keys}) AND {_outside_gaps(name, runs)}"
 
-    Buckets and Bloom filters are tested against a list, but pages only against its ends. So a
-    filter also rules out the widest gaps in its list, unless those add up to little.
-    """
-    by_gap = sorted(range(1, len(values)), key=lambda n: values[n - 1] - values[n])
-    widest = by_gap[: max_scans * _RUNS_PER_SCAN - 1]
-    cuts = sorted(n for n in widest if values[n] - values[n - 1] > _MIN_GAP)
-    runs = [values[first:end] for first, end in pairwise([0, *cuts, len(values)])]
-    if 2 * sum(run[-1] - run[0] for run in runs) >= values[-1] - values[0]:
-        runs = [values]
-    for first in range(0, len(runs), _RUNS_PER_SCAN):
-        own = runs[first : first + _RUNS_PER_SCAN]
-        yield f"{name} IN ({', '.join(map(str, chain(*own)))}) AND {_outside_gaps(name, own)}"
+
+def _between(name: str, runs: Sequence[list[_Span]]) -> str:
+    ends = f"{name} >= {runs[0][0].first} AND {name} <= {runs[-1][-1].last}"
+    return f"{ends} AND {_outside_gaps(name, runs)}"
 
 
-def _outside_gaps(name: str, runs: Sequence[list[int]]) -> str:
+def _outside_gaps(name: str, runs: Sequence[list[_Span]]) -> str:
     """A search tree, which takes a few comparisons per row and does not strain the stack."""
     half = len(runs) // 2
     if not half:
         return "true"
-    below = f"{name} <= {runs[half - 1][-1]} AND {_outside_gaps(name, runs[:half])}"
-    above = f"{name} >= {runs[half][0]} AND {_outside_gaps(name, runs[half:])}"
+    below = f"{name} <= {runs[half - 1][-1].last} AND {_outside_gaps(name, runs[:half])}"
+    above = f"{name} >= {runs[half][0].first} AND {_outside_gaps(name, runs[half:])}"
     return f"({below} OR {above})"
