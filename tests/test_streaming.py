@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -12,7 +13,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same_rows, frame, item, order, rows_of, settings
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    item,
+    order,
+    rows_of,
+    settings,
+    stages,
+)
 from tillbook import schemas
 from tillbook.sources.inbox import read_inbox
 from tillbook.sources.tables import stack
@@ -22,6 +32,7 @@ from tillbook.streaming.job import PROGRESS, LateRowsError
 from tillbook.streaming.landing import DropLanding
 from tillbook.streaming.resends import ResendFilter
 from tillbook.streaming.tables import DailySales, OrderUpsert, ProductMart
+from tillbook.streaming.waiting import WaitingRoom
 
 TICK = timedelta(microseconds=1)
 
@@ -245,3 +256,47 @@ def test_a_batch_is_joined_on_number_and_time_slot(lake, sales_tables, as_if_lar
     job.apply(stack("source", {"sales_orders": tables.orders, "sales_items": tables.items}), 0)
     keys = re.findall(r"Join \[(order_id[^]]*)\]", "".join(written_plans))
     assert keys and all("_slot" in key for key in keys) and job.read().count() == 30
+
+
+def test_a_small_batch_neither_reads_nor_moves_the_other_waiting_rows(spark, lake, sales_tables):
+    def batch(headers: list[tuple], lines: list[tuple]):
+        tables = sales_tables(headers, lines)
+        return stack("source", {"sales_orders": tables.orders, "sales_items": tables.items})
+
+    job = Consolidation(lake, sales_tables().dimensions)
+    job.apply(batch([order(order_id=n) for n in range(40_000)], [item(order_id=0)]), 0)
+    small = batch([], [item(order_id=n) for n in (7, 30_000, 50_000)])
+    steps = list(stages(spark, lambda: job.apply(small, 1)))
+    assert sum(step.inputRecords() for step in steps) < 2_000
+    assert sum(step.shuffleWriteRecords() + step.outputRecords() for step in steps) < 200
+    assert (job.read().count(), job.waiting(1).count()) == (3, 40_004)
+
+
+def test_waiting_rows_follow_the_plain_rule_in_few_slots_across_stops(spark, lake, monkeypatch):
+    reach, chance, waiting = timedelta(hours=30), random.Random(3), []
+    room = WaitingRoom(lake, "room", "key", reach)
+
+    def stays(source: str, moment: datetime, rows: list[tuple]) -> bool:
+        own = max(at for name, _, at in rows if name == source)
+        others = [at for name, _, at in rows if name != source]
+        return not others or moment >= min(own, max(others) - reach)
+
+    def stopping(file: str, text: str) -> None:
+        if "_notes" in file:
+            raise OSError("planned")
+        lake.storage.create_file(file, text.encode())
+
+    for batch_id, sources in enumerate(["", "aa", "a", "ab", "bb", "", "ab", "ab", "b", "ab"]):
+        new = [(name, batch_id, hour(20 * batch_id + 20 * chance.random())) for name in sources]
+        rows = spark.createDataFrame(new, "source string, key long, received_at timestamp_ntz")
+        rows = rows.coalesce(1)
+        if batch_id in (4, 7):
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="planned"):
+                patch.setattr(lake.storage, "create_text", stopping)
+                room.admit(batch_id, rows)
+            assert_same_rows(room.read(batch_id - 1), waiting)
+        for _ in range(2):
+            room.admit(batch_id, rows)
+        waiting = [row for row in waiting + new if stays(row[0], row[2], waiting + new)]
+        assert_same_rows(room.read(batch_id), waiting)
+    assert len(list(Path(lake.path(PROGRESS, "room")).glob("slot-*"))) <= 5

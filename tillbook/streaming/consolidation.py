@@ -1,15 +1,15 @@
 """Consolidate headers and lines as they arrive on two streams, whichever comes first.
 
 Spark's own join of two streams keeps a key in one state partition for good, so it cannot spread a
-key that turns hot. Here the waiting rows are a table instead, and each batch is a join on number
-and time that looks for its hot keys anew.
+key that turns hot. Here the waiting rows are a table instead. A batch looks up those of its own
+numbers, and joins them on number and time, looking for its hot keys anew.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +20,8 @@ from tillbook.sources.lake import QUARANTINE, SILVER, Lake
 from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import Dimensions, stack
 from tillbook.sources.versions import AppendTable
-from tillbook.streaming.job import PROGRESS, StreamJob
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.waiting import WaitingRoom, arrived_before
 
 
 class Consolidation(StreamJob):
@@ -47,6 +48,7 @@ class Consolidation(StreamJob):
         self.lateness = lateness
         self.table = AppendTable(lake, SILVER, self.name)
         self.late = AppendTable(lake, QUARANTINE, f"{self.name}_late")
+        self._room = WaitingRoom(lake, f"{self.name}_waiting", "order_id", self.wait + lateness)
 
     def writer(self, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
         rows = stack("source", {schemas.ORDERS.name: orders, schemas.ITEMS.name: items})
@@ -55,33 +57,29 @@ class Consolidation(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             batch = materialize(batch.dropna(subset="order_id"))
-            old = self.waiting(batch_id - 1) if batch_id else batch.limit(0)
-            is_late = F.col("received_at") < _clocks(old)[0] - self.lateness
-            is_late = F.coalesce(is_late, F.lit(False))
+            clocks = self._room.clocks(batch_id - 1)
+            limits = {source: clock - self.lateness for source, clock in clocks.items()}
+            is_late = F.coalesce(arrived_before(limits), F.lit(False))
             self.late.append(batch_id, batch.where(is_late))
 
             new = batch.where(~is_late)
-            both = old.unionByName(new)
             if not self.table.has(batch_id):
-                sales = self._sales(new, both).unionByName(self._sales(old, new))
-                self.table.append(batch_id, sales)
-
-            # A stream's newest rows always stay, since they are its clock.
-            own, other = _clocks(both)
-            horizon = F.least(own, other - self.lateness - self.wait)
-            stays = other.isNull() | (F.col("received_at") >= horizon)
-            self.lake.overwrite(both.where(stays), PROGRESS, self._slot(batch_id))
+                self.table.append(batch_id, self._new_sales(new, batch_id))
+            self._room.admit(batch_id, new)
 
     def waiting(self, batch_id: int) -> DataFrame:
         """The rows that wait after the last batch or the one before it."""
-        return self.lake.read(PROGRESS, self._slot(batch_id))
+        return self._room.read(batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _slot(self, batch_id: int) -> str:
-        """Two tables take turns, so that a replayed batch finds its input and nothing piles up."""
-        return f"{self.name}_waiting_{batch_id % 2}"
+    def _new_sales(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """New headers meet all lines of their numbers, and waiting headers meet the new lines."""
+        if not batch_id:
+            return self._sales(new, new)
+        old = self._room.keyed_like(new, batch_id - 1)
+        return self._sales(new, old.unionByName(new)).unionByName(self._sales(old, new))
 
     def _sales(self, with_headers: DataFrame, with_lines: DataFrame) -> DataFrame:
         def side(rows: DataFrame, layout: schemas.Layout, time: str) -> DataFrame:
@@ -93,11 +91,3 @@ class Consolidation(StreamJob):
         named = with_geography(headers, self.dimensions), with_product(lines, self.dimensions)
         times = ("header_at", "line_at")
         return wide_columns(band_join(*named, ["order_id"], times, self.wait, (headers, lines)))
-
-
-def _clocks(rows: DataFrame) -> tuple[Column, Column]:
-    """The latest arrival among these rows on a row's own stream and on the other; null if none."""
-    found = dict(rows.groupBy("source").agg(F.max("received_at").cast("string")).collect())
-    headers, lines = (F.lit(found.get(each.name)).cast(schemas.CLOCK) for each in schemas.FACTS)
-    is_header = F.col("source") == schemas.ORDERS.name
-    return F.when(is_header, headers).otherwise(lines), F.when(is_header, lines).otherwise(headers)
