@@ -105,6 +105,33 @@ def test_what_an_earlier_run_wrote_is_expired_and_listed_but_not_removed(lake, m
     assert lake.releases.numbers() == [3] and stored.items() <= files_under(lake.root).items()
 
 
+def test_a_restored_release_is_current_again_without_a_copy_and_outlives_expiry(lake):
+    release(lake, 1)
+    release(lake, 2, "abc")
+    kill_a_release(lake)
+    opened, stored = lake.read(SILVER, "a"), files_under(lake.root)
+    assert lake.releases.restore(1) == 4
+    assert all("_pointers" in name for name, _ in files_under(lake.root).items() ^ stored.items())
+    assert (values(lake), values(lake, 2), opened.first().id) == ([1, 1], [2, 2], 2)
+
+    lake.expire(keep=1)
+    assert (values(lake), lake.read(SILVER, "c").first().id) == ([1, 1], 2)
+    for gone in (0, 1, 3, 9):
+        with pytest.raises(UnknownReleaseError):
+            lake.releases.restore(gone)
+    assert lake.releases.numbers() == [4]
+
+
+def test_a_rewrite_cannot_undo_a_restore(lake):
+    release(lake, 1)
+    release(lake, 2)
+    view = lake.at()
+    with pytest.raises(ReleaseConflictError), lake.release(based_on=view) as draft:
+        draft.overwrite(view.read(SILVER, "a"), SILVER, "a")
+        lake.releases.restore(1)
+    assert values(lake) == [1, 1]
+
+
 def test_an_overtaken_draft_is_published_unless_it_has_been_expired(lake):
     with lake.release() as slow:
         write(slow, 1, "a")

@@ -64,6 +64,19 @@ def _expire(arguments: argparse.Namespace) -> None:
         print(folder)
 
 
+def _releases(arguments: argparse.Namespace) -> None:
+    releases = Lake(_session(), arguments.output).releases
+    for number in releases.numbers():
+        for table, location in sorted(releases.locations(number).items()):
+            print(number, table, location, sep="\t")
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    with logged("restore"):
+        number = Lake(_session(), arguments.output).releases.restore(arguments.release)
+        log.info("release %d holds the tables of release %d", number, arguments.release)
+
+
 def _nightly(arguments: argparse.Namespace) -> None:
     lake = lake_for(_session(), arguments.input, arguments.output)
     loader = NightlyLoader(lake, arguments.shard_size)
@@ -139,6 +152,11 @@ def _parser() -> argparse.ArgumentParser:
     expire = job("expire", _expire, "give up old releases, and list the folders that are free")
     expire.add_argument("--keep", type=int, default=2, help="releases to keep (default: 2)")
 
+    job("releases", _releases, "list the kept releases, oldest first, and where their tables lie")
+
+    restore = job("restore", _restore, "make the tables of a kept release current again")
+    restore.add_argument("release", type=int, help="its number")
+
     tables = "folder of <table>.parquet inputs"
     nightly = job("nightly", _nightly, "add new rows to the wide table and the year mart", tables)
     nightly.add_argument(

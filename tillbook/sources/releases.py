@@ -62,9 +62,9 @@ class Releases:
     def locations(self, number: int | None = None) -> dict[str, str]:
         """Where each table of a release lies; by default of the current one, if there is any."""
         pointer = self._pointer()
-        if number is not None and number not in pointer.releases:
-            raise UnknownReleaseError(f"{self._root} holds no finished release {number}")
-        return self._locations(pointer.releases.get(number or pointer.current, {}))
+        if number is None:
+            return self._locations(pointer.releases.get(pointer.current, {}))
+        return self._locations(self._finished(pointer, number))
 
     def begin(self) -> str:
         """Make the folder of a draft. Broken drafts keep their numbers while they are stored."""
@@ -100,6 +100,19 @@ class Releases:
 
         self._advance(with_draft)
 
+    def restore(self, number: int) -> int:
+        """Release the tables of an earlier release again, where they lie; return the new number.
+
+        Tables that it lacks are taken over, as for any release.
+        """
+
+        def with_earlier(old: _Pointer) -> tuple[dict, int]:
+            earlier = self._finished(old, number)
+            successor = max(old.current, *self._folders().values(), 0) + 1
+            return old.releases | {successor: old.releases[old.current] | earlier}, old.closed
+
+        return self._advance(with_earlier).current
+
     def expire(self, keep: int) -> list[str]:
         """Give up all but the newest `keep` releases, and the drafts that they have overtaken.
 
@@ -126,6 +139,11 @@ class Releases:
                     left_over.append(f"{self.path(folder)}/{part}".rstrip("/"))
         return left_over
 
+    def _finished(self, pointer: _Pointer, number: int) -> dict[str, str]:
+        if number not in pointer.releases:
+            raise UnknownReleaseError(f"{self._root} holds no finished release {number}")
+        return pointer.releases[number]
+
     def _tables_in(self, folder: str) -> list[str]:
         root, children = self.path(folder), self._storage.children
         layers = children(root)
