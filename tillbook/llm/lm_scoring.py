@@ -7,7 +7,8 @@ of their own, and every other word takes the symbol of its ending. The network p
 - The counts stay a table. A bounded number of frequent words is sent to the tasks, which also takes
   the hot keys out of the join that finds the counts of all others.
 - Training is one pass over all texts, in rounds. In each, every task improves the common weights on
-  its own share, and Spark averages the results. Only the weights pass through the driver.
+  its own share, and Spark averages the results. Only the weights pass through the driver. Shares
+  and their order follow from the texts alone, so the model is the same however those are stored.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ MAX_FREQUENT_WORD_BYTES = 32
 _SYMBOL = np.dtype("<u2")
 _TOKENS_AT_ONCE = 1 << 22
 _TEXTS_AT_ONCE = 1 << 16
+_TOKENS_PER_SHARE = 1 << 20
+# With more tokens than so many shares hold, each share grows. It is read as a stream.
+_MAX_SHARES = 1 << 14
+# Whole multiples of this add up exactly, in any order, while the weights stay below 512.
+_SUM_UNIT = 2.0**-44
 _LEVELS_PER_DOUBLING = 8
 _SCORED = (
     "doc_id long, n_tokens long, n_known long, log_counts double, rare array<binary>, "
@@ -101,7 +107,7 @@ def train_corpus_model(
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end. A null
     text is empty, repeated rows count again, and only `text` is read. Without rows all symbols are
-    equally likely. Counts are exact, while the weights depend a little on the partitioning.
+    equally likely. Neither counts nor weights depend on the order or partitioning of the rows.
     `max_frequent_words` bounds what is broadcast; from half the alphabet on it changes no score.
     """
     if not 2 <= settings.symbols <= 1 << 16:
@@ -117,9 +123,9 @@ def train_corpus_model(
     masses[END] = lexicon.ends + SMOOTHING
     masses[lexicon.first_ending :] += SMOOTHING
     network = RecurrentNetwork.untrained(settings, masses)
-    if lexicon.ends:
-        network = _train(network, texts, lexicon.shortlist(), rounds)
     tokens, distinct = words + lexicon.ends, distinct + bool(lexicon.ends)
+    if tokens and rounds:
+        network = _train(network, texts, lexicon.shortlist(), rounds, tokens)
     return CorpusModel(counts, tokens, distinct, lexicon, masses, network)
 
 
@@ -181,46 +187,78 @@ def _symbol_masses(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> np.nd
 
 
 def _train(
-    network: RecurrentNetwork, texts: DataFrame, lexicon: Lexicon, rounds: int
+    network: RecurrentNetwork, texts: DataFrame, lexicon: Lexicon, rounds: int, tokens: int
 ) -> RecurrentNetwork:
     """The symbols are stored by round, so that the rounds together read them once."""
     spark = texts.sparkSession
+    shares = min(math.ceil(tokens / (rounds * _TOKENS_PER_SHARE)), _MAX_SHARES)
     with scratch_scope():
         folder = temporary_folder(spark, "symbols")
-        encoded = texts.mapInArrow(partial(_encode, lexicon, rounds), "symbols binary, round int")
-        encoded.write.mode("append").parquet(folder, partitionBy="round")
-        stored = spark.read.schema(encoded.schema).parquet(folder)
+        encoded = texts.mapInArrow(partial(_encode, lexicon), "symbols binary")
+        dealt = _dealt(encoded, rounds, shares)
+        dealt.write.mode("append").parquet(folder, partitionBy="round")
+        stored = spark.read.schema(dealt.schema).parquet(folder)
         for n in range(rounds):
             rate = network.settings.learning_rate * (rounds - n) / rounds
-            share = stored.where(F.col("round") == n)
-            sums = _summed(share, partial(_learn, network, rate), len(network.weights) + 1)
+            lessons = _in_learning_order(stored.where(F.col("round") == n), shares)
+            learn = partial(_learn, network, rate, tokens)
+            sums = _summed(lessons, learn, len(network.weights) + 1)
             if sums[-1]:
                 mean = (sums[:-1] / sums[-1]).astype(network.weights.dtype)
                 network = RecurrentNetwork(network.settings, mean)
     return network
 
 
-def _encode(
-    lexicon: Lexicon, rounds: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Texts are dealt to the rounds in turn, so that no round gets a whole group of copies."""
-    dealt = 0
+def _encode(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         words, row = split_words(batch["text"])
-        sequences = _sequences(lexicon.look_up(words)[0], row, len(batch))
-        turns = np.arange(dealt, dealt := dealt + len(batch)) % rounds
-        yield pa.record_batch({"symbols": sequences, "round": turns.astype(np.int32)})
+        yield pa.record_batch({"symbols": _sequences(lexicon.look_up(words)[0], row, len(batch))})
+
+
+def _dealt(encoded: DataFrame, rounds: int, shares: int) -> DataFrame:
+    """How many `copies` of a text each `share` of each `round` gets.
+
+    A text's copies go to all of those in turn, from one that its hash picks. So the largest group
+    is spread evenly, and no text's place depends on where it was read.
+    """
+    places, count, turn = rounds * shares, F.col("count"), F.col("turn")
+    place = (F.pmod(F.xxhash64("symbols"), F.lit(places)) + turn) % places
+    return (
+        encoded.groupBy("symbols")
+        .count()
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(count, F.lit(places)) - 1)))
+        .select(
+            "symbols",
+            F.ceil((count - turn) / places).alias("copies"),
+            (place / rounds).cast("int").alias("share"),
+            (place % rounds).cast("int").alias("round"),
+        )
+    )
+
+
+def _in_learning_order(dealt: DataFrame, shares: int) -> DataFrame:
+    """A partition per share, in a fixed order that mixes the copies among the other texts."""
+    return (
+        dealt.repartitionById(shares, "share")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .sortWithinPartitions(F.xxhash64("symbols", "copy"), "symbols")
+        .select("symbols")
+    )
 
 
 def _learn(
-    network: RecurrentNetwork, learning_rate: float, batches: Iterator[pa.RecordBatch]
+    network: RecurrentNetwork,
+    learning_rate: float,
+    all_tokens: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> np.ndarray:
-    """A task's weights times the number of tokens that it learned from, and that number."""
+    """A share's weights times its part of all tokens, and that part, in whole `_SUM_UNIT`s."""
     trainer, tokens = Trainer(network, learning_rate), 0
     for _, symbols, _ in _gathered(batches):
         trainer.learn(symbols)
         tokens += len(symbols)
-    return np.append(trainer.network.weights.astype(np.float64), 1) * tokens
+    weights = np.append(trainer.network.weights.astype(np.float64), 1)
+    return np.rint(weights * (tokens / all_tokens / _SUM_UNIT))
 
 
 def _score(
