@@ -12,12 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_same_rows
-from tillbook.llm import queries, sql
+from tests.support import assert_same_rows, rows_of, settings
+from tillbook.llm import lm_scoring, queries, sql
 from tillbook.llm.lm_scoring import score_texts, train_corpus_model
+from tillbook.llm.model_store import load_corpus_model, save_corpus_model
 from tillbook.llm.recurrent_network import END, RecurrentNetwork, RecurrentSettings, Trainer, Window
 from tillbook.llm.workers import offsets_of
 
@@ -109,6 +111,41 @@ def test_odd_rows_get_the_likelihoods_of_plain_loops(spark, as_if_large, max_fre
         assert row.score == pytest.approx((predicted + shared) / math.log(10), rel=1e-4)
 
 
+def test_the_weights_do_not_depend_on_the_order_or_partitioning_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_TOKENS_PER_SHARE", 500)
+    rows = list(enumerate([*(prose(n, 30) for n in range(80)), *ODD_TEXTS, *[prose(1, 9)] * 45]))
+
+    def weights(docs, partitions: int) -> list[float]:
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            model = train_corpus_model(docs.repartition(partitions), SMALL, 2)
+        return model.network.weights.tolist()
+
+    assert weights(documents(spark, rows), 1) == weights(documents(spark, rows[::-1]), 11)
+
+
+def test_every_copy_is_learned_once_and_a_third_of_equal_texts_swells_no_share(spark):
+    text = F.when(F.col("id") % 3 > 0, F.col("id") % 5_000).otherwise(-1).cast("string")
+    encoded = spark.range(12_001).select(text.cast("binary").alias("symbols"))
+    dealt, learned = lm_scoring._dealt(encoded, rounds=2, shares=5), []
+    for n in range(2):
+        lessons = lm_scoring._in_learning_order(dealt.where(F.col("round") == n), 5)
+        learned += rows_of(lessons.select("symbols", F.spark_partition_id() + 5 * n))
+    assert_same_rows(encoded, [row[:1] for row in learned])
+    sizes = Counter(share for _, share in learned)
+    assert len(sizes) == 10 and max(sizes.values()) < 1_400
+
+
+def test_a_saved_model_scores_as_before_and_outlives_its_successor(spark, lake):
+    docs = documents(spark, enumerate([*(prose(n, 30) for n in range(20)), *ODD_TEXTS]))
+    model = train_corpus_model(docs.where("doc_id > 3"), SMALL, 1, max_frequent_words=20)
+    save_corpus_model(lake, "web", model)
+    loaded = load_corpus_model(lake, "web")
+    save_corpus_model(lake, "web", train_corpus_model(documents(spark, []), SMALL))
+    assert sorted(rows_of(score_texts(docs, loaded))) == sorted(rows_of(score_texts(docs, model)))
+    untrained = score_texts(docs, load_corpus_model(lake, "web"))
+    assert {row.n_known for row in untrained.collect()} == {0}
+
+
 def test_without_training_rows_all_symbols_are_equally_likely(spark):
     model = train_corpus_model(documents(spark, []), SMALL)
     [row] = score_texts(documents(spark, [(1, "a b")]), model).collect()

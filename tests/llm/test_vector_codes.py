@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 from tillbook.llm import queries
-from tillbook.llm.vector_codes import compress_vectors, reassign
+from tillbook.llm.model_store import load_codebooks, save_codebooks
+from tillbook.llm.vector_codes import Codebooks, compress_vectors, encode_vectors, reassign
 
 CHANCE = random.Random(5)
 # Few different components make many ties, and negative ones show how floors go.
@@ -75,6 +76,33 @@ def test_a_decoded_vector_is_off_by_its_error(spark):
         assert ((exact - decoded) ** 2).sum() == row.error
 
 
+def test_saved_codebooks_give_later_vectors_the_codes_of_a_full_search(spark, lake):
+    codes, fitted = compress_vectors(spark.createDataFrame(table(COARSE)), rounds=2)
+    save_codebooks(lake, "images", fitted)
+    books = load_codebooks(lake, "images")
+    assert (books.entries.tolist(), books.scale) == (fitted.entries.tolist(), fitted.scale)
+
+    def searched(vector: list[float]) -> tuple[bytes, int]:
+        point = np.floor(np.pad(vector, (0, 16 - len(vector))) * 4096).reshape(8, 1, 2)
+        distances = ((point - books.entries) ** 2).sum(axis=2)
+        return bytes(distances.argmin(axis=1).tolist()), int(distances.min(axis=1).sum())
+
+    later = spark.createDataFrame(table(COARSE + UNUSABLE + ODD * 2))
+    encoded = encode_vectors(with_clashes(later), books)
+    assert "Exchange" not in physical_plan(encoded)
+    assert_same_rows(encoded, [*codes.collect(), *((n, *searched(v)) for n, v in ODD * 2)])
+    assert encode_vectors(later.limit(0), books).collect() == []
+
+
+def test_codebooks_that_cannot_cover_a_vector_refuse_it(spark, lake):
+    vectors = spark.createDataFrame(table([(1, [0.5] * 17), (2, [0.5])]))
+    with pytest.raises(Exception, match="more than the codebooks' 16 components"):
+        encode_vectors(vectors, Codebooks(np.zeros((8, 1, 2), np.int64), 4096)).collect()
+    save_codebooks(lake, "empty", compress_vectors(vectors.limit(0))[1])
+    with pytest.raises(ValueError, match="no vector"):
+        encode_vectors(vectors, load_codebooks(lake, "empty"))
+
+
 def test_a_vector_beyond_exact_arithmetic_is_refused(spark):
     with pytest.raises(Exception, match="too long for exact distances"):
         compress_vectors(spark.createDataFrame(table([*COARSE, (999, [1e30] * 16)])))

@@ -69,14 +69,7 @@ def compress_vectors(
     if parts < 1 or not 1 <= entries <= 256:
         raise ValueError("a code needs at least one part, and a byte names 1 to 256 entries")
     ship_library(vectors.sparkSession)
-    is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    state = vectors.where(is_finite).select(
-        F.struct("vec_id", *keep).alias("row"),
-        "embedding",
-        F.lit(bytes(parts)).alias("code"),
-        F.array_repeat(F.lit(0).cast("long"), parts).alias("distances"),
-        F.lit(None).cast("array<long>").alias("totals"),
-    )
+    state = _unassigned(vectors, parts, keep)
     books = _first_entries(state, parts, entries, scale)
     moved, passes = np.ones(books.shape[:2], bool), Passes()
     for rounds_left in range(rounds, -1, -1):
@@ -87,10 +80,22 @@ def compress_vectors(
         books, moved = means, (means != books).any(axis=2)
         if not moved.any():
             break
+    return _codes(state), Codebooks(books, scale)
 
-    error = F.aggregate("distances", F.lit(0).cast("long"), lambda total, part: total + part)
-    row = F.col("row").withField("code", F.col("code")).withField("error", error)
-    return state.select(row.alias("row")).select("row.*"), Codebooks(books, scale)
+
+def encode_vectors(vectors: DataFrame, codebooks: Codebooks, keep: Sequence[str] = ()) -> DataFrame:
+    """The codes of further vectors under fitted codebooks, in one scan and without a shuffle.
+
+    Columns, ties, unusable rows and padding are as in `compress_vectors`. A vector that has more
+    components than the codebooks cover fails the job. Codebooks without entries are refused.
+    """
+    books = codebooks.entries
+    if not books.shape[1]:
+        raise ValueError("the codebooks were fitted on no vector")
+    ship_library(vectors.sparkSession)
+    state = _unassigned(vectors, len(books), keep)
+    full_search = _Assignment(books, np.ones(books.shape[:2], bool), codebooks.scale)
+    return _codes(state.mapInArrow(full_search, state.schema))
 
 
 def reassign(
@@ -146,6 +151,24 @@ class _Assignment:
         return pa.record_batch([batch["row"], batch["embedding"], *columns], batch.schema.names)
 
 
+def _unassigned(vectors: DataFrame, parts: int, keep: Sequence[str]) -> DataFrame:
+    """The usable vectors, with room for what the passes store."""
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    return vectors.where(is_finite).select(
+        F.struct("vec_id", *keep).alias("row"),
+        "embedding",
+        F.lit(bytes(parts)).alias("code"),
+        F.array_repeat(F.lit(0).cast("long"), parts).alias("distances"),
+        F.lit(None).cast("array<long>").alias("totals"),
+    )
+
+
+def _codes(state: DataFrame) -> DataFrame:
+    error = F.aggregate("distances", F.lit(0).cast("long"), lambda total, part: total + part)
+    row = F.col("row").withField("code", F.col("code")).withField("error", error)
+    return state.select(row.alias("row")).select("row.*")
+
+
 def _first_entries(state: DataFrame, parts: int, entries: int, scale: int) -> np.ndarray:
     longest = state.select(F.max(F.size("embedding"))).first()[0] or 0
     firsts = state.orderBy(F.asc_nulls_last("row.vec_id"), "embedding").limit(entries)
@@ -165,7 +188,10 @@ def _means(state: DataFrame, books: np.ndarray) -> np.ndarray:
 
 def _quantised(vectors: pa.Array, parts: int, width: int, scale: int) -> np.ndarray:
     """The padded whole-number vectors, by row, part and position."""
-    places = ranges(np.arange(len(vectors)) * parts * width, vectors.value_lengths().to_numpy())
+    sizes = vectors.value_lengths().to_numpy()
+    if (sizes > parts * width).any():
+        raise ValueError(f"a vector has more than the codebooks' {parts * width} components")
+    places = ranges(np.arange(len(vectors)) * parts * width, sizes)
     points = np.zeros((len(vectors), parts, width))
     points.ravel()[places] = np.floor(vectors.flatten().to_numpy().astype(np.float64) * scale)
     if (np.einsum("ijk,ijk->ij", points, points) >= _MAX_SQUARED_LENGTH).any():
