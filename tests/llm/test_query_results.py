@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections import defaultdict
@@ -144,4 +145,15 @@ def test_languages_follow_a_plain_forward_pass(spark, corpus, trained):
 
 def test_the_models_add_a_key_that_no_pattern_finds(spark, corpus):
     spans = {n: row.spans for n, row in by_id(queries.secret_spans(spark, corpus)).items()}
-    assert spans == dict.fromkeys(TEXTS, "") | {208: "random:2:30,assign:37:45"}
+    assert spans == dict.fromkeys(TEXTS, "") | {208: "random:2:30,assign:31:45"}
+
+
+def test_an_assignment_spans_its_whole_match(spark, tmp_path):
+    # The keys are made up for the test.
+    texts = ["😀 API_key = '" + "0f3a9c" * 6 + "'", "token=AKIA" + "Q7X2" * 3, "secret=short"]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    rows = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for n, listed in enumerate(["assign:2:49,hex:13:49", "assign:0:22,access:6:22", ""]):
+        assert rows[n].spans == listed
+        assert rows[n].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()

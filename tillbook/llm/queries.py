@@ -28,6 +28,7 @@ from tillbook.llm.quality_classifier import (
 from tillbook.llm.quality_rules import apply_quality_rules, train_quality_rules
 from tillbook.llm.sampling import fold
 from tillbook.llm.secret_scan import (
+    KINDS,
     RANDOM,
     RULES,
     find_secrets,
@@ -62,13 +63,20 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that patterns find, and all spans."""
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans.
+
+    A span is a whole match, so that of an assignment takes in its name.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     secrets = F.col("secrets")
 
+    def placed(hit: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), hit.kind)
+        text = F.concat_ws(":", hit.kind, hit.match_start, hit.end)
+        return F.struct(hit.match_start.alias("start"), rank.alias("rank"), text.alias("text"))
+
     def listed(hits: Column) -> Column:
-        spans = F.transform(hits, lambda hit: F.concat_ws(":", hit.kind, hit.start, hit.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(hits, placed))["text"], ",")
 
     def count(kind: str) -> Column:
         of_kind = F.filter(secrets, lambda hit: hit.kind == kind)

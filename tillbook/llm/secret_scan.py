@@ -184,7 +184,8 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 500, per_kind: int = 8
 def find_secrets(docs: DataFrame, model: MarkovModel, min_length: int = 16) -> DataFrame:
     """Add `secrets`: the `start`, `end` and `kind` of each, by start and then as in `KINDS`.
 
-    Positions count code points from 0 and ends are exclusive. Each rule takes its leftmost
+    Positions count code points from 0 and ends are exclusive. `match_start` is where the whole
+    match begins: in an assignment, at the name before the secret. Each rule takes its leftmost
     matches that do not overlap. The models judge each token of `min_length` or more characters
     that has a letter, and report it if it scores over the threshold and no rule found exactly it.
     Null and empty texts have no secrets. Every row is scanned whole and on its own, however long,
@@ -211,6 +212,7 @@ def find_secrets(docs: DataFrame, model: MarkovModel, min_length: int = 16) -> D
                 hit["start"].alias("start"),
                 hit["end"].alias("end"),
                 F.lit(list(KINDS))[hit["rank"]].alias("kind"),
+                hit["match_start"].alias("match_start"),
             ),
         )
 
@@ -254,7 +256,7 @@ def _transitions(token: Column) -> Column:
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """The `start`, `rank` of the kind, `end` and `value` of each of a rule's secrets.
+    """The `start`, `rank` of the kind, `end`, `value` and `match_start` of a rule's secrets.
 
     Spark reports no positions for all matches. But matches and the gaps between them tile the
     text, so the running total of their lengths is where each match ends.
@@ -271,6 +273,7 @@ def _matches(text: Column, rule: Rule) -> Column:
                 F.lit(KINDS.index(rule.kind)).alias("rank"),
                 end.alias("end"),
                 value.alias("value"),
+                (end - F.length(match)).alias("match_start"),
             )
 
         hits = F.zip_with(matches, running(steps, operator.add), hit)
