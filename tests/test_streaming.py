@@ -159,7 +159,23 @@ def test_a_chain_of_resends_leaves_its_first_row(lake, items):
     )
     kept = [line(hour(0)), line(hour(1), "other"), line(hour(218) + TICK), line(hour(900), "other")]
     assert_same_rows(job.read(), kept)
-    assert rows_in_state(query) == 2
+    assert rows_in_state(query) == 0
+    remembered = job.remembered(query.lastProgress.batchId).select("note", "first", "last")
+    assert rows_of(remembered) == [("other", hour(900), hour(900))]
+
+
+def test_a_backlog_of_resends_is_filtered_without_entering_the_stream_state(lake, items):
+    chance = random.Random(3)
+    sent = sorted((chance.randrange(2_000), chance.randrange(30)) for _ in range(600))
+    job = ResendFilter(lake)
+    for part in (sent[:250], [], sent[250:251], sent[251:]):
+        lines = (item(order_id=number, received_at=hour(at)) for at, number in part)
+        query = job.catch_up(items.deliver(*lines))
+        assert not any(batch.stateOperators for batch in query.recentProgress)
+    kept = {(at, n) for at, n in sent if not any(m == n and 0 < at - t <= 72 for t, m in sent)}
+    assert_same_rows(job.read(), [item(order_id=n, received_at=hour(at)) for at, n in kept])
+    [oldest] = job.remembered(query.lastProgress.batchId).agg(F.min("first")).first()
+    assert oldest > hour(sent[-1][0] - 2 * 72)
 
 
 def test_the_latest_header_wins_in_any_order_and_a_replay_counts_once(lake, orders):

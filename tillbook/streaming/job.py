@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillbook.job_log import logged
 from tillbook.schemas import Layout
@@ -60,12 +61,15 @@ class StreamJob(ABC):
         while True:
             ended = query.awaitTermination(_POLL_SECONDS)
             for batch in query.recentProgress:
-                if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                if self._ignored_rows(batch):
                     query.stop()
                     raise LateRowsError(f"{self.name} ignored late rows in batch {batch.batchId}")
             if ended:
                 return query
 
+    def _ignored_rows(self, batch: StreamingQueryProgress) -> bool:
+        return any(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+
     def _resumable(self, streams: Sequence[DataFrame]) -> DataStreamWriter:
         progress = self.lake.path(PROGRESS, self.name)
         return self.writer(*streams).option("checkpointLocation", progress)

@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillbook import schemas
-from tillbook.functions.times import event_time
+from tillbook.functions.times import MICROS_PER_HOUR, micros, since_epoch
+from tillbook.operators.sizing import small_tasks_for
 from tillbook.sources.lake import SILVER, Lake
-from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.versions import AppendTable, arrival_week_shard
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import PROGRESS, StreamJob
+
+_VALUES = [name for name in schemas.ITEMS.columns if name != "received_at"]
+# A batch does not name its files, so its size is told from its rows.
+_STORED_BYTES_PER_ROW = 16
 
 
 class ResendFilter(StreamJob):
     """Keep a row unless one alike in all but `received_at` came at most `memory_hours` before it.
 
     Every copy, kept or not, renews the memory, which `dropDuplicatesWithinWatermark` would not do.
-    Instead, time is cut into spans of that length and the state holds two times per distinct row
-    and pair of adjacent spans: its last arrival in the earlier one and its first in the later.
-    Only that first arrival can be kept, and those two times decide it at once. Copies are
-    combined before the shuffle, and the watermark clears old spans. Rows must come in arrival
-    order, or the job stops.
+    Instead, time is cut into spans of that length, and copies are combined before the shuffle into
+    a first and a last arrival per span. Only that first arrival can be kept, and the last one of
+    the span before decides it. A batch settles this by sorting, and stores just its two newest
+    spans for the next, so a long backlog never has to fit into memory. Rows must come in arrival
+    order: one from before the newest span has no effect, and stops the job.
     """
 
     name = "streamed_unique_items"
@@ -34,39 +39,70 @@ class ResendFilter(StreamJob):
         super().__init__(lake)
         self.memory_hours = memory_hours
         self.table = AppendTable(lake, SILVER, self.name, arrival_week_shard())
+        self._late_batches: set[int] = set()
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        values = [name for name in rows.columns if name != "received_at"]
-        spans = F.window("at", f"{2 * self.memory_hours} hours", f"{self.memory_hours} hours")
-        offset = F.unix_seconds("at") - F.unix_seconds("spans.start")
-        in_later = offset >= self.memory_hours * 3600
-
-        silence = F.col("received_at") - F.col("previous")
-        is_kept = F.col("previous").isNull() | (silence > timedelta(hours=self.memory_hours))
-        kept = (
-            rows.withColumn("at", event_time(F.col("received_at")))
-            .withWatermark("at", "0 seconds")
-            .withColumn("spans", spans)
-            .groupBy("spans", *values)
-            .agg(
-                F.max(F.when(~in_later, F.col("received_at"))).alias("previous"),
-                F.min(F.when(in_later, F.col("received_at"))).alias("received_at"),
-            )
-            .where(F.col("received_at").isNotNull() & is_kept)
-            .select(rows.columns)
+        return rows.writeStream.foreachBatch(self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        span, arrival = F.col("span"), F.col("received_at")
+        arrivals = batch.dropna(subset="received_at").select(
+            *_VALUES,
+            self._span(arrival).alias("span"),
+            arrival.alias("first"),
+            arrival.alias("last"),
+            F.lit(None).cast(schemas.CLOCK).alias("settled"),
         )
-        return kept.writeStream.outputMode("update").foreachBatch(self._append)
+        count, oldest, newest = arrivals.agg(F.count("*"), F.min(span), F.max(span)).first()
+        if batch_id:
+            known = self.remembered(batch_id - 1).withColumn("settled", F.col("first"))
+            known_count, current = known.agg(F.count("*"), F.max(span)).first()
+            if known_count:
+                if count and oldest < current:
+                    self._late_batches.add(batch_id)
+                arrivals = arrivals.where(span >= current).unionByName(known)
+                count, newest = count + known_count, max(newest or current, current)
+
+        with small_tasks_for(batch.sparkSession, count * _STORED_BYTES_PER_ROW):
+            self.table.append(batch_id, self._newly_kept(_per_span(arrivals)))
+            recent = _per_span(arrivals.where(span >= F.lit(newest) - 1)).drop("settled")
+            self.lake.overwrite(recent, PROGRESS, self._slot(batch_id))
+
+    def remembered(self, batch_id: int) -> DataFrame:
+        """Each recent row's arrivals per span, after the last batch or the one before it."""
+        return self.lake.read(PROGRESS, self._slot(batch_id))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
-        """A later copy brings up its kept row again, which its stored week then shows."""
-        with scratch_scope():
-            # The state advances only if the batch is computed, also when it is a replay.
-            rows = materialize(rows)
-            if self.table.latest() is not None:
-                stored = self.table.read_around(rows)
-                same = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
-                rows = rows.join(stored, same, "left_anti")
-            self.table.append(batch_id, rows)
+    def _ignored_rows(self, batch: StreamingQueryProgress) -> bool:
+        late = batch.batchId in self._late_batches
+        self._late_batches.discard(batch.batchId)
+        return late
+
+    def _newly_kept(self, spans: DataFrame) -> DataFrame:
+        """The first arrivals that follow a silence, unless an earlier batch has `settled` them."""
+        previous = F.lag("last").over(Window.partitionBy(*_VALUES).orderBy("span"))
+        silence = F.col("first") - F.col("previous")
+        return (
+            spans.withColumn("previous", previous)
+            .where(F.col("previous").isNull() | (silence > timedelta(hours=self.memory_hours)))
+            .where(~F.col("first").eqNullSafe(F.col("settled")))
+            .select(*_VALUES, F.col("first").alias("received_at"))
+        )
+
+    def _span(self, moment: Column) -> Column:
+        elapsed, width = micros(since_epoch(moment)), F.lit(self.memory_hours * MICROS_PER_HOUR)
+        return F.call_function("div", elapsed - F.pmod(elapsed, width), width)
+
+    def _slot(self, batch_id: int) -> str:
+        """Two places take turns, so a replayed batch still finds what the one before it left."""
+        return f"{self.name}_recent/slot-{batch_id % 2}"
+
+
+def _per_span(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(*_VALUES, "span").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min("settled").alias("settled"),
+    )
