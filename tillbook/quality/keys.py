@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, money_sum_or_zero, ratio
 from tillbook.functions.orders import line_uid
+from tillbook.operators.sizing import small_tasks
 from tillbook.operators.skew import PAIRS, join_and_sum, lookup_join, many_to_many_join
 from tillbook.sales.consolidate import with_geography, with_product
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Dimensions, SalesTables, stack
 
 
@@ -93,12 +95,13 @@ def uid_collisions(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.count_distinct("product_id").alias("product_count")
     )
     # A uid spells out its three parts, so each joined row stands for one uid.
-    return (
-        many_to_many_join(headers, lines, ["order_id"], keyed_like=(orders, items))
-        .withColumn("pair_count", F.col("headers") * F.col("lines"))
-        .where(F.col("pair_count") > 1)
-        .select(line_uid(), "pair_count", "branch_count", "product_count")
-    )
+    with small_tasks(orders, items):
+        return materialize(
+            many_to_many_join(headers, lines, ["order_id"], keyed_like=(orders, items))
+            .withColumn("pair_count", F.col("headers") * F.col("lines"))
+            .where(F.col("pair_count") > 1)
+            .select(line_uid(), "pair_count", "branch_count", "product_count")
+        )
 
 
 def revenue_inflation(tables: SalesTables) -> DataFrame:
