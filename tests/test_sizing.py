@@ -20,6 +20,7 @@ NARROW_SESSION = {
 }
 HEAVY_QUERIES = [
     "uid_collisions",
+    "branch_change_refresh",
 ]
 
 

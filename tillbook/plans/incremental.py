@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.money import money_sum
 from tillbook.job_log import log, logged
+from tillbook.operators.sizing import small_tasks
 from tillbook.operators.skew import dimension_join, stored_keys
 from tillbook.plans.compaction import by_date_and_branch
 from tillbook.sales.consolidate import consolidate, with_places
@@ -77,7 +78,8 @@ class NightlyLoader:
         first table that it had not finished; it has to be resumed before the next can start.
         With `compact`, the run also merges the small files of earlier nights in the wide table.
         """
-        with logged(f"nightly load {run_no}"), scratch_scope():
+        sizing = small_tasks(new.orders, new.items)
+        with logged(f"nightly load {run_no}"), scratch_scope(), sizing:
             self._store_inputs(run_no, new)
             if not self.sales.has(run_no):
                 arrange = by_date_and_branch if compact else None
