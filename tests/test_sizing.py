@@ -21,6 +21,7 @@ NARROW_SESSION = {
 HEAVY_QUERIES = [
     "uid_collisions",
     "branch_change_refresh",
+    "intermittent_demand_rates",
 ]
 
 

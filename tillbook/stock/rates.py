@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizing import small_tasks
 from tillbook.sales.demand import PAIR, daily_demand, period_start
 from tillbook.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def croston_rates(days: DataFrame, weight: float = 0.1) -> DataFrame:
     first, second, count = F.get("series", 0), F.get("series", 1), F.size("series")
     start = state(first["day"], first["units"], second["day"] - first["day"])
     smoothed = F.aggregate(F.slice("series", 2, count), start, advance)
-    return (
+    rates = (
         series.where(count >= 2)
         .select(*PAIR, count.cast("long").alias("demand_days"), smoothed.alias("smoothed"))
         .select(
@@ -46,6 +47,8 @@ def croston_rates(days: DataFrame, weight: float = 0.1) -> DataFrame:
             (F.col("smoothed.size") / F.col("smoothed.interval")).alias("daily_rate"),
         )
     )
+    with small_tasks(days):
+        return materialize(rates)
 
 
 def stalled_products(
