@@ -22,6 +22,7 @@ HEAVY_QUERIES = [
     "uid_collisions",
     "branch_change_refresh",
     "intermittent_demand_rates",
+    "revenue_restatements",
 ]
 
 

@@ -9,6 +9,7 @@ from tillbook.functions.money import MONEY, cents, money_sum, money_sum_or_zero,
 from tillbook.functions.orders import COMPLETED, order_year
 from tillbook.operators.latest import latest_received
 from tillbook.operators.ranking import with_rank
+from tillbook.operators.sizing import small_tasks
 from tillbook.operators.skew import lookup_join
 from tillbook.sales.consolidate import with_geography, with_product
 from tillbook.sales.orders import ORDER_KEY, current_orders, unambiguous_orders, with_status
@@ -98,7 +99,7 @@ def restatements(orders: DataFrame, days_to_close: int = 3) -> DataFrame:
     )
 
     late, change = F.col("is_late"), F.col("now") - F.col("then")
-    return months.groupBy("branch_id", "month_start").agg(
+    totals = months.groupBy("branch_id", "month_start").agg(
         money_sum_or_zero("then").alias("reported"),
         F.count_if(late).alias("late_orders"),
         money_sum_or_zero(F.when(late, change)).alias("late_revenue"),
@@ -106,6 +107,8 @@ def restatements(orders: DataFrame, days_to_close: int = 3) -> DataFrame:
         money_sum_or_zero(F.when(~late, change)).alias("corrections"),
         money_sum_or_zero("now").alias("revenue"),
     )
+    with small_tasks(orders):
+        return materialize(totals)
 
 
 def product_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
