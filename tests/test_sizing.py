@@ -23,6 +23,7 @@ HEAVY_QUERIES = [
     "branch_change_refresh",
     "intermittent_demand_rates",
     "revenue_restatements",
+    "demand_forecast",
 ]
 
 

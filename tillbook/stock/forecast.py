@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizing import small_tasks
 from tillbook.sales.demand import PAIR, demand
 from tillbook.sources.scratch import materialize
 
@@ -79,8 +80,10 @@ def forecast_demand(
     The model sees only demand dated before `start`. Whatever is known of the forecast weeks is
     put beside the forecast as `actual_units`.
     """
-    weekly = _weekly_demand(orders, items, start, weeks)
-    return _beside_actuals(weekly, weeks, forecaster).select(
+    with small_tasks(orders, items):
+        weekly = _weekly_demand(orders, items, start, weeks)
+        forecasts = materialize(_beside_actuals(weekly, weeks, forecaster))
+    return forecasts.select(
         *PAIR,
         F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
         "actual_units",
