@@ -24,6 +24,7 @@ HEAVY_QUERIES = [
     "intermittent_demand_rates",
     "revenue_restatements",
     "demand_forecast",
+    "forecast_backtest",
 ]
 
 

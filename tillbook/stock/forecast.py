@@ -104,12 +104,11 @@ def backtest(
     Per `start` and `weeks_ahead`, `error` is the root mean squared error per branch and product.
     The model is worth keeping while it stays below `naive_error`, that of repeating the last week.
     """
-    weekly = _weekly_demand(orders, items, end, 0)
 
     def error(guess: Column) -> Column:
         return F.sqrt(F.avg(F.pow(guess - F.col("actual_units"), 2)))
 
-    def trial(weeks_back: int) -> DataFrame:
+    def trial(weekly: DataFrame, weeks_back: int) -> DataFrame:
         shifted = weekly.withColumn("week", F.col("week") + weeks_back)
         last_week = shifted.where(F.col("week") == -1).select(*PAIR, "units")
         start = F.lit(end - timedelta(weeks=weeks_back))
@@ -126,7 +125,10 @@ def backtest(
             )
         )
 
-    return reduce(DataFrame.unionByName, [trial(n * weeks) for n in range(1, trials + 1)])
+    with small_tasks(orders, items):
+        weekly = _weekly_demand(orders, items, end, 0)
+        scores = [trial(weekly, n * weeks) for n in range(1, trials + 1)]
+        return materialize(reduce(DataFrame.unionByName, scores))
 
 
 def _weekly_demand(orders: DataFrame, items: DataFrame, origin: date, after: int) -> DataFrame:
