@@ -26,6 +26,7 @@ HEAVY_QUERIES = [
     "demand_forecast",
     "forecast_backtest",
     "consolidated_sales",
+    "owned_sales",
 ]
 
 

@@ -28,16 +28,18 @@ def owned_sales(tables: SalesTables) -> DataFrame:
     line = ["line_no", "product_id", "quantity", "item_value", "note"]
     header = ["channel", "order_date", "status"]
     arrival_if_unnumbered = F.when(F.col("order_id").isNull(), F.col("received_at")).alias("apart")
-    once = materialize(
-        tables.items.groupBy("order_id", *line, arrival_if_unnumbered)
-        .agg(F.min("received_at").alias("received_at"))
-        .drop("apart")
-    )
-    lines = materialize(with_owner(once, tables.orders).select(*ORDER_KEY, *line, "received_at"))
     headers = current_orders(tables.orders, header).select(*ORDER_KEY, *header)
-    named = with_product(lines, tables.dimensions, "left")
-    named = with_geography(named, tables.dimensions, "left")
-    return lookup_join(named, headers, ORDER_KEY, "left", keyed_like=lines).select(
+    with small_tasks(tables.orders, tables.items):
+        once = materialize(
+            tables.items.groupBy("order_id", *line, arrival_if_unnumbered)
+            .agg(F.min("received_at").alias("received_at"))
+            .drop("apart")
+        )
+        lines = with_owner(once, tables.orders).select(*ORDER_KEY, *line, "received_at")
+        owned = materialize(lookup_join(materialize(lines), headers, ORDER_KEY, "left"))
+    # The names come last, so that they are not shuffled with the lines.
+    named = with_product(owned, tables.dimensions, "left")
+    return with_geography(named, tables.dimensions, "left").select(
         *ORDER_KEY, *header, *line, "received_at", "product", "branch", "state", "country"
     )
 
