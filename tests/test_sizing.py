@@ -27,6 +27,7 @@ HEAVY_QUERIES = [
     "forecast_backtest",
     "consolidated_sales",
     "owned_sales",
+    "stock_policy_replay",
 ]
 
 

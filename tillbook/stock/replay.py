@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizing import small_tasks
 from tillbook.sales.demand import PAIR, daily_demand
 from tillbook.shipping import ship_library
+from tillbook.sources.scratch import materialize
 from tillbook.stock.policy import Policy
 
 _RESULT = (
@@ -51,7 +53,8 @@ def replay_policy(
     )
     replay = partial(_replay_batches, days=(last - origin).days + 1, policy=policy)
     served = F.col("demand_units") - F.col("lost_units")
-    outcomes = histories.mapInArrow(replay, _RESULT)
+    with small_tasks(orders, items):
+        outcomes = materialize(histories.mapInArrow(replay, _RESULT))
     return outcomes.withColumn("fill_rate", served / F.col("demand_units"))
 
 
