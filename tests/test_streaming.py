@@ -316,3 +316,14 @@ def test_waiting_rows_follow_the_plain_rule_in_few_slots_across_stops(spark, lak
         waiting = [row for row in waiting + new if stays(row[0], row[2], waiting + new)]
         assert_same_rows(room.read(batch_id), waiting)
     assert len(list(Path(lake.path(PROGRESS, "room")).glob("slot-*"))) <= 5
+
+
+def test_a_batch_that_fills_its_shards_is_joined_without_a_lookup(
+    spark, lake, sales_tables, written_plans
+):
+    job = ProductMart(lake, sales_tables([order(order_id=n) for n in range(20)]))
+    job.apply(frame(spark, schemas.ITEMS, [item(order_id=1)]), 0)
+    written_plans.clear()
+    job.apply(frame(spark, schemas.ITEMS, [item(order_id=n) for n in (None, *range(30))]), 1)
+    assert len(written_plans) == 1
+    assert rows_of(job.read()) == [("Pão", 21, 21, Decimal("210.00"))]

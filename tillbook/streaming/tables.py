@@ -174,7 +174,10 @@ class ProductMart(MergeJob):
             F.sum("quantity").alias("units_sold"),
             F.sum(cents("item_value")).alias("revenue"),
         )
-        weights = rows_numbered_like(self.weights, None, batch)
+        # Picking out the batch's numbers pays only if their shards are larger than the batch.
+        weights = self.weights.read_around(batch.dropna(subset="order_id"))
+        if weights.count() > batch.count():
+            weights = rows_numbered_like(self.weights, None, batch)
         weighted = lines.join(weights, "order_id").withColumns(
             {name: F.col(name) * F.col("count") for name in ("sales", "units_sold", "revenue")}
         )
