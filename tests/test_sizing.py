@@ -10,7 +10,8 @@ from tests.support import item, order, settings, stages, write_tables
 from tillbook.catalog import QUERIES
 from tillbook.operators.sizing import TASK_BYTES_SETTING, small_tasks_for
 
-NUMBERS = range(6_000)
+# Far apart, so that a table stored by order number has many shards.
+NUMBERS = range(0, 6_000 * 997, 997)
 PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 NARROW_SESSION = {
