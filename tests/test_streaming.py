@@ -288,6 +288,23 @@ def test_a_small_batch_neither_reads_nor_moves_the_other_waiting_rows(spark, lak
     assert (job.read().count(), job.waiting(1).count()) == (3, 40_004)
 
 
+def test_a_batch_meets_the_waiting_rows_only_with_those_in_their_reach(spark, lake, sales_tables):
+    def batch(orders, items):
+        tables = sales_tables(orders, items)
+        return stack("source", {"sales_orders": tables.orders, "sales_items": tables.items})
+
+    job = Consolidation(lake, sales_tables().dimensions)
+    first = [order(order_id=1, received_at=hour(0))], [item(order_id=2, received_at=hour(1))]
+    job.apply(batch(*first), 0)
+    tick = timedelta.resolution
+    orders = [order(order_id=2, received_at=at) for at in (hour(73), hour(73) + tick)]
+    items = [item(order_id=1, received_at=at) for at in (hour(72), hour(72) + tick)]
+    far = [item(order_id=n, received_at=hour(500)) for n in range(20_000)]
+    steps = list(stages(spark, lambda: job.apply(batch(orders, items + far), 1)))
+    assert sum(step.shuffleWriteRecords() for step in steps) < len(far)
+    assert sorted(row.uid for row in job.read().collect()) == ["1-1-2025-02-28", "2-1-2025-02-28"]
+
+
 def test_waiting_rows_follow_the_plain_rule_in_few_slots_across_stops(spark, lake, monkeypatch):
     reach, chance, waiting = timedelta(hours=30), random.Random(3), []
     room = WaitingRoom(lake, "room", "key", reach)

@@ -8,12 +8,15 @@ numbers, and joins them on number and time, looking for its hot keys anew.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import schemas
+from tillbook.operators.sizing import small_tasks
 from tillbook.operators.temporal import band_join
 from tillbook.sales.consolidate import wide_columns, with_geography, with_product
 from tillbook.sources.lake import QUARANTINE, SILVER, Lake
@@ -21,7 +24,7 @@ from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import Dimensions, stack
 from tillbook.sources.versions import AppendTable
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.waiting import WaitingRoom, arrived_before
+from tillbook.streaming.waiting import Times, WaitingRoom, arrived_before
 
 
 class Consolidation(StreamJob):
@@ -64,7 +67,8 @@ class Consolidation(StreamJob):
 
             new = batch.where(~is_late)
             if not self.table.has(batch_id):
-                self.table.append(batch_id, self._new_sales(new, batch_id))
+                with small_tasks(batch):
+                    self.table.append(batch_id, self._new_sales(new, batch_id))
             self._room.admit(batch_id, new)
 
     def waiting(self, batch_id: int) -> DataFrame:
@@ -78,8 +82,21 @@ class Consolidation(StreamJob):
         """New headers meet all lines of their numbers, and waiting headers meet the new lines."""
         if not batch_id:
             return self._sales(new, new)
-        old = self._room.keyed_like(new, batch_id - 1)
-        return self._sales(new, old.unionByName(new)).unionByName(self._sales(old, new))
+        near = self._within_reach(new, self._room.clocks(batch_id - 1))
+        old = self._room.keyed_like(near, batch_id - 1)
+        return self._sales(new, old.unionByName(new)).unionByName(self._sales(old, near))
+
+    def _within_reach(self, new: DataFrame, clocks: Times) -> DataFrame:
+        """The rows that can meet a waiting one, which came no later than its stream's clock."""
+        reaches = {
+            source: F.lit(str(clock)).cast(schemas.CLOCK) + self.wait
+            for source, clock in clocks.items()
+        }
+        tests = (
+            (F.col("source") != other) & (F.col("received_at") <= reach)
+            for other, reach in reaches.items()
+        )
+        return new.where(reduce(or_, tests, F.lit(False)))
 
     def _sales(self, with_headers: DataFrame, with_lines: DataFrame) -> DataFrame:
         def side(rows: DataFrame, layout: schemas.Layout, time: str) -> DataFrame:
