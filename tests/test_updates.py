@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -19,6 +20,7 @@ from tests.support import (
     order,
     physical_plan,
     rows_of,
+    settings,
 )
 from tillbook import schemas
 from tillbook.plans import backfill, receipts
@@ -145,6 +147,21 @@ def test_nightly_files_withdraw_what_they_supersede_and_count_once(spark, lake,
     assert_same_rows(stored, [month, ("product", None, None, 2, 2, Decimal("1.51"))])
 
 
+def test_the_marts_of_a_history_take_one_shuffle_of_its_headers_and_one_of_its_lines(
+    spark, lake, sales_tables, written_plans
+):
+    orders = [order(order_id=n) for n in range(500)]
+    history = sales_tables(orders, [item(order_id=n % 500, line_no=n) for n in range(10_000)])
+    job = NightlyFiles(lake)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job.start_from(history.orders, history.items)
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", "\n".join(written_plans))
+    assert sum("order_id" in key and "branch_id" in key for key in keys) == 1
+    assert not any("line_no" in key for key in keys)
+    counts = job.read().select("mart", "sales")
+    assert_same_rows(counts, [("branch_month", 500), ("product", 10_000)])
+
+
 def test_a_backfill_rewrites_its_month_only(lake, sales_tables):
     days = [date(2025, 1, 31), date(2025, 2, 1), None]
     orders = [order(order_date=day) for day in days]

@@ -17,6 +17,7 @@ from tillbook import schemas
 from tillbook.functions.money import cents, money_sum_or_zero
 from tillbook.functions.orders import COMPLETED
 from tillbook.job_log import logged
+from tillbook.operators.sizing import small_tasks
 from tillbook.operators.skew import lookup_join
 from tillbook.plans.incremental import rows_numbered_like
 from tillbook.sales.orders import current_orders, log_status_counts, status_counts, with_status
@@ -29,6 +30,7 @@ from tillbook.threads import concurrently
 
 MART_KEYS = {"branch_month": ("branch_id", "order_month"), "product": ("product_id",)}
 
+_ORDER = ("order_id", "branch_id", "order_date", "order_total")
 _LINE = ("order_id", "line_no", "product_id", "quantity", "item_value")
 
 
@@ -53,7 +55,8 @@ class NightlyFiles:
     def start_from(self, orders: DataFrame, items: DataFrame) -> None:
         """Store the history as run 0, unless that has been done."""
         with logged("nightly files, history"), scratch_scope():
-            self._advance(0, orders, items)
+            with small_tasks(orders, items):
+                self._advance(0, orders, items)
 
     def load(self, run_no: int, files: DataFrame) -> DataFrame:
         """Load one run's `drop_files`, and return both marts as of that run.
@@ -117,10 +120,10 @@ class NightlyFiles:
 def _contributions(orders: DataFrame, items: DataFrame, sign: int) -> dict[str, DataFrame]:
     """By mart, a row for each order or line that counts; negative rows withdraw them."""
     latest = current_orders(orders, ["order_date", "order_total", "status"])
-    completed = with_status(latest, COMPLETED)
+    completed = materialize(with_status(latest, COMPLETED).select(*_ORDER))
     numbers = completed.select("order_id").distinct()
-    distinct = items.select(*_LINE).distinct()
-    lines = lookup_join(distinct, numbers, ["order_id"], "left_semi", keyed_like=items)
+    # The join gathers the lines of a number, so their copies go without a shuffle of their own.
+    lines = lookup_join(items.select(*_LINE), numbers, ["order_id"], "left_semi").distinct()
     sales = F.lit(sign).alias("sales")
     month = F.trunc("order_date", "month").alias("order_month")
     return {
